@@ -39,11 +39,13 @@ def to_date(text: Column) -> Column:
 
 
 def to_timestamp(text: Column) -> Column:
-    wall_clock = F.regexp_replace(text, f"Z|{_OFFSET}", "").try_cast("timestamp_ntz")
+    """Reads the wall clock as UTC and then takes off the offset, which may exceed 18 hours."""
+    wall_clock = F.regexp_replace(text, f"Z|{_OFFSET}", "")
+    omitted = F.substr(F.lit("0000-00-00T00:00:00"), F.length(wall_clock) + 1)
+    as_utc = F.concat(wall_clock, omitted, F.lit("Z")).try_cast("timestamp")
     offset = F.regexp_substr(text, F.lit(_OFFSET)).try_cast("interval hour to minute")
-    micros = F.timestamp_diff("MICROSECOND", F.expr("TIMESTAMP_NTZ '1970-01-01'"), wall_clock)
-    offset_micros = F.coalesce(offset.cast("bigint"), F.lit(0)) * 60_000_000
-    return F.when(matches_whole(text, _TIMESTAMP), F.timestamp_micros(micros - offset_micros))
+    micros = F.unix_micros(as_utc) - F.coalesce(offset.cast("bigint"), F.lit(0)) * 60_000_000
+    return F.when(matches_whole(text, _TIMESTAMP), F.timestamp_micros(micros))
 
 
 _CASTS = {

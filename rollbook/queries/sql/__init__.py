@@ -1,7 +1,7 @@
 """What the queries compute, said plainly in DuckDB's SQL with no thought for scale.
 
-The tests hold each query to the file of its name. A first line ``-- uses: a, b`` makes the
-results of those files available as tables.
+The tests hold each query to the file of its name. A line ``-- uses: a, b`` makes the results of
+those files available as tables, and ``a as b`` lets one file stand in for another.
 """
 
 import re
@@ -18,15 +18,16 @@ def names() -> set[str]:
 
 def statement(name: str) -> str:
     """One self-contained statement: the file, preceded by everything that it uses."""
-    parts: dict[str, str] = {}
+    tables: dict[str, str] = {}
 
-    def add(part: str) -> None:
-        text = (resources.files(__package__) / f"{part}.sql").read_text(encoding="utf-8")
-        for line in _USES.findall(text):
-            for used in line.split(", "):
-                add(used)
-        parts.setdefault(part, text)
+    def add(file: str, table: str | None = None) -> None:
+        if (table or file) not in tables:
+            text = (resources.files(__package__) / f"{file}.sql").read_text(encoding="utf-8")
+            for line in _USES.findall(text):
+                for used in line.split(", "):
+                    add(*used.split(" as "))
+            tables[table or file] = text
 
     add(name)
-    definitions = ",\n".join(f"{part} AS (\n{text})" for part, text in parts.items())
+    definitions = ",\n".join(f"{table} AS (\n{text})" for table, text in tables.items())
     return f"WITH {definitions}\nSELECT * FROM {name}"
