@@ -24,10 +24,6 @@ class IntakeReport:
     files: DataFrame
     runs: DataFrame
 
-    @property
-    def succeeded(self) -> bool:
-        return self.runs.where("status != 'completed'").isEmpty()
-
 
 def ingest(
     store: Store,

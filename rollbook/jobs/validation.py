@@ -25,11 +25,6 @@ class ValidationReport:
     results: DataFrame
     failures: DataFrame
 
-    @property
-    def succeeded(self) -> bool:
-        """False if a blocking rule failed in any run."""
-        return self.verdicts.where("status != 'passed'").isEmpty()
-
 
 def staged_runs(store: Store, config: Config) -> StagedRuns:
     """Everything in the store that rules look at."""

@@ -39,10 +39,6 @@ class WarehouseReport:
     suites: DataFrame
     year_matches: bool
 
-    @property
-    def succeeded(self) -> bool:
-        return self.year_matches and self.suites.where("NOT passed").isEmpty()
-
 
 def verify_warehouse(
     target: Store, config: Config, expected_path: str, threshold: float

@@ -4,10 +4,13 @@ from pathlib import Path
 import pytest
 
 from rollbook.config import default_config
+from rollbook.jobs.flow import ingest_and_stage
+from rollbook.queries.workspace import history_store
 from rollbook.session import build_session
+from rollbook.storage import tables
 from rollbook.storage.store import Store
 from tests.support.awkward import awkward_history
-from tests.support.builders import export_tables
+from tests.support.builders import clean_delivery, export_tables, inbox
 from tests.support.mangled import mangled_inbox
 
 
@@ -64,3 +67,20 @@ def empty(tmp_path_factory) -> str:
 def folder(request) -> str:
     """Each of the three folders of tables in turn."""
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="session")
+def copy_staged_store(spark, config, tmp_path_factory):
+    """Makes stores in which one office has staged 10 students in run 1 and 20 others in run 2."""
+    original = Store(spark, str(tmp_path_factory.mktemp("staged")))
+    deliveries = {1: clean_delivery("North", 10), 2: clean_delivery("Annex", 20)}
+    ingest_and_stage(original, config, inbox(spark, deliveries))
+    exported = [*tables.AUDIT, *map(tables.staged, config.feeds)]
+    rows = {table.name: original.read(table).toArrow().to_pylist() for table in exported}
+    folder = export_tables(tmp_path_factory.mktemp("exported"), rows)
+    return lambda: history_store(spark, folder)
+
+
+@pytest.fixture
+def staged_store(copy_staged_store) -> Store:
+    return copy_staged_store()

@@ -6,6 +6,7 @@ import json
 import zipfile
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import UTC, date, datetime, timedelta
+from importlib import resources
 from pathlib import Path
 from xml.sax.saxutils import escape
 
@@ -13,7 +14,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from rollbook.config import default_config
+from rollbook.config import Config, default_config, load_config
 from rollbook.session import literal_rows
 from rollbook.storage import tables
 
@@ -50,6 +51,21 @@ def export_tables(folder: Path, rows: Mapping[str, Sequence[dict]]) -> str:
     return str(folder)
 
 
+def edited_config(folder: Path, name: str, old: str, new: str) -> Config:
+    """The configuration in ``folder`` after replacing the first ``old`` in one of its files."""
+    path = folder / f"{name}.toml"
+    source = path if path.exists() else resources.files("rollbook.config") / "defaults" / path.name
+    assert old in source.read_text()
+    path.write_text(source.read_text().replace(old, new, 1))
+    return load_config(folder)
+
+
+def write_delivery(folder: Path, files: Mapping[str, bytes]) -> None:
+    folder.mkdir(parents=True, exist_ok=True)
+    for name, content in files.items():
+        (folder / name).write_bytes(content)
+
+
 def inbox_rows(deliveries: Mapping[int, Mapping[str, bytes | None]]) -> list[dict]:
     """Inbox rows. Delivery ``n`` arrives ``n`` hours after noon, with file ids from ``100 n``."""
     return [
