@@ -16,9 +16,13 @@ _INTEGER = r"[+-]?[0-9]+"
 _DECIMAL = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
 _DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _CLOCK = r"(?:[01][0-9]|2[0-3]):[0-5][0-9]"
-_TIMESTAMP = rf"{_DATE}(?:[T ]{_CLOCK}(?::[0-5][0-9](?:\.[0-9]{{1,6}})?)?(?:Z|[+-]{_CLOCK})?)?"
+_SECONDS = r":[0-5][0-9](?:\.[0-9]{1,6})?"
+_TIMESTAMP = rf"{_DATE}(?:[T ]{_CLOCK}(?:{_SECONDS})?(?:Z|[+-]{_CLOCK})?)?"
 _OFFSET = r"[+-][0-9]{2}:[0-9]{2}\z"
 
+# The spellings among them that Spark's own cast reads right: with seconds and an ordinary zone.
+_FULL_TIMESTAMP = rf"{_DATE}[T ]{_CLOCK}{_SECONDS}(?:Z|[+-](?:0[0-9]|1[0-7]):[0-5][0-9])"
+
 
 def to_integer(text: Column) -> Column:
     return F.when(matches_whole(text, _INTEGER), text.try_cast("int"))
@@ -39,6 +43,11 @@ def to_date(text: Column) -> Column:
 
 
 def to_timestamp(text: Column) -> Column:
+    full = matches_whole(text, _FULL_TIMESTAMP)
+    return F.when(full, text.try_cast("timestamp")).otherwise(_to_any_timestamp(text))
+
+
+def _to_any_timestamp(text: Column) -> Column:
     """Reads the wall clock as UTC and then takes off the offset, which may exceed 18 hours."""
     wall_clock = F.regexp_replace(text, f"Z|{_OFFSET}", "")
     omitted = F.substr(F.lit("0000-00-00T00:00:00"), F.length(wall_clock) + 1)

@@ -1,6 +1,6 @@
 """Reading JSON objects whose member names are not known in advance."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -12,6 +12,26 @@ _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 # JSON text up to and including the next punctuation mark that stands outside a string.
 _PIECE = r'(?:"(?:[^"\\]++|\\.)*+"|[^"\[\]{},:]++)*+[\[\]{},:]'
 
+# A JSON value that needs no decoding. Its text is in one of two groups, or in neither for null.
+_NUMBER = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
+_PLAIN_VALUE = rf'(?>"([^"\\\x00-\x1f]*)"|({_NUMBER}|true|false)|null)'
+
+
+def plain_record(fields: Sequence[str], optional: Collection[str] = ()) -> str:
+    """A pattern for a JSON object of just ``fields``, in order, with values that need no decoding.
+
+    Nearly all records are like that, and one match costs a fraction of parsing a record and
+    normalising its keys. Keys may differ from the fields in case and in common separators.
+    """
+
+    def member(field: str) -> str:
+        gap = "[ _*.-]"
+        key = f"{field}|(?i:{gap}*{field.replace('_', f'{gap}+')}{gap}*)"
+        written = rf'"(?:{key})": ?{_PLAIN_VALUE}(?:, ?(?=")|(?=\}}))'
+        return f"(?:{written})?" if field in optional else written
+
+    return rf"\A\{{{''.join(map(member, fields))}\}}\z"
+
 
 def json_members(text: Column) -> Column:
     """The members of exactly one strict JSON object as a map of text; null for anything else.
@@ -66,11 +86,16 @@ def last_value(names: Column, values: Column, name: Column | str) -> Column:
 def undeclared_keys(payload: Column, fields: Sequence[str]) -> Column:
     """The sorted, distinct, normalised top-level keys that are not among ``fields``.
 
-    Most payloads spell their keys as declared, so only the other keys are normalised, and only
-    a payload with findings pays for the strict test that it is a JSON object at all.
+    Only a payload with findings pays for the strict test that it is a JSON object at all.
     """
     declared = text_array(fields)
     unusual = F.array_except(F.json_object_keys(payload), declared)
     found = F.array(F.array_except(F.transform(unusual, normalize_name), declared))
     confirmed = F.filter(found, lambda keys: (F.size(keys) > 0) & json_members(payload).isNotNull())
     return F.sort_array(F.flatten(confirmed))
+
+
+def may_have_undeclared_keys(payload: Column, fields: Sequence[str]) -> Column:
+    """A quick test that is true wherever :func:`undeclared_keys` finds any, and seldom else."""
+    other_keys = F.json_object_keys(payload) != text_array(fields)
+    return other_keys & ~payload.rlike(plain_record(fields))

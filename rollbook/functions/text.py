@@ -15,12 +15,15 @@ WHITE_SPACE = (
 
 def trim_to_null(text: Column) -> Column:
     """``text`` without outer white space; null if nothing is left."""
-    return F.nullif(F.btrim(text, F.lit(WHITE_SPACE)), F.lit(""))
+    last_byte = F.substring(text.cast("binary"), -1, 1).cast("string")
+    tight = _starts_visibly(text) & _starts_visibly(last_byte)
+    return F.when(tight, text).otherwise(F.nullif(F.btrim(text, F.lit(WHITE_SPACE)), F.lit("")))
 
 
 def is_filled(value: Column) -> Column:
     """True unless the value is null, empty or only white space."""
-    return value.isNotNull() & value.cast("string").rlike(r"\P{IsWhite_Space}")
+    text = value.cast("string")
+    return value.isNotNull() & (_starts_visibly(text) | text.rlike(r"\P{IsWhite_Space}"))
 
 
 def matches_whole(text: Column, pattern: str) -> Column:
@@ -45,3 +48,8 @@ def text_array(values: Iterable[str]) -> Column:
     escaped = (value.replace("\\", "\\\\").replace("'", "\\'") for value in values)
     items = ", ".join(f"'{value}'" for value in escaped)
     return F.expr(f"CAST(array({items}) AS array<string>)")
+
+
+def _starts_visibly(text: Column) -> Column:
+    """A comparison of bytes that spares most values the search for Unicode white space."""
+    return text.between("!", "~")

@@ -82,6 +82,6 @@ def revalidate_and_publish(
     models = Models(store, config, settings)
     with store.batch() as batch:
         warehouse.write_models(batch, models, FACTS, full_refresh=True)
-        models.fact_daily_attendance = batch.read(MODEL_TABLES["fact_daily_attendance"])
-        warehouse.write_models(batch, models, [MODEL_TABLES[mart]])
+        stored = {fact.name: batch.read(fact) for fact in FACTS}
+        warehouse.write_models(batch, models.using(**stored), [MODEL_TABLES[mart]])
     return store.read(MODEL_TABLES[mart])

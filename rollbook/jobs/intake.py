@@ -13,8 +13,9 @@ from rollbook.operators import intake
 from rollbook.session import literal_rows
 from rollbook.sources.folders import RawArea
 from rollbook.storage import tables
+from rollbook.storage.batch import Batch
 from rollbook.storage.scratch import Scratch
-from rollbook.storage.store import Batch, Store
+from rollbook.storage.store import Store
 
 
 @dataclass(frozen=True)

@@ -13,13 +13,14 @@ from rollbook.errors import RequestError
 from rollbook.functions.keys import audit_id
 from rollbook.operators import quarantine
 from rollbook.operators.intake import match_feeds
-from rollbook.operators.relations import union_all
+from rollbook.operators.relations import Narrowing, among, union_all
 from rollbook.session import concurrently, literal_rows
 from rollbook.sources import records
 from rollbook.sources.folders import RawArea
 from rollbook.storage import tables
+from rollbook.storage.batch import Batch
 from rollbook.storage.scratch import Scratch
-from rollbook.storage.store import Batch, Store
+from rollbook.storage.store import Store
 
 COUNTS = ("discovered_rows", "parsed_rows", "loaded_rows", "rejected_rows")
 
@@ -107,13 +108,14 @@ def write_records(batch: Batch, parsed: ParsedFiles, now: datetime) -> DataFrame
     matched = parsed.files.where("status = 'matched'")
     lineage = matched.select("source_file_id", "run_id", "source_system", "source_schema_version")
     stamps = {"staging_row_id": audit_id(*tables.POSITION), "ingested_at": F.lit(now)}
+    own_files = among(matched, "source_file_id")
     for feed, rows in parsed.records.items():
         typed = records.accepted(rows).select(*tables.POSITION, "raw_payload", "fields.*")
         staged = typed.join(lineage, "source_file_id").withColumns(stamps)
-        batch.append_absent(tables.staged(feed), staged, within=matched.select("source_file_id"))
+        batch.append_absent(tables.staged(feed), staged, within=own_files)
     rejects = union_all(map(records.rejected, parsed.records.values()))
     quarantine_rejects(batch, rejects.join(lineage, "source_file_id"), now)
-    stored = stored_counts(batch, parsed.records, matched)
+    stored = stored_counts(batch, parsed.records, own_files)
     counted = matched.join(stored, "source_file_id", "left")
     return counted.fillna(0, ["loaded_rows", "rejected_rows"])
 
@@ -128,9 +130,9 @@ def quarantine_rejects(batch: Batch, rejects: DataFrame, now: datetime) -> None:
 
 
 def stored_counts(
-    store: Store | Batch, feeds: Iterable[Feed], files: DataFrame | None = None
+    store: Store | Batch, feeds: Iterable[Feed], within: Narrowing | None = None
 ) -> DataFrame:
-    """``loaded_rows`` and ``rejected_rows`` of each file that has any, or just among ``files``."""
+    """``loaded_rows`` and ``rejected_rows`` of each file that has any, or just of some files."""
     entries, registry = store.read(tables.REJECTED_RECORDS), store.read(tables.QUALITY_RULES)
     rejects = quarantine.under_rule(entries, registry, quarantine.PARSE_RULE)
     staged = (store.read(tables.staged(feed)) for feed in feeds)
@@ -140,8 +142,8 @@ def stored_counts(
             *(rows.selectExpr("source_file_id", "true AS loaded") for rows in staged),
         ]
     )
-    if files is not None:
-        found = found.join(files, "source_file_id", "left_semi")
+    if within:
+        found = within(found)
     return found.groupBy("source_file_id").agg(
         F.expr("count_if(loaded) AS loaded_rows"), F.expr("count_if(NOT loaded) AS rejected_rows")
     )

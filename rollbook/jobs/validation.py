@@ -11,10 +11,12 @@ from rollbook.config.strict import require
 from rollbook.errors import RequestError
 from rollbook.functions.keys import audit_id
 from rollbook.operators import quarantine, validation
+from rollbook.operators.relations import among
 from rollbook.operators.validation import StagedRuns
 from rollbook.storage import tables
+from rollbook.storage.batch import Batch
 from rollbook.storage.scratch import Scratch
-from rollbook.storage.store import Batch, Store
+from rollbook.storage.store import Store
 
 
 @dataclass(frozen=True)
@@ -66,10 +68,12 @@ class Validation:
         self._now = datetime.now(UTC)
         self._id = audit_id("run_id", F.lit(self._now))
         self._staged = staged_runs(store, config)
-        if runs is not None:
-            self._staged = self._staged.only(runs)
-        if isinstance(runs, int) and self._staged.runs.isEmpty():
-            raise RequestError(f"run {runs} is unknown")
+        if isinstance(runs, int):
+            self._staged = self._staged.only(lambda rows: rows.where(F.col("run_id") == runs))
+            if self._staged.runs.isEmpty():
+                raise RequestError(f"run {runs} is unknown")
+        elif runs is not None:
+            self._staged = self._staged.only(among(runs, "run_id"))
 
     def registry_rows(self) -> DataFrame:
         """The evaluated rules as the registry should hold them."""

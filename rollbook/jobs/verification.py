@@ -2,6 +2,7 @@
 
 import logging
 import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,14 +14,16 @@ from rollbook.errors import RequestError
 from rollbook.operators import assertions
 from rollbook.operators.relations import union_all
 from rollbook.plans import suites, totals
-from rollbook.plans.models import ModelSource, StoredModels
+from rollbook.plans.models import SHARED_STEPS, Models, ModelSource, StoredModels
 from rollbook.session import literal_rows
 from rollbook.storage import tables
 from rollbook.storage.files import Location
+from rollbook.storage.scratch import Scratch
 from rollbook.storage.store import Store
 from rollbook.storage.tables import Table
 
 SUITE_RESULTS = Table("suite_results", ("suite",))
+ASSERTION_RESULTS = Table("assertion_results", ("table_name", "label"))
 
 _GENERIC_SUITES = {
     "assert_unique_keys": suites.UNIQUE_KEYS,
@@ -72,6 +75,16 @@ def verify_warehouse(
     return WarehouseReport(target.replace(SUITE_RESULTS, results), check_year(models, expected))
 
 
+def check_before_build(models: Models, suite: Sequence[assertions.Assertion]) -> DataFrame:
+    """Run one suite on the models that a full build would store, without storing them."""
+    tested = assertions.tables_read(suite)
+    shared = [step for step, users in SHARED_STEPS.items() if len(tested.intersection(users)) > 1]
+    with Scratch(models.source.spark) as scratch:
+        prepared = models.keeping_gate(scratch).keeping(scratch, *shared)
+        results = assertions.evaluate({"": suite}, prepared).drop("suite")
+        return models.source.replace(ASSERTION_RESULTS, results)
+
+
 def check_year(models: ModelSource, expected: ExpectedFigures) -> bool:
     """Whether the least academic year, if any, is the expected one. A difference is logged."""
     year = totals.first_school_year(models)

@@ -1,21 +1,36 @@
 """Building and maintaining the warehouse tables."""
 
 from collections.abc import Sequence
-from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.config.strict import require
 from rollbook.operators.relations import union_all
-from rollbook.operators.trust import TrustGate
-from rollbook.plans import facts, suites
-from rollbook.plans.models import DIMENSIONS, FACTS, LAYERS, MARTS, MODEL_TABLES, Models
-from rollbook.storage import tables
+from rollbook.plans import facts, increments, suites
+from rollbook.plans.models import (
+    DIMENSIONS,
+    FACTS,
+    LAYERS,
+    MARTS,
+    MODEL_TABLES,
+    SHARED_STEPS,
+    Models,
+)
+from rollbook.plans.versions import newest_versions
+from rollbook.session import literal_rows
+from rollbook.storage.batch import Batch
 from rollbook.storage.scratch import Scratch
-from rollbook.storage.store import Batch, Store
+from rollbook.storage.store import Store
 from rollbook.storage.tables import Table
 
+# The trusted marks as the last merge saw them, and the slices that it found changed.
+MERGED_SLICES = Table("merged_slices", increments.SLICE)
+CHANGED_SLICES = Table("changed_slices", increments.SLICE)
+
+_MARKS = MODEL_TABLES["fact_daily_attendance"]
+_MARTS_OF_MARKS = [MODEL_TABLES[name] for name in SHARED_STEPS["group_attendance"]]
+
 
 def build(models: Models, target: Store, full_refresh: bool = False) -> None:
     """Build all fifteen models and publish them together.
@@ -23,25 +38,21 @@ def build(models: Models, target: Store, full_refresh: bool = False) -> None:
     Dimensions and marts are replaced. Facts are merged by key and keep rows that have lost
     trust since, unless ``full_refresh`` replaces them too.
     """
-    exposed = suites.exposed_identifiers(models, models.config.privacy)
-    require(not exposed, f"the warehouse would hold direct identifiers: {exposed}")
     with Scratch(target.spark) as scratch, target.batch() as batch:
-        write_models(batch, models, FACTS, full_refresh)
-        models.footprint = scratch.keep(models.footprint)
-        write_models(batch, models, DIMENSIONS)
 
         def stored(name: str) -> DataFrame:
             return batch.read(MODEL_TABLES[name])
 
-        models.fact_assessment = stored("fact_assessment")
-        models.fact_daily_attendance = stored("fact_daily_attendance")
-        models.enrollment_periods = facts.with_school_year(
-            stored("fact_enrollment"), stored("dim_academic_year")
-        )
-        *independent, summary, chronic = MARTS
-        write_models(batch, models, independent)
-        models.group_attendance = scratch.keep(models.group_attendance)
-        write_models(batch, models, [summary, chronic])
+        models = models.keeping_gate(scratch)
+        exposed = suites.exposed_identifiers(models, models.config.privacy)
+        require(not exposed, f"the warehouse would hold direct identifiers: {exposed}")
+        write_models(batch, models, FACTS, full_refresh)
+        write_models(batch, models.keeping(scratch, "footprint"), DIMENSIONS)
+        periods = facts.with_school_year(stored("fact_enrollment"), stored("dim_academic_year"))
+        models = models.using(enrollment_periods=periods, fact_assessment=stored("fact_assessment"))
+        write_models(batch, models, [mart for mart in MARTS if mart not in _MARTS_OF_MARKS])
+        models = models.using(fact_daily_attendance=stored("fact_daily_attendance"))
+        write_models(batch, models.keeping(scratch, "group_attendance"), _MARTS_OF_MARKS)
 
 
 def build_model(models: Models, target: Store, name: str) -> DataFrame:
@@ -56,8 +67,32 @@ def write_models(
 ) -> None:
     """Merge the facts among ``chosen`` and replace the other models."""
     for table in chosen:
-        write = batch.upsert if table in FACTS and not full_refresh else batch.replace
-        write(table, models[table.name])
+        if table == _MARKS:
+            _write_marks(batch, models, full_refresh)
+        elif table in FACTS and not full_refresh:
+            batch.upsert(table, models[table.name])
+        else:
+            batch.replace(table, models[table.name])
+
+
+def _write_marks(batch: Batch, models: Models, full_refresh: bool) -> None:
+    """Merge only the schools and months whose trusted marks changed since the last merge."""
+    staged, salt = models.staged("attendance"), models.settings.salt
+    digests = increments.slice_digests(staged, models.gate, salt)
+    if full_refresh:
+        batch.replace(_MARKS, models.fact_daily_attendance)
+        batch.drop(MERGED_SLICES)
+    elif not batch.has(MERGED_SLICES):
+        batch.upsert(_MARKS, models.fact_daily_attendance)
+        batch.replace(MERGED_SLICES, digests)
+    else:
+        merged = batch.read(MERGED_SLICES)
+        batch.replace(MERGED_SLICES, digests)
+        changed = batch.read(MERGED_SLICES).join(merged, merged.columns, "left_anti")
+        batch.replace(CHANGED_SLICES, changed.select(*increments.SLICE))
+        trusted = models.gate.admit(increments.in_slices(staged, batch.read(CHANGED_SLICES)))
+        newest = newest_versions(trusted, models.config.feed("attendance"))
+        batch.upsert(_MARKS, facts.daily_attendance(newest, salt))
 
 
 def row_counts(target: Store) -> DataFrame:
@@ -71,29 +106,17 @@ def row_counts(target: Store) -> DataFrame:
     )
 
 
-def gate_before(source: Store, moment: datetime) -> TrustGate:
-    """The trust gate as it stood just before ``moment``, to rebuild an earlier warehouse."""
-    started = F.col("started_at") < moment
-    return TrustGate(
-        source.read(tables.SOURCE_FILES),
-        source.read(tables.LOAD_RUNS).where(started),
-        source.read(tables.QUALITY_RUNS).where(started),
-        source.read(tables.REJECTED_RECORDS).where(F.col("detected_at") < moment),
-        source.read(tables.QUALITY_RULES),
-    )
-
-
 def refresh_facts(models: Models, target: Store) -> DataFrame:
     """Merge today's facts into stored ones, and say what became of every stored row."""
     before = {table: target.read(table) for table in FACTS}
     with target.batch() as batch:
         write_models(batch, models, FACTS)
-    return union_all(
-        facts.merge_changes(target.read(t), before[t], batch.written(t), t.key[0]).select(
-            F.lit(t.name).alias("fact_name"), "*"
-        )
-        for t in FACTS
-    )
+
+    def changes(table: Table) -> DataFrame:
+        rows = increments.merge_changes(target.read(table), before[table], models.gate, *table.key)
+        return rows.select(F.lit(table.name).alias("fact_name"), "*")
+
+    return union_all(map(changes, FACTS))
 
 
 def rotate_salt(models: Models, target: Store) -> DataFrame:
@@ -105,26 +128,31 @@ def rotate_salt(models: Models, target: Store) -> DataFrame:
     """
     tokenised = [MODEL_TABLES[name] for name in suites.STUDENT_LEVEL]
 
-    def keys() -> DataFrame:
-        return union_all(
-            target.read(t).selectExpr(f"'{t.name}' AS model_name", f"{t.key[0]} AS own", "student_key")
-            for t in tokenised
-        )
+    def keys(table: Table) -> DataFrame:
+        named = [f"'{table.name}' AS model_name", f"{table.key[0]} AS own_key", "student_key"]
+        return target.read(table).selectExpr(*named)
 
-    old = keys().selectExpr("model_name", "own", "true AS old").distinct()
+    old = union_all(map(keys, tokenised))
     with target.batch() as batch:
         write_models(batch, models, tokenised, full_refresh=True)
-    students = target.read(MODEL_TABLES["dim_student"]).selectExpr("student_key", "true AS linked")
-    rows = keys().join(old, ["model_name", "own"], "left").join(students, "student_key", "left")
-    names = target.spark.range(1).select(F.explode(F.lit(list(suites.STUDENT_LEVEL))).alias("model_name"))
+    new = union_all(map(keys, tokenised))
+    known = target.read(MODEL_TABLES["dim_student"]).selectExpr("student_key", "true AS linked")
+    per_student = new.groupBy("model_name", "student_key").agg(
+        F.count("*").alias("rows"), F.min("own_key").alias("own_key")
+    )
+    evidence = [
+        per_student.join(known, "student_key", "left"),
+        new.join(old, ["own_key", "model_name"], "left_semi").selectExpr("model_name", "1 AS old"),
+        literal_rows(target.spark, zip(suites.STUDENT_LEVEL), "model_name string"),
+    ]
     return (
-        union_all([rows.withColumn("stored", F.lit(True)), names])
+        union_all(evidence)
         .groupBy("model_name")
         .agg(
-            F.count("stored").alias("row_count"),
-            F.count_distinct("student_key").alias("student_count"),
-            F.count("linked").alias("linked_row_count"),
-            F.count("old").alias("old_key_count"),
-            F.min("own").alias("least_key"),
+            F.expr("coalesce(sum(rows), 0) AS row_count"),
+            F.expr("count(student_key) AS student_count"),
+            F.expr("coalesce(sum(rows) FILTER (WHERE linked), 0) AS linked_row_count"),
+            F.expr("count(old) AS old_key_count"),
+            F.expr("min(own_key) AS least_key"),
         )
     )

@@ -76,6 +76,11 @@ def between(table: str, column: str, low: float, high: float) -> Holds:
     return Holds(table, column, f"{column} >= {low} AND {column} <= {high}")
 
 
+def tables_read(suite: Sequence[Assertion]) -> set[str]:
+    """The names of all tables that the assertions look at."""
+    return {a.table for a in suite} | {a.parent for a in suite if isinstance(a, Resolves)}
+
+
 def evaluate(suites: Mapping[str, Sequence[Assertion]], tables: Tables) -> DataFrame:
     """One row per assertion: ``suite``, ``table_name``, ``label``, ``parent`` and three counts.
 

@@ -46,6 +46,10 @@ class RowCheck(Check):
     def fails(self) -> Column:
         """True for a failing row; false or null for any other."""
 
+    def may_fail(self, layout: Layout) -> Column:
+        """True for at least the failing rows. Only these have their evidence worked out."""
+        return self.fails()
+
 
 class SetCheck(Check):
     """Compares a row with other rows of the same run."""

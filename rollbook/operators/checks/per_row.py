@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from rollbook.errors import ConfigError
 from rollbook.functions.numbers import exact
-from rollbook.functions.payloads import undeclared_keys
+from rollbook.functions.payloads import may_have_undeclared_keys, undeclared_keys
 from rollbook.functions.text import is_filled, matches_whole
 from rollbook.operators.checks.base import FieldsRead, Layout, RowCheck
 
@@ -143,7 +143,7 @@ class KnownSchema(RowCheck):
 
     def evidence(self, layout: Layout) -> dict[str, Column]:
         return {
-            "wrong_version": ~F.col("source_schema_version").eqNullSafe(layout.schema_version),
+            "wrong_version": self._wrong_version(layout),
             "unknown_fields": undeclared_keys(F.col("raw_payload"), layout.field_names),
         }
 
@@ -152,6 +152,12 @@ class KnownSchema(RowCheck):
             return F.col("wrong_version")
         return F.expr("wrong_version OR size(unknown_fields) > 0")
 
+    def may_fail(self, layout: Layout) -> Column:
+        if not self.undeclared_fields:
+            return self._wrong_version(layout)
+        unusual = may_have_undeclared_keys(F.col("raw_payload"), layout.field_names)
+        return self._wrong_version(layout) | unusual
+
     def message(self) -> Column:
         return F.expr(
             """concat_ws('; ',
@@ -159,3 +165,7 @@ class KnownSchema(RowCheck):
                 if(size(unknown_fields) > 0,
                    'undeclared fields: ' || array_join(unknown_fields, ', '), NULL))"""
         )
+
+    @staticmethod
+    def _wrong_version(layout: Layout) -> Column:
+        return ~F.col("source_schema_version").eqNullSafe(layout.schema_version)

@@ -6,19 +6,44 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+type Narrowing = Callable[[DataFrame], DataFrame]
+
+# The most ids that are written into a filter instead of being joined.
+_IDS_PER_FILTER = 200
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name; columns that a frame lacks are null."""
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
 
 
+def join_on_key(left: DataFrame, right: DataFrame, key: Sequence[str], how: str) -> DataFrame:
+    """Join on the columns of ``key``, where null equals null, and keep the left side's."""
+    renamed = {name: f"_right_{name}" for name in key}
+    same = " AND ".join(f"`{name}` <=> `{alias}`" for name, alias in renamed.items())
+    return left.join(right.withColumnsRenamed(renamed), F.expr(same), how).drop(*renamed.values())
+
+
 def without_keys(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows whose key is not in ``others``. Null equals null."""
-    same = " AND ".join(f"kept.`{name}` <=> other.`{name}`" for name in key)
-    return rows.alias("kept").join(others.select(*key).alias("other"), F.expr(same), "left_anti")
+    return join_on_key(rows, others.select(*key), key, "left_anti")
+
 
+def among(chosen: DataFrame, id_column: str) -> Narrowing:
+    """A step that narrows any table to the rows that share an integer id with ``chosen``.
 
-def latest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+    A few ids become a filter that reaches the scan, so that a day's work skips the row groups of
+    all history. More of them are joined.
+    """
+    ids = chosen.select(id_column)
+    first_ids = [str(row[0]) for row in ids.take(_IDS_PER_FILTER + 1)]
+    if len(first_ids) > _IDS_PER_FILTER:
+        return lambda rows: rows.join(ids, id_column, "left_semi")
+    listed = f"{id_column} IN ({', '.join(first_ids)})" if first_ids else "false"
+    return lambda rows: rows.where(listed)
+
+
+def latest_per_key(rows: DataFrame, key: Sequence[Column | str], order: Sequence[str]) -> DataFrame:
     """For each key, the row that is greatest by ``order``.
 
     Spark applies the limit of one row before the shuffle too, so a hot key sends one row per
@@ -75,3 +100,8 @@ def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:
     """
     values = F.struct(*(column.alias(name) for name, column in columns.items()))
     return rows.select("*", F.inline(F.array(values)))
+
+
+def over_all_cores(rows: DataFrame, key: str) -> DataFrame:
+    """Spread rows that stand for far more work than Spark can tell from their size."""
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, key)

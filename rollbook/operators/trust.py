@@ -1,10 +1,17 @@
 """The gate between staging and the warehouse."""
 
+from dataclasses import dataclass
+from typing import Self
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.operators.relations import latest_per_key
-from rollbook.storage.tables import POSITION
+
+# A file's rows are looked up in blocks of 64, in which each row is one bit of a number.
+_BLOCK = "shiftright(source_row_number, 6) AS block"
+_BIT = "shiftleft(1L, int(source_row_number & 63))"
+_IS_HELD = f"(coalesce(held_rows, 0) & {_BIT}) != 0"
 
 
 def latest_verdicts(quality_runs: DataFrame) -> DataFrame:
@@ -12,50 +19,73 @@ def latest_verdicts(quality_runs: DataFrame) -> DataFrame:
     return latest_per_key(quality_runs, ["run_id"], ["started_at", "quality_run_id"])
 
 
+@dataclass(frozen=True)
 class TrustGate:
     """Admits a staged row if its run last passed validation and no blocking rule holds it.
 
     Quarantine is history: an entry keeps its row out for as long as its rule is blocking,
     whatever its resolution and however later validations went.
 
-    The audit tables grow with the data, so no join here is forced to broadcast. Each has at most
-    one partner per row, which lets adaptive execution split a hot run or file freely.
+    The audit grows with the data, so no join here is forced to broadcast. Each has at most one
+    partner per row, which lets adaptive execution split a hot run or file. ``large`` says that
+    the audit has outgrown broadcasting; it changes the plan and never the result.
     """
 
-    def __init__(
-        self,
+    passed_runs: DataFrame
+    files: DataFrame
+    held_blocks: DataFrame
+    large: bool = False
+
+    @classmethod
+    def from_audit(
+        cls,
         source_files: DataFrame,
         load_runs: DataFrame,
         quality_runs: DataFrame,
         quarantine: DataFrame,
         registry: DataFrame,
-    ):
+        large: bool = False,
+    ) -> Self:
         passed = latest_verdicts(quality_runs).where("status = 'passed'")
         runs = load_runs.selectExpr("run_id", "started_at AS run_started_at")
-        blocking = quarantine.join(registry.where("blocking"), "rule_id", "left_semi")
-        self._runs = runs.join(passed.select("run_id"), "run_id", "left_semi")
-        self._files = source_files.select("source_file_id", "source_system")
-        self._held = blocking.where("source_file_id IS NOT NULL").select(*POSITION).distinct()
+        held = (
+            quarantine.where("source_file_id IS NOT NULL")
+            .join(registry.where("blocking"), "rule_id", "left_semi")
+            .groupBy("source_file_id", F.expr(_BLOCK))
+            .agg(F.expr(f"bit_or({_BIT}) AS held_rows"))
+        )
+        files = source_files.select("source_file_id", "source_system")
+        return cls(runs.join(passed, "run_id", "left_semi"), files, held, large)
 
     def admit(self, rows: DataFrame) -> DataFrame:
         """The trusted rows, with their ``source_system`` and ``run_started_at``."""
-        return self.in_passed_runs(self.not_quarantined(rows))
+        admitted = self._look_up(rows, "inner").where(f"NOT {_IS_HELD}")
+        return admitted.drop("block", "held_rows")
 
     def not_quarantined(self, rows: DataFrame) -> DataFrame:
         """The half of the gate that looks at single rows."""
-        return rows.join(self._held, list(POSITION), "left_anti")
+        marked = self._with_held_rows(rows.selectExpr("*", _BLOCK))
+        return marked.where(f"NOT {_IS_HELD}").drop("block", "held_rows")
 
-    def in_passed_runs(self, rows: DataFrame) -> DataFrame:
+    def in_passed_runs(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """The half that looks at runs and files, and so can be applied after aggregating."""
-        return rows.join(self._runs, "run_id").join(self._files, "source_file_id")
+        return rows.join(self.passed_runs, "run_id", how).join(self.files, "source_file_id", how)
 
     def classify(self, rows: DataFrame) -> DataFrame:
         """All rows, with ``trust`` saying ``run_blocked``, ``quarantined`` or ``trusted``."""
-        trust = """CASE WHEN run_started_at IS NULL OR source_system IS NULL THEN 'run_blocked'
-                        WHEN held THEN 'quarantined' ELSE 'trusted' END AS trust"""
-        return (
-            rows.join(self._runs, "run_id", "left")
-            .join(self._files, "source_file_id", "left")
-            .join(self._held.withColumn("held", F.lit(True)), list(POSITION), "left")
-            .selectExpr(*rows.columns, trust)
-        )
+        trust = f"""CASE WHEN run_started_at IS NULL OR source_system IS NULL THEN 'run_blocked'
+                         WHEN {_IS_HELD} THEN 'quarantined' ELSE 'trusted' END AS trust"""
+        return self._look_up(rows, "left").selectExpr(*rows.columns, trust)
+
+    def _look_up(self, rows: DataFrame, how: str) -> DataFrame:
+        """Add what the audit says of each row's run, file and block."""
+        placed = rows.selectExpr("*", _BLOCK)
+        if not self.large:
+            return self._with_held_rows(self.in_passed_runs(placed, how))
+        # Each of the three lookups would now shuffle every row. They are made for whole blocks
+        # instead, and the rows are shuffled once, on a key that no hot run or file can skew.
+        blocks = placed.select("run_id", "source_file_id", "block").distinct()
+        return placed.join(self._with_held_rows(self.in_passed_runs(blocks, how)), blocks.columns)
+
+    def _with_held_rows(self, placed: DataFrame) -> DataFrame:
+        return placed.join(self.held_blocks, ["source_file_id", "block"], "left")

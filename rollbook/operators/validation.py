@@ -2,6 +2,8 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +11,7 @@ from pyspark.sql import functions as F
 from rollbook.config.feeds import Feed
 from rollbook.config.rules import Rule
 from rollbook.operators.checks import RowCheck, RunCheck, SetCheck
-from rollbook.operators.relations import union_all, with_computed
+from rollbook.operators.relations import Narrowing, union_all, with_computed
 
 # What identifies a staged row while its payload is left behind.
 ROW = ("run_id", "source_file_id", "source_row_number", "staging_row_id")
@@ -28,14 +30,8 @@ class StagedRuns:
     datasets: Mapping[str, DataFrame]
     history: "StagedRuns | None" = None
 
-    def only(self, runs: DataFrame | int) -> "StagedRuns":
-        """Narrow everything to one run, whose id reaches the scans, or to a frame of runs."""
-
-        def narrow(rows: DataFrame) -> DataFrame:
-            if isinstance(runs, int):
-                return rows.where(F.col("run_id") == runs)
-            return rows.join(runs.select("run_id"), "run_id", "left_semi")
-
+    def only(self, narrow: Narrowing) -> "StagedRuns":
+        """Everything that belongs to some of the runs."""
         datasets = {name: narrow(rows) for name, rows in self.datasets.items()}
         files = narrow(self.loaded_files)
         return StagedRuns(self.feeds, narrow(self.runs), files, datasets, self.history or self)
@@ -50,8 +46,9 @@ def failing_rows(staged: StagedRuns, rule: Rule) -> DataFrame:
         if isinstance(check, SetCheck):
             rows = check.failing(rows, staged.datasets)
         else:
-            evidence = check.evidence(feed)
-            rows = (with_computed(rows, **evidence) if evidence else rows).where(check.fails())
+            rows = rows.where(check.may_fail(feed))
+            if evidence := check.evidence(feed):
+                rows = with_computed(rows, **evidence).where(check.fails())
         return rows.withColumn("target", F.lit(feed.dataset))
 
     if isinstance(check, RunCheck):
@@ -100,7 +97,8 @@ def _per_row_failures(rows: DataFrame, feed: Feed, rules: Sequence[Rule]) -> Dat
         failure = F.struct(F.lit(rule.code).alias("rule_code"), check.message().alias("message"))
         outcomes.append(F.when(check.fails(), failure))
     target = F.lit(feed.dataset).alias("target")
-    found = rows.withColumns(evidence).select(*ROW, target, F.inline(F.array(*outcomes)))
+    doubtful = rows.where(reduce(or_, (rule.check.may_fail(feed) for rule in rules)))
+    found = doubtful.withColumns(evidence).select(*ROW, target, F.inline(F.array(*outcomes)))
     return found.where("rule_code IS NOT NULL")
 
 

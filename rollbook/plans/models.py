@@ -1,9 +1,12 @@
 """The fifteen warehouse models: their tables, and how each derives from the others."""
 
+from dataclasses import replace
+from datetime import datetime
 from functools import cached_property
-from typing import Protocol
+from typing import Protocol, Self
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from rollbook.config import Config
 from rollbook.config.settings import BuildSettings
@@ -12,11 +15,12 @@ from rollbook.operators.trust import TrustGate
 from rollbook.plans import dimensions, facts, run_marts, student_marts
 from rollbook.plans.versions import newest_versions
 from rollbook.storage import tables
+from rollbook.storage.scratch import Scratch
 from rollbook.storage.store import Store
 from rollbook.storage.tables import Table
 
-# Marks are stored by month, so that merging a delivery rewrites only the months it touches.
-MONTH_OF_MARK = "year(instructional_date) * 100 + month(instructional_date)"
+# Up to about this size on disk, Spark broadcasts the few columns that the gate needs of a table.
+_SMALL_AUDIT_BYTES = 32 << 20
 
 DIMENSIONS = (
     Table("dim_academic_year", ("academic_year_key",)),
@@ -27,7 +31,7 @@ DIMENSIONS = (
     Table("dim_student", ("student_key",)),
 )
 FACTS = (
-    Table("fact_daily_attendance", ("daily_attendance_key",), partition=MONTH_OF_MARK),
+    Table("fact_daily_attendance", ("daily_attendance_key",), partition=facts.MONTH_OF_MARK),
     Table("fact_enrollment", ("enrollment_key",)),
     Table("fact_assessment", ("assessment_key",)),
 )
@@ -42,6 +46,12 @@ MARTS = (
 LAYERS = {"dimension": DIMENSIONS, "fact": FACTS, "mart": MARTS}
 MODEL_TABLES = {table.name: table for layer in LAYERS.values() for table in layer}
 
+# The costly steps that several models are read off, and those models.
+SHARED_STEPS = {
+    "footprint": [table.name for table in DIMENSIONS if table.name != "dim_student"],
+    "group_attendance": ["mart_attendance_summary", "mart_chronic_absenteeism"],
+}
+
 
 class ModelSource(Protocol):
     """Anything that hands out DataFrames by name: derived models, stored ones, or a dict."""
@@ -49,14 +59,21 @@ class ModelSource(Protocol):
     def __getitem__(self, name: str, /) -> DataFrame: ...
 
 
-def trust_gate(store: Store) -> TrustGate:
-    """The gate that the store's present audit and quarantine make."""
-    return TrustGate(
+def trust_gate(store: Store, before: datetime | None = None) -> TrustGate:
+    """The gate that the store's audit and quarantine make now, or made just ``before`` a time."""
+
+    def history(table: Table, time_column: str) -> DataFrame:
+        rows = store.read(table)
+        return rows.where(F.col(time_column) < before) if before else rows
+
+    growing = (tables.SOURCE_FILES, tables.REJECTED_RECORDS)
+    return TrustGate.from_audit(
         store.read(tables.SOURCE_FILES),
-        store.read(tables.LOAD_RUNS),
-        store.read(tables.QUALITY_RUNS),
-        store.read(tables.REJECTED_RECORDS),
+        history(tables.LOAD_RUNS, "started_at"),
+        history(tables.QUALITY_RUNS, "started_at"),
+        history(tables.REJECTED_RECORDS, "detected_at"),
         store.read(tables.QUALITY_RULES),
+        large=any(store.exceeds(table, _SMALL_AUDIT_BYTES) for table in growing),
     )
 
 
@@ -78,17 +95,31 @@ class Models:
     """The models as lazy DataFrames over a store's staging and audit tables.
 
     Each is planned on first use, all the way from staging, so Spark reads only what it needs.
-    A job that has stored one assigns the stored rows to it, and later models build on those.
     """
 
-    def __init__(self, source: Store, config: Config, settings: BuildSettings):
+    def __init__(self, source: Store, config: Config, settings: BuildSettings, **given: object):
         self.source = source
         self.config = config
         self.settings = settings
+        self._given = given
+        vars(self).update(given)
 
     def __getitem__(self, name: str) -> DataFrame:
         return getattr(self, name)
 
+    def using(self, **given: object) -> Self:
+        """The models that follow if the named ones are as given, such as read back from storage."""
+        return type(self)(self.source, self.config, self.settings, **self._given | given)
+
+    def keeping(self, scratch: Scratch, *names: str) -> Self:
+        """The same models, with steps that several of them share computed now and only once."""
+        return self.using(**scratch.keep_all(**{name: self[name] for name in names}))
+
+    def keeping_gate(self, scratch: Scratch) -> Self:
+        """The same models, with the lookups of the trust gate computed now and only once."""
+        kept = scratch.keep_all(passed_runs=self.gate.passed_runs, held_blocks=self.gate.held_blocks)
+        return self.using(gate=replace(self.gate, **kept))
+
     def staged(self, dataset: str) -> DataFrame:
         """All of a dataset's rows, trusted or not."""
         return self.source.read(tables.staged(self.config.feed(dataset)))

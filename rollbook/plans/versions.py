@@ -1,6 +1,9 @@
 """Which of a record's versions counts. Every delivery adds its own, and the newest wins."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from rollbook.config.feeds import Feed
 from rollbook.operators.relations import latest_per_key
@@ -19,4 +22,13 @@ def version_order(feed: Feed) -> list[str]:
 
 def newest_versions(trusted: DataFrame, feed: Feed) -> DataFrame:
     """One trusted row per natural key of the feed."""
-    return latest_per_key(trusted, feed.natural_key, version_order(feed))
+    key = feed.natural_key
+    return latest_per_key(trusted, [_sort_prefix(key), *key], version_order(feed))
+
+
+def _sort_prefix(key: Sequence[str]) -> Column:
+    """A number that tells most keys apart, which spares the sort from comparing their text.
+
+    Rows that share the first column stay together, so that they still compress well.
+    """
+    return F.shiftleft(F.xxhash64(key[0]), 24).bitwiseOR(F.shiftrightunsigned(F.xxhash64(*key), 40))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.config import default_config
 from rollbook.jobs import verification, warehouse
-from rollbook.operators.assertions import Assertion, evaluate
+from rollbook.operators.assertions import Assertion
 from rollbook.plans import suites, totals
 from rollbook.plans.models import Models
 from rollbook.queries.workspace import history_models, history_store
@@ -74,9 +74,9 @@ def verify_warehouse(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _run(spark: SparkSession, folder: str, suite: Sequence[Assertion], *extra: str) -> DataFrame:
-    return evaluate({"suite": suite}, history_models(spark, folder)).selectExpr(
-        "table_name AS model_name", "label AS column_name", *extra, "checked_count", "violation_count"
-    )
+    results = verification.check_before_build(history_models(spark, folder), suite)
+    names = ["table_name AS model_name", "label AS column_name", *extra]
+    return results.selectExpr(*names, "checked_count", "violation_count")
 
 
 def _write_expected(models: Models) -> str:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rollbook.config import default_config
 from rollbook.config.settings import BuildSettings
 from rollbook.jobs import flow, warehouse
-from rollbook.plans.models import FACTS, MODEL_TABLES, Models
+from rollbook.plans.models import FACTS, MODEL_TABLES, Models, trust_gate
 from rollbook.plans.student_marts import GRAIN
 from rollbook.plans.suites import STUDENT_LEVEL
 from rollbook.queries import workspace
@@ -50,12 +50,11 @@ def refresh_facts_incrementally(
     spark: SparkSession, folder: str, since: datetime = CUTOFF
 ) -> DataFrame:
     """Store the facts as they stood at ``since``, merge in today's, and say what changed."""
-    earlier = workspace.history_models(spark, folder)
-    store = earlier.source
-    earlier.gate = warehouse.gate_before(store, since)
+    models = workspace.history_models(spark, folder)
+    store = models.source
     with store.batch() as batch:
-        warehouse.write_models(batch, earlier, FACTS)
-    return warehouse.refresh_facts(Models(store, earlier.config, earlier.settings), store)
+        warehouse.write_models(batch, models.using(gate=trust_gate(store, before=since)), FACTS)
+    return warehouse.refresh_facts(models, store)
 
 
 def revalidate_and_publish(
@@ -78,7 +77,8 @@ def rotate_token_salt(spark: SparkSession, folder: str, new_salt: str = "next-sa
     """Store the student-level models, rebuild them under a new salt, and look for old tokens."""
     old = workspace.history_models(spark, folder)
     store = old.source
+    tokenised = [MODEL_TABLES[name] for name in STUDENT_LEVEL]
     with store.batch() as batch:
-        warehouse.write_models(batch, old, [MODEL_TABLES[name] for name in STUDENT_LEVEL])
+        warehouse.write_models(batch, old, tokenised, full_refresh=True)
     new = Models(store, old.config, replace(old.settings, salt=new_salt))
     return warehouse.rotate_salt(new, store)

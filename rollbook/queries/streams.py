@@ -8,8 +8,9 @@ from rollbook.jobs import staging
 from rollbook.queries import workspace
 from rollbook.queries.workspace import DEMO
 from rollbook.storage import tables
+from rollbook.storage.scratch import folder_writer
 from rollbook.streaming import attendance, files
-from rollbook.streaming.runner import StreamJob
+from rollbook.streaming.runner import BACKFILL_BATCHES, StreamJob
 
 
 def stream_file_intake(spark: SparkSession, folder: str) -> DataFrame:
@@ -79,6 +80,15 @@ def stream_daily_attendance(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _backfill(job: StreamJob, folder: str) -> DataFrame:
-    rows = workspace.read_table(job.store.spark, folder, job.source)
-    job.backfill(rows)
+    """Run a job over its exported table, and return that table.
+
+    A stream takes whole files. A table in too few of them for several batches is cut up first.
+    """
+    spark, path = job.store.spark, workspace.table_path(folder, job.source)
+    rows = workspace.read_table(spark, folder, job.source)
+    if len(rows.inputFiles()) < BACKFILL_BATCHES:
+        path = f"{job.store.root}/arrivals"
+        pieces = BACKFILL_BATCHES * spark.sparkContext.defaultParallelism
+        folder_writer(rows).option("maxRecordsPerFile", rows.count() // pieces + 1).parquet(path)
+    job.backfill(path)
     return rows

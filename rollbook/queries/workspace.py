@@ -21,9 +21,14 @@ DEMO = BuildSettings(salt="demo-salt", as_of=datetime(2026, 6, 1, tzinfo=UTC))
 CUTOFF = datetime(2026, 1, 1, tzinfo=UTC)
 
 
+def table_path(folder: str, table: Table) -> str:
+    """Where a table is exported: one Parquet file, or a folder of them."""
+    return f"{folder}/{table.name}.parquet"
+
+
 def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
     """One exported table, by its declared columns."""
-    return spark.read.schema(table.columns).parquet(_path(folder, table))
+    return spark.read.schema(table.columns).parquet(table_path(folder, table))
 
 
 def empty_store(spark: SparkSession, seed: dict[Table, str] | None = None) -> Store:
@@ -33,19 +38,15 @@ def empty_store(spark: SparkSession, seed: dict[Table, str] | None = None) -> St
 
 def intake_store(spark: SparkSession, folder: str) -> Store:
     """A new store that knows only which contents the exported file audit has loaded."""
-    return empty_store(spark, {tables.ARCHIVED_FILES: _path(folder, tables.SOURCE_FILES)})
+    return empty_store(spark, {tables.ARCHIVED_FILES: table_path(folder, tables.SOURCE_FILES)})
 
 
 def history_store(spark: SparkSession, folder: str, only: Sequence[Table] = ()) -> Store:
     """A new store that starts as a copy of the exported staging, audit and quarantine tables."""
     exported = only or [*map(tables.staged, default_config().feeds), *tables.AUDIT]
-    return empty_store(spark, {table: _path(folder, table) for table in exported})
+    return empty_store(spark, {table: table_path(folder, table) for table in exported})
 
 
 def history_models(spark: SparkSession, folder: str, settings: BuildSettings = DEMO) -> Models:
     """The warehouse models over :func:`history_store`."""
     return Models(history_store(spark, folder), default_config(), settings)
-
-
-def _path(folder: str, table: Table) -> str:
-    return f"{folder}/{table.name}.parquet"

@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from rollbook.errors import RequestError
 from rollbook.functions.keys import audit_id
+from rollbook.operators.relations import over_all_cores
 from rollbook.session import literal_rows
 from rollbook.sources import objects
 from rollbook.storage.files import Location
@@ -28,7 +29,7 @@ def read_deliveries(spark: SparkSession, inbox: str) -> DataFrame:
         raise RequestError(f"the inbox {inbox} does not exist")
     uri = location.uri()
     files = _files_below(spark, uri, levels=2, recursive=False)
-    return _with_content(files, uri, lambda folder, row: folder.read(row["path"])).select(
+    return _read(files, uri).select(
         audit_id("path", "modified_at", "content").alias("inbox_file_id"),
         audit_id(F.substring_index("path", "/", 2)).alias("delivery_id"),
         F.substring_index("path", "/", 1).alias("job_name"),
@@ -59,7 +60,7 @@ class RawArea:
         """
         columns = StructType([*files.drop("content").schema]).add("upload_error", "string")
         store = partial(objects.put_objects, self._uri, self._put)
-        return files.repartition("object_path").mapInArrow(store, columns)
+        return over_all_cores(files, "object_path").mapInArrow(store, columns)
 
     def fetch(self, files: DataFrame) -> DataFrame:
         """Add the ``content`` stored at ``object_path``, verified against ``sha256_checksum``."""
@@ -67,14 +68,13 @@ class RawArea:
         def get(folder: objects.Folder, row: dict) -> bytes:
             return folder.get(row["object_path"], row["sha256_checksum"])
 
-        return _with_content(files, self._uri, get)
+        return _with_content(over_all_cores(files, "object_path"), self._uri, get)
 
     def inventory(self) -> DataFrame:
         """``path``, ``source_system`` and ``sha256_checksum`` of all that is really stored."""
         files = _files_below(self._spark, self._uri, levels=3, recursive=True)
         complete = files.where(~F.col("path").contains("/.draft-"))
-        read = _with_content(complete, self._uri, lambda folder, row: folder.read(row["path"]))
-        return read.selectExpr(
+        return _read(complete, self._uri).selectExpr(
             "path",
             "substring_index(path, '/', 1) AS source_system",
             "sha2(content, 256) AS sha256_checksum",
@@ -89,15 +89,16 @@ def _files_below(spark: SparkSession, uri: str, levels: int, recursive: bool) ->
 
     folders = literal_rows(spark, [("",)], "path string")
     for _ in range(levels):
-        folders = _over_all_cores(inside(folders, False).where("NOT is_file"))
+        folders = over_all_cores(inside(folders, False).where("NOT is_file"), "path")
     return inside(folders, recursive).where("is_file")
 
 
-def _with_content(files: DataFrame, uri: str, fetch: Callable) -> DataFrame:
-    columns = StructType([*files.schema]).add("content", "binary")
-    return _over_all_cores(files).mapInArrow(partial(objects.add_content, uri, fetch), columns)
+def _read(files: DataFrame, uri: str) -> DataFrame:
+    """Add the ``content`` of the file at each ``path``; null if it cannot be read."""
+    spread = over_all_cores(files, "path")
+    return _with_content(spread, uri, lambda folder, row: folder.read(row["path"]))
 
 
-def _over_all_cores(paths: DataFrame) -> DataFrame:
-    """A path is a tiny row that stands for much work, which Spark can't tell from its size."""
-    return paths.repartition(paths.sparkSession.sparkContext.defaultParallelism)
+def _with_content(files: DataFrame, uri: str, fetch: Callable) -> DataFrame:
+    columns = StructType([*files.schema]).add("content", "binary")
+    return files.mapInArrow(partial(objects.add_content, uri, fetch), columns)

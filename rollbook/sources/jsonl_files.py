@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.config.feeds import Feed
-from rollbook.functions.payloads import json_members, written_values
+from rollbook.functions.payloads import json_members, plain_record, written_values
+from rollbook.functions.text import text_array
 from rollbook.sources.layout import header_fault, normalized, with_text
 
 FIRST_ROW_NUMBER = 1
@@ -13,7 +14,7 @@ FIRST_ROW_NUMBER = 1
 _RESPELLED = r'"\s*+:\s*+(?:[\[{]|-0|-?[0-9]++[.eE])'
 
 # The text with each line break as one line feed, and its lines; a final break adds none.
-_UNIFORM = r"replace(replace(text, '\r\n', '\n'), '\r', '\n')"
+_UNIFORM = r"if(contains(text, '\r'), replace(replace(text, '\r\n', '\n'), '\r', '\n'), text)"
 _LINES = "slice(lines, 1, size(lines) - if(element_at(lines, -1) = '', 1, 0))"
 
 
@@ -40,24 +41,43 @@ def split(files: DataFrame, feed: Feed) -> DataFrame:
 
 
 def decode(records: DataFrame, feed: Feed) -> DataFrame:
-    """Add each line's ``columns``, ``values``, ``record_fault`` and ``raw_payload``."""
+    """Add each line's ``columns``, ``values``, ``record_fault`` and ``raw_payload``.
 
-    def as_written(parsed: Column, written: Column) -> Column:
-        return F.when(parsed.isNull() | written.startswith('"'), parsed).otherwise(written)
-
-    line, members = F.col("record"), F.col("members")
-    parsed = F.map_values(members)
-    values = F.when(
-        members.isNotNull() & line.rlike(_RESPELLED),
-        F.zip_with(parsed, written_values(line), as_written),
-    ).otherwise(parsed)
-    fault = F.when(members.isNull(), "not_object").when(
-        header_fault(F.col("columns"), feed).isNotNull(), "bad_keys"
+    A line in the feed's own layout is cut by one pattern. Only the others are parsed as JSON.
+    """
+    line, members, plain = F.col("record"), F.col("members"), F.size("cut") > 1
+    columns = F.when(plain, text_array(feed.field_names)).otherwise(
+        normalized(F.map_keys(members), feed)
+    )
+    values = F.when(plain, F.col("cut")).otherwise(_member_values(line, members))
+    fault = (
+        F.when(plain, None)
+        .when(members.isNull(), "not_object")
+        .when(header_fault(F.col("columns"), feed).isNotNull(), "bad_keys")
     )
     payload = "if(record_fault IS NULL, record, to_json(struct(record AS _raw_line)))"
     return (
-        records.withColumn("members", json_members(line))
-        .withColumns({"columns": normalized(F.map_keys(members), feed), "values": values})
+        records.withColumn("cut", _cut(line, feed))
+        .withColumn("members", F.when(~plain, json_members(line)))
+        .withColumns({"columns": columns, "values": values})
         .withColumn("record_fault", fault)
         .withColumn("raw_payload", F.expr(payload))
     )
+
+
+def _cut(line: Column, feed: Feed) -> Column:
+    """The text of each field, then an empty one. A line in another layout stays in one piece."""
+    pattern = plain_record(feed.field_names, [f.name for f in feed.fields if f.optional])
+    one_per_line = "".join(f"${2 * n + 1}${2 * n + 2}\n" for n in range(len(feed.fields)))
+    return F.split(F.regexp_replace(line, pattern, one_per_line), "\n")
+
+
+def _member_values(line: Column, members: Column) -> Column:
+    """Strings as decoded, and all other values as written."""
+
+    def choose(parsed: Column, written: Column) -> Column:
+        return F.when(parsed.isNull() | written.startswith('"'), parsed).otherwise(written)
+
+    parsed = F.map_values(members)
+    respelled = members.isNotNull() & line.rlike(_RESPELLED)
+    return F.when(respelled, F.zip_with(parsed, written_values(line), choose)).otherwise(parsed)

@@ -58,6 +58,8 @@ class _Workbook:
     def __init__(self, content: bytes):
         self._archive = zipfile.ZipFile(io.BytesIO(content))
         book = self._xml("xl/workbook.xml")
+        # Searching for a tag by its full name is several times faster than with a wildcard.
+        self._ns = book.tag.removesuffix("workbook")
         parts = {}
         for link in self._xml("xl/_rels/workbook.xml.rels"):
             path = posixpath.normpath(posixpath.join("/xl", link.attrib["Target"]))[1:]
@@ -65,7 +67,8 @@ class _Workbook:
         view = book.find("{*}bookViews/{*}workbookView[@activeTab]")
         tab = book.findall("{*}sheets/{*}sheet")[0 if view is None else int(view.get("activeTab"))]
         self._sheet = parts[{name.rpartition("}")[2]: v for name, v in tab.items()}["id"]]
-        self._strings = [_text(s) for s in self._xml(parts.get("sharedStrings")).iterfind("{*}si")]
+        shared = self._xml(parts.get("sharedStrings"))
+        self._strings = [self._text(item) for item in shared.findall(f"{self._ns}si")]
         self._date_styles = _date_styles(self._xml(parts.get("styles")))
         settings = book.find("{*}workbookPr")
         self._from_1904 = settings is not None and settings.get("date1904") in ("1", "true")
@@ -84,16 +87,15 @@ class _Workbook:
 
     def _cells(self, row: Element) -> list[Cell]:
         found, number = {}, 0
-        for cell in row.iterfind("{*}c"):
-            letters = reversed(cell.get("r", "").rstrip("0123456789"))
-            number = sum((ord(c) - 64) * 26**i for i, c in enumerate(letters)) or number + 1
+        for cell in row.findall(f"{self._ns}c"):
+            number = _column_number(cell.get("r", "")) or number + 1
             found[number] = self._value(cell)
         return _dense(found, ("text", None), _MAX_COLUMNS)
 
     def _value(self, cell: Element) -> Cell:
-        kind, stored = cell.get("t", "n"), cell.findtext("{*}v")
+        kind, stored = cell.get("t", "n"), cell.findtext(f"{self._ns}v")
         if kind == "inlineStr":
-            return "text", "".join(map(_text, cell.iterfind("{*}is")))
+            return "text", "".join(map(self._text, cell.findall(f"{self._ns}is")))
         if not stored:
             return "text", None
         if kind == "s":
@@ -104,11 +106,17 @@ class _Workbook:
             return self._date(stored)
         return {"n": "number", "d": "date"}.get(kind, "text"), stored
 
+    def _text(self, item: Element) -> str:
+        """A string with its formatted runs joined, and without pronunciation hints."""
+        runs = [item, *item.findall(f"{self._ns}r")]
+        return "".join([run.findtext(f"{self._ns}t", "") for run in runs])
+
     def _date(self, stored: str) -> Cell:
         try:
             days = float(stored)
             # Day 60 of the 1900 system is a 29 February that never was.
-            start = datetime(1904, 1, 1) if self._from_1904 else datetime(1899, 12, 30 + (days < 60))
+            from_1900 = datetime(1899, 12, 31 if days < 60 else 30)
+            start = datetime(1904, 1, 1) if self._from_1904 else from_1900
             return "date", (start + timedelta(milliseconds=round(days * 86_400_000))).isoformat()
         except (OverflowError, ValueError):
             return "number", stored
@@ -124,9 +132,12 @@ def _dense(found: dict, gap: object, limit: int) -> list:
     return [found.get(number, gap) for number in range(1, last + 1)]
 
 
-def _text(item: Element) -> str:
-    """A string with its formatted runs joined, and without pronunciation hints."""
-    return "".join(t.text or "" for t in item.findall("{*}t") + item.findall("{*}r/{*}t"))
+def _column_number(address: str) -> int:
+    """The column of a cell address such as ``AB12``, counted from 1; 0 without an address."""
+    number = 0
+    for letter in address.rstrip("0123456789"):
+        number = number * 26 + ord(letter) - ord("A") + 1
+    return number
 
 
 def _date_styles(styles: Element) -> set[int]:

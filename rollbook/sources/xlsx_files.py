@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from rollbook.config.feeds import Feed
 from rollbook.functions.text import text_array
+from rollbook.operators.relations import over_all_cores
 from rollbook.sources import workbook
 from rollbook.sources.layout import header_fault, normalized
 
@@ -24,7 +25,7 @@ def split(files: DataFrame, feed: Feed) -> DataFrame:
     """One row per file with its ``fault``, header and array of sheet rows."""
     sheet_fault = "CASE WHEN sheet IS NULL THEN 'malformed' WHEN size(sheet) = 0 THEN 'empty' END"
     return (
-        files.select("source_file_id", "content")
+        over_all_cores(files.select("source_file_id", "content"), "source_file_id")
         .mapInArrow(workbook.unpack, workbook.SHEET_COLUMNS)
         .withColumn("names", F.expr("transform(get(sheet, 0), cell -> coalesce(cell.text, ''))"))
         .withColumn("header", normalized(F.col("names"), feed))

@@ -24,6 +24,10 @@ class Location:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
+    def size(self) -> int:
+        """The bytes of this file, or of all files below this folder."""
+        return self._fs.getContentSummary(self._path).getLength()
+
     def subfolders(self) -> list[str]:
         """The names of the folders directly inside this one."""
         entries = self._fs.listStatus(self._path)

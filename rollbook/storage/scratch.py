@@ -7,6 +7,7 @@ from typing import Self
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from rollbook.errors import ConfigError
+from rollbook.session import concurrently
 from rollbook.storage.files import TemporaryFolder
 
 
@@ -56,3 +57,7 @@ class Scratch:
         path = f"{self._folder.absolute()}/{uuid.uuid4().hex}"
         folder_writer(rows).parquet(path)
         return self._spark.read.schema(rows.schema).parquet(path)
+
+    def keep_all(self, **frames: DataFrame) -> dict[str, DataFrame]:
+        """:meth:`keep` several frames side by side, and return them under the same names."""
+        return dict(zip(frames, concurrently(self._spark, self.keep, frames.values())))

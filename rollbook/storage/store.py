@@ -7,32 +7,20 @@ any number of readers and one writer at a time.
 """
 
 import json
-import uuid
-from collections.abc import Callable, Collection, Iterator, Mapping
-from concurrent.futures import Future, ThreadPoolExecutor
+from collections.abc import Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from typing import NamedTuple
+from itertools import accumulate
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from rollbook.errors import StoreError
-from rollbook.operators.relations import without_keys
 from rollbook.session import CONCURRENT_ACTIONS
+from rollbook.storage.batch import Batch
+from rollbook.storage.contents import Contents
 from rollbook.storage.files import Location
-from rollbook.storage.scratch import folder_writer
 from rollbook.storage.tables import Table
 
-_PARTITION = "part"
-
-
-class Contents(NamedTuple):
-    """A table's columns, as DDL, and the folders that hold its rows."""
-
-    columns: str
-    folders: list[str]
-
 
 class Store:
     """The tables under ``root``.
@@ -50,13 +38,19 @@ class Store:
             table.name: Contents(table.columns, [path]) for table, path in (seed or {}).items()
         }
 
-    def read(self, table: Table, partitions: Collection[str] | None = None) -> DataFrame:
-        """The published rows, or only some partitions. Later writes don't alter the result."""
+    def read(self, table: Table) -> DataFrame:
+        """The published rows. Later writes don't alter the result."""
+        return self.contents(table).scan(self.spark)
+
+    def contents(self, table: Table) -> Contents:
+        """The folders that hold the published rows."""
         self._refresh()
-        held = self._tables.get(table.name) or _nothing(table)
-        if partitions is not None:
-            held = held._replace(folders=[f for f in held.folders if _partition(f) in partitions])
-        return _scan(self.spark, held)
+        return self._tables.get(table.name) or Contents.nothing(table)
+
+    def exceeds(self, table: Table, size: int) -> bool:
+        """Whether the table's files take more than ``size`` bytes."""
+        sizes = (Location(self.spark, folder).size() for folder in self.contents(table).folders)
+        return any(total > size for total in accumulate(sizes))
 
     def has(self, table: Table) -> bool:
         """Whether the table was ever written or seeded."""
@@ -75,14 +69,14 @@ class Store:
         return self._progress.get(stream, -1)
 
     @contextmanager
-    def batch(self) -> Iterator["Batch"]:
+    def batch(self) -> Iterator[Batch]:
         """Group writes: all are published when the block ends, none if it raises."""
         self._refresh()
         version, tables, progress = self._version, self._tables, self._progress
         with ThreadPoolExecutor(CONCURRENT_ACTIONS) as pool:
             batch = Batch(self.spark, self.root, tables, pool)
             yield batch
-            marker = {"tables": tables | batch.finish(), "progress": progress | batch.progress}
+            marker = {"tables": batch.finish(), "progress": progress | batch.progress}
         if not self._marker(version + 1).create_text(json.dumps(marker)):
             raise StoreError(f"another writer changed {self.root}; run the job again")
 
@@ -114,141 +108,3 @@ class Store:
             marker = json.loads(self._marker(version).read_text())
             self._tables = {name: Contents(*held) for name, held in marker["tables"].items()}
             self._progress, self._version = marker["progress"], version
-
-
-class Batch:
-    """Unpublished writes, at most one per table. They run side by side in the background."""
-
-    def __init__(
-        self, spark: SparkSession, root: str, held: Mapping[str, Contents], pool: ThreadPoolExecutor
-    ):
-        self.spark = spark
-        self.progress: dict[str, int] = {}
-        self._root = root
-        self._held = held
-        self._pool = pool
-        self._writes: dict[str, Future[tuple[Contents, Contents]]] = {}
-
-    def replace(self, table: Table, rows: DataFrame) -> None:
-        """Make ``rows`` the whole table."""
-        self._start(table, _conform(table, rows), lambda added: [])
-
-    def append(self, table: Table, rows: DataFrame) -> None:
-        """Add ``rows`` to those that are stored."""
-        self._start(table, self._fitting(table, rows), lambda added: self._folders(table))
-
-    def append_absent(self, table: Table, rows: DataFrame, within: DataFrame | None = None) -> None:
-        """Add the rows whose key the table lacks. Needs one row per key.
-
-        ``within`` lists the values that ``rows`` have in some key columns. Stored rows with other
-        values are then dropped as they are read, instead of being shuffled.
-        """
-        if self._folders(table):
-            stored = self.read(table)
-            if within is not None:
-                stored = stored.join(within, within.columns, "left_semi")
-            rows = without_keys(rows, stored, table.key)
-        self.append(table, rows)
-
-    def replace_partitions(self, table: Table, rows: DataFrame) -> None:
-        """Replace the partitions in which ``rows`` fall and leave the others alone."""
-        self._start(table, self._fitting(table, rows), lambda added: self._split(table, added)[1])
-
-    def upsert(self, table: Table, rows: DataFrame) -> None:
-        """Insert new keys, replace known ones and delete none. Needs one row per key.
-
-        Only the partitions in which ``rows`` fall are read and written again.
-        """
-
-        def survivors(added: Contents) -> list[str]:
-            touched, untouched = self._split(table, added)
-            if not touched:
-                return untouched
-            stored = _scan(self.spark, added._replace(folders=touched))
-            kept = without_keys(stored, _scan(self.spark, added), table.key)
-            return untouched + self._write(table, kept).folders
-
-        self._start(table, self._fitting(table, rows), survivors)
-
-    def read(self, table: Table) -> DataFrame:
-        """The table as it will be once this batch is published."""
-        if table.name in self._writes:
-            return _scan(self.spark, self._writes[table.name].result()[1])
-        return _scan(self.spark, self._held.get(table.name) or _nothing(table))
-
-    def written(self, table: Table) -> DataFrame:
-        """Just the rows that this batch brought to the table, read back from storage."""
-        return _scan(self.spark, self._writes[table.name].result()[0])
-
-    def finish(self) -> dict[str, Contents]:
-        """Wait for every write and return the new contents of the changed tables."""
-        return {name: write.result()[1] for name, write in self._writes.items()}
-
-    def _start(self, table: Table, rows: DataFrame, keep: Callable[[Contents], list[str]]) -> None:
-        """Write ``rows`` in the background; ``keep`` names the folders that stay beside them."""
-        if table.name in self._writes:
-            raise StoreError(f"{table.name} is written twice in one batch")
-
-        def write() -> tuple[Contents, Contents]:
-            added = self._write(table, rows)
-            return added, added._replace(folders=keep(added) + added.folders)
-
-        self._writes[table.name] = self._pool.submit(inheritable_thread_target(self.spark)(write))
-
-    def _write(self, table: Table, rows: DataFrame) -> Contents:
-        folder = f"{self._root}/tables/{table.name}/{uuid.uuid4().hex}"
-        columns = ", ".join(f"`{name}` {kind}" for name, kind in rows.dtypes)
-        if not table.partition:
-            folder_writer(rows).parquet(folder)
-            return Contents(columns, [folder])
-        # Rebalancing gathers small partitions and splits large ones into files of even size.
-        spread = rows.withColumn(_PARTITION, F.expr(table.partition)).hint("rebalance", _PARTITION)
-        folder_writer(spread).partitionBy(_PARTITION).parquet(folder)
-        names = Location(self.spark, folder).subfolders()
-        return Contents(columns, [f"{folder}/{name}" for name in names])
-
-    def _folders(self, table: Table) -> list[str]:
-        return self._held[table.name].folders if table.name in self._held else []
-
-    def _split(self, table: Table, added: Contents) -> tuple[list[str], list[str]]:
-        """The stored folders inside and outside the partitions of ``added``."""
-        partitions = {_partition(folder) for folder in added.folders}
-        stored = self._folders(table)
-        return (
-            [folder for folder in stored if _partition(folder) in partitions],
-            [folder for folder in stored if _partition(folder) not in partitions],
-        )
-
-    def _fitting(self, table: Table, rows: DataFrame) -> DataFrame:
-        """``rows``, once it is certain that they can stand beside the stored ones."""
-        rows = _conform(table, rows)
-        if table.name in self._held:
-            stored = _scan(self.spark, self._held[table.name]).dtypes
-            if rows.dtypes != stored:
-                raise StoreError(f"{table.name} has columns {stored}, not {rows.dtypes}")
-        return rows
-
-
-def _conform(table: Table, rows: DataFrame) -> DataFrame:
-    """Pick and type the columns of a table that declares them."""
-    if not table.columns:
-        return rows
-    return rows.selectExpr(*(f"CAST(`{name}` AS {kind}) `{name}`" for name, kind in table.fields))
-
-
-def _nothing(table: Table) -> Contents:
-    if not table.columns:
-        raise StoreError(f"{table.name} has not been built yet")
-    return Contents(table.columns, [])
-
-
-def _partition(folder: str) -> str:
-    """The partition value in a folder's name; empty for a table without partitions."""
-    return folder.rpartition("/")[2].partition("=")[2]
-
-
-def _scan(spark: SparkSession, held: Contents) -> DataFrame:
-    if not held.folders:
-        # The limit lets the optimizer drop joins against a table that is known to be empty.
-        return spark.createDataFrame([], held.columns).limit(0)
-    return spark.read.schema(held.columns).parquet(*held.folders)

@@ -1,6 +1,8 @@
 """The staging, audit and quarantine tables: their names, keys and columns."""
 
-from dataclasses import dataclass
+from collections.abc import Collection, Iterable
+from dataclasses import dataclass, replace
+from typing import Self
 
 from rollbook.config.feeds import Feed
 
@@ -10,7 +12,7 @@ class Table:
     """A table of a store.
 
     A table without ``fields`` takes its columns from the rows that are written first.
-    ``partition`` is a SQL expression with few values, on which all rows of one key agree.
+    ``partition`` is SQL for an integer with few values, on which all rows of one key agree.
     """
 
     name: str
@@ -21,7 +23,16 @@ class Table:
     @property
     def columns(self) -> str:
         """The declared columns as DDL."""
-        return ", ".join(f"`{name}` {kind}" for name, kind in self.fields)
+        return ddl(self.fields)
+
+    def only(self, names: Collection[str]) -> Self:
+        """The same table for a reader that needs just some of its columns."""
+        return replace(self, fields=tuple(field for field in self.fields if field[0] in names))
+
+
+def ddl(fields: Iterable[tuple[str, str]]) -> str:
+    """Names and types as a column list that Spark reads."""
+    return ", ".join(f"`{name}` {kind}" for name, kind in fields)
 
 
 def _declare(table_name: str, key: tuple[str, ...], /, **fields: str) -> Table:

@@ -14,19 +14,19 @@ from rollbook.config.settings import BuildSettings
 from rollbook.functions.text import is_filled
 from rollbook.jobs.validation import staged_runs
 from rollbook.operators import quarantine, validation
-from rollbook.operators.relations import latest_per_key
 from rollbook.plans import facts
 from rollbook.plans.attendance_audits import daily_figures
-from rollbook.plans.models import MODEL_TABLES, MONTH_OF_MARK, trust_gate
-from rollbook.plans.versions import version_order
+from rollbook.plans.models import MODEL_TABLES, trust_gate
+from rollbook.plans.versions import LINEAGE, newest_versions, version_order
 from rollbook.storage import tables
-from rollbook.storage.store import Batch, Store
+from rollbook.storage.batch import Batch
+from rollbook.storage.store import Store
 from rollbook.storage.tables import Table
 from rollbook.streaming.runner import NumberedStreamJob
 
 FACT = MODEL_TABLES["fact_daily_attendance"]
 DAILY_FIGURES = Table(
-    "school_daily_attendance", ("school_key", "instructional_date"), partition=MONTH_OF_MARK
+    "school_daily_attendance", ("school_key", "instructional_date"), partition=facts.MONTH_OF_MARK
 )
 REPEATED_MARKS = Table(
     "repeated_marks", ("run_id", "source_file_id", "student_id", "instructional_date")
@@ -70,6 +70,10 @@ class RepeatedMarks(_AttendanceJob):
     name = "repeated_marks"
     output_mode = "update"
 
+    @property
+    def source(self) -> Table:
+        return super().source.only([*REPEATED_MARKS.key, "source_row_number"])
+
     def transform(self, stream: DataFrame) -> DataFrame:
         return (
             stream.where(is_filled(F.col("student_id")))
@@ -89,7 +93,7 @@ class RepeatedMarks(_AttendanceJob):
 class AttendanceFact(_AttendanceJob):
     """Keeps the attendance fact current. An older version never replaces a newer one.
 
-    The fact table is the only state, and a batch rewrites just the months that it has marks for.
+    The fact table is the only state, and a batch rewrites just the folders whose marks it corrects.
     """
 
     name = "attendance_fact"
@@ -98,13 +102,16 @@ class AttendanceFact(_AttendanceJob):
         super().__init__(store, config)
         self._settings = settings
 
+    @property
+    def source(self) -> Table:
+        fields = self.config.feed(_DATASET).field_names
+        return super().source.only([*LINEAGE, *fields])
+
     def write(self, batch: Batch, rows: DataFrame) -> None:
-        versions = facts.daily_attendance(trust_gate(self.store).admit(rows), self._settings.salt)
-        order = version_order(self.config.feed(_DATASET))
-        if self.store.has(FACT):
-            months = rows.agg(F.collect_set(F.expr(f"string({MONTH_OF_MARK})"))).first()[0]
-            versions = self.store.read(FACT, months).unionByName(versions)
-        batch.replace_partitions(FACT, latest_per_key(versions, FACT.key, order))
+        feed = self.config.feed(_DATASET)
+        newest = newest_versions(trust_gate(self.store).admit(rows), feed)
+        marks = facts.daily_attendance(newest, self._settings.salt)
+        batch.upsert(FACT, marks, newest_by=version_order(feed))
 
 
 class DailyAttendance(AttendanceFact):
@@ -114,4 +121,4 @@ class DailyAttendance(AttendanceFact):
 
     def write(self, batch: Batch, rows: DataFrame) -> None:
         super().write(batch, rows)
-        batch.replace_partitions(DAILY_FIGURES, daily_figures(batch.written(FACT)))
+        batch.replace_partitions(DAILY_FIGURES, daily_figures(batch.changed_partitions(FACT)))

@@ -11,8 +11,8 @@ from rollbook.jobs.intake import land
 from rollbook.operators import intake
 from rollbook.sources.folders import RawArea
 from rollbook.storage import tables
+from rollbook.storage.batch import Batch
 from rollbook.storage.scratch import Scratch
-from rollbook.storage.store import Batch
 from rollbook.streaming.runner import NumberedStreamJob, StreamJob
 
 # Stands in object paths for the school year, which only a delivery's manifest could tell.

@@ -1,16 +1,19 @@
 """Running a job on a stream so that each micro-batch takes effect exactly once."""
 
-import uuid
+import math
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from rollbook.config import Config
-from rollbook.storage.scratch import folder_writer
-from rollbook.storage.store import Batch, Store
+from rollbook.storage.batch import Batch
+from rollbook.storage.store import Store
 from rollbook.storage.tables import Table
 
+FILES_PER_BATCH = 1000
+BACKFILL_BATCHES = 3
+
 
 class StreamJob(ABC):
     """Consumes rows of one table as they arrive and publishes to a store.
@@ -29,7 +32,7 @@ class StreamJob(ABC):
     @property
     @abstractmethod
     def source(self) -> Table:
-        """The table whose columns the arriving files have."""
+        """The table that the arriving files belong to, with the columns that the job reads."""
 
     def transform(self, stream: DataFrame) -> DataFrame:
         """The part of the job that runs as a streaming plan."""
@@ -40,7 +43,7 @@ class StreamJob(ABC):
         """Apply one micro-batch of :meth:`transform`'s output to the store."""
 
     def start(
-        self, arrivals: str, files_per_batch: int = 1000, interval: str | None = None
+        self, arrivals: str, files_per_batch: int = FILES_PER_BATCH, interval: str | None = None
     ) -> StreamingQuery:
         """Watch a folder of Parquet files every ``interval``; without one, drain it and stop."""
         reader = self.store.spark.readStream.schema(self.source.columns)
@@ -55,13 +58,11 @@ class StreamJob(ABC):
             .start()
         )
 
-    def backfill(self, rows: DataFrame, batches: int = 3) -> None:
-        """Send rows that are already in a table through the stream, in ``batches`` even parts."""
-        files_per_batch = self.store.spark.sparkContext.defaultParallelism
-        arrivals = f"{self.store.root}/arrivals/{self.name}"
-        parts = rows.repartition(batches * files_per_batch, *self.source.key)
-        folder_writer(parts).parquet(f"{arrivals}/{uuid.uuid4().hex}")
-        self.start(f"{arrivals}/*", files_per_batch).awaitTermination()
+    def backfill(self, folder: str, batches: int = BACKFILL_BATCHES) -> None:
+        """Work through the files that are in ``folder`` already, in about so many batches."""
+        files = self.store.spark.read.schema(self.source.columns).parquet(folder).inputFiles()
+        share = min(math.ceil(len(files) / batches), FILES_PER_BATCH)
+        self.start(folder, max(share, 1)).awaitTermination()
 
 
 class NumberedStreamJob(StreamJob):

@@ -7,10 +7,12 @@ from io import StringIO
 import pytest
 
 from rollbook.jobs.validation import staged_runs
+from rollbook.operators.relations import among
 from rollbook.operators.validation import find_failures
 from rollbook.plans.models import MODEL_TABLES
 from rollbook.queries import audits, staging
 from rollbook.queries.workspace import history_models, history_store
+from rollbook.session import literal_rows
 
 
 @pytest.fixture
@@ -61,7 +63,8 @@ def test_rules_read_each_payload_once_and_never_shuffle_it(large, sample, config
 
 
 def test_validating_one_run_filters_at_the_scan(large, sample, config):
-    staged = staged_runs(history_store(large, sample), config).only(7)
+    one_run = among(literal_rows(large, [(7,)], "run_id bigint"), "run_id")
+    staged = staged_runs(history_store(large, sample), config).only(one_run)
     plan = plan_of(find_failures(staged, [config.rule("ATT-003")]))
     assert len(re.findall(r"PushedFilters: .*EqualTo\(run_id,7\)", plan)) == 2
 

@@ -43,7 +43,8 @@ def test_upsert_rewrites_only_the_partitions_it_touches(store, frame):
         batch.upsert(MONTHLY, frame((202, "changed")))
     after = store.read(MONTHLY)
     assert rows_of(after) == [(101, "a"), (201, "b"), (202, "changed")]
-    assert before.intersection(after.inputFiles()) == set(store.read(MONTHLY, ["1"]).inputFiles())
+    first_month = store.contents(MONTHLY).within(["1"]).scan(store.spark)
+    assert before.intersection(after.inputFiles()) == set(first_month.inputFiles())
 
 
 def test_a_changed_schema_is_refused(store, frame):

@@ -28,12 +28,15 @@ def crash_and_restart(make_job, store: Store, rows):
         job.publish = unlucky
         return job
 
+    # Scattered over the files, copies and versions of a row arrive apart and out of order.
+    arrivals = f"{store.root}/arrivals"
+    rows.repartition(9, rows.columns[0]).write.parquet(arrivals)
     with pytest.raises(StreamingQueryException, match="power cut"):
-        job_that_crashes(1, published=False).backfill(rows)
+        job_that_crashes(1, published=False).backfill(arrivals)
     with pytest.raises(StreamingQueryException, match="power cut"):
-        job_that_crashes(1, published=True).backfill(rows.limit(0))
+        job_that_crashes(1, published=True).backfill(arrivals)
     job = make_job(Store(store.spark, store.root))
-    job.backfill(rows.limit(0))
+    job.backfill(arrivals)
     return job
 
 
