@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from rollbook.config import Config
 from rollbook.config.feeds import ALL_SOURCES, System
 from rollbook.operators import intake
+from rollbook.operators.relations import join_summary
 from rollbook.session import literal_rows
 from rollbook.sources.folders import RawArea
 from rollbook.storage import tables
@@ -48,7 +49,8 @@ def ingest(
         deliveries = intake.deliveries(files)
         accepted = deliveries.where("manifest_status = 'ok'").select("delivery_id", "school_year")
         matched = files.where("source_system IS NOT NULL").drop("manifest")
-        outcomes = land(batch, scratch, raw, inbox, matched.join(accepted, "delivery_id"), now)
+        wanted = join_summary(matched, accepted, ["delivery_id"])
+        outcomes = land(batch, scratch, raw, inbox, wanted, now)
         _close_runs(batch, intake.run_outcomes(deliveries, outcomes), now)
     return IntakeReport(outcomes, batch.written(tables.RUN_ATTEMPTS))
 

@@ -20,6 +20,7 @@ from rollbook.plans.models import (
 from rollbook.plans.versions import newest_versions
 from rollbook.session import literal_rows
 from rollbook.storage.batch import Batch
+from rollbook.storage.contents import arranged
 from rollbook.storage.scratch import Scratch
 from rollbook.storage.store import Store
 from rollbook.storage.tables import Table
@@ -75,24 +76,29 @@ def write_models(
             batch.replace(table, models[table.name])
 
 
+def marks_to_store(staged_marks: DataFrame, models: Models) -> DataFrame:
+    """The attendance fact of some staged marks, laid out by month.
+
+    They are shuffled into months before they get their tokens, which more than double their size.
+    """
+    newest = newest_versions(models.gate.admit(staged_marks), models.config.feed("attendance"))
+    return facts.daily_attendance(arranged(newest, _MARKS), models.settings.salt)
+
+
 def _write_marks(batch: Batch, models: Models, full_refresh: bool) -> None:
     """Merge only the schools and months whose trusted marks changed since the last merge."""
-    staged, salt = models.staged("attendance"), models.settings.salt
-    digests = increments.slice_digests(staged, models.gate, salt)
+    staged = models.staged("attendance")
     if full_refresh:
-        batch.replace(_MARKS, models.fact_daily_attendance)
+        batch.replace(_MARKS, marks_to_store(staged, models))
         batch.drop(MERGED_SLICES)
-    elif not batch.has(MERGED_SLICES):
-        batch.upsert(_MARKS, models.fact_daily_attendance)
-        batch.replace(MERGED_SLICES, digests)
-    else:
-        merged = batch.read(MERGED_SLICES)
-        batch.replace(MERGED_SLICES, digests)
+        return
+    merged = batch.read(MERGED_SLICES) if batch.has(MERGED_SLICES) else None
+    batch.replace(MERGED_SLICES, increments.slice_digests(staged, models.gate, models.settings.salt))
+    if merged is not None:
         changed = batch.read(MERGED_SLICES).join(merged, merged.columns, "left_anti")
         batch.replace(CHANGED_SLICES, changed.select(*increments.SLICE))
-        trusted = models.gate.admit(increments.in_slices(staged, batch.read(CHANGED_SLICES)))
-        newest = newest_versions(trusted, models.config.feed("attendance"))
-        batch.upsert(_MARKS, facts.daily_attendance(newest, salt))
+        staged = increments.in_slices(staged, batch.read(CHANGED_SLICES))
+    batch.upsert(_MARKS, marks_to_store(staged, models))
 
 
 def row_counts(target: Store) -> DataFrame:

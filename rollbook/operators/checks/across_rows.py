@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from rollbook.functions.text import is_filled
 from rollbook.functions.times import closed_end
 from rollbook.operators.checks.base import FieldsRead, SetCheck
-from rollbook.operators.periods import coverage, join_covering
-from rollbook.operators.relations import with_preceding
+from rollbook.operators.periods import join_covering, merged_periods
+from rollbook.operators.relations import join_summary, with_preceding
+from rollbook.operators.repeats import repeated_keys
 
 # The most rows of one file that the overlap check puts in order within one task.
 _ROWS_PER_BLOCK = 250_000
@@ -36,15 +37,11 @@ class Unique(SetCheck):
 
     def failing(self, rows: DataFrame, datasets: Mapping[str, DataFrame]) -> DataFrame:
         key = ["run_id", "source_file_id", *self.fields]
-        repeated = (
-            rows.groupBy(*key)
-            .agg(F.min("source_row_number").alias("first_row_number"), F.count("*").alias("copies"))
-            .where("copies > 1")
-        )
+        repeated = repeated_keys(rows, key).select(*key, "first_row_number")
         for name in self.fields:
             if dict(rows.dtypes)[name] == "string":
                 repeated = repeated.where(is_filled(F.col(name)))
-        return rows.join(repeated, key).where("source_row_number > first_row_number")
+        return join_summary(rows, repeated, key).where("source_row_number > first_row_number")
 
     def message(self) -> Column:
         return F.format_string(f"same {' and '.join(self.fields)} as row %d", "first_row_number")
@@ -68,7 +65,7 @@ class ExistsIn(SetCheck):
         value = F.col(self.parent_field)
         filled = datasets[self.parent].where(is_filled(value))
         known = filled.select("run_id", value.alias(self.field)).distinct()
-        return rows.join(known, ["run_id", self.field], "left_anti")
+        return join_summary(rows, known, known.columns, "left_anti")
 
     def message(self) -> Column:
         return F.lit(f"{self.field} is not among the run's {self.parent}")
@@ -131,7 +128,7 @@ class WithinPeriod(SetCheck):
     def failing(self, rows: DataFrame, datasets: Mapping[str, DataFrame]) -> DataFrame:
         key = ["run_id", self.entity]
         periods = datasets[self.periods].withColumn(self.entity, F.col(self.period_entity))
-        spans = coverage(periods, key, self.start, self.end)
+        spans = merged_periods(periods, key, self.start, self.end)
         return join_covering(rows, spans, key, self.day, "left_anti")
 
     def message(self) -> Column:

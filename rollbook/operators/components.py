@@ -8,6 +8,7 @@ and a node's neighbours are only ever aggregated, never gathered.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rollbook.operators.relations import join_summary
 from rollbook.storage.scratch import checkpoint
 
 
@@ -34,13 +35,13 @@ def _large_star(edges: DataFrame) -> DataFrame:
     around = _both_ways(edges)
     least = around.groupBy("centre").agg(F.least(F.min("neighbour"), "centre").alias("root"))
     greater = around.where("neighbour > centre")
-    return greater.join(least, "centre").selectExpr("neighbour AS node", "root")
+    return join_summary(greater, least, ["centre"]).selectExpr("neighbour AS node", "root")
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Point each node and its lesser neighbours at the least of them."""
     least = edges.groupBy("node").agg(F.min("root").alias("least"))
-    moved = edges.join(least, "node")
+    moved = join_summary(edges, least, ["node"])
     return moved.selectExpr("if(root = least, node, root) AS node", "least AS root").distinct()
 
 

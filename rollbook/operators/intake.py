@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rollbook.config.feeds import Feed, Sources
 from rollbook.functions.text import matches_glob, text_array
 from rollbook.functions.times import utc_date
-from rollbook.operators.relations import with_computed
+from rollbook.operators.relations import join_summary, with_computed
 from rollbook.sources.manifests import read_manifests
 
 # The checksum under which the audit records a file that could not be read.
@@ -97,7 +97,7 @@ def plan_landing(files: DataFrame, source_files: DataFrame) -> DataFrame:
         .join(landed, list(CONTENT), "left_anti")
     )
     path = ["source_system", "school_year", utc_date("delivered_at"), "delivery_id", "file_name"]
-    planned = files.join(first_copies, list(CONTENT), "left")
+    planned = join_summary(files, first_copies, CONTENT, "left")
     return planned.withColumn("object_path", F.concat_ws("/", *path))
 
 

@@ -2,10 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from rollbook.functions.times import closed_end
+from rollbook.operators.relations import join_on_key
 
 
 def coverage(periods: DataFrame, key: Sequence[str], start: str, end: str) -> DataFrame:
@@ -13,34 +14,46 @@ def coverage(periods: DataFrame, key: Sequence[str], start: str, end: str) -> Da
 
     ``period_count`` says how many periods hold the days of a span. Both ends are included, a
     null end is open, and a period that ends before it begins holds no day.
+    """
+    return _spans(_changes(periods, key, start, end), key)
+
+
+def merged_periods(periods: DataFrame, key: Sequence[str], start: str, end: str) -> DataFrame:
+    """The days of :func:`coverage` in the fewest spans, for when the count doesn't matter."""
+    from_or_to_nothing = "period_count = step OR period_count = 0"
+    changes = _changes(periods, key, start, end).where(from_or_to_nothing)
+    return _spans(changes, key).drop("period_count")
+
+
+def join_covering(
+    rows: DataFrame, spans: DataFrame, key: Sequence[str], day: str, how: str = "inner"
+) -> DataFrame:
+    """Join rows to the spans that share their key and hold their day."""
+    return join_on_key(rows, spans, key, how, f"`{day}` >= first_day", f"`{day}` <= last_day")
+
+
+def _changes(periods: DataFrame, key: Sequence[str], start: str, end: str) -> DataFrame:
+    """Each ``first_day`` on which a key's ``period_count`` changes, and by what ``step``.
 
     Openings and closings are summed per day before they are put in order, so the work on one
     key is bounded by the calendar, however many periods it has.
     """
     opening = F.struct(F.col(start).alias("first_day"), F.lit(1).alias("step"))
     closing = F.struct(F.date_add(closed_end(end), 1).alias("first_day"), F.lit(-1).alias("step"))
-    in_order = Window.partitionBy(*key).orderBy("first_day")
     return (
         periods.where(F.col(start) <= closed_end(end))
         .select(*key, F.inline(F.array(opening, closing)))
         .groupBy(*key, "first_day")
         .agg(F.sum("step").alias("step"))
         .where("step != 0")
-        .select(
-            *key,
-            "first_day",
-            F.date_sub(F.lead("first_day").over(in_order), 1).alias("last_day"),
-            F.sum("step").over(in_order).alias("period_count"),
-        )
-        .where("period_count > 0")
+        .withColumn("period_count", F.sum("step").over(_by_day(key)))
     )
 
 
-def join_covering(
-    rows: DataFrame, spans: DataFrame, key: Sequence[str], day: str, how: str = "inner"
-) -> DataFrame:
-    """Join rows to the spans of :func:`coverage` that share their key and hold their day."""
-    renamed = {name: f"_span_{name}" for name in key}
-    same_key = [f"`{name}` <=> `{alias}`" for name, alias in renamed.items()]
-    holds = F.expr(" AND ".join([*same_key, f"`{day}` >= first_day", f"`{day}` <= last_day"]))
-    return rows.join(spans.withColumnsRenamed(renamed), holds, how).drop(*renamed.values())
+def _spans(changes: DataFrame, key: Sequence[str]) -> DataFrame:
+    last_day = F.date_sub(F.lead("first_day").over(_by_day(key)), 1).alias("last_day")
+    return changes.select(*key, "first_day", last_day, "period_count").where("period_count > 0")
+
+
+def _by_day(key: Sequence[str]) -> WindowSpec:
+    return Window.partitionBy(*key).orderBy("first_day")

@@ -17,11 +17,26 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
 
 
-def join_on_key(left: DataFrame, right: DataFrame, key: Sequence[str], how: str) -> DataFrame:
-    """Join on the columns of ``key``, where null equals null, and keep the left side's."""
+def join_on_key(
+    left: DataFrame, right: DataFrame, key: Sequence[str], how: str, *conditions: str
+) -> DataFrame:
+    """Join on ``key``, where null equals null, and on any further SQL ``conditions``."""
     renamed = {name: f"_right_{name}" for name in key}
-    same = " AND ".join(f"`{name}` <=> `{alias}`" for name, alias in renamed.items())
-    return left.join(right.withColumnsRenamed(renamed), F.expr(same), how).drop(*renamed.values())
+    same_key = [f"`{name}` <=> `{alias}`" for name, alias in renamed.items()]
+    matches = F.expr(" AND ".join([*same_key, *conditions]))
+    return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
+
+
+def join_summary(
+    rows: DataFrame, summary: DataFrame, key: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """An ordinary join to a ``summary`` that was aggregated on ``key``, fit for hot keys.
+
+    Spark would run a plain join where the aggregate leaves its result, and there adaptive
+    execution can neither split a hot key nor see that the summary has become small enough to
+    broadcast. A null-safe comparison makes it shuffle the summary afresh, which allows both.
+    """
+    return join_on_key(rows, summary.dropna(subset=list(key)), key, how)
 
 
 def without_keys(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -38,7 +53,7 @@ def among(chosen: DataFrame, id_column: str) -> Narrowing:
     ids = chosen.select(id_column)
     first_ids = [str(row[0]) for row in ids.take(_IDS_PER_FILTER + 1)]
     if len(first_ids) > _IDS_PER_FILTER:
-        return lambda rows: rows.join(ids, id_column, "left_semi")
+        return lambda rows: join_summary(rows, ids, [id_column], "left_semi")
     listed = f"{id_column} IN ({', '.join(first_ids)})" if first_ids else "false"
     return lambda rows: rows.where(listed)
 

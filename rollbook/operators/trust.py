@@ -6,7 +6,7 @@ from typing import Self
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.operators.relations import latest_per_key
+from rollbook.operators.relations import join_summary, latest_per_key
 
 # A file's rows are looked up in blocks of 64, in which each row is one bit of a number.
 _BLOCK = "shiftright(source_row_number, 6) AS block"
@@ -69,7 +69,8 @@ class TrustGate:
 
     def in_passed_runs(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """The half that looks at runs and files, and so can be applied after aggregating."""
-        return rows.join(self.passed_runs, "run_id", how).join(self.files, "source_file_id", how)
+        in_runs = join_summary(rows, self.passed_runs, ["run_id"], how)
+        return in_runs.join(self.files, "source_file_id", how)
 
     def classify(self, rows: DataFrame) -> DataFrame:
         """All rows, with ``trust`` saying ``run_blocked``, ``quarantined`` or ``trusted``."""

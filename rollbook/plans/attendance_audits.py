@@ -1,15 +1,15 @@
 """Explaining the attendance figures: what is missing, dropped, doubled or corrected later."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rollbook.config.feeds import Feed
 from rollbook.functions.keys import stable_key
 from rollbook.functions.times import utc_date
-from rollbook.operators.periods import coverage, join_covering
+from rollbook.operators.periods import coverage, join_covering, merged_periods
 from rollbook.plans.facts import MINUTES_PER_DAY
 from rollbook.plans.school_calendar import instructional_days
+from rollbook.plans.versions import record_key, version_order
 
 ABSENT_STATUSES = ("absent_excused", "absent_unexcused")
 
@@ -36,7 +36,7 @@ def completeness(marks: DataFrame, periods: DataFrame) -> DataFrame:
     """
     periods = periods.withColumnRenamed("school_year", "academic_year")
     calendar = instructional_days(periods).drop("day_number")
-    stays = coverage(periods, [*_AT_SCHOOL, "academic_year"], "entry_date", "exit_date")
+    stays = merged_periods(periods, [*_AT_SCHOOL, "academic_year"], "entry_date", "exit_date")
     head_counts = coverage(stays, ["school_key", "academic_year"], "first_day", "last_day")
     expected = join_covering(calendar, head_counts, ["academic_year"], _DAY)
     recorded = (
@@ -61,7 +61,7 @@ def completeness(marks: DataFrame, periods: DataFrame) -> DataFrame:
 def mart_coverage(marks: DataFrame, periods: DataFrame) -> DataFrame:
     """Per school: the marks that the marts count once, several times, or drop, and why."""
     here = coverage(periods, _AT_SCHOOL, "entry_date", "exit_date")
-    anywhere = coverage(periods, ["student_key"], "entry_date", "exit_date")
+    anywhere = merged_periods(periods, ["student_key"], "entry_date", "exit_date")
     matched = join_covering(marks, here, _AT_SCHOOL, _DAY, "left").selectExpr(
         *_AT_SCHOOL, _DAY, "coalesce(period_count, 0) AS matches"
     )
@@ -72,17 +72,17 @@ def mart_coverage(marks: DataFrame, periods: DataFrame) -> DataFrame:
             F.expr("count(*) AS fact_rows"),
             F.expr("count_if(matches = 1) AS matched_once"),
             F.expr("count_if(matches > 1) AS matched_many"),
-            F.expr("count_if(matches = 0 AND period_count IS NOT NULL) AS enrolled_elsewhere"),
-            F.expr("count_if(period_count IS NULL) AS not_enrolled"),
+            F.expr("count_if(matches = 0 AND first_day IS NOT NULL) AS enrolled_elsewhere"),
+            F.expr("count_if(first_day IS NULL) AS not_enrolled"),
             F.expr("sum(matches) AS mart_rows"),
         )
     )
 
 
-def restatements(trusted: DataFrame, order: Sequence[str], late_after_days: int = 30) -> DataFrame:
+def restatements(trusted: DataFrame, feed: Feed, late_after_days: int = 30) -> DataFrame:
     """Per school and month: how late marks came, and how their last version left the first."""
-    version = F.struct(*order, "attendance_status", "minutes_attended")
-    marks = trusted.groupBy("student_id", "school_id", _DAY).agg(
+    version = F.struct(*version_order(feed), "attendance_status", "minutes_attended")
+    marks = trusted.groupBy(*record_key(feed)).agg(
         F.count("*").alias("versions"),
         F.min(version).alias("original"),
         F.max(version).alias("final"),

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from rollbook.config.feeds import Feed, Field
 from rollbook.functions.times import hours_between
 from rollbook.operators.relations import union_all
+from rollbook.operators.repeats import possible_repeats
 from rollbook.plans.models import Models
 
 
@@ -38,22 +39,28 @@ def feed_grain(staged: Mapping[str, DataFrame], feeds: Sequence[Feed]) -> DataFr
     """Per file: its natural keys, those that repeat, and those whose repeats disagree."""
 
     def of_feed(feed: Feed) -> DataFrame:
-        return (
-            staged[feed.dataset]
+        rows, key = staged[feed.dataset], ["source_file_id", *feed.natural_key]
+        repeated = (
+            possible_repeats(rows, key)
             .groupBy("source_file_id", *feed.field_names)
             .count()
-            .groupBy("source_file_id", *feed.natural_key)
+            .groupBy(*key)
             .agg(F.sum("count").alias("copies"), F.count("*").alias("variants"))
-            .groupBy(F.lit(feed.dataset).alias("dataset"), "source_file_id")
-            .agg(
-                F.expr("sum(copies) AS row_count"),
-                F.expr("count(*) AS key_count"),
-                F.expr("count_if(copies > 1) AS repeated_key_count"),
-                F.expr("count_if(variants > 1) AS conflicting_key_count"),
-            )
+            .where("copies > 1")
         )
+        terms = [rows.selectExpr("source_file_id", "1 AS row"), repeated.drop(*feed.natural_key)]
+        return union_all(terms).withColumn("dataset", F.lit(feed.dataset))
 
-    return union_all(map(of_feed, feeds))
+    return (
+        union_all(map(of_feed, feeds))
+        .groupBy("dataset", "source_file_id")
+        .agg(
+            F.expr("count(row) AS row_count"),
+            F.expr("count(row) - coalesce(sum(copies - 1), 0) AS key_count"),
+            F.expr("count(copies) AS repeated_key_count"),
+            F.expr("count_if(variants > 1) AS conflicting_key_count"),
+        )
+    )
 
 
 def trust_funnel(models: Models) -> DataFrame:

@@ -7,7 +7,7 @@ from rollbook.functions.keys import student_key
 from rollbook.functions.text import is_filled
 from rollbook.functions.times import utc_date
 from rollbook.operators.components import least_connected
-from rollbook.operators.relations import latest_per_key, with_preceding
+from rollbook.operators.relations import join_summary, latest_per_key, with_preceding
 from rollbook.plans import dimensions
 from rollbook.storage.scratch import checkpoint
 from rollbook.storage.tables import POSITION
@@ -66,15 +66,16 @@ def link_identities(roster: DataFrame, salt: str) -> DataFrame:
         .distinct()
     )
     shared = seen.groupBy("clue").agg(F.min("node").alias("root"), F.count("*").alias("ids"))
-    aliases = least_connected(seen.join(shared.where("ids > 1"), "clue"))
+    aliases = least_connected(join_summary(seen, shared.where("ids > 1"), ["clue"]))
     sizes = aliases.groupBy(F.col("root").alias("person_key")).count()
-    return (
+    persons = (
         seen.select("node")
         .distinct()
         .join(aliases, "node", "left")
         .selectExpr("node AS student_key", "coalesce(root, node) AS person_key")
-        .join(sizes, "person_key", "left")
-        .selectExpr("student_key", "person_key", "coalesce(count, 0) + 1 AS id_count")
+    )
+    return join_summary(persons, sizes, ["person_key"], "left").selectExpr(
+        "student_key", "person_key", "coalesce(count, 0) + 1 AS id_count"
     )
 
 

@@ -1,7 +1,5 @@
 """Which of a record's versions counts. Every delivery adds its own, and the newest wins."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +12,11 @@ ORIGIN = ("run_id", *POSITION, "source_system", "run_started_at")
 LINEAGE = (*ORIGIN, "source_schema_version", "ingested_at")
 
 
+def record_key(feed: Feed) -> list[Column | str]:
+    """What the versions of one record share, in the form that sorts fastest."""
+    return [_sort_prefix(feed), *feed.natural_key]
+
+
 def version_order(feed: Feed) -> list[str]:
     """What makes a version newer: its run, the sender's own clock if any, then its position."""
     clock = ["recorded_at"] if "recorded_at" in feed.field_names else []
@@ -22,13 +25,15 @@ def version_order(feed: Feed) -> list[str]:
 
 def newest_versions(trusted: DataFrame, feed: Feed) -> DataFrame:
     """One trusted row per natural key of the feed."""
-    key = feed.natural_key
-    return latest_per_key(trusted, [_sort_prefix(key), *key], version_order(feed))
+    return latest_per_key(trusted, record_key(feed), version_order(feed))
 
 
-def _sort_prefix(key: Sequence[str]) -> Column:
+def _sort_prefix(feed: Feed) -> Column:
     """A number that tells most keys apart, which spares the sort from comparing their text.
 
-    Rows that share the first column stay together, so that they still compress well.
+    A day fills its low bits, so that a student's marks stay in a row and compress well.
     """
-    return F.shiftleft(F.xxhash64(key[0]), 24).bitwiseOR(F.shiftrightunsigned(F.xxhash64(*key), 40))
+    key = [field for field in feed.fields if field.name in feed.natural_key]
+    hashed = ", ".join(["0", *(f"`{field.name}`" for field in key if field.type != "date")])
+    days = "".join(f" ^ unix_date(`{field.name}`)" for field in key if field.type == "date")
+    return F.expr(f"shiftleft(xxhash64({hashed}), 24){days}")

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.config.settings import BuildSettings
 from rollbook.plans import attendance_audits, school_calendar, stewardship, students, totals
-from rollbook.plans.versions import version_order
 from rollbook.queries.workspace import DEMO, history_models, history_store
 from rollbook.storage import tables
 
@@ -61,8 +60,8 @@ def attendance_mart_coverage(spark: SparkSession, folder: str) -> DataFrame:
 def attendance_restatements(spark: SparkSession, folder: str) -> DataFrame:
     """How late marks arrive and how much corrections change them, per school and month."""
     models = history_models(spark, folder)
-    order = version_order(models.config.feed("attendance"))
-    return attendance_audits.restatements(models.trusted("attendance"), order)
+    feed = models.config.feed("attendance")
+    return attendance_audits.restatements(models.trusted(feed.dataset), feed)
 
 
 def student_history(spark: SparkSession, folder: str, settings: BuildSettings = DEMO) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from rollbook.errors import StoreError
 from rollbook.operators.relations import Narrowing, join_on_key, without_keys
-from rollbook.storage.contents import Contents
+from rollbook.storage.contents import Contents, arranged
 from rollbook.storage.tables import Table, ddl
 
 # The most keys of outdated rows that a merge broadcasts; with more, it shuffles.
@@ -79,9 +79,8 @@ class Batch:
 
     def rewrite(self, table: Table, part: Contents) -> None:
         """Move the rows of some of a table's folders into as few files as they need."""
-        rows = part.scan(self.spark)
-        even = rows if table.partition else rows.hint("rebalance")
-        self._start(table, even, lambda stored, added: stored.minus(part).plus(added))
+        rows = arranged(part.scan(self.spark), table)
+        self._start(table, rows, lambda stored, added: stored.minus(part).plus(added))
 
     def drop(self, table: Table) -> None:
         """Take the table out of the store, if it is there."""
@@ -138,10 +137,13 @@ class Batch:
             per_folder = dict(outdated.groupBy("folder_id").count().collect())
             if not per_folder:
                 return both
-            touched, few = both.with_ids(per_folder), sum(per_folder.values()) <= _BROADCAST_KEYS
-            gone = F.broadcast(outdated) if few else outdated
-            left = without_keys(touched.scan_by_folder(self.spark), gone, outdated.columns)
-            rewritten = Contents.write(self._root, table, left.drop("folder_id"), not few)
+            touched = both.with_ids(per_folder)
+            rows = touched.scan_by_folder(self.spark)
+            if sum(per_folder.values()) <= _BROADCAST_KEYS:
+                left = without_keys(rows, F.broadcast(outdated), outdated.columns)
+            else:
+                left = arranged(without_keys(rows, outdated, outdated.columns), table)
+            rewritten = Contents.write(self._root, table, left.drop("folder_id"))
             return both.minus(touched).plus(rewritten)
         finally:
             outdated.unpersist()

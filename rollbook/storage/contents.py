@@ -33,20 +33,14 @@ class Contents(NamedTuple):
         return cls(table.columns, [])
 
     @classmethod
-    def write(cls, root: str, table: Table, rows: DataFrame, rebalance: bool = True) -> Self:
-        """Write ``rows`` to a new place in the store at ``root``.
-
-        Rebalancing gathers small partitions and splits large ones into files of even size. Rows
-        that come straight from such files can do without that shuffle.
-        """
+    def write(cls, root: str, table: Table, rows: DataFrame) -> Self:
+        """Write ``rows`` to a new place in the store at ``root``."""
         folder = f"{root}/tables/{table.name}/{uuid.uuid4().hex}"
         columns = ddl(rows.dtypes)
         if not table.partition:
             folder_writer(rows).parquet(folder)
             return cls(columns, [folder])
         rows = rows.withColumn(_PARTITION, F.expr(table.partition))
-        if rebalance:
-            rows = rows.hint("rebalance", _PARTITION)
         folder_writer(rows).partitionBy(_PARTITION).parquet(folder)
         names = Location(rows.sparkSession, folder).subfolders()
         return cls(columns, [f"{folder}/{name}" for name in names])
@@ -88,5 +82,17 @@ class Contents(NamedTuple):
         return self.in_folders([known[folder_id] for folder_id in folder_ids])
 
 
+def arranged(rows: DataFrame, table: Table) -> DataFrame:
+    """Shuffle rows so that they are written as few files of even size.
+
+    Small partitions are gathered and large ones split. Without this step, each task would write
+    a file to every partition. Only the columns that the partition is made from need be there.
+    """
+    if not table.partition:
+        return rows.hint("rebalance")
+    placed = rows.withColumn(_PARTITION, F.expr(table.partition))
+    return placed.hint("rebalance", _PARTITION).drop(_PARTITION)
+
+
 def _partition(folder: str) -> str:
     return folder.rpartition("/")[2].partition(f"{_PARTITION}=")[2]

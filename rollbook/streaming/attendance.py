@@ -10,27 +10,34 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.config import Config
+from rollbook.config.rules import Rule
 from rollbook.config.settings import BuildSettings
 from rollbook.functions.text import is_filled
 from rollbook.jobs.validation import staged_runs
+from rollbook.jobs.warehouse import marks_to_store
 from rollbook.operators import quarantine, validation
-from rollbook.plans import facts
+from rollbook.operators.relations import among
+from rollbook.operators.repeats import repeated_keys
 from rollbook.plans.attendance_audits import daily_figures
-from rollbook.plans.models import MODEL_TABLES, trust_gate
-from rollbook.plans.versions import LINEAGE, newest_versions, version_order
+from rollbook.plans.facts import MONTH_OF_MARK
+from rollbook.plans.models import MODEL_TABLES, Models
+from rollbook.plans.versions import LINEAGE, version_order
 from rollbook.storage import tables
 from rollbook.storage.batch import Batch
+from rollbook.storage.contents import arranged
+from rollbook.storage.scratch import Scratch
 from rollbook.storage.store import Store
 from rollbook.storage.tables import Table
 from rollbook.streaming.runner import NumberedStreamJob
 
 FACT = MODEL_TABLES["fact_daily_attendance"]
 DAILY_FIGURES = Table(
-    "school_daily_attendance", ("school_key", "instructional_date"), partition=facts.MONTH_OF_MARK
+    "school_daily_attendance", ("school_key", "instructional_date"), partition=MONTH_OF_MARK
 )
 REPEATED_MARKS = Table(
     "repeated_marks", ("run_id", "source_file_id", "student_id", "instructional_date")
 )
+SEEN_MARKS = Table("seen_marks", tables.POSITION)
 
 _DATASET = "attendance"
 
@@ -46,54 +53,56 @@ class AttendanceRules(_AttendanceJob):
 
     name = "attendance_rules"
 
-    def write(self, batch: Batch, rows: DataFrame) -> None:
-        rules = [
-            rule
-            for rule in self.config.rules
-            if rule.blocking and rule.dataset == _DATASET and not rule.check.compares_own_rows
-        ]
-        stored = staged_runs(self.store, self.config)
-        arrived = replace(stored, datasets={**stored.datasets, _DATASET: rows})
-        definitions = quarantine.rule_definitions(self.store.spark, rules)
+    @property
+    def rules(self) -> list[Rule]:
+        own = [rule for rule in self.config.rules if rule.dataset == _DATASET]
+        return [rule for rule in own if rule.blocking and not rule.check.compares_own_rows]
+
+    def write(self, batch: Batch, scratch: Scratch, rows: DataFrame) -> None:
+        definitions = quarantine.rule_definitions(self.store.spark, self.rules)
         registry = batch.read(tables.QUALITY_RULES)
         batch.append_absent(tables.QUALITY_RULES, quarantine.registered(definitions, registry))
-        failures = validation.find_failures(arrived, rules)
+
+        # Spark cannot prune the columns of a micro-batch, so the rules read a narrow copy.
+        marks = scratch.keep(rows.drop("raw_payload"))
+        own_runs = among(marks.select("run_id").distinct(), "run_id")
+        stored = staged_runs(self.store, self.config).only(own_runs)
+        arrived = replace(stored, datasets={**stored.datasets, _DATASET: marks})
+        failures = scratch.keep(validation.find_failures(arrived, self.rules))
+
         logged = validation.failure_log(failures, {_DATASET: rows}, definitions)
         located = quarantine.with_source_system(logged, batch.read(tables.SOURCE_FILES))
         entries = quarantine.new_entries(located, registry, datetime.now(UTC))
-        batch.append_absent(tables.REJECTED_RECORDS, entries)
+        batch.append_absent(tables.REJECTED_RECORDS, entries, within=own_runs)
 
 
 class RepeatedMarks(_AttendanceJob):
-    """Keeps a table of the students and days that a file has marked more than once."""
+    """Keeps a table of the students and days that a file has marked more than once.
+
+    A copy may come at any time, so no mark can ever be forgotten. They are remembered in a narrow
+    table instead of the executors' memory, and a batch reads back only the files that it adds to.
+    """
 
     name = "repeated_marks"
-    output_mode = "update"
 
     @property
     def source(self) -> Table:
         return super().source.only([*REPEATED_MARKS.key, "source_row_number"])
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return (
-            stream.where(is_filled(F.col("student_id")))
-            .groupBy(*REPEATED_MARKS.key)
-            .agg(
-                F.min("source_row_number").alias("first_row_number"),
-                F.max("source_row_number").alias("last_row_number"),
-                (F.count("*") - 1).alias("duplicate_count"),
-            )
-            .where("duplicate_count > 0")
-        )
+        return stream.where(is_filled(F.col("student_id")))
 
-    def write(self, batch: Batch, rows: DataFrame) -> None:
-        batch.upsert(REPEATED_MARKS, rows)
+    def write(self, batch: Batch, scratch: Scratch, rows: DataFrame) -> None:
+        batch.append(SEEN_MARKS, rows)
+        files = batch.written(SEEN_MARKS).select("source_file_id").distinct()
+        seen = among(files, "source_file_id")(batch.read(SEEN_MARKS))
+        batch.upsert(REPEATED_MARKS, repeated_keys(seen, REPEATED_MARKS.key))
 
 
 class AttendanceFact(_AttendanceJob):
     """Keeps the attendance fact current. An older version never replaces a newer one.
 
-    The fact table is the only state, and a batch rewrites just the folders whose marks it corrects.
+    The fact is the only state, and a batch rewrites just the folders whose marks it corrects.
     """
 
     name = "attendance_fact"
@@ -104,14 +113,11 @@ class AttendanceFact(_AttendanceJob):
 
     @property
     def source(self) -> Table:
-        fields = self.config.feed(_DATASET).field_names
-        return super().source.only([*LINEAGE, *fields])
+        return super().source.only([*LINEAGE, *self.config.feed(_DATASET).field_names])
 
-    def write(self, batch: Batch, rows: DataFrame) -> None:
-        feed = self.config.feed(_DATASET)
-        newest = newest_versions(trust_gate(self.store).admit(rows), feed)
-        marks = facts.daily_attendance(newest, self._settings.salt)
-        batch.upsert(FACT, marks, newest_by=version_order(feed))
+    def write(self, batch: Batch, scratch: Scratch, rows: DataFrame) -> None:
+        marks = marks_to_store(rows, Models(self.store, self.config, self._settings))
+        batch.upsert(FACT, marks, newest_by=version_order(self.config.feed(_DATASET)))
 
 
 class DailyAttendance(AttendanceFact):
@@ -119,6 +125,7 @@ class DailyAttendance(AttendanceFact):
 
     name = "daily_attendance"
 
-    def write(self, batch: Batch, rows: DataFrame) -> None:
-        super().write(batch, rows)
-        batch.replace_partitions(DAILY_FIGURES, daily_figures(batch.changed_partitions(FACT)))
+    def write(self, batch: Batch, scratch: Scratch, rows: DataFrame) -> None:
+        super().write(batch, scratch, rows)
+        figures = daily_figures(batch.changed_partitions(FACT))
+        batch.replace_partitions(DAILY_FIGURES, arranged(figures, DAILY_FIGURES))

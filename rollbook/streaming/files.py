@@ -28,14 +28,13 @@ class FileIntake(NumberedStreamJob):
     name = "file_intake"
     source = tables.INBOX_FILES
 
-    def write(self, batch: Batch, rows: DataFrame) -> None:
+    def write(self, batch: Batch, scratch: Scratch, rows: DataFrame) -> None:
         feeds = self.config.sources.select(ALL_SOURCES)
         files = intake.fingerprint(rows.where("content IS NOT NULL"), feeds).drop("content")
         matched = files.where("source_system IS NOT NULL")
         raw = RawArea(self.store.spark, self.store.root)
-        with Scratch(self.store.spark) as scratch:
-            arrived = scratch.keep(matched).withColumn("school_year", F.lit(_UNKNOWN_YEAR))
-            land(batch, scratch, raw, rows, arrived, datetime.now(UTC))
+        arrived = scratch.keep(matched).withColumn("school_year", F.lit(_UNKNOWN_YEAR))
+        land(batch, scratch, raw, rows, arrived, datetime.now(UTC))
 
     def contents(self) -> DataFrame:
         """Each content seen so far: how often it arrived, and the file that was landed for it."""

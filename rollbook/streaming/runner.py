@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rollbook.config import Config
 from rollbook.storage.batch import Batch
+from rollbook.storage.scratch import Scratch
 from rollbook.storage.store import Store
 from rollbook.storage.tables import Table
 
@@ -23,7 +24,6 @@ class StreamJob(ABC):
     """
 
     name: str
-    output_mode = "append"
 
     def __init__(self, store: Store, config: Config):
         self.store = store
@@ -51,8 +51,7 @@ class StreamJob(ABC):
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return (
             self.transform(stream)
-            .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", f"{self.store.root}/streams/{self.name}")
+            .writeStream.option("checkpointLocation", f"{self.store.root}/streams/{self.name}")
             .trigger(**trigger)
             .foreachBatch(self.publish)
             .start()
@@ -69,14 +68,12 @@ class NumberedStreamJob(StreamJob):
     """Publishes each micro-batch's number with its writes, and so recognises a repeat."""
 
     @abstractmethod
-    def write(self, batch: Batch, rows: DataFrame) -> None:
+    def write(self, batch: Batch, scratch: Scratch, rows: DataFrame) -> None:
         """Make the writes of one micro-batch."""
 
     def publish(self, rows: DataFrame, batch_id: int) -> None:
         if batch_id <= self.store.progress(self.name):
-            # Stream state is saved only if the batch is computed, even when nobody needs it.
-            rows.write.format("noop").mode("append").save()
             return
-        with self.store.batch() as batch:
-            self.write(batch, rows)
+        with Scratch(self.store.spark) as scratch, self.store.batch() as batch:
+            self.write(batch, scratch, rows)
             batch.progress[self.name] = batch_id
