@@ -9,120 +9,192 @@ import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rollbook.config import Config, load_config
+from rollbook.config import load_config
 from rollbook.config.feeds import ALL_SOURCES
 from rollbook.config.settings import BuildSettings
 from rollbook.errors import RollbookError
-from rollbook.jobs import flow, intake, staging, validation, verification, warehouse
+from rollbook.jobs import flow, intake, maintenance, staging, validation, verification, warehouse
+from rollbook.jobs.reports import REPORTS
 from rollbook.plans import metrics
 from rollbook.plans.models import Models, StoredModels
 from rollbook.session import build_session
 from rollbook.sources.folders import read_deliveries
 from rollbook.storage.store import Store
+from rollbook.streaming import attendance, files
+from rollbook.streaming.runner import StreamJob
 
 # The salt comes from the environment, because arguments show in process lists and job logs.
 SALT_VARIABLE = "ROLLBOOK_SALT"
 
 _ROWS_SHOWN = 50
 
-type Command = Callable[[Store, Config, Namespace], bool]
-
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one subcommand and return its exit status."""
     args = _parser().parse_args(argv)
     try:
-        config = load_config(args.config)
-        spark = SparkSession.getActiveSession() or build_session()
-        return 0 if args.command(Store(spark, args.store), config, args) else 1
+        return 0 if args.command(_Call(args)) else 1
     except RollbookError as error:
         print(f"rollbook: {error}", file=sys.stderr)
         return 2
 
 
-def _ingest(store: Store, config: Config, args: Namespace) -> bool:
+class _Call:
+    """What the arguments of one call stand for. Spark starts only if a command needs it."""
+
+    def __init__(self, args: Namespace):
+        self.args = args
+        self.config = load_config(args.config)
+
+    @cached_property
+    def store(self) -> Store:
+        return Store(SparkSession.getActiveSession() or build_session(), self.args.store)
+
+    @cached_property
+    def target(self) -> Store:
+        return Store(self.store.spark, self.args.target) if self.args.target else self.store
+
+    @cached_property
+    def inbox(self) -> DataFrame:
+        return read_deliveries(self.store.spark, self.args.inbox)
+
+    @cached_property
+    def settings(self) -> BuildSettings:
+        salt, as_of = os.environ.get(SALT_VARIABLE, ""), self.args.as_of or datetime.now(UTC)
+        return BuildSettings(salt, as_of, self.args.absence_threshold, self.args.freshness_hours)
+
+    @cached_property
+    def models(self) -> Models:
+        return Models(self.store, self.config, self.settings)
+
+
+def _check_config(call: _Call) -> bool:
+    """Check the configuration without starting a job."""
+    print(f"usable: {len(call.config.feeds)} feeds and {len(call.config.rules)} enabled rules")
+    return True
+
+
+def _catalog(call: _Call) -> bool:
+    """Print the governed metrics as Markdown."""
+    print(call.config.metrics.to_markdown())
+    return True
+
+
+def _ingest(call: _Call) -> bool:
     """Land delivered files once by content."""
-    report = intake.ingest(store, config, read_deliveries(store.spark, args.inbox), args.source)
-    return _report(report.runs, "status = 'completed'")
+    report = intake.ingest(call.store, call.config, call.inbox, call.args.source)
+    return _judge(report.runs, "status = 'completed'")
 
 
-def _stage(store: Store, config: Config, args: Namespace) -> bool:
+def _stage(call: _Call) -> bool:
     """Parse landed files into the staging tables."""
-    return _report(staging.stage_landed(store, config, args.run), "status = 'matched'")
+    outcomes = staging.stage_landed(call.store, call.config, call.args.run)
+    return _judge(outcomes, "status = 'matched'")
 
 
-def _load(store: Store, config: Config, args: Namespace) -> bool:
+def _load(call: _Call) -> bool:
     """Ingest, then stage."""
-    inbox = read_deliveries(store.spark, args.inbox)
-    return _report(flow.ingest_and_stage(store, config, inbox, args.source), "status = 'staged'")
+    deliveries = flow.ingest_and_stage(call.store, call.config, call.inbox, call.args.source)
+    return _judge(deliveries, "status = 'staged'")
 
 
-def _validate(store: Store, config: Config, args: Namespace) -> bool:
+def _validate(call: _Call) -> bool:
     """Judge staged runs by the quality rules."""
-    return _report(validation.validate(store, config, args.run).verdicts, "status = 'passed'")
+    report = validation.validate(call.store, call.config, call.args.run)
+    if call.args.run is not None:
+        results = report.results.drop("rule_result_id", "quality_run_id", "rule_id")
+        results.orderBy("rule_code").show(len(call.config.rules), truncate=False)
+    return _judge(report.verdicts, "status = 'passed'")
 
 
-def _build(store: Store, config: Config, args: Namespace) -> bool:
+def _build(call: _Call) -> bool:
     """Build dimensions, facts and marts from the trusted rows."""
-    target = _target(store, args)
-    warehouse.build(Models(store, config, _settings(args)), target, args.full_refresh)
-    return _report(warehouse.row_counts(target))
+    warehouse.build(call.models, call.target, call.args.full_refresh)
+    warehouse.row_counts(call.target).show(truncate=False)
+    return True
 
 
-def _run(store: Store, config: Config, args: Namespace) -> bool:
+def _run(call: _Call) -> bool:
     """Ingest, stage, validate and build."""
-    inbox = read_deliveries(store.spark, args.inbox)
-    deliveries = flow.files_to_marts(store, config, _settings(args), inbox, args.source)
+    deliveries = flow.files_to_marts(
+        call.store, call.config, call.settings, call.inbox, call.args.source
+    )
     fine = "status IN ('staged', 'nothing_new') AND verdict IS DISTINCT FROM 'failed'"
-    return _report(deliveries, fine)
+    return _judge(deliveries, fine)
 
 
-def _verify(store: Store, config: Config, args: Namespace) -> bool:
+def _stream(call: _Call) -> bool:
+    """Run a job on Parquet files as they arrive."""
+    job = _STREAMS[call.args.job](call)
+    job.start(call.args.arrivals, interval=call.args.every).awaitTermination()
+    return True
+
+
+def _verify(call: _Call) -> bool:
     """Run all assertions on a built warehouse."""
-    report = verification.verify_warehouse(store, config, args.expected, args.absence_threshold)
-    return _report(report.suites, "passed") and report.year_matches
+    report = verification.verify_warehouse(
+        call.store, call.config, call.args.expected, call.args.absence_threshold
+    )
+    return _judge(report.suites, "passed") and report.year_matches
+
 
+def _audit(call: _Call) -> bool:
+    """Check the raw area, the row counts and the constraints of staging and audit."""
+    findings = [
+        _judge(maintenance.audit_raw_area(call.store), "status = 'intact'"),
+        _judge(staging.recount(call.store, call.config), "status != 'mismatched'"),
+        _judge(verification.check_constraints(call.store, call.config), "violation_count = 0"),
+    ]
+    return all(findings)
 
-def _rotate_salt(store: Store, config: Config, args: Namespace) -> bool:
+
+def _rotate_salt(call: _Call) -> bool:
     """Rebuild the student-level tables under a new salt."""
-    counts = warehouse.rotate_salt(Models(store, config, _settings(args)), _target(store, args))
-    return _report(counts, "old_key_count = 0")
+    return _judge(warehouse.rotate_salt(call.models, call.target), "old_key_count = 0")
 
 
-def _metric(store: Store, config: Config, args: Namespace) -> bool:
+def _metric(call: _Call) -> bool:
     """Serve governed metrics from a built warehouse."""
-    figures = metrics.serve(StoredModels(store), config.metrics, args.names, args.by)
-    if args.output:
-        figures.write.parquet(args.output)
-        return True
-    return _report(figures)
+    stored = StoredModels(call.store)
+    return _deliver(metrics.serve(stored, call.config.metrics, call.args.names, call.args.by), call)
+
 
+def _report(call: _Call) -> bool:
+    """Compute a report from staging and the audit."""
+    return _deliver(REPORTS[call.args.report](call.models), call)
 
-def _retired(store: Store, config: Config, args: Namespace) -> bool:
+
+def _compact(call: _Call) -> bool:
+    """Gather the small folders that frequent writes leave."""
+    for table, folders in maintenance.compact(call.store).items():
+        print(f"{table}: gathered {folders} folders")
+    return True
+
+
+def _retired(call: _Call) -> bool:
     """List the folders that no table uses any more."""
-    for folder in store.retired_folders():
+    for folder in call.store.retired_folders():
         print(folder)
     return True
 
 
-def _report(rows: DataFrame, fine: str = "true") -> bool:
+def _judge(rows: DataFrame, fine: str) -> bool:
     """Show the first rows, those at fault ahead of the others. Returns whether all are fine."""
     judged = rows.selectExpr("*", f"{fine} AS _fine")
     judged.orderBy("_fine", *rows.columns).drop("_fine").show(_ROWS_SHOWN, truncate=False)
     return judged.where("NOT _fine").isEmpty()
 
 
-def _settings(args: Namespace) -> BuildSettings:
-    salt = os.environ.get(SALT_VARIABLE, "")
-    as_of = args.as_of or datetime.now(UTC)
-    return BuildSettings(salt, as_of, args.absence_threshold, args.freshness_hours)
-
-
-def _target(store: Store, args: Namespace) -> Store:
-    return Store(store.spark, args.target) if args.target else store
+def _deliver(rows: DataFrame, call: _Call) -> bool:
+    if call.args.output:
+        rows.write.parquet(call.args.output)
+    else:
+        rows.show(_ROWS_SHOWN, truncate=False)
+    return True
 
 
 def _instant(text: str) -> datetime:
@@ -130,6 +202,15 @@ def _instant(text: str) -> datetime:
     return moment if moment.tzinfo else moment.replace(tzinfo=UTC)
 
 
+_STREAMS: dict[str, Callable[[_Call], StreamJob]] = {
+    "intake": lambda call: files.FileIntake(call.store, call.config),
+    "staging": lambda call: files.FileStaging(call.store, call.config),
+    "rules": lambda call: attendance.AttendanceRules(call.store, call.config),
+    "repeats": lambda call: attendance.RepeatedMarks(call.store, call.config),
+    "fact": lambda call: attendance.AttendanceFact(call.store, call.config, call.settings),
+    "daily": lambda call: attendance.DailyAttendance(call.store, call.config, call.settings),
+}
+
 _OPTIONS = {
     "--store": {"required": True, "help": "the folder that holds the tables and the raw area"},
     "--config": {"help": "a folder of TOML files that replace the packaged ones"},
@@ -153,20 +234,31 @@ _OPTIONS = {
     "names": {"nargs": "+", "metavar": "METRIC", "help": "metrics of one subject"},
     "--by": {"nargs": "*", "default": [], "metavar": "DIMENSION", "help": "what to group by"},
     "--output": {"help": "a new folder for the whole result, as Parquet"},
+    "report": {"choices": REPORTS, "metavar": "REPORT", "help": "one of %(choices)s"},
+    "job": {"choices": _STREAMS, "metavar": "JOB", "help": "one of %(choices)s"},
+    "--arrivals": {"required": True, "help": "the folder in which the Parquet files appear"},
+    "--every": {"help": "how often to look, like '5 minutes'; without it, drain and stop"},
 }
+_INTAKE_OPTIONS = ("--store", "--inbox", "--source")
 _BUILD_OPTIONS = ("--as-of", "--absence-threshold", "--freshness-hours")
 
-_COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {
-    "ingest": (_ingest, ["--inbox", "--source"]),
-    "stage": (_stage, ["--run"]),
-    "load": (_load, ["--inbox", "--source"]),
-    "validate": (_validate, ["--run"]),
-    "build": (_build, ["--target", "--full-refresh", *_BUILD_OPTIONS]),
-    "run": (_run, ["--inbox", "--source", *_BUILD_OPTIONS]),
-    "verify": (_verify, ["--expected", "--absence-threshold"]),
-    "rotate-salt": (_rotate_salt, ["--target", *_BUILD_OPTIONS]),
-    "metric": (_metric, ["names", "--by", "--output"]),
-    "retired": (_retired, []),
+_COMMANDS: dict[str, tuple[Callable[[_Call], bool], Sequence[str]]] = {
+    "check-config": (_check_config, []),
+    "catalog": (_catalog, []),
+    "ingest": (_ingest, _INTAKE_OPTIONS),
+    "stage": (_stage, ["--store", "--run"]),
+    "load": (_load, _INTAKE_OPTIONS),
+    "validate": (_validate, ["--store", "--run"]),
+    "build": (_build, ["--store", "--target", "--full-refresh", *_BUILD_OPTIONS]),
+    "run": (_run, [*_INTAKE_OPTIONS, *_BUILD_OPTIONS]),
+    "stream": (_stream, ["job", "--store", "--arrivals", "--every", *_BUILD_OPTIONS]),
+    "verify": (_verify, ["--store", "--expected", "--absence-threshold"]),
+    "audit": (_audit, ["--store"]),
+    "rotate-salt": (_rotate_salt, ["--store", "--target", *_BUILD_OPTIONS]),
+    "metric": (_metric, ["names", "--store", "--by", "--output"]),
+    "report": (_report, ["report", "--store", "--output", *_BUILD_OPTIONS]),
+    "compact": (_compact, ["--store"]),
+    "retired": (_retired, ["--store"]),
 }
 
 
@@ -177,6 +269,6 @@ def _parser() -> ArgumentParser:
     for name, (command, options) in _COMMANDS.items():
         subparser = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
         subparser.set_defaults(command=command)
-        for option in ("--store", "--config", *options):
+        for option in (*options, "--config"):
             subparser.add_argument(option, **_OPTIONS[option])
     return parser

@@ -61,3 +61,23 @@ class MetricCatalog:
             if metrics and set(metrics) <= set(subject.metric_names):
                 return subject
         raise RequestError(f"metrics {list(metrics)} are unknown or don't share a subject")
+
+    def to_markdown(self) -> str:
+        """The catalog as a document for the people who use the figures."""
+        lines = ["# Metric catalog", "", "Written by `rollbook catalog` from `metrics.toml`."]
+        for subject in self.subjects:
+            lines += [
+                "",
+                f"## {subject.name}",
+                "",
+                f"- Model: `{subject.model}`",
+                f"- Dimensions: {', '.join(f'`{name}`' for name in subject.dimension_names)}",
+                f"- Privacy: {subject.privacy}",
+                "",
+                "| Metric | Meaning | Formula |",
+                "| --- | --- | --- |",
+            ]
+            for metric in subject.metrics:
+                formula = " ".join(metric.formula.split())
+                lines.append(f"| `{metric.name}` | {metric.description} | `{formula}` |")
+        return "\n".join(lines)

@@ -34,15 +34,19 @@ def intake_after_outage(
             raise OSError("the upload was refused, as part of a recovery drill")
         folder.put(object_path, checksum, content)
 
-    first = intake.ingest(store, config, inbox, raw=RawArea(store.spark, store.root, unreliable_put))
-    second = intake.ingest(store, config, inbox)
+    unreliable = RawArea(store.spark, store.root, unreliable_put)
+    first = intake.ingest(store, config, inbox, raw=unreliable).files
+    second = intake.ingest(store, config, inbox).files
     copies = RawArea(store.spark, store.root).inventory().groupBy(*CONTENT).count()
     return (
-        first.files.selectExpr("inbox_file_id", *CONTENT, "outcome AS first_outcome")
-        .join(second.files.selectExpr("inbox_file_id", "outcome AS second_outcome"), "inbox_file_id")
+        first.selectExpr("inbox_file_id", *CONTENT, "outcome AS first_outcome")
+        .join(second.selectExpr("inbox_file_id", "outcome AS second_outcome"), "inbox_file_id")
         .join(copies, list(CONTENT), "left")
         .selectExpr(
-            "inbox_file_id", "first_outcome", "second_outcome", "coalesce(count, 0) AS stored_copies"
+            "inbox_file_id",
+            "first_outcome",
+            "second_outcome",
+            "coalesce(count, 0) AS stored_copies",
         )
     )
 

@@ -44,7 +44,11 @@ def stage_landed(store: Store, config: Config, run_id: int | None = None) -> Dat
     completed = store.read(tables.LOAD_RUNS).where("status = 'completed'")
     loaded = store.read(tables.SOURCE_FILES).where("status = 'loaded'")
     files = loaded.join(completed, "run_id", "left_semi").selectExpr(
-        "source_file_id", "run_id", "original_filename AS file_name", "object_path", "sha256_checksum"
+        "source_file_id",
+        "run_id",
+        "original_filename AS file_name",
+        "object_path",
+        "sha256_checksum",
     )
     if run_id is not None:
         files = files.where(F.col("run_id") == run_id)
@@ -54,7 +58,9 @@ def stage_landed(store: Store, config: Config, run_id: int | None = None) -> Dat
     return outcomes(store).join(files, "source_file_id", "left_semi")
 
 
-def stage(store: Store, feeds: Sequence[Feed], files: DataFrame, fetch: Fetch | None = None) -> None:
+def stage(
+    store: Store, feeds: Sequence[Feed], files: DataFrame, fetch: Fetch | None = None
+) -> None:
     """Stage those of ``files`` that the store hasn't dealt with yet, in one publication.
 
     ``files`` has ``source_file_id``, ``run_id``, ``file_name`` and ``content``, or else ``fetch``
@@ -150,11 +156,18 @@ def stored_counts(
 
 
 def recount(store: Store, config: Config) -> DataFrame:
-    """Check every loaded file's recorded row count against the tables as they are now."""
+    """Record :func:`row_count_audit` as each file's latest recount, and return it."""
+    with store.batch() as batch:
+        batch.upsert(tables.ROW_COUNT_AUDITS, row_count_audit(store, config))
+    return batch.written(tables.ROW_COUNT_AUDITS)
+
+
+def row_count_audit(store: Store, config: Config) -> DataFrame:
+    """Every loaded file's recorded row count, beside what the tables hold of it now."""
     stored = stored_counts(store, config.feeds)
     status = """CASE WHEN difference IS NULL THEN 'not_staged'
                      WHEN difference = 0 THEN 'matched' ELSE 'mismatched' END"""
-    audits = (
+    return (
         store.read(tables.SOURCE_FILES)
         .where("status = 'loaded'")
         .selectExpr("source_file_id", "run_id", "row_count AS expected_rows")
@@ -163,9 +176,6 @@ def recount(store: Store, config: Config) -> DataFrame:
         .withColumn("difference", F.expr("expected_rows - loaded_rows - rejected_rows"))
         .withColumn("status", F.expr(status))
     )
-    with store.batch() as batch:
-        batch.upsert(tables.ROW_COUNT_AUDITS, audits)
-    return batch.written(tables.ROW_COUNT_AUDITS)
 
 
 def _pending(store: Store, feeds: Sequence[Feed], files: DataFrame) -> DataFrame:
@@ -183,7 +193,7 @@ def _pending(store: Store, feeds: Sequence[Feed], files: DataFrame) -> DataFrame
 
 def _judge_files(parsed: Mapping[Feed, DataFrame]) -> DataFrame:
     def marks(feed: Feed, rows: DataFrame) -> DataFrame:
-        gaps = " OR ".join(["false", *(f"fields.`{name}` IS NULL" for name in feed.required_values)])
+        gaps = " OR ".join(f"fields.`{name}` IS NULL" for name in feed.required_values) or "false"
         return rows.selectExpr(
             *tables.POSITION,
             "structure",

@@ -109,7 +109,7 @@ class Validation:
         batch.append(tables.RULE_RESULTS, results.withColumn("rule_result_id", result_id))
 
     def quarantine(self, batch: Batch, logged: DataFrame) -> DataFrame:
-        """Quarantine the blocking failures that aren't held yet. Returns counts per run and rule."""
+        """Quarantine the blocking failures not held yet. Returns counts per run and rule."""
         wanted = quarantine.mark_held(logged, batch.read(tables.REJECTED_RECORDS), self._registry)
         files = batch.read(tables.SOURCE_FILES)
         added = quarantine.with_source_system(wanted.where("NOT held"), files)

@@ -49,7 +49,7 @@ def verify_warehouse(
     """Run every assertion on the stored models, against the figures at ``expected_path``."""
     expected = read_expected(target.spark, expected_path)
     models = StoredModels(target)
-    exposed = len(suites.exposed_identifiers(models, config.privacy))
+    exposed = "no_direct_identifiers", len(suites.exposed_identifiers(models, config.privacy))
     violating = {
         "assert_no_orphans": suites.orphan_facts(models),
         "assert_core_totals": totals.compare_core(models, expected, threshold).where("NOT passed"),
@@ -57,9 +57,7 @@ def verify_warehouse(
     }
     outcomes = [
         assertions.evaluate(_GENERIC_SUITES, models).select("suite", "violation_count"),
-        literal_rows(
-            target.spark, [("no_direct_identifiers", exposed)], "suite string, violation_count bigint"
-        ),
+        literal_rows(target.spark, [exposed], "suite string, violation_count bigint"),
         *(
             rows.selectExpr(f"'{suite}' AS suite", "count(*) AS violation_count")
             for suite, rows in violating.items()

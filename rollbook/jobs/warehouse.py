@@ -93,7 +93,8 @@ def _write_marks(batch: Batch, models: Models, full_refresh: bool) -> None:
         batch.drop(MERGED_SLICES)
         return
     merged = batch.read(MERGED_SLICES) if batch.has(MERGED_SLICES) else None
-    batch.replace(MERGED_SLICES, increments.slice_digests(staged, models.gate, models.settings.salt))
+    digests = increments.slice_digests(staged, models.gate, models.settings.salt)
+    batch.replace(MERGED_SLICES, digests)
     if merged is not None:
         changed = batch.read(MERGED_SLICES).join(merged, merged.columns, "left_anti")
         batch.replace(CHANGED_SLICES, changed.select(*increments.SLICE))

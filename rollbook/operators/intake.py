@@ -32,7 +32,10 @@ def match_feeds(files: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     ambiguous = F.raise_error(F.format_string("%s matches more than one feed", "file_name"))
     feed = F.when(F.size(matches) > 1, ambiguous).otherwise(F.get(matches, 0))
     return files.withColumn("_feed", feed).selectExpr(
-        *files.columns, "_feed[0] AS source_name", "_feed[1] AS source_system", "_feed[2] AS dataset"
+        *files.columns,
+        "_feed[0] AS source_name",
+        "_feed[1] AS source_system",
+        "_feed[2] AS dataset",
     )
 
 

@@ -70,7 +70,9 @@ def academic_years(footprint: DataFrame) -> DataFrame:
             well_formed.substr(6, 4).cast("int").alias("end_year"),
         )
         .selectExpr(
-            "*", "make_date(start_year, 7, 1) AS start_date", "make_date(end_year, 6, 30) AS end_date"
+            "*",
+            "make_date(start_year, 7, 1) AS start_date",
+            "make_date(end_year, 6, 30) AS end_date",
         )
     )
 

@@ -6,7 +6,7 @@ Each is fitted on the runs before a cut-off and is a table of one row, to be sto
 from datetime import datetime
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.config import Config
@@ -23,14 +23,16 @@ _MAX_NEWTON_STEPS = 100
 def delivery_volumes(load_runs: DataFrame, source_files: DataFrame, config: Config) -> DataFrame:
     """``roster_rows`` and ``attendance_rows`` of each run that staged both files."""
 
-    def rows_of(dataset: str):
+    def rows_of(dataset: str) -> Column:
         own = matches_glob(F.col("original_filename"), config.feed(dataset).file_pattern)
         return F.sum(F.when(own, F.col("row_count")))
 
     return (
         source_files.where("status = 'loaded'")
         .groupBy("run_id")
-        .agg(rows_of("students").alias("roster_rows"), rows_of("attendance").alias("attendance_rows"))
+        .agg(
+            rows_of("students").alias("roster_rows"), rows_of("attendance").alias("attendance_rows")
+        )
         .dropna()
         .join(load_runs.select("run_id", "started_at"), "run_id")
     )

@@ -117,8 +117,9 @@ class Models:
 
     def keeping_gate(self, scratch: Scratch) -> Self:
         """The same models, with the lookups of the trust gate computed now and only once."""
-        kept = scratch.keep_all(passed_runs=self.gate.passed_runs, held_blocks=self.gate.held_blocks)
-        return self.using(gate=replace(self.gate, **kept))
+        gate = self.gate
+        kept = scratch.keep_all(passed_runs=gate.passed_runs, held_blocks=gate.held_blocks)
+        return self.using(gate=replace(gate, **kept))
 
     def staged(self, dataset: str) -> DataFrame:
         """All of a dataset's rows, trusted or not."""

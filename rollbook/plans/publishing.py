@@ -9,9 +9,10 @@ from rollbook.config import Config
 from rollbook.config.privacy import PrivacyPolicy
 from rollbook.errors import RequestError
 from rollbook.operators import suppression
+from rollbook.operators.relations import join_summary
 from rollbook.plans.facts import is_proficient
 from rollbook.plans.models import Models
-from rollbook.plans.student_marts import GRAIN
+from rollbook.plans.student_marts import GRAIN, is_chronically_absent
 
 
 def absenteeism_by_level(student_attendance: DataFrame, policy: PrivacyPolicy) -> DataFrame:
@@ -56,6 +57,32 @@ def assessment_aggregate(models: Models, by: Sequence[str]) -> DataFrame:
     )
 
 
+def proficiency_by_attendance(models: Models) -> DataFrame:
+    """Proficiency per year, district and subject, apart for chronically absent students.
+
+    A student is judged on the whole year at all schools. Results of students without marks in
+    their year are left out.
+    """
+    threshold = models.settings.chronic_absence_threshold
+    chronic = is_chronically_absent(F.sum("days"), F.sum("minutes"), threshold)
+    student_year = ["student_key", "school_year"]
+    students = models.student_attendance.groupBy(*student_year)
+    results = models.fact_assessment.withColumnRenamed("academic_year", "school_year")
+    by = ["school_year", "district_key", "subject", "chronically_absent"]
+    groups = (
+        join_summary(results, students.agg(chronic.alias("chronically_absent")), student_year)
+        .groupBy(*by)
+        .agg(
+            F.expr("count(DISTINCT student_key) AS student_count"),
+            F.expr("count(*) AS event_count"),
+            F.expr("count_if(is_proficient) / count(*) AS proficiency_rate"),
+        )
+    )
+    measures = ["student_count", "event_count", "proficiency_rate"]
+    minimum = models.config.privacy.min_group_size
+    return suppression.suppress_small_groups(groups, by, measures, "student_count", minimum)
+
+
 def status_cross_table(enrolled_marks: DataFrame, policy: PrivacyPolicy) -> DataFrame:
     """Days by school and attendance status in each year and district, safe to show with totals."""
     table, axes = ["school_year", "district_key"], ["school_key", "attendance_status"]
@@ -74,4 +101,5 @@ def redacted_quarantine(quarantine: DataFrame, config: Config) -> DataFrame:
     """Quarantine payloads with only the declared fields that dashboards may see."""
     declared = {name for feed in config.feeds for name in feed.field_names}
     allowed = sorted(declared.difference(config.privacy.prohibited_fields))
-    return suppression.redact_payloads(quarantine.select("rejected_record_id", "raw_payload"), allowed)
+    payloads = quarantine.select("rejected_record_id", "raw_payload")
+    return suppression.redact_payloads(payloads, allowed)

@@ -10,6 +10,7 @@ from rollbook.config.feeds import Feed, Field
 from rollbook.functions.times import hours_between
 from rollbook.operators.relations import union_all
 from rollbook.operators.repeats import possible_repeats
+from rollbook.operators.trust import latest_verdicts
 from rollbook.plans.models import Models
 
 
@@ -31,7 +32,9 @@ def unaccepted_codes(staged: Mapping[str, DataFrame], feeds: Sequence[Feed]) ->
     return (
         findings.where("bad_value IS NOT NULL")
         .groupBy("dataset", "field_name", "bad_value")
-        .agg(F.count("*").alias("row_count"), F.count_distinct("source_file_id").alias("file_count"))
+        .agg(
+            F.count("*").alias("row_count"), F.count_distinct("source_file_id").alias("file_count")
+        )
     )
 
 
@@ -105,3 +108,42 @@ def quarantine_backlog(
             F.avg(time_to_close).alias("mean_hours_to_close"),
         )
     )
+
+
+def run_row_totals(load_runs: DataFrame, row_counts: DataFrame) -> DataFrame:
+    """Per run: the records found, staged and rejected. The run audit itself counts only files.
+
+    ``row_counts`` has each loaded file's recount. A run with nothing staged has null totals.
+    """
+    totals = (
+        row_counts.where("status != 'not_staged'")
+        .groupBy("run_id")
+        .agg(
+            F.count("*").alias("staged_files"),
+            F.sum("expected_rows").alias("discovered_rows"),
+            F.sum("loaded_rows").alias("loaded_rows"),
+            F.sum("rejected_rows").alias("rejected_rows"),
+        )
+        .withColumn("rejection_rate", F.try_divide("rejected_rows", "discovered_rows"))
+    )
+    return load_runs.select("run_id", "job_name").join(totals, "run_id", "left")
+
+
+def verdict_changes(tallies: DataFrame, quality_runs: DataFrame) -> DataFrame:
+    """Per run: its stored verdict, the one that ``tallies`` would give, and the rules to blame."""
+    blocking = "filter(results, result -> result.blocking AND result.failure_count > 0)"
+    codes = f"sort_array(transform({blocking}, result -> result.rule_code))"
+    stored = latest_verdicts(quality_runs).selectExpr("run_id", "status AS stored_verdict")
+    effect = """CASE WHEN (stored_verdict <=> 'passed') = (size(codes) = 0) THEN 'none'
+                     WHEN size(codes) = 0 THEN 'gains_trust' ELSE 'loses_trust' END"""
+    return (
+        tallies.selectExpr("run_id", f"{codes} AS codes")
+        .join(stored, "run_id", "left")
+        .selectExpr(
+            "run_id",
+            "stored_verdict",
+            "if(size(codes) = 0, 'passed', 'failed') AS new_verdict",
+            f"{effect} AS effect",
+            "array_join(codes, ',') AS blocking_rules",
+        )
+    )

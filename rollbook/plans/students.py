@@ -56,9 +56,10 @@ def link_identities(roster: DataFrame, salt: str) -> DataFrame:
     The ids that share a clue are each tied to the least of them, never to one another, so
     a clue that thousands share costs one link each.
     """
+    names = ["first_name", "last_name"]
     clues = F.array(
         _clue(["local_student_number"], "district_id", "local_student_number"),
-        _clue(["first_name", "last_name"], "birth_date", F.lower("first_name"), F.lower("last_name")),
+        _clue(names, "birth_date", *map(F.lower, names)),
     )
     seen = checkpoint(
         roster.where(is_filled(F.col("student_id")))

@@ -11,6 +11,7 @@ from rollbook.operators.assertions import Assertion, Holds, Resolves, Unique, be
 from rollbook.operators.relations import union_all
 from rollbook.plans.models import FACTS, MODEL_TABLES, ModelSource
 from rollbook.storage import tables
+from rollbook.storage.tables import Table
 
 # The models whose rows are about single students.
 STUDENT_LEVEL = ("dim_student", *(fact.name for fact in FACTS))
@@ -95,19 +96,22 @@ VALUE_RANGES = [
 
 def orphan_facts(models: ModelSource) -> DataFrame:
     """The fact rows whose student or school is not in its dimension, with their position."""
-    return union_all(
-        _to_dimension(fact.name, column)
-        .violations(models)
-        .selectExpr(
+    columns = ("student_key", "school_key")
+
+    def orphans(fact: Table) -> DataFrame:
+        rows = models[fact.name]
+        for column in columns:
+            known = models[_to_dimension(fact.name, column).parent]
+            rows = rows.join(known.selectExpr(column, f"true AS {column}_found"), column, "left")
+        unknown = ", ".join(f"'{column}', if({column}_found, NULL, {column})" for column in columns)
+        return rows.selectExpr(
             f"'{fact.name}' AS fact_name",
             f"{fact.key[0]} AS fact_key",
-            f"'{column}' AS column_name",
-            f"{column} AS orphan_key",
+            f"stack({len(columns)}, {unknown}) AS (column_name, orphan_key)",
             *tables.POSITION,
         )
-        for fact in FACTS
-        for column in ("student_key", "school_key")
-    )
+
+    return union_all(map(orphans, FACTS)).where("orphan_key IS NOT NULL")
 
 
 def exposed_identifiers(
@@ -126,10 +130,9 @@ def audit_constraints(feeds: Sequence[Feed]) -> list[Assertion]:
     """The checks and foreign keys that a database would enforce on staging and audit."""
     staged = [tables.staged(feed).name for feed in feeds]
     severity = f"severity IN {SEVERITIES}"
+    file_counts = "records_discovered, records_loaded, records_rejected"
     return [
-        Holds(
-            "load_runs", "counts", "least(records_discovered, records_loaded, records_rejected) >= 0"
-        ),
+        Holds("load_runs", "counts", f"least({file_counts}) >= 0"),
         Holds("source_files", "counts", "least(file_size_bytes, row_count) >= 0"),
         Holds("source_files", "checksum", "length(sha256_checksum) = 64"),
         Holds("rejected_records", "row_number", "source_row_number >= 0"),

@@ -34,7 +34,7 @@ def control_totals(staged: Mapping[str, DataFrame], threshold: float) -> DataFra
             staged["students"].selectExpr("run_id", "1 AS student_count"),
             staged["enrollments"].selectExpr("run_id", "1 AS enrollment_count"),
             results.selectExpr("run_id", "1 AS assessment_event_count", "proficient"),
-            students.selectExpr("run_id", "days", "minutes", "int(chronic) AS chronic", "1 AS seen"),
+            students.selectExpr("run_id", "days", "minutes", "int(chronic) AS absent", "1 AS seen"),
         ]
     )
 
@@ -45,7 +45,7 @@ def control_totals(staged: Mapping[str, DataFrame], threshold: float) -> DataFra
     return terms.groupBy("run_id").agg(
         *(F.count(name).alias(name) for name in _COUNTS),
         rate("minutes", F.sum("days") * MINUTES_PER_DAY).alias("attendance_rate"),
-        rate("chronic", F.sum("seen")).alias("chronic_absence_rate"),
+        rate("absent", F.sum("seen")).alias("chronic_absence_rate"),
         rate("proficient", F.sum("assessment_event_count")).alias("assessment_proficiency_rate"),
     )
 

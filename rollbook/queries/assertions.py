@@ -14,6 +14,7 @@ from rollbook.operators.assertions import Assertion
 from rollbook.plans import suites, totals
 from rollbook.plans.models import Models
 from rollbook.queries.workspace import history_models, history_store
+from rollbook.storage.scratch import checkpoint
 
 
 def assert_unique_keys(spark: SparkSession, folder: str) -> DataFrame:
@@ -53,7 +54,9 @@ def assert_mart_totals(spark: SparkSession, folder: str) -> DataFrame:
     """What the marts add up to, beside the figures that the feeds promise."""
     models = history_models(spark, folder)
     threshold = models.settings.chronic_absence_threshold
-    return totals.compare_marts(models, totals.figures_from_feeds(models.datasets, threshold))
+    expected = totals.figures_from_feeds(models.datasets, threshold)
+    marts = models.using(group_attendance=checkpoint(models.group_attendance))
+    return totals.compare_marts(marts, expected)
 
 
 def assert_audit_constraints(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,31 +1,31 @@
 """Reports that explain the feeds, and what became of them."""
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.config.settings import BuildSettings
-from rollbook.plans import attendance_audits, school_calendar, stewardship, students, totals
-from rollbook.queries.workspace import DEMO, history_models, history_store
-from rollbook.storage import tables
+from rollbook.jobs import reports
+from rollbook.plans import school_calendar, stewardship
+from rollbook.queries.workspace import DEMO, history_models
 
 
 def check_code_sets(spark: SparkSession, folder: str) -> DataFrame:
     """Values outside the code sets that the feeds declare, whether or not a rule enforces them."""
-    models = history_models(spark, folder)
-    return stewardship.unaccepted_codes(models.datasets, models.config.feeds)
+    return reports.code_sets(history_models(spark, folder))
 
 
 def check_feed_grain(spark: SparkSession, folder: str) -> DataFrame:
     """How well each staged file keeps to its feed's natural key."""
-    models = history_models(spark, folder)
-    return stewardship.feed_grain(models.datasets, models.config.feeds)
+    return reports.feed_grain(history_models(spark, folder))
 
 
 def feed_control_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Each run's six control figures, as a yardstick for the warehouse."""
-    models = history_models(spark, folder)
-    return totals.control_totals(models.datasets, models.settings.chronic_absence_threshold)
+    return reports.control_totals(history_models(spark, folder))
+
+
+def run_row_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """How many records each run found, staged and rejected."""
+    return reports.row_totals(history_models(spark, folder))
 
 
 def trust_funnel(spark: SparkSession, folder: str) -> DataFrame:
@@ -33,11 +33,11 @@ def trust_funnel(spark: SparkSession, folder: str) -> DataFrame:
     return stewardship.trust_funnel(history_models(spark, folder))
 
 
-def quarantine_backlog(spark: SparkSession, folder: str, as_of: datetime = DEMO.as_of) -> DataFrame:
+def quarantine_backlog(
+    spark: SparkSession, folder: str, settings: BuildSettings = DEMO
+) -> DataFrame:
     """How much quarantined work each sender has open, and how fast it gets closed."""
-    store = history_store(spark, folder)
-    audit = map(store.read, (tables.REJECTED_RECORDS, tables.QUALITY_RULES, tables.LOAD_RUNS))
-    return stewardship.quarantine_backlog(*audit, as_of)
+    return reports.quarantine_backlog(history_models(spark, folder, settings))
 
 
 def instructional_calendar(spark: SparkSession, folder: str) -> DataFrame:
@@ -47,31 +47,36 @@ def instructional_calendar(spark: SparkSession, folder: str) -> DataFrame:
 
 def attendance_completeness(spark: SparkSession, folder: str) -> DataFrame:
     """How many enrolled students lack a mark, per school and school day."""
-    models = history_models(spark, folder)
-    return attendance_audits.completeness(models.fact_daily_attendance, models.enrollment_periods)
+    return reports.completeness(history_models(spark, folder))
 
 
 def attendance_mart_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Which marks the marts drop or count more than once, per school."""
-    models = history_models(spark, folder)
-    return attendance_audits.mart_coverage(models.fact_daily_attendance, models.enrollment_periods)
+    return reports.mart_coverage(history_models(spark, folder))
 
 
 def attendance_restatements(spark: SparkSession, folder: str) -> DataFrame:
     """How late marks arrive and how much corrections change them, per school and month."""
-    models = history_models(spark, folder)
-    feed = models.config.feed("attendance")
-    return attendance_audits.restatements(models.trusted(feed.dataset), feed)
+    return reports.restatements(history_models(spark, folder))
+
+
+def absence_streaks(spark: SparkSession, folder: str, settings: BuildSettings = DEMO) -> DataFrame:
+    """The students who missed three or more school days in a row, and when."""
+    return reports.absence_streaks(history_models(spark, folder, settings))
+
+
+def student_mobility(spark: SparkSession, folder: str) -> DataFrame:
+    """How many of each school's students came late, left early or stayed all year."""
+    return reports.mobility(history_models(spark, folder))
 
 
 def student_history(spark: SparkSession, folder: str, settings: BuildSettings = DEMO) -> DataFrame:
     """Each student's district, school, grade and active flag over time."""
-    roster = history_models(spark, folder).trusted("students")
-    return students.placement_history(roster, settings.salt)
+    return reports.student_history(history_models(spark, folder, settings))
 
 
 def link_student_identities(
     spark: SparkSession, folder: str, settings: BuildSettings = DEMO
 ) -> DataFrame:
     """The children who are registered under several student ids."""
-    return students.link_identities(history_models(spark, folder).staged("students"), settings.salt)
+    return reports.linked_identities(history_models(spark, folder, settings))

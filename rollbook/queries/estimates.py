@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.config import default_config
+from rollbook.jobs import reports
 from rollbook.operators.quarantine import PARSE_RULE, under_rule
 from rollbook.plans import estimates, forecasts
 from rollbook.queries.workspace import CUTOFF, history_models, history_store
@@ -31,8 +32,7 @@ def approx_score_percentiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_feed_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Nulls and distinct values of every staged field, month by month."""
-    models = history_models(spark, folder)
-    return estimates.feed_profile(models.datasets, models.config.feeds)
+    return reports.feed_profile(history_models(spark, folder))
 
 
 def learn_volume_baseline(spark: SparkSession, folder: str, cutoff: datetime = CUTOFF) -> DataFrame:

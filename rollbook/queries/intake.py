@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.config import default_config
 from rollbook.config.feeds import ALL_SOURCES
-from rollbook.jobs import recovery
+from rollbook.jobs import maintenance, recovery
 from rollbook.jobs.intake import ingest
 from rollbook.operators import intake
 from rollbook.queries.workspace import intake_store, read_table
@@ -45,6 +45,13 @@ def ingest_run_audit(spark: SparkSession, folder: str, source: str = ALL_SOURCES
     return report.runs.drop("attempted_at")
 
 
+def audit_raw_area(spark: SparkSession, folder: str) -> DataFrame:
+    """Land the deliveries, then read every stored object back and hold it against the audit."""
+    store = intake_store(spark, folder)
+    ingest(store, default_config(), read_table(spark, folder, INBOX_FILES))
+    return maintenance.audit_raw_area(store)
+
+
 def resume_ingest_after_failure(spark: SparkSession, folder: str) -> DataFrame:
     """Show that after attendance uploads failed, a second intake lands just what is missing."""
     config = default_config()

@@ -4,11 +4,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rollbook.config import default_config
+from rollbook.jobs import reports
 from rollbook.plans import publishing
 from rollbook.plans.student_marts import GRAIN
-from rollbook.queries.workspace import history_models, read_table
-from rollbook.storage.tables import REJECTED_RECORDS, Table
+from rollbook.queries.workspace import history_models
+from rollbook.storage.tables import Table
 
 PUBLISHED_ABSENTEEISM = Table("published_absenteeism", GRAIN)
 
@@ -16,8 +16,7 @@ PUBLISHED_ABSENTEEISM = Table("published_absenteeism", GRAIN)
 def publish_suppressed_absenteeism(spark: SparkSession, folder: str) -> DataFrame:
     """Store chronic absenteeism from year down to grade, with small groups hidden."""
     models = history_models(spark, folder)
-    levels = publishing.absenteeism_by_level(models.student_attendance, models.config.privacy)
-    return models.source.replace(PUBLISHED_ABSENTEEISM, levels)
+    return models.source.replace(PUBLISHED_ABSENTEEISM, reports.public_absenteeism(models))
 
 
 def guarded_assessment_aggregate(
@@ -29,13 +28,16 @@ def guarded_assessment_aggregate(
     return publishing.assessment_aggregate(history_models(spark, folder), by)
 
 
+def proficiency_by_attendance(spark: SparkSession, folder: str) -> DataFrame:
+    """Test results of chronically absent students beside the others', with small groups hidden."""
+    return publishing.proficiency_by_attendance(history_models(spark, folder))
+
+
 def complementary_suppression(spark: SparkSession, folder: str) -> DataFrame:
     """Days by school and status, with enough cells hidden that totals give none away."""
-    models = history_models(spark, folder)
-    return publishing.status_cross_table(models.enrolled_marks, models.config.privacy)
+    return reports.status_cross_table(history_models(spark, folder))
 
 
 def redact_quarantine_payloads(spark: SparkSession, folder: str) -> DataFrame:
     """Quarantined payloads without identifiers or undeclared fields."""
-    quarantine = read_table(spark, folder, REJECTED_RECORDS)
-    return publishing.redacted_quarantine(quarantine, default_config())
+    return reports.redacted_quarantine(history_models(spark, folder))

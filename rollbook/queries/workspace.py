@@ -1,7 +1,7 @@
 """The private store, and the default parameters, that a query works with."""
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +10,7 @@ from rollbook.config import default_config
 from rollbook.config.settings import BuildSettings
 from rollbook.plans.models import Models
 from rollbook.storage import tables
+from rollbook.storage.contents import Contents
 from rollbook.storage.scratch import shared_folder
 from rollbook.storage.store import Store
 from rollbook.storage.tables import Table
@@ -31,22 +32,26 @@ def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
     return spark.read.schema(table.columns).parquet(table_path(folder, table))
 
 
-def empty_store(spark: SparkSession, seed: dict[Table, str] | None = None) -> Store:
+def empty_store(spark: SparkSession, seed: Mapping[str, Contents] | None = None) -> Store:
     """A new store on shared storage, holding nothing but ``seed``."""
     return Store(spark, f"{shared_folder(spark)}/rollbook-{uuid.uuid4().hex}", seed)
 
 
 def intake_store(spark: SparkSession, folder: str) -> Store:
     """A new store that knows only which contents the exported file audit has loaded."""
-    return empty_store(spark, {tables.ARCHIVED_FILES: table_path(folder, tables.SOURCE_FILES)})
+    return empty_store(spark, {tables.ARCHIVED_FILES.name: _exported(folder, tables.SOURCE_FILES)})
 
 
 def history_store(spark: SparkSession, folder: str, only: Sequence[Table] = ()) -> Store:
     """A new store that starts as a copy of the exported staging, audit and quarantine tables."""
-    exported = only or [*map(tables.staged, default_config().feeds), *tables.AUDIT]
-    return empty_store(spark, {table: table_path(folder, table) for table in exported})
+    wanted = only or [*map(tables.staged, default_config().feeds), *tables.AUDIT]
+    return empty_store(spark, {table.name: _exported(folder, table) for table in wanted})
 
 
 def history_models(spark: SparkSession, folder: str, settings: BuildSettings = DEMO) -> Models:
     """The warehouse models over :func:`history_store`."""
     return Models(history_store(spark, folder), default_config(), settings)
+
+
+def _exported(folder: str, table: Table) -> Contents:
+    return Contents(table.columns, [table_path(folder, table)])

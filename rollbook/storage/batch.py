@@ -77,10 +77,10 @@ class Batch:
 
         self._start(table, self._fitting(table, rows), merge)
 
-    def rewrite(self, table: Table, part: Contents) -> None:
-        """Move the rows of some of a table's folders into as few files as they need."""
-        rows = arranged(part.scan(self.spark), table)
-        self._start(table, rows, lambda stored, added: stored.minus(part).plus(added))
+    def replace_folders(self, table: Table, old: Contents, rows: DataFrame) -> None:
+        """Put ``rows`` in the place of some of the table's folders."""
+        rows = self._fitting(table, rows)
+        self._start(table, rows, lambda stored, added: stored.minus(old).plus(added))
 
     def drop(self, table: Table) -> None:
         """Take the table out of the store, if it is there."""

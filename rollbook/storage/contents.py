@@ -48,10 +48,10 @@ class Contents(NamedTuple):
     @property
     def partitions(self) -> set[str]:
         """The partition values; for a table without partitions, just the empty text."""
-        return set(map(_partition, self.folders))
+        return set(map(partition_of, self.folders))
 
     def within(self, partitions: Collection[str]) -> Self:
-        return self.in_folders([f for f in self.folders if _partition(f) in partitions])
+        return self.in_folders([f for f in self.folders if partition_of(f) in partitions])
 
     def in_folders(self, folders: list[str]) -> Self:
         return self._replace(folders=folders)
@@ -94,5 +94,6 @@ def arranged(rows: DataFrame, table: Table) -> DataFrame:
     return placed.hint("rebalance", _PARTITION).drop(_PARTITION)
 
 
-def _partition(folder: str) -> str:
+def partition_of(folder: str) -> str:
+    """The partition value in a folder's name; empty for a table without partitions."""
     return folder.rpartition("/")[2].partition(f"{_PARTITION}=")[2]

@@ -25,27 +25,29 @@ from rollbook.storage.tables import Table
 class Store:
     """The tables under ``root``.
 
-    ``seed`` maps tables to existing Parquet data that a new store starts from. That data is
-    never changed, so seeding gives a private copy without moving a byte.
+    ``seed`` names existing Parquet data that a new store starts from. That data is never
+    changed, so seeding gives a private copy without moving a byte.
     """
 
-    def __init__(self, spark: SparkSession, root: str, seed: Mapping[Table, str] | None = None):
+    def __init__(self, spark: SparkSession, root: str, seed: Mapping[str, Contents] | None = None):
         self.spark = spark
         self.root = Location(spark, root).absolute()
         self._version = 0
         self._progress: dict[str, int] = {}
-        self._tables = {
-            table.name: Contents(table.columns, [path]) for table, path in (seed or {}).items()
-        }
+        self._tables = dict(seed or {})
 
     def read(self, table: Table) -> DataFrame:
         """The published rows. Later writes don't alter the result."""
         return self.contents(table).scan(self.spark)
 
-    def contents(self, table: Table) -> Contents:
-        """The folders that hold the published rows."""
+    def catalog(self) -> Mapping[str, Contents]:
+        """The published contents of every table, by its name."""
         self._refresh()
-        return self._tables.get(table.name) or Contents.nothing(table)
+        return self._tables
+
+    def contents(self, table: Table) -> Contents:
+        """The folders that hold a table's published rows."""
+        return self.catalog().get(table.name) or Contents.nothing(table)
 
     def exceeds(self, table: Table, size: int) -> bool:
         """Whether the table's files take more than ``size`` bytes."""
@@ -54,8 +56,7 @@ class Store:
 
     def has(self, table: Table) -> bool:
         """Whether the table was ever written or seeded."""
-        self._refresh()
-        return table.name in self._tables
+        return table.name in self.catalog()
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Replace one table in full and return it as stored."""
@@ -82,8 +83,7 @@ class Store:
 
     def retired_folders(self) -> list[str]:
         """Folders of replaced rows and stopped jobs, for the site's retention job to expire."""
-        self._refresh()
-        live = {folder for held in self._tables.values() for folder in held.folders}
+        live = {folder for held in self.catalog().values() for folder in held.folders}
         if not Location(self.spark, f"{self.root}/tables").exists():
             return []
 

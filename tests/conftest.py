@@ -6,27 +6,18 @@ import pytest
 from rollbook.config import default_config
 from rollbook.jobs.flow import ingest_and_stage
 from rollbook.queries.workspace import history_store
-from rollbook.session import build_session
 from rollbook.storage import tables
 from rollbook.storage.store import Store
 from tests.support.awkward import awkward_history
 from tests.support.builders import clean_delivery, export_tables, inbox
 from tests.support.mangled import mangled_inbox
+from tests.support.sessions import local_session
 
 
 @pytest.fixture(scope="session")
 def spark():
-    options = {
-        "spark.sql.shuffle.partitions": "8",
-        "spark.driver.memory": "6g",
-        "spark.ui.showConsoleProgress": "false",
-        # Far from UTC, so that any dependence on the session's zone shows.
-        "spark.sql.session.timeZone": "Pacific/Auckland",
-    }
-    session = build_session("local[*]", options)
-    session.sparkContext.setLogLevel("OFF")
-    yield session
-    session.stop()
+    with local_session() as session:
+        yield session
 
 
 @pytest.fixture(scope="session")

@@ -179,8 +179,9 @@ def workbook(
         return f"<worksheet {_SHEET_NS}><sheetData>{body}</sheetData></worksheet>"
 
     sheets = [[["Read me first"]], rows] if cover else [rows]
-    tabs = "".join(f'<sheet name="s{n}" sheetId="{n + 1}" r:id="l{n}"/>' for n in range(len(sheets)))
-    links = [("worksheet", f"/xl/worksheets/sheet{n}.xml") for n in range(len(sheets))]
+    numbers, strings = range(len(sheets)), "".join(f"<si>{item}</si>" for item in shared)
+    tabs = "".join(f'<sheet name="s{n}" sheetId="{n + 1}" r:id="l{n}"/>' for n in numbers)
+    links = [("worksheet", f"/xl/worksheets/sheet{n}.xml") for n in numbers]
     links += [("styles", "styles.xml"), ("sharedStrings", "sharedStrings.xml")]
     parts = {
         "xl/workbook.xml": f"""<workbook {_SHEET_NS} xmlns:r="{_LINK_NS}"><workbookPr {settings}/>
@@ -197,7 +198,7 @@ def workbook(
             <numFmt numFmtId="165" formatCode="[Red]0.0 &quot;days&quot;"/></numFmts><cellXfs>
             <xf numFmtId="0"/><xf numFmtId="14"/><xf numFmtId="164"/><xf numFmtId="165"/>
             </cellXfs></styleSheet>""",
-        "xl/sharedStrings.xml": f"<sst {_SHEET_NS}>{''.join(f'<si>{s}</si>' for s in shared)}</sst>",
+        "xl/sharedStrings.xml": f"<sst {_SHEET_NS}>{strings}</sst>",
         **{f"xl/worksheets/sheet{n}.xml": sheet(content) for n, content in enumerate(sheets)},
     }
     packed = io.BytesIO()

@@ -10,7 +10,8 @@ _NOISE = [
     *(bytes([byte]) for byte in b'",,""\r\n\n\\{}[]: \t0-.eN\x00\xff'),
     *[b"\r\n", b'""', b'","', b"\xef\xbb\xbf", b"\xc2\xa0", b"\xe2\x80\xa8", b"\xc2\x85"],
 ]
-_TEXTS = ['a, "b"\r\nc', " \u3000padded\xa0", "NULL", "NA", "back\\", "\U0001f600", "007", "x" * 9000]
+_LONG = "x" * 9000
+_TEXTS = ['a, "b"\r\nc', " \u3000padded\xa0", "NULL", "NA", "back\\", "\U0001f600", "007", _LONG]
 _DATES = ["2025-9-3", "2025", "2025-02-30", "2024-02-29", "0000-01-01", " 2025-01-02 ", "20250102"]
 _ODD_VALUES = {
     "student_id": _TEXTS,
@@ -62,7 +63,8 @@ def mangled_inbox(seed: int, count: int = 120) -> list[dict]:
         records = builders.school_records(f"O{number}", students=4, days=3)
         if number % 8:
             for record in (record for rows in records.values() for record in rows):
-                name = rng.choice([*record, "reason_code"] if "recorded_at" in record else [*record])
+                absent_fields = ["reason_code"] if "recorded_at" in record else []
+                name = rng.choice([*record, *absent_fields])
                 record[name] = rng.choice(_ODD_VALUES.get(name) or [record[name]])
         files = builders.delivery(records)
         if number % 8:
@@ -81,7 +83,8 @@ def _damage(files: dict, rng: random.Random) -> None:
     for name in (STUDENTS, ENROLLMENTS, ATTENDANCE):
         for _ in range(rng.choice([0, 1, 1, 3])):
             at = rng.randrange(len(files[name]) + 1)
-            files[name] = files[name][:at] + rng.choice(_NOISE) + files[name][at + rng.randrange(2) :]
+            noise, overwritten = rng.choice(_NOISE), rng.randrange(2)
+            files[name] = files[name][:at] + noise + files[name][at + overwritten :]
     name = rng.choice([STUDENTS, ENROLLMENTS, ATTENDANCE, ASSESSMENTS])
     whole, mark = files[name], b"" if name == ASSESSMENTS else b"\xef\xbb\xbf"
     files[name] = rng.choice([whole] * 8 + [None, b"", mark, b"\n", whole[:200], mark + whole])

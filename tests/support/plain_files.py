@@ -73,7 +73,8 @@ def intake(inbox: Sequence[dict], source_files: Sequence[dict]) -> list[dict]:
             checksum = hashlib.sha256(file["content"]).hexdigest()
             outcome = "skipped" if (system, checksum) in seen else "loaded"
             seen.add((system, checksum))
-        path = "{}/{}/{delivered_at:%Y-%m-%d}/{delivery_id}/{file_name}".format(system, year, **file)
+        layout = "{}/{}/{delivered_at:%Y-%m-%d}/{delivery_id}/{file_name}"
+        path = layout.format(system, year, **file)
         path = None if outcome == "skipped" else path
         taken.append(file | dict(system=system, checksum=checksum, outcome=outcome, path=path))
     return taken

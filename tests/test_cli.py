@@ -1,10 +1,13 @@
 """The command line, from delivery folders on disk to served metrics."""
 
+from pathlib import Path
+
 import pytest
 
 from rollbook.cli import SALT_VARIABLE, main
 from rollbook.config.expected import ExpectedFigures, HeadlineMetrics
 from rollbook.plans.models import StoredModels
+from rollbook.storage.tables import SOURCE_FILES
 from tests.support import builders
 from tests.support.builders import ATTENDANCE, clean_delivery, write_delivery
 from tests.support.compare import assert_same, rows_of
@@ -38,9 +41,32 @@ def test_step_by_step(spark, rollbook, inbox, tmp_path, monkeypatch):
     output = str(tmp_path / "rate")
     assert rollbook("metric", "attendance_rate", "--by", "grade_level", "--output", output) == 0
     assert_same(spark.read.parquet(output), [("04", 0.96)])
+    assert rollbook("compact") == 0
+    assert rollbook("audit") == 0
+    assert rollbook("report", "row-totals", "--output", f"{output}-rows") == 0
+    totals = spark.read.parquet(f"{output}-rows").drop("run_id")
+    assert_same(totals, [("north", 4, 65, 65, 0, 0.0)])
+
+
+def test_a_stream_drains_its_arrivals(spark, store, rollbook, tmp_path):
+    arrivals = str(tmp_path / "arrivals")
+    builders.inbox(spark, {1: clean_delivery()}).write.parquet(arrivals)
+    assert rollbook("stream", "intake", "--arrivals", arrivals) == 0
+    assert rows_of(store.read(SOURCE_FILES).select("status")) == [("loaded",)] * 4
+
+
+def test_the_configuration_is_checked_without_a_store(tmp_path):
+    assert main(["check-config"]) == 0
+    (tmp_path / "privacy.toml").write_text("min_group_size = 10")
+    assert main(["check-config", "--config", str(tmp_path)]) == 2
+
+
+def test_the_documented_metrics_are_the_configured_ones(capsys):
+    assert main(["catalog"]) == 0
+    assert capsys.readouterr().out == (Path(__file__).parents[1] / "docs/metrics.md").read_text()
 
 
-def test_a_faulty_delivery_fails_the_run_and_stays_out_of_the_marts(store, rollbook, inbox, tmp_path):
+def test_a_faulty_delivery_fails_the_run_and_reaches_no_mart(store, rollbook, inbox, tmp_path):
     records = builders.school_records("South", 5)
     records[ATTENDANCE][0]["minutes_attended"] = 421
     write_delivery(tmp_path / "inbox" / "south" / "march", builders.delivery(records))

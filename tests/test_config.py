@@ -37,7 +37,12 @@ def test_packaged_configuration(config):
 @pytest.mark.parametrize(
     ("file", "old", "new", "complaint"),
     [
-        ("rules", "maximum = 420", 'maximum = "420"', "ATT-007.parameters.maximum must be a number"),
+        (
+            "rules",
+            "maximum = 420",
+            'maximum = "420"',
+            "ATT-007.parameters.maximum must be a number",
+        ),
         ("rules", "value = 420", "value = true", "must be a number"),
         ("rules", 'fields = ["student_id"]', "fields = []", "non-empty list"),
         ("rules", 'dataset = "students"', 'dataset = "teachers"', "no feed fills"),

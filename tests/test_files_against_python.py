@@ -99,6 +99,12 @@ def test_second_intake_lands_what_the_first_could_not(spark, folder, taken):
     assert_same(intake.resume_ingest_after_failure(spark, folder), expected)
 
 
+def test_the_raw_area_holds_exactly_what_was_loaded(spark, folder, taken):
+    loaded = [file for file in taken if file["outcome"] == "loaded"]
+    expected = [(file["system"], file["checksum"], "intact", file["path"]) for file in loaded]
+    assert_same(intake.audit_raw_area(spark, folder), expected)
+
+
 def test_file_structure(spark, folder, parsed):
     expected = [
         (file["inbox_file_id"], file["file_name"], it.structure, it.header and ",".join(it.header))
@@ -202,9 +208,11 @@ def test_streamed_intake(spark, folder, inbox):
         folder,
         f"""SELECT source_system, sha256(content) AS checksum, octet_length(content), count(*),
                 (source_system, checksum) NOT IN (
-                    SELECT (source_system, sha256_checksum) FROM source_files WHERE status = 'loaded'),
+                    SELECT (source_system, sha256_checksum)
+                    FROM source_files WHERE status = 'loaded'),
                 list(inbox_file_id)
-            FROM inbox_files JOIN (VALUES {systems}) feeds(file_name, source_system) USING (file_name)
+            FROM inbox_files
+            JOIN (VALUES {systems}) feeds(file_name, source_system) USING (file_name)
             WHERE content IS NOT NULL GROUP BY source_system, content""",
     )
     actual, expected = rows_of(streams.stream_file_intake(spark, folder)), rows_of(expected)

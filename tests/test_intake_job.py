@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 
 from rollbook.errors import RequestError
-from rollbook.jobs import recovery
+from rollbook.jobs import maintenance, recovery
 from rollbook.jobs.intake import ingest
 from rollbook.sources.folders import read_deliveries
 from rollbook.storage import tables
@@ -46,7 +46,8 @@ def test_files_land_unchanged_and_only_once(store, land):
 def test_changed_bytes_under_an_old_name_are_a_new_version(store, land):
     files = clean_delivery()
     land({1: files})
-    assert totals(land({2: files | {STUDENTS: files[STUDENTS] + b"\n"}})) == [("completed", 1, 3, 0)]
+    changed = files | {STUDENTS: files[STUDENTS] + b"\n"}
+    assert totals(land({2: changed})) == [("completed", 1, 3, 0)]
     assert sum(path.endswith(STUDENTS) for path in raw_files(store)) == 2
 
 
@@ -77,7 +78,9 @@ def test_a_file_that_matches_two_feeds_stops_the_job(spark, store, tmp_path):
 
 
 def test_a_manifest_cannot_steer_files_out_of_the_raw_area(store, land):
-    land({1: clean_delivery() | {MANIFEST: builders.GOOD_MANIFEST.replace(b"2025-2026", b"../.-/../")}})
+    # A hostile school year, made up for the test.
+    manifest = builders.GOOD_MANIFEST.replace(b"2025-2026", b"../.-/../")
+    land({1: clean_delivery() | {MANIFEST: manifest}})
     assert [path.startswith("simulated_") for path in raw_files(store)] == [True] * 4
 
 
@@ -85,8 +88,10 @@ def test_failed_attempts_stay_in_the_audit(spark, store, config):
     inbox = builders.inbox(spark, {1: clean_delivery()})
     recovery.intake_after_outage(store, config, inbox, ATTENDANCE)
     attempts = store.read(tables.FILE_ATTEMPTS).where(f"file_name = '{ATTENDANCE}'")
-    assert [row.outcome for row in attempts.orderBy("attempted_at").collect()] == ["failed", "loaded"]
-    assert rows_of(store.read(tables.RUN_ATTEMPTS).select("status")) == [("completed",), ("failed",)]
+    in_order = attempts.orderBy("attempted_at").collect()
+    assert [row.outcome for row in in_order] == ["failed", "loaded"]
+    runs = store.read(tables.RUN_ATTEMPTS)
+    assert rows_of(runs.select("status")) == [("completed",), ("failed",)]
     assert rows_of(store.read(tables.SOURCE_FILES).select("status")) == [("loaded",)] * 4
 
 
@@ -101,10 +106,20 @@ def test_folders_are_read_with_their_empty_files(spark, tmp_path):
         read_deliveries(spark, str(tmp_path / "absent"))
 
 
-def test_a_file_rewritten_in_its_folder_does_not_overwrite_the_first(spark, store, config, tmp_path):
+def test_a_rewritten_file_does_not_overwrite_the_first(spark, store, config, tmp_path):
     first = clean_delivery()
     for files in (first, {STUDENTS: b"second version"}):
         builders.write_delivery(tmp_path / "inbox" / "north" / "march", files)
         ingest(store, config, read_deliveries(spark, str(tmp_path / "inbox")))
     rosters = {content for path, content in raw_files(store).items() if STUDENTS in path}
     assert rosters == {first[STUDENTS], b"second version"}
+
+
+def test_the_audit_finds_an_altered_object(store, land):
+    land({1: clean_delivery()})
+    [roster] = [path for path in raw_files(store) if path.endswith(STUDENTS)]
+    # Made up for the test: bytes that were never delivered.
+    Path(store.root.removeprefix("file:"), "raw", roster).write_bytes(b"tampered")
+    findings = maintenance.audit_raw_area(store).select("status", "object_path")
+    assert findings.where("status = 'intact'").count() == 3
+    assert rows_of(findings)[3:] == [("lost", roster), ("unrecorded", roster)]

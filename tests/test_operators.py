@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from rollbook.operators.assertions import Resolves, Unique, between, evaluate, not_null
 from rollbook.operators.components import least_connected
-from rollbook.operators.periods import coverage
-from rollbook.operators.relations import with_preceding
+from rollbook.operators.periods import coverage, merged_periods
+from rollbook.operators.relations import among, with_preceding
+from rollbook.operators.repeats import repeated_keys
 from rollbook.session import literal_rows
 from tests.support.compare import rows_of
 
@@ -54,6 +55,33 @@ def test_coverage_counts_the_periods_of_every_day(spark):
     assert rows_of(actual) == rows_of([(*place, count) for place, count in expected.items()])
 
 
+def test_periods_merge_across_overlaps_but_not_across_gaps(spark):
+    def day(number: int | None) -> date | None:
+        return number and date(2025, 1, number)
+
+    bounds = [(1, 3), (2, 2), (4, 6), (4, 6), (8, 9), (15, 12), (20, None), (25, 26)]
+    rows = [("a", day(start), day(end)) for start, end in bounds]
+    spans = merged_periods(literal_rows(spark, rows, "k string, s date, e date"), ["k"], "s", "e")
+    assert rows_of(spans.drop("k")) == [(day(1), day(6)), (day(8), day(9)), (day(20), date.max)]
+
+
+def test_repeated_keys_equal_a_plain_count(spark):
+    rng = random.Random(4)
+    days = [None, *(date(1969, 10, 1) + timedelta(days=n) for n in range(200))]
+    rows = [(rng.choice([None, *"abcdefghij"]), rng.choice(days), n) for n in range(300)]
+    rows += [("z", None, 300), ("z", None, 301), ("z", days[1], 302), ("z", days[65], 303)]
+    numbers = {row[:2]: [other[2] for other in rows if other[:2] == row[:2]] for row in rows}
+    expected = [(*key, min(ns), max(ns), len(ns) - 1) for key, ns in numbers.items() if ns[1:]]
+    frame = literal_rows(spark, rows, "who string, day date, source_row_number bigint")
+    assert rows_of(repeated_keys(frame, ["who", "day"])) == rows_of(expected)
+
+
+@pytest.mark.parametrize("count", [0, 3, 900])
+def test_narrowing_keeps_every_chosen_id_however_many(spark, count):
+    narrow = among(spark.range(-1, count - 1), "id")
+    assert rows_of(narrow(spark.range(-5, 1000))) == list(zip(range(-1, count - 1)))
+
+
 def test_components_of_a_long_chain_a_star_and_a_ring(spark):
     nodes = random.Random(3).sample(range(10_000), 900)
     chain, star, ring = nodes[:500], nodes[500:890], nodes[890:]

@@ -10,17 +10,32 @@ from rollbook.jobs.validation import staged_runs
 from rollbook.operators.relations import among
 from rollbook.operators.validation import find_failures
 from rollbook.plans.models import MODEL_TABLES
-from rollbook.queries import audits, staging
+from rollbook.queries import audits, models, sql, staging
 from rollbook.queries.workspace import history_models, history_store
 from rollbook.session import literal_rows
+from rollbook.storage.store import Store
+from tests.support.compare import assert_same, run_sql
+from tests.support.sessions import configured
 
 
 @pytest.fixture
-def large(spark):
+def large(spark, monkeypatch):
     """The session as it plans when no table is small enough to broadcast."""
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    yield spark
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    monkeypatch.setattr(Store, "exceeds", lambda *_: True)
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield spark
+
+
+@pytest.fixture
+def touchy(large):
+    """The same, and a few kilobytes already make a partition a hot one."""
+    sizes = ["skewJoin.skewedPartitionThresholdInBytes", "advisoryPartitionSizeInBytes"]
+    with configured(large, {f"spark.sql.adaptive.{name}": "4k" for name in sizes}):
+        # Splitting has to work in sessions that don't pay an extra shuffle for it, too.
+        forced = "spark.sql.adaptive.forceOptimizeSkewedJoin"
+        large.conf.set(forced, "false")
+        yield large
+        large.conf.set(forced, "true")
 
 
 def plan_of(rows) -> str:
@@ -74,3 +89,31 @@ def test_text_files_are_parsed_without_python_in_one_scan(large, sample, query):
     plan = plan_of(query(large, sample))
     assert not re.search("Python|Arrow", plan)
     assert scans_reading("content", plan) == 1
+
+
+def test_the_gate_shuffles_staged_rows_once(large, sample):
+    plan = plan_of(history_models(large, sample).trusted("attendance"))
+    assert len(re.findall(r"\) Exchange\nInput .*minutes_attended", plan)) == 1
+
+
+@pytest.mark.parametrize("query", [models.trusted_rows, audits.trust_funnel])
+def test_the_gate_decides_the_same_for_a_large_audit(large, awkward, query):
+    assert_same(query(large, awkward), run_sql(awkward, sql.statement(query.__name__)))
+
+
+@pytest.mark.parametrize("code", ["ATT-001", "ATT-003", "ATT-005"])
+def test_rules_split_a_placeholder_student_over_tasks(touchy, config, code):
+    rows = touchy.range(0, 40_000, numPartitions=8).selectExpr(
+        "nullif(id DIV 39000, -1) AS run_id",
+        "run_id AS source_file_id",
+        "id AS source_row_number",
+        "nullif(if(id % 50 = 0, string(id), 'UNKNOWN'), '') AS student_id",
+        "try_add(DATE '2025-09-01', int(run_id)) AS instructional_date",
+        "instructional_date AS entry_date",
+        "instructional_date AS exit_date",
+    )
+    others = rows.where("student_id != 'UNKNOWN'")
+    failing = config.rule(code).check.failing(rows, {"students": others, "enrollments": others})
+    assert len(failing.collect()) > 39_000
+    final_plan = plan_of(failing).partition("== Initial Plan ==")[0]
+    assert final_plan.count("Join") == final_plan.count("Join(skew=true)") > 0

@@ -90,4 +90,4 @@ def test_redaction_keeps_only_harmless_declared_fields(spark, folder, config):
 @pytest.mark.parametrize("dimension", ["student_id", "scale_score", "attendance_status"])
 def test_a_request_is_refused_before_any_table_is_opened(spark, tmp_path, dimension):
     with pytest.raises(RequestError, match=dimension):
-        privacy.guarded_assessment_aggregate(spark, str(tmp_path / "absent"), ["subject", dimension])
+        privacy.guarded_assessment_aggregate(spark, f"{tmp_path}/absent", ["subject", dimension])

@@ -5,7 +5,9 @@ from pathlib import Path
 import pytest
 
 from rollbook.errors import StoreError
+from rollbook.jobs.maintenance import compact
 from rollbook.session import literal_rows
+from rollbook.storage.contents import Contents
 from rollbook.storage.scratch import Scratch
 from rollbook.storage.store import Store
 from rollbook.storage.tables import Table
@@ -47,6 +49,37 @@ def test_upsert_rewrites_only_the_partitions_it_touches(store, frame):
     assert before.intersection(after.inputFiles()) == set(first_month.inputFiles())
 
 
+def test_upsert_rewrites_only_the_folders_that_hold_a_replaced_key(store, frame):
+    first_files = set(store.replace(NOTES, frame((1, "a"))).inputFiles())
+    for rows in ([(2, "b"), (3, "c")], [(3, "changed")]):
+        with store.batch() as batch:
+            batch.upsert(NOTES, frame(*rows))
+    assert rows_of(store.read(NOTES)) == [(1, "a"), (2, "b"), (3, "changed")]
+    assert first_files < set(store.read(NOTES).inputFiles())
+
+
+@pytest.mark.parametrize("broadcast_keys", [0, 100])
+def test_an_older_version_never_replaces_a_newer_one(store, frame, monkeypatch, broadcast_keys):
+    monkeypatch.setattr("rollbook.storage.batch._BROADCAST_KEYS", broadcast_keys)
+    store.replace(MONTHLY, frame((101, "v2"), (102, "v2"), (201, "v2")))
+    with store.batch() as batch:
+        arrived = frame((101, "v1"), (102, "v3"), (201, "v2"), (301, "v1"))
+        batch.upsert(MONTHLY, arrived, newest_by=["text"])
+    assert rows_of(store.read(MONTHLY)) == [(101, "v2"), (102, "v3"), (201, "v2"), (301, "v1")]
+
+
+def test_compaction_gathers_folders_and_changes_no_row(store, frame):
+    for number in (101, 102, 103, 201):
+        with store.batch() as batch:
+            batch.append(NOTES, frame((number, "a")))
+    store.replace(OTHER, frame((1, "alone")))
+    before = rows_of(store.read(NOTES))
+    assert compact(store) == {"notes": 4}
+    assert rows_of(store.read(NOTES)) == before
+    assert len(store.read(NOTES).inputFiles()) == 1
+    assert compact(store) == {}
+
+
 def test_a_changed_schema_is_refused(store, frame):
     store.replace(NOTES, frame((1, "old")))
     with pytest.raises(StoreError, match="has columns"), store.batch() as batch:
@@ -90,7 +123,8 @@ def test_a_new_reader_finds_the_last_of_many_publications(store):
 
 def test_seeded_data_is_never_changed(spark, frame, tmp_path):
     frame((1, "seed")).write.parquet(seed := str(tmp_path / "seed"))
-    store = Store(spark, str(tmp_path / "with space"), {DECLARED: seed})
+    contents = Contents(DECLARED.columns, [seed])
+    store = Store(spark, str(tmp_path / "with space"), {DECLARED.name: contents})
     with store.batch() as batch:
         batch.upsert(DECLARED, frame((1, "new")))
     assert rows_of(store.read(DECLARED)) == [(1, "new")]

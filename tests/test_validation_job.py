@@ -58,7 +58,8 @@ def test_a_disabled_rule_leaves_no_result(staged_store, tmp_path):
 def test_a_school_day_without_length_fails_every_mark(spark, sample, tmp_path):
     config = builders.edited_config(tmp_path, "rules", "value = 420", "value = 0")
     failing = rules.rule_minutes_limits(spark, sample, config).where("rule_code = 'ATT-006'")
-    assert [(failing.count(),)] == rows_of(run_sql(sample, "SELECT count(*) FROM staged_attendance"))
+    marks = run_sql(sample, "SELECT count(*) FROM staged_attendance")
+    assert [(failing.count(),)] == rows_of(marks)
 
 
 def test_validating_again_keeps_history_and_quarantines_no_row_twice(spark, sample, config):

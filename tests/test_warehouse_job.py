@@ -9,6 +9,7 @@ from datetime import UTC, datetime
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from rollbook.config.expected import ExpectedFigures, HeadlineMetrics
 from rollbook.config.settings import BuildSettings
@@ -19,6 +20,7 @@ from rollbook.operators.assertions import evaluate
 from rollbook.plans import metrics, suites
 from rollbook.plans.models import MODEL_TABLES, Models, StoredModels
 from rollbook.queries.workspace import history_models
+from rollbook.storage import tables
 from rollbook.storage.store import Store
 from tests.support import builders
 from tests.support.compare import assert_same, rows_of
@@ -47,7 +49,8 @@ def contents(store) -> dict[str, list[tuple]]:
 
 def test_all_136_assertions_hold(built, config):
     report = verify(built, config, EXPECTED)
-    assert rows_of(report.suites.selectExpr("sum(assertion_count)", "every(passed)")) == [(136, True)]
+    overall = report.suites.selectExpr("sum(assertion_count)", "every(passed)")
+    assert rows_of(overall) == [(136, True)]
     assert report.year_matches
 
 
@@ -69,6 +72,28 @@ def test_building_again_changes_no_row(built, config):
     before = contents(built)
     warehouse.build(Models(built, config, SETTINGS), built)
     assert contents(built) == before
+    assert built.read(warehouse.CHANGED_SLICES).isEmpty()
+
+
+def test_a_merge_recomputes_only_the_slice_in_which_a_mark_lost_trust(spark, sample):
+    marks, models = MODEL_TABLES["fact_daily_attendance"], history_models(spark, sample)
+    store = models.source
+    before = warehouse.build_model(models, store, marks.name)
+    versions = models.trusted("attendance").groupBy("student_id", "school_id", "instructional_date")
+    corrected = versions.count().where("count > 1").drop("count")
+    newest = models.newest("attendance").join(corrected, corrected.columns)
+    correction = newest.orderBy(*tables.POSITION).first()
+    blocking = store.read(tables.QUALITY_RULES).where("blocking")
+    entry = store.read(tables.REJECTED_RECORDS).join(blocking, "rule_id", "left_semi").limit(1)
+    position = {name: F.lit(correction[name]) for name in tables.POSITION}
+    with store.batch() as batch:
+        batch.append(tables.REJECTED_RECORDS, entry.withColumns(position))
+
+    today = Models(store, models.config, models.settings)
+    after = warehouse.build_model(today, store, marks.name)
+    assert rows_of(store.read(warehouse.CHANGED_SLICES).drop("month")) == [(correction.school_id,)]
+    assert after.subtract(before).count() == 1
+    assert_same(after, today.fact_daily_attendance)
 
 
 def test_neither_salt_nor_identifiers_are_stored(built):
