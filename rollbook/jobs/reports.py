@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 
 from rollbook.jobs.staging import row_count_audit
-from rollbook.jobs.validation import Validation
+from rollbook.jobs.validation import staged_runs
+from rollbook.operators.validation import find_failures, tally
 from rollbook.plans import (
     attendance_audits,
     early_warning,
@@ -18,76 +19,93 @@ from rollbook.storage import tables
 
 
 def code_sets(models: Models) -> DataFrame:
+    """Values outside the declared code sets."""
     return stewardship.unaccepted_codes(models.datasets, models.config.feeds)
 
 
 def feed_grain(models: Models) -> DataFrame:
+    """Repeated and conflicting natural keys, per file."""
     return stewardship.feed_grain(models.datasets, models.config.feeds)
 
 
 def feed_profile(models: Models) -> DataFrame:
+    """Nulls and distinct values of every field, per month."""
     return estimates.feed_profile(models.datasets, models.config.feeds)
 
 
 def control_totals(models: Models) -> DataFrame:
+    """Each run's headline figures, straight from its feeds."""
     return totals.control_totals(models.datasets, models.settings.chronic_absence_threshold)
 
 
 def row_totals(models: Models) -> DataFrame:
+    """The records that each run found, staged and rejected."""
     row_counts = row_count_audit(models.source, models.config)
     return stewardship.run_row_totals(models.source.read(tables.LOAD_RUNS), row_counts)
 
 
 def rule_change(models: Models) -> DataFrame:
-    trial = Validation(models.source, models.config)
-    stored = models.source.read(tables.QUALITY_RUNS)
-    return stewardship.verdict_changes(trial.tallies(trial.failures()), stored)
+    """The runs that would gain or lose trust under the configured rules."""
+    staged, rules = staged_runs(models.source, models.config), models.config.rules
+    tallies = tally(staged, find_failures(staged, rules), rules)
+    return stewardship.verdict_changes(tallies, models.source.read(tables.QUALITY_RUNS))
 
 
 def quarantine_backlog(models: Models) -> DataFrame:
+    """Open quarantine entries and their age, per sender and rule."""
     audit = (tables.REJECTED_RECORDS, tables.QUALITY_RULES, tables.LOAD_RUNS)
     return stewardship.quarantine_backlog(*map(models.source.read, audit), models.settings.as_of)
 
 
 def redacted_quarantine(models: Models) -> DataFrame:
+    """Quarantined payloads without identifiers."""
     quarantine = models.source.read(tables.REJECTED_RECORDS)
     return publishing.redacted_quarantine(quarantine, models.config)
 
 
 def completeness(models: Models) -> DataFrame:
+    """Enrolled students without a mark, per school and day."""
     return attendance_audits.completeness(models.fact_daily_attendance, models.enrollment_periods)
 
 
 def mart_coverage(models: Models) -> DataFrame:
+    """Marks that the marts drop or count twice, per school."""
     return attendance_audits.mart_coverage(models.fact_daily_attendance, models.enrollment_periods)
 
 
 def restatements(models: Models) -> DataFrame:
+    """Late and corrected marks, per school and month."""
     feed = models.config.feed("attendance")
     return attendance_audits.restatements(models.trusted(feed.dataset), feed)
 
 
 def absence_streaks(models: Models) -> DataFrame:
+    """Absences of three or more school days in a row."""
     return early_warning.absence_streaks(models.fact_daily_attendance, models.enrollment_periods)
 
 
 def mobility(models: Models) -> DataFrame:
+    """Late entries and early exits, per school and year."""
     return early_warning.mobility(models.enrollment_periods)
 
 
 def student_history(models: Models) -> DataFrame:
+    """Each student's school and grade over time."""
     return students.placement_history(models.trusted("students"), models.settings.salt)
 
 
 def linked_identities(models: Models) -> DataFrame:
+    """Student ids that belong to the same child."""
     return students.link_identities(models.staged("students"), models.settings.salt)
 
 
 def public_absenteeism(models: Models) -> DataFrame:
+    """Chronic absenteeism with small groups hidden."""
     return publishing.absenteeism_by_level(models.student_attendance, models.config.privacy)
 
 
 def status_cross_table(models: Models) -> DataFrame:
+    """Days by school and status, safe to show with totals."""
     return publishing.status_cross_table(models.enrolled_marks, models.config.privacy)
 
 

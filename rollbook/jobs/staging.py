@@ -14,7 +14,7 @@ from rollbook.functions.keys import audit_id
 from rollbook.operators import quarantine
 from rollbook.operators.intake import match_feeds
 from rollbook.operators.relations import Narrowing, among, union_all
-from rollbook.session import concurrently, literal_rows
+from rollbook.session import literal_rows
 from rollbook.sources import records
 from rollbook.sources.folders import RawArea
 from rollbook.storage import tables
@@ -103,9 +103,9 @@ def parse_pending(
 
     def parse(feed: Feed) -> DataFrame:
         own = pending.where(F.col("dataset") == feed.dataset)
-        return scratch.keep(records.parse_files(fetch(own) if fetch else own, feed))
+        return records.parse_files(fetch(own) if fetch else own, feed)
 
-    parsed = dict(zip(feeds, concurrently(store.spark, parse, feeds)))
+    parsed = dict(zip(feeds, scratch.keep_each(map(parse, feeds))))
     return ParsedFiles(parsed, scratch.keep(listed.join(_judge_files(parsed), "source_file_id")))
 
 

@@ -47,7 +47,7 @@ def validate(store: Store, config: Config, runs: DataFrame | int | None = None)
     with Scratch(store.spark) as scratch, store.batch() as batch:
         job = Validation(store, config, scratch.keep(runs) if isinstance(runs, DataFrame) else runs)
         batch.upsert(tables.QUALITY_RULES, job.registry_rows())
-        failures = scratch.keep(job.failures())
+        failures = job.failures(scratch)
         job.log_failures(batch, failures)
         tallies = scratch.keep(job.tallies(failures))
         job.record_verdicts(batch, tallies)
@@ -79,9 +79,9 @@ class Validation:
         """The evaluated rules as the registry should hold them."""
         return quarantine.registered(self._definitions, self._registry)
 
-    def failures(self) -> DataFrame:
+    def failures(self, scratch: Scratch) -> DataFrame:
         """Where each rule fails."""
-        return validation.find_failures(self._staged, self._rules)
+        return scratch.keep_union(validation.failure_searches(self._staged, self._rules))
 
     def tallies(self, failures: DataFrame) -> DataFrame:
         """Each run's counts under the id of its validation."""

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.config.strict import require
+from rollbook.errors import ConfigError
+from rollbook.functions.keys import student_key
 from rollbook.operators.relations import union_all
 from rollbook.plans import facts, increments, suites
 from rollbook.plans.models import (
@@ -23,7 +25,7 @@ from rollbook.storage.batch import Batch
 from rollbook.storage.contents import arranged
 from rollbook.storage.scratch import Scratch
 from rollbook.storage.store import Store
-from rollbook.storage.tables import Table
+from rollbook.storage.tables import POSITION, Table
 
 # The trusted marks as the last merge saw them, and the slices that it found changed.
 MERGED_SLICES = Table("merged_slices", increments.SLICE)
@@ -67,6 +69,8 @@ def write_models(
     batch: Batch, models: Models, chosen: Sequence[Table], full_refresh: bool = False
 ) -> None:
     """Merge the facts among ``chosen`` and replace the other models."""
+    if not full_refresh:
+        _require_same_salt(batch, models, [t for t in chosen if t in FACTS and batch.has(t)])
     for table in chosen:
         if table == _MARKS:
             _write_marks(batch, models, full_refresh)
@@ -85,6 +89,21 @@ def marks_to_store(staged_marks: DataFrame, models: Models) -> DataFrame:
     return facts.daily_attendance(arranged(newest, _MARKS), models.settings.salt)
 
 
+def _require_same_salt(batch: Batch, models: Models, stored_facts: Sequence[Table]) -> None:
+    """Refuse a merge under another salt, which would add every row a second time.
+
+    The salt is not stored, so the token of one stored row is made again from its source record.
+    """
+    for table in stored_facts:
+        if row := batch.read(table).select("student_key", *POSITION).first():
+            at_position = " AND ".join(f"{name} = {row[name]}" for name in POSITION)
+            source = union_all(models.datasets.values()).where(at_position)
+            same = F.bool_or(student_key(models.settings.salt) == row.student_key)
+            if source.agg(same).first()[0] is False:
+                raise ConfigError(f"{table.name} was built under another salt; rotate it instead")
+            return
+
+
 def _write_marks(batch: Batch, models: Models, full_refresh: bool) -> None:
     """Merge only the schools and months whose trusted marks changed since the last merge."""
     staged = models.staged("attendance")

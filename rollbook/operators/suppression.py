@@ -38,7 +38,7 @@ def hide_recoverable_cells(
     visible = F.when(F.col("hidden_round").isNull(), F.struct(size, *axes))
     state = checkpoint(cells.withColumn("hidden_round", F.when(F.col(size) < minimum, 0)))
     for step in count(1):
-        picks = checkpoint(
+        picks = (
             state.selectExpr("*", f"stack({len(axes)}, {lines}) AS (axis, line)")
             .groupBy(*table, "axis", "line")
             .agg(F.count("hidden_round").alias("hidden"), F.min(visible).alias("smallest"))
@@ -46,11 +46,11 @@ def hide_recoverable_cells(
             .select(*table, *(f"smallest.{axis}" for axis in axes), F.lit(step).alias("step"))
             .distinct()
         )
-        if picks.isEmpty():
-            return state
         marked = state.join(picks, cell, "left")
         hidden = F.coalesce("hidden_round", "step")
         state = checkpoint(marked.withColumn("hidden_round", hidden).drop("step"))
+        if not state.where(F.col("hidden_round") == step).count():
+            return state
 
 
 def redact_payloads(rows: DataFrame, allowed: Collection[str]) -> DataFrame:

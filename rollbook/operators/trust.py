@@ -69,7 +69,10 @@ class TrustGate:
 
     def in_passed_runs(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """The half that looks at runs and files, and so can be applied after aggregating."""
-        in_runs = join_summary(rows, self.passed_runs, ["run_id"], how)
+        if self.large:
+            in_runs = join_summary(rows, self.passed_runs, ["run_id"], how)
+        else:
+            in_runs = rows.join(self.passed_runs, "run_id", how)
         return in_runs.join(self.files, "source_file_id", how)
 
     def classify(self, rows: DataFrame) -> DataFrame:

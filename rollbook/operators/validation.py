@@ -1,6 +1,6 @@
 """Evaluating rules over any number of runs at once."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from operator import or_
@@ -74,19 +74,24 @@ def _failing_files(staged: StagedRuns, check: RunCheck) -> DataFrame:
 def find_failures(staged: StagedRuns, rules: Sequence[Rule]) -> DataFrame:
     """Every failure of ``rules``: the ``ROW`` columns, ``target``, ``rule_code`` and ``message``.
 
-    ``target`` is the dataset of a failing row, or the name of a failing file. All the per-row
-    rules of a dataset share one scan, and the others read only the columns that they compare.
+    ``target`` is the dataset of a failing row, or the name of a failing file.
+    """
+    return union_all(failure_searches(staged, rules))
+
+
+def failure_searches(staged: StagedRuns, rules: Sequence[Rule]) -> Iterator[DataFrame]:
+    """The parts of :func:`find_failures`, which don't depend on each other.
+
+    All the per-row rules of a dataset share one scan. Each other rule reads only the columns
+    that it compares.
     """
     per_row = [rule for rule in rules if isinstance(rule.check, RowCheck)]
-    found = [
-        failing_rows(staged, rule).select(*ROW, "target", "rule_code", "message")
-        for rule in rules
-        if rule not in per_row
-    ]
     for feed in staged.feeds:
         if applicable := [rule for rule in per_row if rule.applies_to(feed.dataset)]:
-            found.append(_per_row_failures(staged.datasets[feed.dataset], feed, applicable))
-    return union_all(found)
+            yield _per_row_failures(staged.datasets[feed.dataset], feed, applicable)
+    for rule in rules:
+        if rule not in per_row:
+            yield failing_rows(staged, rule).selectExpr(*ROW, "target", "rule_code", "message")
 
 
 def _per_row_failures(rows: DataFrame, feed: Feed, rules: Sequence[Rule]) -> DataFrame:

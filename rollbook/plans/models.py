@@ -113,13 +113,13 @@ class Models:
 
     def keeping(self, scratch: Scratch, *names: str) -> Self:
         """The same models, with steps that several of them share computed now and only once."""
-        return self.using(**scratch.keep_all(**{name: self[name] for name in names}))
+        kept = scratch.keep_each(self[name] for name in names)
+        return self.using(**dict(zip(names, kept)))
 
     def keeping_gate(self, scratch: Scratch) -> Self:
         """The same models, with the lookups of the trust gate computed now and only once."""
-        gate = self.gate
-        kept = scratch.keep_all(passed_runs=gate.passed_runs, held_blocks=gate.held_blocks)
-        return self.using(gate=replace(gate, **kept))
+        runs, blocks = scratch.keep_each([self.gate.passed_runs, self.gate.held_blocks])
+        return self.using(gate=replace(self.gate, passed_runs=runs, held_blocks=blocks))
 
     def staged(self, dataset: str) -> DataFrame:
         """All of a dataset's rows, trusted or not."""

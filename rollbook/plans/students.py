@@ -58,8 +58,8 @@ def link_identities(roster: DataFrame, salt: str) -> DataFrame:
     """
     names = ["first_name", "last_name"]
     clues = F.array(
-        _clue(["local_student_number"], "district_id", "local_student_number"),
-        _clue(names, "birth_date", *map(F.lower, names)),
+        _clue(salt, ["local_student_number"], "district_id", "local_student_number"),
+        _clue(salt, names, "birth_date", *map(F.lower, names)),
     )
     seen = checkpoint(
         roster.where(is_filled(F.col("student_id")))
@@ -80,9 +80,9 @@ def link_identities(roster: DataFrame, salt: str) -> DataFrame:
     )
 
 
-def _clue(needed: list[str], *parts: Column | str) -> Column:
-    """The parts as one unambiguous text; null if a ``needed`` field is blank."""
+def _clue(salt: str, needed: list[str], *parts: Column | str) -> Column:
+    """A digest of the parts, so that no checkpoint holds a name. Null if ``needed`` has a blank."""
     filled = F.lit(True)
     for name in needed:
         filled &= is_filled(F.col(name))
-    return F.when(filled, F.to_json(F.struct(*parts)))
+    return F.when(filled, F.sha2(F.to_json(F.struct(F.lit(salt), *parts)), 256))

@@ -43,7 +43,10 @@ def literal_rows(spark: SparkSession, rows: Iterable[tuple], columns: str) -> Da
 def concurrently[T, R](
     spark: SparkSession, action: Callable[[T], R], items: Iterable[T]
 ) -> list[R]:
-    """Run independent Spark actions side by side, so a small one never idles the cluster."""
+    """Run independent Spark actions side by side, so a small one never idles the cluster.
+
+    Each starts as soon as ``items`` yields it, while the later ones are still being planned.
+    """
     with ThreadPoolExecutor(CONCURRENT_ACTIONS) as pool:
         results = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         return [result.result() for result in results]

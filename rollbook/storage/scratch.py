@@ -2,9 +2,11 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterable
 from typing import Self
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql.types import StructType
 
 from rollbook.errors import ConfigError
 from rollbook.session import concurrently
@@ -54,10 +56,23 @@ class Scratch:
         Unlike a checkpoint, the copy is columnar and has a measured size, so readers prune it
         and Spark broadcasts it exactly when it is small enough.
         """
-        path = f"{self._folder.absolute()}/{uuid.uuid4().hex}"
-        folder_writer(rows).parquet(path)
-        return self._spark.read.schema(rows.schema).parquet(path)
+        return self.keep_union([rows])
 
-    def keep_all(self, **frames: DataFrame) -> dict[str, DataFrame]:
-        """:meth:`keep` several frames side by side, and return them under the same names."""
-        return dict(zip(frames, concurrently(self._spark, self.keep, frames.values())))
+    def keep_each(self, frames: Iterable[DataFrame]) -> list[DataFrame]:
+        """:meth:`keep` several frames side by side."""
+        return concurrently(self._spark, self.keep, frames)
+
+    def keep_union(self, frames: Iterable[DataFrame]) -> DataFrame:
+        """:meth:`keep` frames of equal columns as one table.
+
+        They are written side by side. In a single plan, a part that needs no shuffle would wait
+        for the shuffles of all the others.
+        """
+
+        def write(rows: DataFrame) -> tuple[str, StructType]:
+            path = f"{self._folder.absolute()}/{uuid.uuid4().hex}"
+            folder_writer(rows).parquet(path)
+            return path, rows.schema
+
+        paths, schemas = zip(*concurrently(self._spark, write, frames))
+        return self._spark.read.schema(schemas[0]).parquet(*paths)

@@ -68,7 +68,7 @@ class AttendanceRules(_AttendanceJob):
         own_runs = among(marks.select("run_id").distinct(), "run_id")
         stored = staged_runs(self.store, self.config).only(own_runs)
         arrived = replace(stored, datasets={**stored.datasets, _DATASET: marks})
-        failures = scratch.keep(validation.find_failures(arrived, self.rules))
+        failures = scratch.keep_union(validation.failure_searches(arrived, self.rules))
 
         logged = validation.failure_log(failures, {_DATASET: rows}, definitions)
         located = quarantine.with_source_system(logged, batch.read(tables.SOURCE_FILES))

@@ -1,11 +1,13 @@
 """Writes appear together or not at all, and nothing that was stored is ever touched."""
 
+from datetime import date
 from pathlib import Path
 
 import pytest
 
 from rollbook.errors import StoreError
 from rollbook.jobs.maintenance import compact
+from rollbook.plans.models import MODEL_TABLES
 from rollbook.session import literal_rows
 from rollbook.storage.contents import Contents
 from rollbook.storage.scratch import Scratch
@@ -80,6 +82,17 @@ def test_compaction_gathers_folders_and_changes_no_row(store, frame):
     assert compact(store) == {}
 
 
+def test_compaction_keeps_the_months_of_the_attendance_fact_apart(spark, store):
+    marks = MODEL_TABLES["fact_daily_attendance"]
+    for days in ([date(2025, 9, 1), date(2025, 10, 1)], [date(2025, 9, 2)]):
+        with store.batch() as batch:
+            batch.append(marks, literal_rows(spark, zip(days), "instructional_date date"))
+    assert compact(store) == {marks.name: 2}
+    september = store.contents(marks).within(["202509"])
+    assert rows_of(september.scan(spark)) == [(date(2025, 9, 1),), (date(2025, 9, 2),)]
+    assert (len(september.folders), store.read(marks).count()) == (1, 3)
+
+
 def test_a_changed_schema_is_refused(store, frame):
     store.replace(NOTES, frame((1, "old")))
     with pytest.raises(StoreError, match="has columns"), store.batch() as batch:

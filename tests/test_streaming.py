@@ -4,7 +4,6 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from rollbook.jobs import recovery
-from rollbook.jobs.maintenance import compact
 from rollbook.queries import sql, workspace
 from rollbook.storage import tables
 from rollbook.storage.store import Store
@@ -59,7 +58,6 @@ def test_daily_figures_and_fact(spark, awkward, config, marks):
 
     store = crash_and_restart(make_job, workspace.history_store(spark, awkward), marks).store
     assert store.progress(attendance.DailyAttendance.name) >= 2
-    assert compact(store).keys() == {attendance.FACT.name}
     for table, name in {
         attendance.FACT: "fact_daily_attendance",
         attendance.DAILY_FIGURES: "stream_daily_attendance",

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from rollbook.config.expected import ExpectedFigures, HeadlineMetrics
 from rollbook.config.settings import BuildSettings
-from rollbook.errors import RequestError
+from rollbook.errors import ConfigError, RequestError
 from rollbook.jobs import verification, warehouse
 from rollbook.jobs.validation import validate
 from rollbook.operators.assertions import evaluate
@@ -96,6 +96,12 @@ def test_a_merge_recomputes_only_the_slice_in_which_a_mark_lost_trust(spark, sam
     assert_same(after, today.fact_daily_attendance)
 
 
+def test_a_merge_under_another_salt_is_refused(built, config):
+    with pytest.raises(ConfigError, match="another salt"):
+        warehouse.build(Models(built, config, replace(SETTINGS, salt="another-pinch")), built)
+    assert StoredModels(built)["fact_enrollment"].count() == 30
+
+
 def test_neither_salt_nor_identifiers_are_stored(built):
     markers = Path(built.root.removeprefix("file:"), "published").glob("*.json")
     stored = str(contents(built)) + "".join(marker.read_text() for marker in markers)
