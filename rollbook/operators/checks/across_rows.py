@@ -40,7 +40,7 @@ class Unique(SetCheck):
         repeated = repeated_keys(rows, key).select(*key, "first_row_number")
         for name in self.fields:
             if dict(rows.dtypes)[name] == "string":
-                repeated = repeated.where(is_filled(F.col(name)))
+                repeated = repeated.where(is_filled(name))
         return join_summary(rows, repeated, key).where("source_row_number > first_row_number")
 
     def message(self) -> Column:
@@ -62,9 +62,8 @@ class ExistsIn(SetCheck):
         return field == self.field == self.parent_field
 
     def failing(self, rows: DataFrame, datasets: Mapping[str, DataFrame]) -> DataFrame:
-        value = F.col(self.parent_field)
-        filled = datasets[self.parent].where(is_filled(value))
-        known = filled.select("run_id", value.alias(self.field)).distinct()
+        filled = datasets[self.parent].where(is_filled(self.parent_field))
+        known = filled.select("run_id", F.col(self.parent_field).alias(self.field)).distinct()
         return join_summary(rows, known, known.columns, "left_anti")
 
     def message(self) -> Column:

@@ -32,7 +32,7 @@ class Required(_FieldCheck):
     """The field is neither null nor blank."""
 
     def fails(self) -> Column:
-        return ~is_filled(F.col(self.field))
+        return ~is_filled(self.field)
 
     def message(self) -> Column:
         return F.lit(f"{self.field} is empty")

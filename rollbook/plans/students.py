@@ -62,7 +62,7 @@ def link_identities(roster: DataFrame, salt: str) -> DataFrame:
         _clue(salt, names, "birth_date", *map(F.lower, names)),
     )
     seen = checkpoint(
-        roster.where(is_filled(F.col("student_id")))
+        roster.where(is_filled("student_id"))
         .select(student_key(salt).alias("node"), F.explode(clues).alias("clue"))
         .distinct()
     )
@@ -84,5 +84,5 @@ def _clue(salt: str, needed: list[str], *parts: Column | str) -> Column:
     """A digest of the parts, so that no checkpoint holds a name. Null if ``needed`` has a blank."""
     filled = F.lit(True)
     for name in needed:
-        filled &= is_filled(F.col(name))
+        filled &= is_filled(name)
     return F.when(filled, F.sha2(F.to_json(F.struct(F.lit(salt), *parts)), 256))

@@ -18,7 +18,11 @@ SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Staged files compress about fifteen-fold, so even a small one is worth several tasks.
+    "spark.sql.files.openCostInBytes": "1m",
+    # Jobs run many plans. These three cut the time that is spent on each before it starts.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.ui.explainMode": "simple",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

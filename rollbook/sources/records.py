@@ -17,6 +17,8 @@ _FORMATS = {"csv": csv_files, "jsonl": jsonl_files, "xlsx": xlsx_files}
 
 RECORDS_PER_BLOCK = 2_000
 
+_RECORD = ("source_file_id", "structure", "source_row_number", "raw_payload")
+
 
 def inspect_files(files: DataFrame, feed: Feed) -> DataFrame:
     """Each file's ``structure``, and its normalised ``header`` if that is ``ok``.
@@ -42,7 +44,7 @@ def parse_files(files: DataFrame, feed: Feed) -> DataFrame:
     """
     reader = _FORMATS[feed.file_format]
     records = _numbered(reader.split(files, feed), reader.FIRST_ROW_NUMBER)
-    return _typed(reader.decode(records, feed), feed)
+    return _judged(_converted(reader.decode(records, feed), feed), feed)
 
 
 def accepted(records: DataFrame) -> DataFrame:
@@ -81,20 +83,27 @@ def _numbered(files: DataFrame, first_row_number: int) -> DataFrame:
     )
 
 
-def _typed(records: DataFrame, feed: Feed) -> DataFrame:
-    """Pick each field's text by its column name, and convert it."""
-    kept = ["source_file_id", "structure", "source_row_number", "raw_payload"]
-    texts, values, bad_fields = [], [], []
-    for field in feed.fields:
-        found = F.expr(f"get(values, int(array_position(columns, '{field.name}')) - 1)")
-        text, value = f"text_{field.name}", f"value_{field.name}"
-        texts.append(trim_to_null(found).alias(text))
-        values.append(strict_cast(F.col(text), field.type).alias(value))
-        bad_fields.append(f"WHEN {text} IS NOT NULL AND {value} IS NULL THEN '{field.name}'")
-    bad_field = f"CASE WHEN record_fault IS NOT NULL THEN NULL {' '.join(bad_fields)} END"
+def _converted(records: DataFrame, feed: Feed) -> DataFrame:
+    """Pick each field by its column name: trimmed as ``text_<name>``, typed as ``value_<name>``."""
+    written = [
+        f"get(values, int(array_position(columns, '{name}')) - 1) AS written_{name}"
+        for name in feed.field_names
+    ]
+    texts = {f"text_{name}": trim_to_null(f"written_{name}") for name in feed.field_names}
+    values = {f"value_{f.name}": strict_cast(F.col(f"text_{f.name}"), f.type) for f in feed.fields}
+    picked = records.selectExpr(*_RECORD, "record_fault", *written)
+    return picked.withColumns(texts).withColumns(values)
+
+
+def _judged(records: DataFrame, feed: Feed) -> DataFrame:
+    """Say why a record is rejected, if it is, and gather its values in ``fields``."""
+    unconverted = " ".join(
+        f"WHEN text_{name} IS NOT NULL AND value_{name} IS NULL THEN '{name}'"
+        for name in feed.field_names
+    )
+    bad_field = f"CASE WHEN record_fault IS NOT NULL THEN NULL {unconverted} END"
     reason = f"""CASE WHEN source_row_number IS NULL THEN NULL
                       WHEN {bad_field} IS NOT NULL THEN 'bad_value' ELSE record_fault END"""
-    converted = records.select(*kept, "record_fault", *texts).select("*", *values)
-    judged = with_computed(converted, reason=F.expr(reason), field_name=F.expr(bad_field))
+    judged = with_computed(records, reason=F.expr(reason), field_name=F.expr(bad_field))
     fields = ", ".join(f"value_{name} AS `{name}`" for name in feed.field_names)
-    return judged.selectExpr(*kept, "reason", "field_name", f"struct({fields}) AS fields")
+    return judged.selectExpr(*_RECORD, "reason", "field_name", f"struct({fields}) AS fields")

@@ -66,7 +66,7 @@ class Contents(NamedTuple):
     def scan(self, spark: SparkSession) -> DataFrame:
         if not self.folders:
             # The limit lets the optimizer drop joins against a table that is known to be empty.
-            return spark.createDataFrame([], self.columns).limit(0)
+            return spark.sql(f"SELECT inline(CAST(NULL AS array<struct<{self.columns}>>)) LIMIT 0")
         return spark.read.schema(self.columns).parquet(*self.folders)
 
     def scan_by_folder(self, spark: SparkSession) -> DataFrame:

@@ -7,7 +7,6 @@ from dataclasses import replace
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from rollbook.config import Config
 from rollbook.config.rules import Rule
@@ -90,7 +89,7 @@ class RepeatedMarks(_AttendanceJob):
         return super().source.only([*REPEATED_MARKS.key, "source_row_number"])
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return stream.where(is_filled(F.col("student_id")))
+        return stream.where(is_filled("student_id"))
 
     def write(self, batch: Batch, scratch: Scratch, rows: DataFrame) -> None:
         batch.append(SEEN_MARKS, rows)

@@ -1,12 +1,17 @@
 """The session that tests run in."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.session import build_session
 
+type Query = Callable[[SparkSession, str], DataFrame]
+type Results = Callable[[Query], pa.Table]
+
 _OPTIONS = {
     "spark.sql.shuffle.partitions": "8",
     "spark.driver.memory": "6g",
@@ -19,7 +24,8 @@ _OPTIONS = {
 
 
 def local_session() -> SparkSession:
-    session = build_session("local[*]", _OPTIONS)
+    """A local session that, like a cluster, tries a failed task again."""
+    session = build_session("local[*,2]", _OPTIONS)
     session.sparkContext.setLogLevel("OFF")
     return session
 
@@ -34,3 +40,24 @@ def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Spa
     finally:
         for name in settings:
             spark.conf.unset(name)
+
+
+@contextmanager
+def running_ahead(spark: SparkSession, folder: str, queries: Iterable[Query]) -> Iterator[Results]:
+    """Start queries side by side, since each alone leaves most cores idle on small tables.
+
+    Gives a function that returns a query's result, or raises its error.
+    """
+
+    def compute(query: Query) -> pa.Table:
+        return query(spark, folder).toArrow()
+
+    def result(query: Query) -> pa.Table:
+        return compute(query) if started[query].cancel() else started[query].result()
+
+    pool = ThreadPoolExecutor(5)
+    started = {query: pool.submit(compute, query) for query in queries}
+    try:
+        yield result
+    finally:
+        pool.shutdown(cancel_futures=True)

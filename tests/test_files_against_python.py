@@ -9,6 +9,33 @@ from rollbook.queries import flows, intake, sql, staging, streams
 from tests.support import plain_files as plain
 from tests.support.builders import ATTENDANCE, NOON, export_tables
 from tests.support.compare import assert_same, rows_of, run_sql
+from tests.support.sessions import running_ahead
+
+QUERIES = [
+    intake.check_manifests,
+    intake.ingest_raw_files,
+    intake.ingest_run_audit,
+    intake.resume_ingest_after_failure,
+    intake.audit_raw_area,
+    staging.check_file_structure,
+    staging.parse_students_csv,
+    staging.parse_enrollments_csv,
+    staging.parse_attendance_jsonl,
+    staging.parse_assessments_xlsx,
+    staging.quarantine_parse_rejects,
+    staging.load_staging,
+    staging.resume_staging_after_stop,
+    flows.ingest_and_stage,
+    flows.files_to_marts,
+    streams.stream_file_intake,
+    streams.stream_load_staging,
+]
+
+
+@pytest.fixture(scope="module")
+def result_of(spark, folder):
+    with running_ahead(spark, folder, reversed(QUERIES)) as results:
+        yield results
 
 
 @pytest.fixture(scope="session")
@@ -58,21 +85,21 @@ def counts(result: plain.Parsed) -> tuple[int, int, int, int]:
     return good + bad, good, good, bad
 
 
-def test_manifests(spark, folder, inbox):
+def test_manifests(result_of, inbox):
     expected = [(delivery, *verdict) for delivery, verdict in plain.manifests(inbox).items()]
-    assert_same(intake.check_manifests(spark, folder), expected)
+    assert_same(result_of(intake.check_manifests), expected)
 
 
-def test_file_outcomes(spark, folder, taken):
+def test_file_outcomes(result_of, taken):
     expected = [
         (f["inbox_file_id"], f["delivery_id"], f["system"], f["file_name"], f["checksum"])
         + (None if f["content"] is None else len(f["content"]), f["outcome"], f["path"])
         for f in taken
     ]
-    assert_same(intake.ingest_raw_files(spark, folder), expected)
+    assert_same(result_of(intake.ingest_raw_files), expected)
 
 
-def test_run_audit(spark, folder, inbox, taken):
+def test_run_audit(result_of, inbox, taken):
     expected = []
     for delivery, (manifest, _) in plain.manifests(inbox).items():
         seen = Counter(file["outcome"] for file in taken if file["delivery_id"] == delivery)
@@ -80,11 +107,11 @@ def test_run_audit(spark, folder, inbox, taken):
         status = "failed" if failed else "completed"
         figures = (seen.total(), seen["loaded"], seen["skipped"], failed)
         expected.append((delivery, status, *figures, failed > 0))
-    audit = intake.ingest_run_audit(spark, folder)
-    assert_same(audit.withColumn("error_message", audit.error_message.isNotNull()), expected)
+    audit = result_of(intake.ingest_run_audit)
+    assert_same([(*row, message is not None) for *row, message in rows_of(audit)], expected)
 
 
-def test_second_intake_lands_what_the_first_could_not(spark, folder, taken):
+def test_second_intake_lands_what_the_first_could_not(result_of, taken):
     landed = {(file["system"], file["checksum"]) for file in taken if file["outcome"] == "loaded"}
     expected = []
     for file in taken:
@@ -96,21 +123,21 @@ def test_second_intake_lands_what_the_first_could_not(spark, folder, taken):
         else:
             passes = (file["outcome"], "skipped")
         expected.append((file["inbox_file_id"], *passes, int(is_new)))
-    assert_same(intake.resume_ingest_after_failure(spark, folder), expected)
+    assert_same(result_of(intake.resume_ingest_after_failure), expected)
 
 
-def test_the_raw_area_holds_exactly_what_was_loaded(spark, folder, taken):
+def test_the_raw_area_holds_exactly_what_was_loaded(result_of, taken):
     loaded = [file for file in taken if file["outcome"] == "loaded"]
     expected = [(file["system"], file["checksum"], "intact", file["path"]) for file in loaded]
-    assert_same(intake.audit_raw_area(spark, folder), expected)
+    assert_same(result_of(intake.audit_raw_area), expected)
 
 
-def test_file_structure(spark, folder, parsed):
+def test_file_structure(result_of, parsed):
     expected = [
         (file["inbox_file_id"], file["file_name"], it.structure, it.header and ",".join(it.header))
         for file, _, it in parsed
     ]
-    assert_same(staging.check_file_structure(spark, folder), expected)
+    assert_same(result_of(staging.check_file_structure), expected)
 
 
 @pytest.mark.parametrize(
@@ -122,18 +149,18 @@ def test_file_structure(spark, folder, parsed):
         ("assessments", staging.parse_assessments_xlsx),
     ],
 )
-def test_typed_records(spark, folder, parsed, dataset, query):
+def test_typed_records(result_of, parsed, dataset, query):
     expected = [
         (file["inbox_file_id"], number, *values)
         for file, feed, result in parsed
         for number, values in result.rows.items()
         if feed.dataset == dataset
     ]
-    assert_same(query(spark, folder), expected)
+    assert_same(result_of(query), expected)
 
 
-def test_rejected_records(spark, folder, parsed):
-    actual = rows_of(staging.quarantine_parse_rejects(spark, folder))
+def test_rejected_records(result_of, parsed):
+    actual = rows_of(result_of(staging.quarantine_parse_rejects))
     expected = [
         (file["inbox_file_id"], number, file["file_name"], *why)
         for file, _, result in parsed
@@ -148,33 +175,33 @@ def test_rejected_records(spark, folder, parsed):
             assert json.loads(payload) == payloads[file_id][number]
 
 
-def test_staging(spark, folder, parsed, matched):
+def test_staging(result_of, parsed, matched):
     expected = [
         (file["inbox_file_id"], feed.dataset, plain.staging_status(result, feed))
         + (counts(result) if file["inbox_file_id"] in matched else (None,) * 4)
         for file, feed, result in parsed
     ]
-    assert_same(staging.load_staging(spark, folder), expected)
+    assert_same(result_of(staging.load_staging), expected)
 
 
-def test_staging_after_a_stop(spark, folder, parsed, matched):
+def test_staging_after_a_stop(result_of, parsed, matched):
     expected = [
         (file["inbox_file_id"], feed.dataset, *counts(it)[2:], sum(it.rows) + sum(it.rejects), 1)
         for file, feed, it in parsed
         if file["inbox_file_id"] in matched
     ]
-    assert_same(staging.resume_staging_after_stop(spark, folder), expected)
+    assert_same(result_of(staging.resume_staging_after_stop), expected)
 
 
-def test_intake_then_staging(spark, folder, deliveries, matched):
+def test_intake_then_staging(result_of, deliveries, matched):
     expected = []
     for delivery, (status, files) in deliveries.items():
         totals = [sum(counts(matched[f["inbox_file_id"]])[n] for f in files) for n in range(4)]
         expected.append((delivery, status, len(files), *totals))
-    assert_same(flows.ingest_and_stage(spark, folder), expected)
+    assert_same(result_of(flows.ingest_and_stage), expected)
 
 
-def test_files_to_marts(spark, folder, inbox, deliveries, matched, tmp_path):
+def test_files_to_marts(result_of, inbox, deliveries, matched, tmp_path):
     """Staged in Python, then validated and aggregated in SQL, the deliveries give the same mart."""
     rows = defaultdict(list)
     for run_id, (status, files) in deliveries.items():
@@ -197,12 +224,12 @@ def test_files_to_marts(spark, folder, inbox, deliveries, matched, tmp_path):
     verdicts = run_sql(export_tables(tmp_path, rows), sql.statement("validation_verdicts"))
     rows["quality_runs"] = [verdict | {"started_at": NOON} for verdict in verdicts.to_pylist()]
     mart = run_sql(export_tables(tmp_path, rows), sql.statement("mart_attendance_summary"))
-    actual = flows.files_to_marts(spark, folder)
-    assert_same(actual, mart.select(actual.columns))
+    actual = result_of(flows.files_to_marts)
+    assert_same(actual, mart.select(actual.column_names))
     assert len(mart) > 0 or not inbox
 
 
-def test_streamed_intake(spark, folder, inbox):
+def test_streamed_intake(result_of, folder, inbox):
     systems = ", ".join(f"('{name}', '{feed.system}')" for name, feed in plain.FEEDS.items())
     expected = run_sql(
         folder,
@@ -215,17 +242,17 @@ def test_streamed_intake(spark, folder, inbox):
             JOIN (VALUES {systems}) feeds(file_name, source_system) USING (file_name)
             WHERE content IS NOT NULL GROUP BY source_system, content""",
     )
-    actual, expected = rows_of(streams.stream_file_intake(spark, folder)), rows_of(expected)
+    actual, expected = rows_of(result_of(streams.stream_file_intake)), rows_of(expected)
     assert [row[:-1] for row in actual] == [row[:-1] for row in expected]
     for (*_, landed, file_id), (*_, arrivals) in zip(actual, expected):
         assert file_id in (arrivals if landed else [None])
 
 
-def test_streamed_staging(spark, folder, parsed, matched):
+def test_streamed_staging(result_of, parsed, matched):
     totals = defaultdict(lambda: [0, 0, 0, 0])
     for file, feed, result in parsed:
         figures = (1, 0, *counts(result)[2:]) if file["inbox_file_id"] in matched else (0, 1, 0, 0)
         group = file["job_name"], feed.dataset
         totals[group] = [a + b for a, b in zip(totals[group], figures)]
     expected = [(*group, *figures) for group, figures in totals.items()]
-    assert_same(streams.stream_load_staging(spark, folder), expected)
+    assert_same(result_of(streams.stream_load_staging), expected)

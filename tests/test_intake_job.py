@@ -3,11 +3,12 @@
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 
 from rollbook.errors import RequestError
 from rollbook.jobs import maintenance, recovery
 from rollbook.jobs.intake import ingest
-from rollbook.sources.folders import read_deliveries
+from rollbook.sources.folders import RawArea, read_deliveries
 from rollbook.storage import tables
 from tests.support import builders
 from tests.support.builders import ATTENDANCE, ENROLLMENTS, MANIFEST, STUDENTS, clean_delivery
@@ -95,6 +96,17 @@ def test_failed_attempts_stay_in_the_audit(spark, store, config):
     assert rows_of(store.read(tables.SOURCE_FILES).select("status")) == [("loaded",)] * 4
 
 
+def test_a_task_that_dies_after_an_upload_lands_nothing_twice(store, land):
+    def put_and_die(folder, *upload) -> None:
+        folder.put(*upload)
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("executor lost")
+
+    report = land({1: clean_delivery()}, raw=RawArea(store.spark, store.root, put_and_die))
+    assert totals(report) == [("completed", 4, 0, 0)]
+    assert len(raw_files(store)) == 4
+
+
 def test_folders_are_read_with_their_empty_files(spark, tmp_path):
     files = clean_delivery() | {ENROLLMENTS: b"", "_read me.txt": b"hello"}
     builders.write_delivery(tmp_path / "in box" / "north" / "march", files)
