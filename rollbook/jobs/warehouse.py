@@ -31,6 +31,9 @@ from rollbook.storage.tables import POSITION, Table
 MERGED_SLICES = Table("merged_slices", increments.SLICE)
 CHANGED_SLICES = Table("changed_slices", increments.SLICE)
 
+# Up to this many tasks may each write their own file to every month.
+_FILES_PER_MONTH = 16
+
 _MARKS = MODEL_TABLES["fact_daily_attendance"]
 _MARTS_OF_MARKS = [MODEL_TABLES[name] for name in SHARED_STEPS["group_attendance"]]
 
@@ -81,12 +84,14 @@ def write_models(
 
 
 def marks_to_store(staged_marks: DataFrame, models: Models) -> DataFrame:
-    """The attendance fact of some staged marks, laid out by month.
+    """The attendance fact of some staged marks, ready to be written by month.
 
-    They are shuffled into months before they get their tokens, which more than double their size.
+    Where that takes a shuffle, it comes before the tokens, which more than double a mark's size.
     """
     newest = newest_versions(models.gate.admit(staged_marks), models.config.feed("attendance"))
-    return facts.daily_attendance(arranged(newest, _MARKS), models.settings.salt)
+    if int(newest.sparkSession.conf.get("spark.sql.shuffle.partitions")) > _FILES_PER_MONTH:
+        newest = arranged(newest, _MARKS)
+    return facts.daily_attendance(newest, models.settings.salt)
 
 
 def _require_same_salt(batch: Batch, models: Models, stored_facts: Sequence[Table]) -> None:
@@ -112,8 +117,7 @@ def _write_marks(batch: Batch, models: Models, full_refresh: bool) -> None:
         batch.drop(MERGED_SLICES)
         return
     merged = batch.read(MERGED_SLICES) if batch.has(MERGED_SLICES) else None
-    digests = increments.slice_digests(staged, models.gate, models.settings.salt)
-    batch.replace(MERGED_SLICES, digests)
+    batch.replace(MERGED_SLICES, increments.slice_digests(staged, models.gate))
     if merged is not None:
         changed = batch.read(MERGED_SLICES).join(merged, merged.columns, "left_anti")
         batch.replace(CHANGED_SLICES, changed.select(*increments.SLICE))

@@ -15,7 +15,7 @@ from rollbook.functions.times import closed_end
 from rollbook.operators.checks.base import FieldsRead, SetCheck
 from rollbook.operators.periods import join_covering, merged_periods
 from rollbook.operators.relations import join_summary, with_preceding
-from rollbook.operators.repeats import repeated_keys
+from rollbook.operators.repeats import possible_repeats, repeated_keys
 
 # The most rows of one file that the overlap check puts in order within one task.
 _ROWS_PER_BLOCK = 250_000
@@ -37,6 +37,7 @@ class Unique(SetCheck):
 
     def failing(self, rows: DataFrame, datasets: Mapping[str, DataFrame]) -> DataFrame:
         key = ["run_id", "source_file_id", *self.fields]
+        rows = possible_repeats(rows, key)
         repeated = repeated_keys(rows, key).select(*key, "first_row_number")
         for name in self.fields:
             if dict(rows.dtypes)[name] == "string":

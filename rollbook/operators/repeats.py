@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.operators.relations import join_on_key
+# The most suspects that are worth picking out. With more, all rows are compared.
+_MAX_SUSPECTS = 100_000
 
 
 def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -15,8 +16,7 @@ def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     number of rows after the first.
     """
     return (
-        possible_repeats(rows, key)
-        .groupBy(*key)
+        rows.groupBy(*key)
         .agg(
             F.min("source_row_number").alias("first_row_number"),
             F.max("source_row_number").alias("last_row_number"),
@@ -27,7 +27,7 @@ def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 
 
 def possible_repeats(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """All rows of the repeated keys; if the key has a date, with few other rows beside them.
+    """All rows of the repeated keys, and as few others as one scan, made now, can rule out.
 
     Daily rows all differ in their key, so grouping by it would shuffle every one of them. But a
     stretch of 64 days fits into one number with a bit for each day, and collapses before the
@@ -36,9 +36,12 @@ def possible_repeats(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     day = next((name for name, kind in rows.dtypes if name in key and kind == "date"), None)
     if day is None:
         return rows
-    stretch = ["_stretch" if name == day else name for name in key]
-    placed = rows.withColumn("_stretch", F.shiftright(F.unix_date(day), 6))
-    bit = f"coalesce(shiftleft(1L, unix_date(`{day}`) & 63), 0)"
-    counted = placed.groupBy(*stretch).agg(F.expr(f"count(*) - bit_count(bit_or({bit})) AS extra"))
-    crowded = counted.where("extra > 0").select(stretch)
-    return join_on_key(placed, crowded, stretch, "left_semi").drop("_stretch")
+    stretch = [f"unix_date(`{name}`) >> 6" if name == day else f"`{name}`" for name in key]
+    placed = rows.selectExpr("*", f"xxhash64({', '.join(stretch)}) AS _stretch")
+    days = f"bit_count(bit_or(coalesce(1L << (unix_date(`{day}`) & 63), 0)))"
+    counted = placed.groupBy("_stretch").agg(F.expr(f"count(*) > {days} AS crowded"))
+    suspects = counted.where("crowded").limit(_MAX_SUSPECTS + 1).toArrow()
+    if len(suspects) > _MAX_SUSPECTS:
+        return rows
+    listed = rows.sparkSession.createDataFrame(suspects)
+    return placed.join(listed, "_stretch", "left_semi").select(rows.columns)

@@ -8,7 +8,6 @@ merge compares digests of the trusted marks with those that the last merge saw.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.functions.keys import token
 from rollbook.operators.trust import TrustGate
 from rollbook.plans.facts import MONTH_OF_MARK
 from rollbook.storage.tables import POSITION
@@ -17,22 +16,21 @@ from rollbook.storage.tables import POSITION
 SLICE = ("school_id", "month")
 
 
-def slice_digests(staged_marks: DataFrame, gate: TrustGate, salt: str) -> DataFrame:
-    """Per school and month, a ``digest`` that changes whenever its trusted marks do.
+def slice_digests(staged_marks: DataFrame, gate: TrustGate) -> DataFrame:
+    """Per school and month, a ``digest`` of which marks are trusted.
 
-    It is salted like a token, because it is made from identifiers.
+    A staged row is never edited, so its lineage stands for its content.
     """
-    marks = _with_month(staged_marks.drop("raw_payload"))
+    lineage = F.xxhash64("staging_row_id", "run_id", *POSITION, "ingested_at")
     per_file = (
-        gate.not_quarantined(marks)
+        gate.not_quarantined(_with_month(staged_marks))
         .groupBy("run_id", "source_file_id", *SLICE)
-        .agg(F.bit_xor(F.xxhash64(*marks.columns)).alias("marks"))
+        .agg(F.bit_xor(lineage).alias("marks"))
     )
     return (
         gate.in_passed_runs(per_file)
         .groupBy(*SLICE)
-        .agg(F.bit_xor(F.xxhash64("marks", "run_started_at", "source_system")).alias("marks"))
-        .select(*SLICE, token(salt, "slice", "marks").alias("digest"))
+        .agg(F.bit_xor(F.xxhash64("marks", "run_started_at", "source_system")).alias("digest"))
     )
 
 

@@ -16,7 +16,7 @@ from rollbook.jobs.validation import staged_runs
 from rollbook.jobs.warehouse import marks_to_store
 from rollbook.operators import quarantine, validation
 from rollbook.operators.relations import among
-from rollbook.operators.repeats import repeated_keys
+from rollbook.operators.repeats import possible_repeats, repeated_keys
 from rollbook.plans.attendance_audits import daily_figures
 from rollbook.plans.facts import MONTH_OF_MARK
 from rollbook.plans.models import MODEL_TABLES, Models
@@ -95,7 +95,8 @@ class RepeatedMarks(_AttendanceJob):
         batch.append(SEEN_MARKS, rows)
         files = batch.written(SEEN_MARKS).select("source_file_id").distinct()
         seen = among(files, "source_file_id")(batch.read(SEEN_MARKS))
-        batch.upsert(REPEATED_MARKS, repeated_keys(seen, REPEATED_MARKS.key))
+        suspects = possible_repeats(seen, REPEATED_MARKS.key)
+        batch.upsert(REPEATED_MARKS, repeated_keys(suspects, REPEATED_MARKS.key))
 
 
 class AttendanceFact(_AttendanceJob):

@@ -32,14 +32,18 @@ def local_session() -> SparkSession:
 
 @contextmanager
 def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[SparkSession]:
-    """The session with some settings changed from Spark's defaults for a while."""
+    """The session with some settings changed for a while."""
+    earlier = {name: spark.conf.get(name, None) for name in settings}
     for name, value in settings.items():
         spark.conf.set(name, value)
     try:
         yield spark
     finally:
-        for name in settings:
-            spark.conf.unset(name)
+        for name, value in earlier.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 @contextmanager

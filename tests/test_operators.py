@@ -11,7 +11,7 @@ from rollbook.operators.assertions import Resolves, Unique, between, evaluate, n
 from rollbook.operators.components import least_connected
 from rollbook.operators.periods import coverage, merged_periods
 from rollbook.operators.relations import among, with_preceding
-from rollbook.operators.repeats import repeated_keys
+from rollbook.operators.repeats import possible_repeats, repeated_keys
 from rollbook.session import literal_rows
 from tests.support.compare import rows_of
 
@@ -65,7 +65,9 @@ def test_periods_merge_across_overlaps_but_not_across_gaps(spark):
     assert rows_of(spans.drop("k")) == [(day(1), day(6)), (day(8), day(9)), (day(20), date.max)]
 
 
-def test_repeated_keys_equal_a_plain_count(spark):
+@pytest.mark.parametrize("max_suspects", [2, 1000])
+def test_repeated_keys_equal_a_plain_count(spark, monkeypatch, max_suspects):
+    monkeypatch.setattr("rollbook.operators.repeats._MAX_SUSPECTS", max_suspects)
     rng = random.Random(4)
     days = [None, *(date(1969, 10, 1) + timedelta(days=n) for n in range(200))]
     rows = [(rng.choice([None, *"abcdefghij"]), rng.choice(days), n) for n in range(300)]
@@ -73,7 +75,8 @@ def test_repeated_keys_equal_a_plain_count(spark):
     numbers = {row[:2]: [other[2] for other in rows if other[:2] == row[:2]] for row in rows}
     expected = [(*key, min(ns), max(ns), len(ns) - 1) for key, ns in numbers.items() if ns[1:]]
     frame = literal_rows(spark, rows, "who string, day date, source_row_number bigint")
-    assert rows_of(repeated_keys(frame, ["who", "day"])) == rows_of(expected)
+    suspects = possible_repeats(frame, ["who", "day"])
+    assert rows_of(repeated_keys(suspects, ["who", "day"])) == rows_of(expected)
 
 
 @pytest.mark.parametrize("count", [0, 3, 900])

@@ -29,13 +29,14 @@ def large(spark, monkeypatch):
 @pytest.fixture
 def touchy(large):
     """The same, and a few kilobytes already make a partition a hot one."""
-    sizes = ["skewJoin.skewedPartitionThresholdInBytes", "advisoryPartitionSizeInBytes"]
-    with configured(large, {f"spark.sql.adaptive.{name}": "4k" for name in sizes}):
+    settings = {
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
         # Splitting has to work in sessions that don't pay an extra shuffle for it, too.
-        forced = "spark.sql.adaptive.forceOptimizeSkewedJoin"
-        large.conf.set(forced, "false")
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+    }
+    with configured(large, settings):
         yield large
-        large.conf.set(forced, "true")
 
 
 def plan_of(rows) -> str:

@@ -18,12 +18,14 @@ from rollbook.jobs import verification, warehouse
 from rollbook.jobs.validation import validate
 from rollbook.operators.assertions import evaluate
 from rollbook.plans import metrics, suites
+from rollbook.plans.facts import MONTH_OF_MARK
 from rollbook.plans.models import MODEL_TABLES, Models, StoredModels
 from rollbook.queries.workspace import history_models
 from rollbook.storage import tables
 from rollbook.storage.store import Store
 from tests.support import builders
 from tests.support.compare import assert_same, rows_of
+from tests.support.sessions import configured
 
 # The salt is made up for the test.
 SETTINGS = BuildSettings("pinch-of-salt", datetime.now(UTC))
@@ -96,6 +98,16 @@ def test_a_merge_recomputes_only_the_slice_in_which_a_mark_lost_trust(spark, sam
     assert_same(after, today.fact_daily_attendance)
 
 
+def test_many_tasks_still_write_a_small_month_as_one_file(spark, sample):
+    many = {"spark.sql.shuffle.partitions": "40"}
+    uncoalesced = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    models = history_models(spark, sample)
+    with configured(spark, many | uncoalesced):
+        stored = warehouse.build_model(models, models.source, "fact_daily_attendance")
+    assert_same(stored, models.fact_daily_attendance)
+    assert len(stored.inputFiles()) == stored.selectExpr(MONTH_OF_MARK).distinct().count()
+
+
 def test_a_merge_under_another_salt_is_refused(built, config):
     with pytest.raises(ConfigError, match="another salt"):
         warehouse.build(Models(built, config, replace(SETTINGS, salt="another-pinch")), built)
