@@ -12,22 +12,18 @@ WHITE_SPACE = (
     "\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
 )
 
-# A comparison of bytes that spares most values the search for those characters.
-_STARTS_VISIBLY = "BETWEEN '!' AND '~'"
 
-
-def trim_to_null(column: str) -> Column:
-    """A text column without outer white space; null if nothing is left."""
-    last_byte = f"string(substr(binary(`{column}`), -1))"
-    tight = f"`{column}` {_STARTS_VISIBLY} AND {last_byte} {_STARTS_VISIBLY}"
-    return F.expr(f"if({tight}, `{column}`, nullif(btrim(`{column}`, '{WHITE_SPACE}'), ''))")
+def trim_to_null(text: Column) -> Column:
+    """``text`` without outer white space; null if nothing is left."""
+    last_byte = F.substring(text.cast("binary"), -1, 1).cast("string")
+    tight = _starts_visibly(text) & _starts_visibly(last_byte)
+    return F.when(tight, text).otherwise(F.nullif(F.btrim(text, F.lit(WHITE_SPACE)), F.lit("")))
 
 
 def is_filled(column: str) -> Column:
     """True unless the column's value is null, empty or only white space."""
-    text = f"string(`{column}`)"
-    visible = rf"{text} {_STARTS_VISIBLY} OR {text} RLIKE r'\P{{IsWhite_Space}}'"
-    return F.expr(f"`{column}` IS NOT NULL AND ({visible})")
+    text = F.col(column).cast("string")
+    return text.isNotNull() & (_starts_visibly(text) | text.rlike(r"\P{IsWhite_Space}"))
 
 
 def matches_whole(text: Column, pattern: str) -> Column:
@@ -52,3 +48,8 @@ def text_array(values: Iterable[str]) -> Column:
     escaped = (value.replace("\\", "\\\\").replace("'", "\\'") for value in values)
     items = ", ".join(f"'{value}'" for value in escaped)
     return F.expr(f"CAST(array({items}) AS array<string>)")
+
+
+def _starts_visibly(text: Column) -> Column:
+    """A comparison of bytes that spares most values the search for Unicode white space."""
+    return text.between("!", "~")

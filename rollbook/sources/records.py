@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from rollbook.config.feeds import Feed
 from rollbook.functions.casts import strict_cast
-from rollbook.functions.text import trim_to_null
+from rollbook.functions.text import text_array, trim_to_null
 from rollbook.operators.relations import with_computed
 from rollbook.sources import csv_files, jsonl_files, xlsx_files
 
@@ -84,24 +84,31 @@ def _numbered(files: DataFrame, first_row_number: int) -> DataFrame:
 
 
 def _converted(records: DataFrame, feed: Feed) -> DataFrame:
-    """Pick each field by its column name: trimmed as ``text_<name>``, typed as ``value_<name>``."""
-    written = [
-        f"get(values, int(array_position(columns, '{name}')) - 1) AS written_{name}"
-        for name in feed.field_names
-    ]
-    texts = {f"text_{name}": trim_to_null(f"written_{name}") for name in feed.field_names}
-    values = {f"value_{f.name}": strict_cast(F.col(f"text_{f.name}"), f.type) for f in feed.fields}
-    picked = records.selectExpr(*_RECORD, "record_fault", *written)
-    return picked.withColumns(texts).withColumns(values)
+    """Pick the fields by column name: trimmed in the array ``texts``, typed as ``value_<name>``.
+
+    Picking is a loop and not a column per field. Unrolled, it makes a generated method so long
+    that the JVM refuses to compile it, which doubles the time of the whole parse.
+    """
+    picked = F.transform(
+        text_array(feed.field_names),
+        lambda name: F.get("values", F.array_position("columns", name).cast("int") - 1),
+    )
+    texts = F.transform(picked, trim_to_null).alias("texts")
+    typed = {
+        f"value_{field.name}": strict_cast(F.get("texts", n), field.type)
+        for n, field in enumerate(feed.fields)
+    }
+    return records.select(*_RECORD, "record_fault", texts).withColumns(typed)
 
 
 def _judged(records: DataFrame, feed: Feed) -> DataFrame:
     """Say why a record is rejected, if it is, and gather its values in ``fields``."""
     unconverted = " ".join(
-        f"WHEN text_{name} IS NOT NULL AND value_{name} IS NULL THEN '{name}'"
-        for name in feed.field_names
+        f"WHEN get(texts, {n}) IS NOT NULL AND value_{field.name} IS NULL THEN '{field.name}'"
+        for n, field in enumerate(feed.fields)
+        if field.type != "string"
     )
-    bad_field = f"CASE WHEN record_fault IS NOT NULL THEN NULL {unconverted} END"
+    bad_field = f"CASE WHEN record_fault IS NOT NULL THEN string(NULL) {unconverted} END"
     reason = f"""CASE WHEN source_row_number IS NULL THEN NULL
                       WHEN {bad_field} IS NOT NULL THEN 'bad_value' ELSE record_fault END"""
     judged = with_computed(records, reason=F.expr(reason), field_name=F.expr(bad_field))

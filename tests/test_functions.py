@@ -68,5 +68,5 @@ def test_trimming_knows_all_white_space_and_nothing_else(spark):
     texts = [left + middle + right for left in edges for middle in ("", "a b") for right in edges]
     frame = literal_rows(spark, zip([None, *texts]), "text string")
     trimmed = {None: None} | {text: text.strip(WHITE_SPACE) or None for text in texts}
-    actual = frame.distinct().select("text", trim_to_null("text"), is_filled("text"))
+    actual = frame.distinct().select("text", trim_to_null(F.col("text")), is_filled("text"))
     assert_same(actual, [(text, left, left is not None) for text, left in trimmed.items()])
