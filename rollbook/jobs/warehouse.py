@@ -73,7 +73,7 @@ def write_models(
 ) -> None:
     """Merge the facts among ``chosen`` and replace the other models."""
     if not full_refresh:
-        _require_same_salt(batch, models, [t for t in chosen if t in FACTS and batch.has(t)])
+        require_same_salt(batch, models)
     for table in chosen:
         if table == _MARKS:
             _write_marks(batch, models, full_refresh)
@@ -94,23 +94,22 @@ def marks_to_store(staged_marks: DataFrame, models: Models) -> DataFrame:
     return facts.daily_attendance(newest, models.settings.salt)
 
 
-def _require_same_salt(batch: Batch, models: Models, stored_facts: Sequence[Table]) -> None:
+def require_same_salt(target: Store | Batch, models: Models) -> None:
     """Refuse a merge under another salt, which would add every row a second time.
 
     The salt is not stored, so the token of one stored row is made again from its source record.
     """
-    for table in stored_facts:
-        if row := batch.read(table).select("student_key", *POSITION).first():
-            at_position = " AND ".join(f"{name} = {row[name]}" for name in POSITION)
-            source = union_all(models.datasets.values()).where(at_position)
-            same = F.bool_or(student_key(models.settings.salt) == row.student_key)
-            if source.agg(same).first()[0] is False:
-                raise ConfigError(f"{table.name} was built under another salt; rotate it instead")
-            return
+    stored = [target.read(t).select("student_key", *POSITION) for t in FACTS if target.has(t)]
+    if stored and (row := union_all(stored).first()):
+        at_position = " AND ".join(f"{name} = {row[name]}" for name in POSITION)
+        source = union_all(models.datasets.values()).where(at_position)
+        same = F.bool_or(student_key(models.settings.salt) == row.student_key)
+        if source.agg(same).first()[0] is False:
+            raise ConfigError("the facts were built under another salt; rotate it first")
 
 
 def _write_marks(batch: Batch, models: Models, full_refresh: bool) -> None:
-    """Merge only the schools and months whose trusted marks changed since the last merge."""
+    """Merge only the slices whose trusted marks changed since the last merge."""
     staged = models.staged("attendance")
     if full_refresh:
         batch.replace(_MARKS, marks_to_store(staged, models))

@@ -12,18 +12,20 @@ from rollbook.operators.trust import TrustGate
 from rollbook.plans.facts import MONTH_OF_MARK
 from rollbook.storage.tables import POSITION
 
-# All versions of a mark lie in the same slice, so each slice can be merged on its own.
-SLICE = ("school_id", "month")
+# A slice is one month of a sixteenth of a school's students. All versions of a mark lie in the
+# same slice, so each can be merged on its own.
+SLICE = ("school_id", "month", "student_group")
+_SLICE_COLUMNS = (f"{MONTH_OF_MARK} AS month", "pmod(xxhash64(student_id), 16) AS student_group")
 
 
 def slice_digests(staged_marks: DataFrame, gate: TrustGate) -> DataFrame:
-    """Per school and month, a ``digest`` of which marks are trusted.
+    """Per slice, a ``digest`` of which marks are trusted.
 
     A staged row is never edited, so its lineage stands for its content.
     """
     lineage = F.xxhash64("staging_row_id", "run_id", *POSITION, "ingested_at")
     per_file = (
-        gate.not_quarantined(_with_month(staged_marks))
+        gate.not_quarantined(staged_marks.selectExpr("*", *_SLICE_COLUMNS))
         .groupBy("run_id", "source_file_id", *SLICE)
         .agg(F.bit_xor(lineage).alias("marks"))
     )
@@ -36,7 +38,8 @@ def slice_digests(staged_marks: DataFrame, gate: TrustGate) -> DataFrame:
 
 def in_slices(staged_marks: DataFrame, slices: DataFrame) -> DataFrame:
     """All versions of the marks in some slices."""
-    return _with_month(staged_marks).join(slices, list(SLICE), "left_semi").drop("month")
+    placed = staged_marks.selectExpr("*", *_SLICE_COLUMNS)
+    return placed.join(slices, list(SLICE), "left_semi").select(staged_marks.columns)
 
 
 def merge_changes(after: DataFrame, before: DataFrame, gate: TrustGate, key: str) -> DataFrame:
@@ -54,7 +57,3 @@ def merge_changes(after: DataFrame, before: DataFrame, gate: TrustGate, key: str
         .join(before.selectExpr(key, f"{position} AS earlier"), key, "left")
         .selectExpr(f"{key} AS fact_key", "run_id", *POSITION, change)
     )
-
-
-def _with_month(marks: DataFrame) -> DataFrame:
-    return marks.withColumn("month", F.expr(MONTH_OF_MARK))

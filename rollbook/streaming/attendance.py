@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame
 from rollbook.config import Config
 from rollbook.config.rules import Rule
 from rollbook.config.settings import BuildSettings
+from rollbook.config.strict import require
 from rollbook.functions.text import is_filled
 from rollbook.jobs.validation import staged_runs
-from rollbook.jobs.warehouse import marks_to_store
+from rollbook.jobs.warehouse import marks_to_store, require_same_salt
 from rollbook.operators import quarantine, validation
 from rollbook.operators.relations import among
 from rollbook.operators.repeats import possible_repeats, repeated_keys
@@ -58,6 +59,7 @@ class AttendanceRules(_AttendanceJob):
         return [rule for rule in own if rule.blocking and not rule.check.compares_own_rows]
 
     def write(self, batch: Batch, scratch: Scratch, rows: DataFrame) -> None:
+        require(self.rules, "no enabled rule can judge marks on arrival")
         definitions = quarantine.rule_definitions(self.store.spark, self.rules)
         registry = batch.read(tables.QUALITY_RULES)
         batch.append_absent(tables.QUALITY_RULES, quarantine.registered(definitions, registry))
@@ -110,6 +112,7 @@ class AttendanceFact(_AttendanceJob):
     def __init__(self, store: Store, config: Config, settings: BuildSettings):
         super().__init__(store, config)
         self._settings = settings
+        require_same_salt(store, Models(store, config, settings))
 
     @property
     def source(self) -> Table:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from rollbook.config import Config
+from rollbook.errors import StoreError
 from rollbook.storage.batch import Batch
 from rollbook.storage.scratch import Scratch
 from rollbook.storage.store import Store
@@ -72,7 +73,10 @@ class NumberedStreamJob(StreamJob):
         """Make the writes of one micro-batch."""
 
     def publish(self, rows: DataFrame, batch_id: int) -> None:
-        if batch_id <= self.store.progress(self.name):
+        published = self.store.progress(self.name)
+        if batch_id < published:
+            raise StoreError(f"the checkpoint of {self.name} is behind the store; restore it")
+        if batch_id == published:
             return
         with Scratch(self.store.spark) as scratch, self.store.batch() as batch:
             self.write(batch, scratch, rows)

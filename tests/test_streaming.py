@@ -3,6 +3,7 @@
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from rollbook.errors import StoreError
 from rollbook.jobs import recovery
 from rollbook.queries import sql, workspace
 from rollbook.storage import tables
@@ -93,3 +94,11 @@ def test_file_staging(store, config, deliveries):
     job = crash_and_restart(lambda store: files.FileStaging(store, config), store, deliveries)
     held = recovery.holdings(job.store, config).select("loaded_rows", "reconciliation_rows")
     assert rows_of(held) == [(5, 1)] * 36 + [(50, 1)] * 12
+
+
+def test_a_lost_checkpoint_stops_the_stream_instead_of_skipping_batches(store, config, marks):
+    job = attendance.RepeatedMarks(store, config)
+    with store.batch() as batch:
+        batch.progress[job.name] = 5
+    with pytest.raises(StoreError, match="behind the store"):
+        job.publish(marks, batch_id=0)

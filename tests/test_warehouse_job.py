@@ -93,7 +93,8 @@ def test_a_merge_recomputes_only_the_slice_in_which_a_mark_lost_trust(spark, sam
 
     today = Models(store, models.config, models.settings)
     after = warehouse.build_model(today, store, marks.name)
-    assert rows_of(store.read(warehouse.CHANGED_SLICES).drop("month")) == [(correction.school_id,)]
+    [changed] = store.read(warehouse.CHANGED_SLICES).collect()
+    assert changed.school_id == correction.school_id
     assert after.subtract(before).count() == 1
     assert_same(after, today.fact_daily_attendance)
 
