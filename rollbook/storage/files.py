@@ -61,3 +61,8 @@ class TemporaryFolder(Location):
 
     def remove(self) -> None:
         self._fs.delete(self._path, True)
+
+    def remove_at_exit(self) -> None:
+        """Have the folder removed when the application ends."""
+        self._fs.mkdirs(self._path)
+        self._fs.deleteOnExit(self._path)

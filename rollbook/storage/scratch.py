@@ -37,6 +37,20 @@ def folder_writer(rows: DataFrame) -> DataFrameWriter:
     return rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
 
 
+def session_path(spark: SparkSession) -> str:
+    """An unused path on shared storage. What is written there goes when the application ends."""
+    folder = TemporaryFolder(spark, shared_folder(spark))
+    folder.remove_at_exit()
+    return f"{folder.absolute()}/data"
+
+
+def keep_for_session(rows: DataFrame) -> DataFrame:
+    """Write ``rows`` once, for results that are still to be read after their job has returned."""
+    path = session_path(rows.sparkSession)
+    folder_writer(rows).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 class Scratch:
     """A job's working tables. They can hold personal data, so they go when the job ends."""
 
