@@ -86,13 +86,14 @@ class Segment:
         chosen = np.repeat(chosen, slop + 1)
         opens = self._next(phrases.words[phrases.starts[chosen]], starts) == starts
         chosen, starts = chosen[opens], starts[opens]
-        ends, lengths = starts + 1, phrases.lengths[chosen]
+        ends = starts + 1
         for offset in range(1, phrases.size):
-            going = np.flatnonzero((offset < lengths) & (ends - starts <= offset + slop))
+            going = np.flatnonzero(offset < phrases.lengths[chosen])
             terms = phrases.words[phrases.starts[chosen[going]] + offset]
             ends[going] = self._next(terms, ends[going]) + 1
-        tight = ends - starts <= lengths + slop
-        return chosen[tight], starts[tight], ends[tight]
+            tight = ends - starts <= offset + 1 + slop
+            chosen, starts, ends = chosen[tight], starts[tight], ends[tight]
+        return chosen, starts, ends
 
     def _next(self, terms: np.ndarray, places: np.ndarray) -> np.ndarray:
         """Each term's first position from a place on; far beyond the segment if it has none."""
