@@ -10,10 +10,19 @@ def stable_key(*columns: str) -> Column:
     return F.md5(F.concat_ws("||", *parts))
 
 
+def secret(text: str) -> Column:
+    """A constant that no plan shows.
+
+    A literal would be printed wherever plans are: by ``explain``, in the event log and in error
+    messages. This is a query on a one-row table, whose rows Spark does not print.
+    """
+    return F.expr(f"string((SELECT col1 FROM VALUES (X'{text.encode().hex()}')))")
+
+
 def token(salt: str, namespace: str, *columns: str) -> Column:
     """A salted MD5 that stands in for a personal identifier. Null if any part is null."""
     parts = [part for name in columns for part in (F.lit("|"), F.col(name).cast("string"))]
-    return F.md5(F.concat(F.lit(f"{salt}|{namespace}"), *parts))
+    return F.md5(F.concat(secret(salt), F.lit(f"|{namespace}"), *parts))
 
 
 def student_key(salt: str) -> Column:

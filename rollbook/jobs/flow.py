@@ -65,10 +65,16 @@ def files_to_marts(
 ) -> DataFrame:
     """Take deliveries all the way to the marts. Returns each one's status and new verdict."""
     deliveries = ingest_and_stage(store, config, inbox, source)
+    verdicts = staged_to_marts(store, config, settings)
+    named = verdicts.selectExpr("run_id AS delivery_id", "status AS verdict")
+    return deliveries.join(named, "delivery_id", "left")
+
+
+def staged_to_marts(store: Store, config: Config, settings: BuildSettings) -> DataFrame:
+    """Validate the runs that await it and bring the warehouse up to date. Returns the verdicts."""
     report = validation.validate(store, config, awaiting_validation(store))
     warehouse.build(Models(store, config, settings), store)
-    verdicts = report.verdicts.selectExpr("run_id AS delivery_id", "status AS verdict")
-    return deliveries.join(verdicts, "delivery_id", "left")
+    return report.verdicts
 
 
 def revalidate_and_publish(
@@ -82,6 +88,6 @@ def revalidate_and_publish(
     models = Models(store, config, settings)
     with store.batch() as batch:
         warehouse.write_models(batch, models, FACTS, full_refresh=True)
-        stored = {fact.name: batch.read(fact) for fact in FACTS}
-        warehouse.write_models(batch, models.using(**stored), [MODEL_TABLES[mart]])
+        stored = models.on_stored_facts(batch).using(enrollment_periods=models.enrollment_periods)
+        warehouse.write_models(batch, stored, [MODEL_TABLES[mart]])
     return store.read(MODEL_TABLES[mart])

@@ -1,6 +1,6 @@
 """Intake: land each delivered content once, and keep an audit of files and runs."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
 
@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from rollbook.config import Config
 from rollbook.config.feeds import ALL_SOURCES, System
+from rollbook.jobs import events
 from rollbook.operators import intake
-from rollbook.operators.relations import join_summary
+from rollbook.operators.relations import join_summary, spread
+from rollbook.operators.sieve import join_sparse
 from rollbook.session import literal_rows
 from rollbook.sources.folders import RawArea
 from rollbook.storage import tables
@@ -18,6 +20,9 @@ from rollbook.storage.batch import Batch
 from rollbook.storage.scratch import Scratch
 from rollbook.storage.store import Store
 
+# How many equal files are tried in turn before their content counts as failed.
+_COPIES_TRIED = 3
+
 
 @dataclass(frozen=True)
 class IntakeReport:
@@ -33,11 +38,15 @@ def ingest(
     inbox: DataFrame,
     source: str = ALL_SOURCES,
     raw: RawArea | None = None,
+    progress: Mapping[str, int] | None = None,
 ) -> IntakeReport:
     """Land the files of the feeds that ``source`` selects. Each delivery is one run.
 
     A delivery with a bad manifest lands nothing. Otherwise every file stands alone: one that
     fails is recorded, undoes no other, and is tried again by the next intake.
+
+    A stream passes its ``progress``, to be published with the audit. Its deliveries arrive whole,
+    so among equal files the earlier delivery's comes first, and not the earlier file.
     """
     feeds = config.sources.select(source)
     raw = raw or RawArea(store.spark, store.root)
@@ -47,12 +56,16 @@ def ingest(
         fingerprinted = intake.fingerprint(inbox, feeds)
         files = scratch.keep(intake.with_manifest(fingerprinted, config.sources.manifest_name))
         deliveries = intake.deliveries(files)
-        accepted = deliveries.where("manifest_status = 'ok'").select("delivery_id", "school_year")
+        accepted = deliveries.where("manifest_status = 'ok'").drop("job_name", "manifest_status")
         matched = files.where("source_system IS NOT NULL").drop("manifest")
-        wanted = join_summary(matched, accepted, ["delivery_id"])
+        arrival = F.col("started_at" if progress else "delivered_at")
+        wanted = join_summary(matched, accepted, ["delivery_id"]).withColumn("arrived_at", arrival)
         outcomes = land(batch, scratch, raw, inbox, wanted, now)
         _close_runs(batch, intake.run_outcomes(deliveries, outcomes), now)
-    return IntakeReport(outcomes, batch.written(tables.RUN_ATTEMPTS))
+        batch.progress.update(progress or {})
+    report = IntakeReport(outcomes, batch.written(tables.RUN_ATTEMPTS))
+    events.log_intake(store, report.runs, report.files)
+    return report
 
 
 def register_systems(batch: Batch, systems: Sequence[System]) -> None:
@@ -71,12 +84,16 @@ def land(
     intake finds the same bytes in place and only completes the audit.
     """
     known = batch.read(tables.SOURCE_FILES).unionByName(batch.read(tables.ARCHIVED_FILES))
-    planned = scratch.keep(intake.plan_landing(files, known))
-    first_copies = planned.where("inbox_file_id = first_copy_id").select(
-        "inbox_file_id", "object_path", "sha256_checksum"
-    )
-    contents = inbox.select("inbox_file_id", "content").join(first_copies, "inbox_file_id")
-    outcomes = intake.file_outcomes(planned, raw.upload(contents))
+    uploads = literal_rows(batch.spark, [], "inbox_file_id bigint, upload_error string")
+    for _ in range(_COPIES_TRIED):
+        tried = files.join(uploads, "inbox_file_id", "left")
+        planned = scratch.keep(intake.plan_landing(tried, known))
+        due = intake.to_upload(planned).join(uploads, "inbox_file_id", "left_anti")
+        results = scratch.keep(raw.upload(_with_bytes(due, inbox)))
+        uploads = uploads.union(results)
+        if results.where("upload_error IS NOT NULL").isEmpty():
+            break
+    outcomes = intake.file_outcomes(planned, uploads.where("upload_error IS NOT NULL"))
     batch.append(tables.FILE_ATTEMPTS, outcomes.withColumn("attempted_at", F.lit(now)))
     attempts = batch.written(tables.FILE_ATTEMPTS)
     batch.upsert(
@@ -95,6 +112,15 @@ def land(
     return attempts
 
 
+def _with_bytes(files: DataFrame, inbox: DataFrame) -> DataFrame:
+    """Files in folders are copied from there. Those in a table are moved once at most."""
+    target = ["inbox_file_id", "object_path", "sha256_checksum", "contested"]
+    if "origin" in files.columns:
+        return spread(files.select(*target, "origin"), "inbox_file_id")
+    contents = inbox.select("inbox_file_id", "content")
+    return join_sparse(contents, files.select(target), ["inbox_file_id"])
+
+
 def _close_runs(batch: Batch, outcomes: DataFrame, now: datetime) -> None:
     closed = outcomes.withColumn("attempted_at", F.lit(now))
     batch.append(tables.RUN_ATTEMPTS, closed)

@@ -2,36 +2,44 @@
 
 import math
 from collections import Counter
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rollbook.config.feeds import Feed
 from rollbook.operators.intake import CONTENT
 from rollbook.operators.relations import union_all
 from rollbook.plans.models import MODEL_TABLES
+from rollbook.session import concurrently
 from rollbook.sources.folders import RawArea
 from rollbook.storage import tables
-from rollbook.storage.contents import arranged, partition_of
+from rollbook.storage.contents import UNPARTITIONED, arranged, partition_of
 from rollbook.storage.files import Location
 from rollbook.storage.store import Store
 from rollbook.storage.tables import Table
 
-RAW_AREA_AUDIT = Table("raw_area_audit", CONTENT)
+RAW_AREA_AUDIT = Table("raw_area_audit", (*CONTENT, "object_path"))
 
 # The size of a well-filled file. A folder that holds less is worth gathering with others.
 FILE_BYTES = 128 << 20
 
 
-def compact(store: Store) -> dict[str, int]:
+def compact(store: Store, feeds: Sequence[Feed] = ()) -> dict[str, int]:
     """Gather the small folders that frequent writes leave. Returns their number for each table.
 
     No row changes. The gathered folders are afterwards among :meth:`Store.retired_folders`.
     """
     gathered = {}
+    known = [*MODEL_TABLES.values(), *map(tables.staged, feeds)]
+    declared = {table.name: table for table in [*known, tables.SEEN_MARKS, tables.DAILY_FIGURES]}
     with store.batch() as batch:
         for name, contents in store.catalog().items():
+            table = declared.get(name, Table(name))
+            if table.partition:
+                contents = contents.minus(contents.within([UNPARTITIONED]))
             if sizes := _small_folders(store, contents.folders):
-                table, small = MODEL_TABLES.get(name, Table(name)), contents.in_folders([*sizes])
+                small = contents.in_folders([*sizes])
                 rows = small.scan(store.spark)
                 files = math.ceil(sum(sizes.values()) / FILE_BYTES)
                 packed = arranged(rows, table) if table.partition else rows.coalesce(files)
@@ -41,23 +49,22 @@ def compact(store: Store) -> dict[str, int]:
 
 
 def audit_raw_area(store: Store) -> DataFrame:
-    """Read every object in the raw area and hold it against the file audit, by content.
+    """Read every object in the raw area and hold it against the file audit, by content and place.
 
-    ``status`` is ``intact``; ``lost`` for a landed file that is gone or was altered; or
-    ``unrecorded`` for bytes that no intake accounts for, such as those of an altered file.
+    ``status`` is ``intact``; ``lost`` for a landed file that is gone, altered or moved; or
+    ``unrecorded`` for bytes that no intake put where they are.
     """
     recorded = store.read(tables.SOURCE_FILES).where("status = 'loaded'")
-    found = RawArea(store.spark, store.root).inventory()
-    status = """CASE WHEN count(path) = 0 THEN 'lost'
-                     WHEN count(object_path) = 0 THEN 'unrecorded' ELSE 'intact' END AS status"""
-    contents = union_all([recorded.select(*CONTENT, "object_path"), found]).groupBy(*CONTENT)
-    place = F.coalesce(F.min("object_path"), F.min("path")).alias("object_path")
-    return store.replace(RAW_AREA_AUDIT, contents.agg(F.expr(status), place))
+    found = RawArea(store.spark, store.root).inventory().withColumn("found", F.lit(True))
+    status = """CASE WHEN count(found) = 0 THEN 'lost'
+                     WHEN count(source_file_id) = 0 THEN 'unrecorded' ELSE 'intact' END AS status"""
+    objects = union_all([recorded, found]).groupBy(*RAW_AREA_AUDIT.key).agg(F.expr(status))
+    return store.replace(RAW_AREA_AUDIT, objects.select(*CONTENT, "status", "object_path"))
 
 
 def _small_folders(store: Store, folders: list[str]) -> dict[str, int]:
     """The sizes of the small folders that have another small one in their partition."""
-    sizes = {folder: Location(store.spark, folder).size() for folder in folders}
-    small = {folder: size for folder, size in sizes.items() if size < FILE_BYTES}
+    sizes = concurrently(store.spark, lambda folder: Location(store.spark, folder).size(), folders)
+    small = {folder: size for folder, size in zip(folders, sizes) if size < FILE_BYTES}
     crowding = Counter(map(partition_of, small))
     return {folder: size for folder, size in small.items() if crowding[partition_of(folder)] > 1}

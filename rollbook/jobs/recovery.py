@@ -1,5 +1,6 @@
 """Recovery drills: break a job on purpose, run it again, and show what the store then holds."""
 
+from collections.abc import Sequence
 from contextlib import suppress
 from datetime import UTC, datetime
 
@@ -29,10 +30,10 @@ def intake_after_outage(
     Returns both outcomes of each file, and the copies of its content found in the raw area.
     """
 
-    def unreliable_put(folder: Folder, object_path: str, checksum: str, content: bytes) -> None:
-        if object_path.endswith(f"/{failing_name}"):
+    def unreliable_put(folder: Folder, places: Sequence[str], *content) -> None:
+        if places[0].rpartition("/")[2].startswith(failing_name):
             raise OSError("the upload was refused, as part of a recovery drill")
-        folder.put(object_path, checksum, content)
+        folder.put(places, *content)
 
     unreliable = RawArea(store.spark, store.root, unreliable_put)
     first = intake.ingest(store, config, inbox, raw=unreliable).files
@@ -55,9 +56,9 @@ def stop_staging_midway(store: Store, config: Config, files: DataFrame) -> None:
     """Leave a store as a crash would: one feed staged, the next written but not reconciled."""
     staging.stage(store, config.feeds[:1], files)
     with suppress(_Stopped), Scratch(store.spark) as scratch, store.batch() as batch:
-        if parsed := staging.parse_pending(store, scratch, config.feeds[1:2], files):
+        for parsed in staging.parse_pending(store, scratch, config.feeds[1:2], files):
             staging.write_records(batch, parsed, datetime.now(UTC))
-        raise _Stopped
+            raise _Stopped
 
 
 def staging_after_stop(store: Store, config: Config, files: DataFrame) -> DataFrame:

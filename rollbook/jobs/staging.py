@@ -1,8 +1,10 @@
 """Staging: parse landed files into typed tables and prove that no record went missing."""
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+import math
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,9 +13,11 @@ from rollbook.config import Config
 from rollbook.config.feeds import Feed
 from rollbook.errors import RequestError
 from rollbook.functions.keys import audit_id
+from rollbook.jobs import events
 from rollbook.operators import quarantine
 from rollbook.operators.intake import match_feeds
-from rollbook.operators.relations import Narrowing, among, union_all
+from rollbook.operators.relations import union_all, without_keys
+from rollbook.operators.sieve import among, sift
 from rollbook.session import literal_rows
 from rollbook.sources import records
 from rollbook.sources.folders import RawArea
@@ -24,7 +28,10 @@ from rollbook.storage.store import Store
 
 COUNTS = ("discovered_rows", "parsed_rows", "loaded_rows", "rejected_rows")
 
-type Fetch = Callable[[DataFrame], DataFrame]
+# A stop or a mismatch repeats the work of one commit, so a backlog is cut into several.
+FILES_PER_COMMIT = 200_000
+
+type Parse = Callable[[DataFrame, Feed], DataFrame]
 
 
 @dataclass(frozen=True)
@@ -39,7 +46,9 @@ class _CountsDiffer(Exception):
     """Abandons a batch in which the written rows of some files don't match their records."""
 
 
-def stage_landed(store: Store, config: Config, run_id: int | None = None) -> DataFrame:
+def stage_landed(
+    store: Store, config: Config, run_id: int | None = None, raw: RawArea | None = None
+) -> DataFrame:
     """Stage the landed copies of one completed run, or of all. Returns their :func:`outcomes`."""
     completed = store.read(tables.LOAD_RUNS).where("status = 'completed'")
     loaded = store.read(tables.SOURCE_FILES).where("status = 'loaded'")
@@ -49,27 +58,35 @@ def stage_landed(store: Store, config: Config, run_id: int | None = None) -> Dat
         "original_filename AS file_name",
         "object_path",
         "sha256_checksum",
+        "file_size_bytes",
+        "discovered_at",
     )
     if run_id is not None:
         files = files.where(F.col("run_id") == run_id)
         if files.isEmpty():
             raise RequestError(f"run {run_id} is unknown, did not complete or landed no file")
-    stage(store, config.feeds, files, RawArea(store.spark, store.root).fetch)
+    raw = raw or RawArea(store.spark, store.root)
+    stage(store, config.feeds, files, partial(records.parse_landed, raw))
     return outcomes(store).join(files, "source_file_id", "left_semi")
 
 
 def stage(
-    store: Store, feeds: Sequence[Feed], files: DataFrame, fetch: Fetch | None = None
+    store: Store,
+    feeds: Sequence[Feed],
+    files: DataFrame,
+    parse: Parse = records.parse_files,
+    files_per_commit: int = FILES_PER_COMMIT,
 ) -> None:
-    """Stage those of ``files`` that the store hasn't dealt with yet, in one publication.
+    """Stage those of ``files`` that the store hasn't dealt with yet, whole runs at a time.
 
-    ``files`` has ``source_file_id``, ``run_id``, ``file_name`` and ``content``, or else ``fetch``
-    adds the content. A file is staged whole or refused whole, and never affects another.
+    ``files`` are as :func:`as_landed` gives them, or else ``parse`` knows where to find their
+    content. A file is staged whole or refused whole, and never affects another.
     """
     with Scratch(store.spark) as scratch:
-        parsed = parse_pending(store, scratch, feeds, files, fetch)
-        while parsed:
-            parsed = _publish(store, scratch, parsed)
+        for parsed in parse_pending(store, scratch, feeds, files, parse, files_per_commit):
+            while retry := _publish(store, parsed):
+                parsed = retry
+            events.log_staging(store, parsed.files)
 
 
 def outcomes(store: Store) -> DataFrame:
@@ -82,7 +99,13 @@ def outcomes(store: Store) -> DataFrame:
 def as_landed(inbox: DataFrame) -> DataFrame:
     """The readable files of an inbox in the form that :func:`stage` takes."""
     return inbox.where("content IS NOT NULL").selectExpr(
-        "inbox_file_id AS source_file_id", "delivery_id AS run_id", "file_name", "content"
+        "inbox_file_id AS source_file_id",
+        "delivery_id AS run_id",
+        "file_name",
+        "sha2(content, 256) AS sha256_checksum",
+        "bigint(length(content)) AS file_size_bytes",
+        "delivered_at AS discovered_at",
+        "content",
     )
 
 
@@ -91,38 +114,52 @@ def parse_pending(
     scratch: Scratch,
     feeds: Sequence[Feed],
     files: DataFrame,
-    fetch: Fetch | None = None,
-) -> ParsedFiles | None:
-    """Parse the files that are still to be staged; None if there are none."""
+    parse: Parse = records.parse_files,
+    files_per_commit: int = FILES_PER_COMMIT,
+) -> Iterator[ParsedFiles]:
+    """Parse the files that are still to be staged, in groups of about ``files_per_commit``."""
     pending = _pending(store, feeds, files)
-    listed = scratch.keep(pending.select("source_file_id", "run_id", "source_system", "dataset"))
-    datasets = listed.agg(F.collect_set("dataset")).first()[0]
+    listed = scratch.keep(pending.drop("content"))
+    count, datasets = listed.agg(F.count("*"), F.collect_set("dataset")).first()
     feeds = [feed for feed in feeds if feed.dataset in datasets]
-    if not feeds:
-        return None
+    groups = math.ceil(count / files_per_commit)
+    for group in range(groups):
+        own = pending.where(F.pmod(F.xxhash64("run_id"), groups) == group)
+        of_feeds = (parse(own.where(F.col("dataset") == feed.dataset), feed) for feed in feeds)
+        parsed = dict(zip(feeds, scratch.keep_each(of_feeds)))
+        yield ParsedFiles(parsed, scratch.keep(listed.join(_judge_files(parsed), "source_file_id")))
 
-    def parse(feed: Feed) -> DataFrame:
-        own = pending.where(F.col("dataset") == feed.dataset)
-        return records.parse_files(fetch(own) if fetch else own, feed)
 
-    parsed = dict(zip(feeds, scratch.keep_each(map(parse, feeds))))
-    return ParsedFiles(parsed, scratch.keep(listed.join(_judge_files(parsed), "source_file_id")))
+def write_records(batch: Batch, parsed: ParsedFiles, now: datetime) -> DataFrame:
+    """Write the records of the matched files, and return what storage then holds of each file.
+
+    Rows are published together with their file's reconciliation. A pending file has none, so only
+    today's partition and seeded data have to be searched for its rows.
+    """
 
+    def stored(feed: Feed) -> DataFrame:
+        today = batch.contents(tables.staged(feed)).holding([int(now.timestamp()) // 86400])
+        return among(matched, "source_file_id")(today.scan(batch.spark))
 
-def write_records(batch: Batch, parsed: ParsedFiles, now: datetime) -> DataFrame:
-    """Write the records of the matched files, and return what storage then holds of each file."""
     matched = parsed.files.where("status = 'matched'")
-    lineage = matched.select("source_file_id", "run_id", "source_system", "source_schema_version")
-    stamps = {"staging_row_id": audit_id(*tables.POSITION), "ingested_at": F.lit(now)}
-    own_files = among(matched, "source_file_id")
+    refused = parsed.files.where("status != 'matched'").select("source_file_id")
     for feed, rows in parsed.records.items():
-        typed = records.accepted(rows).select(*tables.POSITION, "raw_payload", "fields.*")
-        staged = typed.join(lineage, "source_file_id").withColumns(stamps)
-        batch.append_absent(tables.staged(feed), staged, within=own_files)
+        typed = records.accepted(rows).select(
+            *("run_id", *tables.POSITION, "raw_payload", "fields.*"),
+            audit_id(*tables.POSITION).alias("staging_row_id"),
+            F.lit(feed.schema_version).alias("source_schema_version"),
+            F.lit(now).alias("ingested_at"),
+        )
+        # Most files are matched and have no stored row. Their records are written as they lie.
+        earlier = stored(feed)
+        doubtful, clear = sift(typed, union_all([refused, earlier]), ["source_file_id"])
+        absent = without_keys(doubtful, earlier, tables.POSITION)
+        new = union_all([clear, absent.join(refused, "source_file_id", "left_anti")])
+        batch.append(tables.staged(feed), new)
     rejects = union_all(map(records.rejected, parsed.records.values()))
-    quarantine_rejects(batch, rejects.join(lineage, "source_file_id"), now)
-    stored = stored_counts(batch, parsed.records, own_files)
-    counted = matched.join(stored, "source_file_id", "left")
+    systems = matched.select("source_file_id", "source_system")
+    quarantine_rejects(batch, rejects.join(systems, "source_file_id"), now)
+    counted = matched.join(_counts(batch, map(stored, parsed.records)), "source_file_id", "left")
     return counted.fillna(0, ["loaded_rows", "rejected_rows"])
 
 
@@ -135,21 +172,20 @@ def quarantine_rejects(batch: Batch, rejects: DataFrame, now: datetime) -> None:
     batch.append_absent(tables.QUALITY_RULES, rule)
 
 
-def stored_counts(
-    store: Store | Batch, feeds: Iterable[Feed], within: Narrowing | None = None
-) -> DataFrame:
-    """``loaded_rows`` and ``rejected_rows`` of each file that has any, or just of some files."""
+def stored_counts(store: Store, feeds: Iterable[Feed]) -> DataFrame:
+    """``loaded_rows`` and ``rejected_rows`` of each file that has any."""
+    return _counts(store, (store.read(tables.staged(feed)) for feed in feeds))
+
+
+def _counts(store: Store | Batch, staged: Iterable[DataFrame]) -> DataFrame:
     entries, registry = store.read(tables.REJECTED_RECORDS), store.read(tables.QUALITY_RULES)
     rejects = quarantine.under_rule(entries, registry, quarantine.PARSE_RULE)
-    staged = (store.read(tables.staged(feed)) for feed in feeds)
     found = union_all(
         [
             rejects.selectExpr("source_file_id", "false AS loaded"),
             *(rows.selectExpr("source_file_id", "true AS loaded") for rows in staged),
         ]
     )
-    if within:
-        found = within(found)
     return found.groupBy("source_file_id").agg(
         F.expr("count_if(loaded) AS loaded_rows"), F.expr("count_if(NOT loaded) AS rejected_rows")
     )
@@ -179,13 +215,14 @@ def row_count_audit(store: Store, config: Config) -> DataFrame:
 
 
 def _pending(store: Store, feeds: Sequence[Feed], files: DataFrame) -> DataFrame:
-    """Landed bytes never change, so a refused file is tried again only under a new feed version."""
+    """A refused file is tried again under a new feed version, or if its copy was unreadable."""
     versions = literal_rows(
         store.spark,
         [(feed.dataset, feed.schema_version) for feed in feeds],
         "dataset string, source_schema_version string",
     )
-    refused = store.read(tables.REFUSED_FILES).join(versions, versions.columns, "left_semi")
+    final = store.read(tables.REFUSED_FILES).where("status != 'unreadable'")
+    refused = final.join(versions, versions.columns, "left_semi")
     done = union_all([store.read(tables.RECONCILIATIONS), refused]).select("source_file_id")
     known = match_feeds(files, feeds).where("dataset IS NOT NULL")
     return known.join(done, "source_file_id", "left_anti")
@@ -201,20 +238,23 @@ def _judge_files(parsed: Mapping[Feed, DataFrame]) -> DataFrame:
             f"{gaps} AS incomplete",
         ).withColumn("source_schema_version", F.lit(feed.schema_version))
 
-    status = """CASE WHEN structure != 'ok' THEN 'bad_structure'
-                     WHEN any(parsed AND incomplete) THEN 'null_value' ELSE 'matched' END"""
+    status = """CASE WHEN structure = 'unreadable' THEN structure
+                     WHEN structure != 'ok' THEN 'bad_structure'
+                     WHEN has_gap THEN 'null_value' ELSE 'matched' END"""
     return (
         union_all(marks(feed, rows) for feed, rows in parsed.items())
-        .groupBy("source_file_id", "source_schema_version", "structure")
+        .groupBy("source_file_id", "source_schema_version")
         .agg(
-            F.expr(status).alias("status"),
+            records.whole_structure().alias("structure"),
+            F.expr("any(parsed AND incomplete) AS has_gap"),
             F.count("source_row_number").alias("discovered_rows"),
             F.count_if("parsed").alias("parsed_rows"),
         )
+        .withColumn("status", F.expr(status))
     )
 
 
-def _publish(store: Store, scratch: Scratch, parsed: ParsedFiles) -> ParsedFiles | None:
+def _publish(store: Store, parsed: ParsedFiles) -> ParsedFiles | None:
     """Publish the files; or, if some don't reconcile, return the same work with those refused."""
     now = datetime.now(UTC)
     try:
@@ -237,6 +277,11 @@ def _publish(store: Store, scratch: Scratch, parsed: ParsedFiles) -> ParsedFiles
 
 
 def _record_row_counts(batch: Batch, matched: DataFrame) -> None:
-    counts = matched.selectExpr("source_file_id", "discovered_rows AS row_count")
+    """Note each file's row count in the file audit, first entering a file that intake never saw."""
     audit = batch.read(tables.SOURCE_FILES).drop("row_count")
-    batch.upsert(tables.SOURCE_FILES, audit.join(counts, "source_file_id"))
+    unseen = matched.join(audit, "source_file_id", "left_anti").selectExpr(
+        *("source_file_id", "run_id", "source_system", "file_name AS original_filename"),
+        *("sha256_checksum", "file_size_bytes", "discovered_at", "'discovered' AS status"),
+    )
+    counts = matched.selectExpr("source_file_id", "discovered_rows AS row_count")
+    batch.upsert(tables.SOURCE_FILES, union_all([audit, unseen]).join(counts, "source_file_id"))

@@ -10,8 +10,8 @@ from rollbook.config import Config
 from rollbook.config.strict import require
 from rollbook.errors import RequestError
 from rollbook.functions.keys import audit_id
+from rollbook.jobs import events
 from rollbook.operators import quarantine, validation
-from rollbook.operators.relations import among
 from rollbook.operators.validation import StagedRuns
 from rollbook.storage import tables
 from rollbook.storage.batch import Batch
@@ -28,14 +28,23 @@ class ValidationReport:
     failures: DataFrame
 
 
-def staged_runs(store: Store, config: Config) -> StagedRuns:
-    """Everything in the store that rules look at."""
-    return StagedRuns(
+def staged_runs(store: Store, config: Config, runs: DataFrame | None = None) -> StagedRuns:
+    """Everything in the store that rules look at, for all runs or for some ``run_id`` values.
+
+    However many those are, staging is read only for the days on which their files were staged.
+    """
+    staged = {feed.dataset: store.contents(tables.staged(feed)) for feed in config.feeds}
+    if runs is not None:
+        own_files = store.read(tables.RECONCILIATIONS).join(runs, "run_id", "left_semi")
+        days = own_files.selectExpr(f"collect_set({tables.utc_day('staged_at')})").first()[0]
+        staged = {dataset: contents.holding(days) for dataset, contents in staged.items()}
+    everything = StagedRuns(
         config.feeds,
         store.read(tables.LOAD_RUNS),
         store.read(tables.SOURCE_FILES).where("status = 'loaded'"),
-        {feed.dataset: store.read(tables.staged(feed)) for feed in config.feeds},
+        {dataset: contents.scan(store.spark) for dataset, contents in staged.items()},
     )
+    return everything if runs is None else everything.only(runs)
 
 
 def validate(store: Store, config: Config, runs: DataFrame | int | None = None) -> ValidationReport:
@@ -54,7 +63,9 @@ def validate(store: Store, config: Config, runs: DataFrame | int | None = None)
         job.record_results(batch, tallies)
         job.quarantine(batch, batch.written(tables.RULE_FAILURES))
     written = map(batch.written, (tables.QUALITY_RUNS, tables.RULE_RESULTS, tables.RULE_FAILURES))
-    return ValidationReport(*written)
+    report = ValidationReport(*written)
+    events.log_validation(store, report.verdicts)
+    return report
 
 
 class Validation:
@@ -67,13 +78,11 @@ class Validation:
         self._registry = store.read(tables.QUALITY_RULES)
         self._now = datetime.now(UTC)
         self._id = audit_id("run_id", F.lit(self._now))
-        self._staged = staged_runs(store, config)
         if isinstance(runs, int):
-            self._staged = self._staged.only(lambda rows: rows.where(F.col("run_id") == runs))
-            if self._staged.runs.isEmpty():
-                raise RequestError(f"run {runs} is unknown")
-        elif runs is not None:
-            self._staged = self._staged.only(among(runs, "run_id"))
+            run_id, runs = runs, store.read(tables.LOAD_RUNS).where(F.col("run_id") == runs)
+            if runs.isEmpty():
+                raise RequestError(f"run {run_id} is unknown")
+        self._staged = staged_runs(store, config, runs)
 
     def registry_rows(self) -> DataFrame:
         """The evaluated rules as the registry should hold them."""

@@ -1,6 +1,7 @@
 """Building and maintaining the warehouse tables."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,7 +9,8 @@ from pyspark.sql import functions as F
 from rollbook.config.strict import require
 from rollbook.errors import ConfigError
 from rollbook.functions.keys import student_key
-from rollbook.operators.relations import union_all
+from rollbook.jobs import events
+from rollbook.operators.relations import union_all, without_keys
 from rollbook.plans import facts, increments, suites
 from rollbook.plans.models import (
     DIMENSIONS,
@@ -19,25 +21,35 @@ from rollbook.plans.models import (
     SHARED_STEPS,
     Models,
 )
-from rollbook.plans.versions import newest_versions
+from rollbook.plans.versions import LINEAGE, newest_versions
 from rollbook.session import literal_rows
+from rollbook.storage import tables
 from rollbook.storage.batch import Batch
 from rollbook.storage.contents import arranged
 from rollbook.storage.scratch import Scratch
 from rollbook.storage.store import Store
 from rollbook.storage.tables import POSITION, Table
 
-# The trusted marks as the last merge saw them, and the slices that it found changed.
-MERGED_SLICES = Table("merged_slices", increments.SLICE)
+# The staged marks as the last merge saw them, and the slices that it found changed.
+MARK_INDEX = Table("mark_index")
 CHANGED_SLICES = Table("changed_slices", increments.SLICE)
 
-# Up to this many tasks may each write their own file to every month.
-_FILES_PER_MONTH = 16
+ROTATION_EVIDENCE = Table("rotation_evidence", ("model_name",))
 
 _MARKS = MODEL_TABLES["fact_daily_attendance"]
 _MARTS_OF_MARKS = [MODEL_TABLES[name] for name in SHARED_STEPS["group_attendance"]]
 
 
+class Purge(NamedTuple):
+    """The stored proof that something is gone from the tables, and where it may linger.
+
+    ``unexpired`` are retired folders of earlier runs, which only the site's retention job removes.
+    """
+
+    evidence: DataFrame
+    unexpired: list[str]
+
+
 def build(models: Models, target: Store, full_refresh: bool = False) -> None:
     """Build all fifteen models and publish them together.
 
@@ -45,20 +57,20 @@ def build(models: Models, target: Store, full_refresh: bool = False) -> None:
     trust since, unless ``full_refresh`` replaces them too.
     """
     with Scratch(target.spark) as scratch, target.batch() as batch:
+        write_all(batch, scratch, models, full_refresh)
+    events.log_build(target)
 
-        def stored(name: str) -> DataFrame:
-            return batch.read(MODEL_TABLES[name])
 
-        models = models.keeping_gate(scratch)
-        exposed = suites.exposed_identifiers(models, models.config.privacy)
-        require(not exposed, f"the warehouse would hold direct identifiers: {exposed}")
-        write_models(batch, models, FACTS, full_refresh)
-        write_models(batch, models.keeping(scratch, "footprint"), DIMENSIONS)
-        periods = facts.with_school_year(stored("fact_enrollment"), stored("dim_academic_year"))
-        models = models.using(enrollment_periods=periods, fact_assessment=stored("fact_assessment"))
-        write_models(batch, models, [mart for mart in MARTS if mart not in _MARTS_OF_MARKS])
-        models = models.using(fact_daily_attendance=stored("fact_daily_attendance"))
-        write_models(batch, models.keeping(scratch, "group_attendance"), _MARTS_OF_MARKS)
+def write_all(batch: Batch, scratch: Scratch, models: Models, full_refresh: bool) -> None:
+    """Make the writes of :func:`build`."""
+    models = models.keeping_gate(scratch)
+    exposed = suites.exposed_identifiers(models, models.config.privacy)
+    require(not exposed, f"the warehouse would hold direct identifiers: {exposed}")
+    write_models(batch, models, FACTS, full_refresh)
+    write_models(batch, models.keeping(scratch, "footprint"), DIMENSIONS)
+    models = models.on_stored_facts(batch)
+    write_models(batch, models, [mart for mart in MARTS if mart not in _MARTS_OF_MARKS])
+    write_models(batch, models.keeping(scratch, "group_attendance"), _MARTS_OF_MARKS)
 
 
 def build_model(models: Models, target: Store, name: str) -> DataFrame:
@@ -72,26 +84,26 @@ def write_models(
     batch: Batch, models: Models, chosen: Sequence[Table], full_refresh: bool = False
 ) -> None:
     """Merge the facts among ``chosen`` and replace the other models."""
-    if not full_refresh:
+    if not full_refresh and set(chosen) & set(FACTS):
         require_same_salt(batch, models)
     for table in chosen:
         if table == _MARKS:
             _write_marks(batch, models, full_refresh)
-        elif table in FACTS and not full_refresh:
-            batch.upsert(table, models[table.name])
+        elif table in FACTS and batch.has(table) and not full_refresh:
+            # A row's lineage stands for its content, so only rows with a new one are written.
+            version = [*table.key, *LINEAGE]
+            batch.upsert(table, without_keys(models[table.name], batch.read(table), version))
         else:
             batch.replace(table, models[table.name])
 
 
 def marks_to_store(staged_marks: DataFrame, models: Models) -> DataFrame:
-    """The attendance fact of some staged marks, ready to be written by month.
+    """The attendance fact of some staged marks, ready to be written by week.
 
-    Where that takes a shuffle, it comes before the tokens, which more than double a mark's size.
+    That takes a shuffle, which comes before the tokens, since they more than double a mark's size.
     """
     newest = newest_versions(models.gate.admit(staged_marks), models.config.feed("attendance"))
-    if int(newest.sparkSession.conf.get("spark.sql.shuffle.partitions")) > _FILES_PER_MONTH:
-        newest = arranged(newest, _MARKS)
-    return facts.daily_attendance(newest, models.settings.salt)
+    return facts.daily_attendance(arranged(newest, _MARKS), models.settings.salt)
 
 
 def require_same_salt(target: Store | Batch, models: Models) -> None:
@@ -103,25 +115,34 @@ def require_same_salt(target: Store | Batch, models: Models) -> None:
     if stored and (row := union_all(stored).first()):
         at_position = " AND ".join(f"{name} = {row[name]}" for name in POSITION)
         source = union_all(models.datasets.values()).where(at_position)
-        same = F.bool_or(student_key(models.settings.salt) == row.student_key)
-        if source.agg(same).first()[0] is False:
+        tokens = source.select(student_key(models.settings.salt).alias("token"))
+        remade = tokens.agg(F.collect_set("token")).first()[0]
+        if remade and row.student_key not in remade:
             raise ConfigError("the facts were built under another salt; rotate it first")
 
 
 def _write_marks(batch: Batch, models: Models, full_refresh: bool) -> None:
     """Merge only the slices whose trusted marks changed since the last merge."""
-    staged = models.staged("attendance")
     if full_refresh:
-        batch.replace(_MARKS, marks_to_store(staged, models))
-        batch.drop(MERGED_SLICES)
+        batch.replace(_MARKS, marks_to_store(models.staged("attendance"), models))
+        batch.drop(MARK_INDEX)
+        return
+    table = tables.staged(models.config.feed("attendance"))
+    staged = models.source.contents(table)
+    if not batch.has(MARK_INDEX):
+        batch.upsert(_MARKS, marks_to_store(staged.scan(batch.spark), models))
+        index = increments.index_marks(batch.spark, table, staged)
+        batch.replace(MARK_INDEX, increments.with_trust(index, models.gate))
         return
-    merged = batch.read(MERGED_SLICES) if batch.has(MERGED_SLICES) else None
-    batch.replace(MERGED_SLICES, increments.slice_digests(staged, models.gate))
-    if merged is not None:
-        changed = batch.read(MERGED_SLICES).join(merged, merged.columns, "left_anti")
-        batch.replace(CHANGED_SLICES, changed.select(*increments.SLICE))
-        staged = increments.in_slices(staged, batch.read(CHANGED_SLICES))
-    batch.upsert(_MARKS, marks_to_store(staged, models))
+    earlier, editions = batch.read(MARK_INDEX), increments.editions(staged)
+    indexed = earlier.agg(F.collect_set("edition")).first()[0]
+    new = staged.within([part for part, edition in editions.items() if edition not in indexed])
+    still_valid = earlier.where(~F.col("edition").isin(set(indexed) - set(editions.values())))
+    index = union_all([still_valid.drop("trust"), increments.index_marks(batch.spark, table, new)])
+    batch.replace(MARK_INDEX, increments.with_trust(index, models.gate))
+    batch.replace(CHANGED_SLICES, increments.changed_slices(batch.read(MARK_INDEX), earlier))
+    changed = increments.marks_in(batch.read(CHANGED_SLICES), staged)
+    batch.upsert(_MARKS, marks_to_store(changed, models))
 
 
 def row_counts(target: Store) -> DataFrame:
@@ -148,12 +169,12 @@ def refresh_facts(models: Models, target: Store) -> DataFrame:
     return union_all(map(changes, FACTS))
 
 
-def rotate_salt(models: Models, target: Store) -> DataFrame:
+def rotate_salt(models: Models, target: Store) -> Purge:
     """Replace every table that holds tokens with ``models``, which must have a new salt.
 
-    Returns, per table, counts to compare with the old ones and the old keys that are left,
-    which should be none. Tokens are made afresh from staging, so no map between old and new
-    ones ever exists. The replaced files are among :meth:`Store.retired_folders`; expire them.
+    The evidence has, per table, counts to compare with the old ones and the old keys that are
+    left, which should be none. Tokens are made afresh from staging. Old and new rows could be
+    paired by their positions, so the old ones are expired as soon as the evidence is stored.
     """
     tokenised = [MODEL_TABLES[name] for name in suites.STUDENT_LEVEL]
 
@@ -174,7 +195,7 @@ def rotate_salt(models: Models, target: Store) -> DataFrame:
         new.join(old, ["own_key", "model_name"], "left_semi").selectExpr("model_name", "1 AS old"),
         literal_rows(target.spark, zip(suites.STUDENT_LEVEL), "model_name string"),
     ]
-    return (
+    counts = (
         union_all(evidence)
         .groupBy("model_name")
         .agg(
@@ -185,3 +206,4 @@ def rotate_salt(models: Models, target: Store) -> DataFrame:
             F.expr("min(own_key) AS least_key"),
         )
     )
+    return Purge(target.replace(ROTATION_EVIDENCE, counts), target.expire(tokenised))

@@ -103,6 +103,30 @@ def evaluate(suites: Mapping[str, Sequence[Assertion]], tables: Tables) -> DataF
     return labels.join(totals, "n", "left").fillna(0, counts).drop("n")
 
 
+def describe_violations(
+    assertion: Assertion, tables: Tables, key: Sequence[str], position: Sequence[str]
+) -> DataFrame:
+    """One row for each violation that :func:`evaluate` counts, named by ``row_key``.
+
+    That is the row's ``key``, or the repeated value, joined by bars. With it comes the
+    ``missing_key`` of a link, the ``bad_number`` outside a range, and the row's ``position``.
+    """
+
+    def row_key(columns: Sequence[str]) -> str:
+        parts = ", ".join(f"coalesce(string({name}), '')" for name in columns)
+        return f"concat_ws('|', {parts}) AS row_key"
+
+    if isinstance(assertion, Unique):
+        counted = tables[assertion.table].groupBy(*assertion.columns).count().dropna()
+        return counted.where("count > 1").selectExpr(row_key(assertion.columns))
+    rows = assertion.violations(tables)
+    if isinstance(assertion, Resolves):
+        value = f"string({assertion.column}) AS missing_key"
+    else:
+        value = f"try_cast(string({assertion.label}) AS double) AS bad_number"
+    return rows.selectExpr(row_key(key), value, *(c for c in position if c in rows.columns))
+
+
 def _by_table[A: Assertion](numbered: Mapping[int, A]) -> Iterator[tuple[str, dict[int, A]]]:
     for table in dict.fromkeys(assertion.table for assertion in numbered.values()):
         yield table, {n: a for n, a in numbered.items() if a.table == table}

@@ -32,9 +32,6 @@ class Unique(SetCheck):
     def reads(self, dataset: str) -> FieldsRead:
         return [(dataset, self.fields)]
 
-    def stays_within(self, field: str) -> bool:
-        return field in self.fields
-
     def failing(self, rows: DataFrame, datasets: Mapping[str, DataFrame]) -> DataFrame:
         key = ["run_id", "source_file_id", *self.fields]
         rows = possible_repeats(rows, key)
@@ -59,9 +56,6 @@ class ExistsIn(SetCheck):
     def reads(self, dataset: str) -> FieldsRead:
         return [(dataset, [self.field]), (self.parent, [self.parent_field])]
 
-    def stays_within(self, field: str) -> bool:
-        return field == self.field == self.parent_field
-
     def failing(self, rows: DataFrame, datasets: Mapping[str, DataFrame]) -> DataFrame:
         filled = datasets[self.parent].where(is_filled(self.parent_field))
         known = filled.select("run_id", F.col(self.parent_field).alias(self.field)).distinct()
@@ -84,9 +78,6 @@ class NoOverlap(SetCheck):
     def reads(self, dataset: str) -> FieldsRead:
         return [(dataset, [self.entity, self.start, self.end])]
 
-    def stays_within(self, field: str) -> bool:
-        return field == self.entity
-
     def failing(self, rows: DataFrame, datasets: Mapping[str, DataFrame]) -> DataFrame:
         stretch = F.expr(f"source_row_number DIV {_ROWS_PER_BLOCK}")
         periods = with_preceding(
@@ -122,9 +113,6 @@ class WithinPeriod(SetCheck):
             (self.periods, [self.period_entity, self.start, self.end]),
         ]
 
-    def stays_within(self, field: str) -> bool:
-        return field == self.entity == self.period_entity
-
     def failing(self, rows: DataFrame, datasets: Mapping[str, DataFrame]) -> DataFrame:
         key = ["run_id", self.entity]
         periods = datasets[self.periods].withColumn(self.entity, F.col(self.period_entity))

@@ -58,10 +58,6 @@ class SetCheck(Check):
     def failing(self, rows: DataFrame, datasets: Mapping[str, DataFrame]) -> DataFrame:
         """The failing ones of ``rows``, with any evidence columns added."""
 
-    @abstractmethod
-    def stays_within(self, field: str) -> bool:
-        """Whether a row is only ever compared with rows that agree with it on ``field``."""
-
 
 class RunCheck(Check):
     """Looks at the files that a run loaded."""

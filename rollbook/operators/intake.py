@@ -58,12 +58,14 @@ def discover(inbox: DataFrame, sources: Sources, selectors: Sequence[str]) -> Da
 
 
 def fingerprint(inbox: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
-    """Add each file's feed, checksum and size. The size of an unreadable file is null."""
-    return match_feeds(inbox, feeds).selectExpr(
-        "*",
-        f"coalesce(sha2(content, 256), '{UNREADABLE_CHECKSUM}') AS sha256_checksum",
-        "CAST(length(content) AS bigint) AS file_size_bytes",
-    )
+    """Add each file's feed, checksum and size. The size of an unreadable file is null.
+
+    Files that were listed from folders have been measured already.
+    """
+    if "sha256_checksum" not in inbox.columns:
+        size = "bigint(length(content)) AS file_size_bytes"
+        inbox = inbox.selectExpr("*", "sha2(content, 256) AS sha256_checksum", size)
+    return match_feeds(inbox, feeds).fillna(UNREADABLE_CHECKSUM, "sha256_checksum")
 
 
 def with_manifest(inbox: DataFrame, manifest_name: str) -> DataFrame:
@@ -88,11 +90,14 @@ def deliveries(files: DataFrame) -> DataFrame:
 def plan_landing(files: DataFrame, source_files: DataFrame) -> DataFrame:
     """Add each fingerprinted file's ``object_path`` and ``first_copy_id``.
 
-    ``first_copy_id`` is the earliest of ``files`` with the same content, which is the one to
-    land. It is null if the file is unreadable or ``source_files`` has loaded that content.
+    ``first_copy_id`` is the one to land of the files with the same content: the earliest by
+    ``arrived_at`` of those without an ``upload_error``, if any is. It is null if the file is
+    unreadable or ``source_files`` has loaded that content.
     """
     landed = source_files.where("status = 'loaded'").select(*CONTENT).distinct()
-    arrival = F.struct("delivered_at", "delivery_id", "file_name", "inbox_file_id")
+    arrival = F.struct(
+        F.isnotnull("upload_error"), "arrived_at", "delivery_id", "file_name", "inbox_file_id"
+    )
     first_copies = (
         files.where("file_size_bytes IS NOT NULL")
         .groupBy(*CONTENT)
@@ -104,19 +109,26 @@ def plan_landing(files: DataFrame, source_files: DataFrame) -> DataFrame:
     return planned.withColumn("object_path", F.concat_ws("/", *path))
 
 
-def file_outcomes(planned: DataFrame, uploads: DataFrame) -> DataFrame:
-    """Call each planned file ``loaded``, ``skipped`` or ``failed``, given how the uploads went.
+def to_upload(planned: DataFrame) -> DataFrame:
+    """The first copies that have not failed. All but one for each path are ``contested``."""
+    claim = F.row_number().over(Window.partitionBy("object_path").orderBy("inbox_file_id"))
+    return planned.where("inbox_file_id = first_copy_id AND upload_error IS NULL").withColumn(
+        "contested", claim > 1
+    )
+
+
+def file_outcomes(planned: DataFrame, failures: DataFrame) -> DataFrame:
+    """Call each planned file ``loaded``, ``skipped`` or ``failed``, given the failed uploads.
 
-    When a first copy fails, its later copies fail with it, since their content isn't stored.
+    When the last copy that was tried fails, the others fail with it: their content isn't stored.
     """
-    tried = uploads.selectExpr("inbox_file_id AS first_copy_id", "upload_error", "true AS tried")
+    of_content = failures.selectExpr("inbox_file_id AS first_copy_id", "upload_error AS last_error")
     error = """CASE WHEN file_size_bytes IS NULL THEN 'the file could not be read'
-                    WHEN tried THEN upload_error
-                    WHEN first_copy_id IS NOT NULL THEN 'the file changed during intake' END"""
+                    ELSE coalesce(upload_error, last_error) END"""
     outcome = """CASE WHEN error_message IS NOT NULL THEN 'failed'
                       WHEN inbox_file_id = first_copy_id THEN 'loaded' ELSE 'skipped' END"""
     return (
-        planned.join(tried, "first_copy_id", "left")
+        planned.join(of_content, "first_copy_id", "left")
         .withColumn("error_message", F.expr(error))
         .withColumn("outcome", F.expr(outcome))
         .withColumn("object_path", F.expr("if(outcome = 'skipped', NULL, object_path)"))

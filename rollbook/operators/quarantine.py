@@ -101,9 +101,8 @@ def with_source_system(failures: DataFrame, source_files: DataFrame) -> DataFram
 
 def new_entries(failures: DataFrame, registry: DataFrame, now: datetime) -> DataFrame:
     """Unresolved quarantine entries for failures that carry their file's ``source_system``."""
-    parse_detail = {
-        name: F.lit(None) for name in ("reason", "field_name") if name not in failures.columns
-    }
+    optional = "reason", "field_name", "resolved_at", "correcting_file_id", "correcting_row_number"
+    unknown = {name: F.lit(None) for name in optional if name not in failures.columns}
     return with_rule_id(failures, registry).withColumns(
         {
             "rejected_record_id": audit_id("run_id", *POSITION, "rule_code", "target", F.lit(now)),
@@ -111,7 +110,6 @@ def new_entries(failures: DataFrame, registry: DataFrame, now: datetime) -> Data
             "error_message": F.col("message"),
             "detected_at": F.lit(now),
             "resolution_status": F.lit("unresolved"),
-            "resolved_at": F.lit(None),
-            **parse_detail,
+            **unknown,
         }
     )

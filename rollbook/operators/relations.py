@@ -8,9 +8,6 @@ from pyspark.sql import functions as F
 
 type Narrowing = Callable[[DataFrame], DataFrame]
 
-# The most ids that are written into a filter instead of being joined.
-_IDS_PER_FILTER = 200
-
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name; columns that a frame lacks are null."""
@@ -44,20 +41,6 @@ def without_keys(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> Data
     return join_on_key(rows, others.select(*key), key, "left_anti")
 
 
-def among(chosen: DataFrame, id_column: str) -> Narrowing:
-    """A step that narrows any table to the rows that share an integer id with ``chosen``.
-
-    A few ids become a filter that reaches the scan, so that a day's work skips the row groups of
-    all history. More of them are joined.
-    """
-    ids = chosen.select(id_column)
-    first_ids = [str(row[0]) for row in ids.take(_IDS_PER_FILTER + 1)]
-    if len(first_ids) > _IDS_PER_FILTER:
-        return lambda rows: join_summary(rows, ids, [id_column], "left_semi")
-    listed = f"{id_column} IN ({', '.join(first_ids)})" if first_ids else "false"
-    return lambda rows: rows.where(listed)
-
-
 def latest_per_key(rows: DataFrame, key: Sequence[Column | str], order: Sequence[str]) -> DataFrame:
     """For each key, the row that is greatest by ``order``.
 
@@ -117,6 +100,8 @@ def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select("*", F.inline(F.array(values)))
 
 
-def over_all_cores(rows: DataFrame, key: str) -> DataFrame:
-    """Spread rows that stand for far more work than Spark can tell from their size."""
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, key)
+def spread(rows: DataFrame, *key: str) -> DataFrame:
+    """Deal out small rows that each stand for far more work than Spark can tell from their size."""
+    spark = rows.sparkSession
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(max(tasks, spark.sparkContext.defaultParallelism), *key)

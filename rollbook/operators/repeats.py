@@ -5,8 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# The most suspects that are worth picking out. With more, all rows are compared.
-_MAX_SUSPECTS = 100_000
+from rollbook.operators.sieve import sift
 
 
 def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -27,7 +26,7 @@ def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 
 
 def possible_repeats(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """All rows of the repeated keys, and as few others as one scan, made now, can rule out.
+    """All rows of the repeated keys, and as few others as one more scan can rule out.
 
     Daily rows all differ in their key, so grouping by it would shuffle every one of them. But a
     stretch of 64 days fits into one number with a bit for each day, and collapses before the
@@ -40,8 +39,4 @@ def possible_repeats(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     placed = rows.selectExpr("*", f"xxhash64({', '.join(stretch)}) AS _stretch")
     days = f"bit_count(bit_or(coalesce(1L << (unix_date(`{day}`) & 63), 0)))"
     counted = placed.groupBy("_stretch").agg(F.expr(f"count(*) > {days} AS crowded"))
-    suspects = counted.where("crowded").limit(_MAX_SUSPECTS + 1).toArrow()
-    if len(suspects) > _MAX_SUSPECTS:
-        return rows
-    listed = rows.sparkSession.createDataFrame(suspects)
-    return placed.join(listed, "_stretch", "left_semi").select(rows.columns)
+    return sift(placed, counted.where("crowded"), ["_stretch"])[0].drop("_stretch")

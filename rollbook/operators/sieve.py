@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.operators.relations import join_summary, union_all
+from rollbook.operators.relations import Narrowing, join_summary, union_all
 
 # The most rows that a filter can have: 4 MB of bits.
 _WORDS = 1 << 19
@@ -31,6 +31,11 @@ def sift(rows: DataFrame, wanted: DataFrame, key: Sequence[str]) -> tuple[DataFr
     return rows.join(bloom, hit, "left_semi"), rows.join(bloom, hit, "left_anti")
 
 
+def among(chosen: DataFrame, *key: str) -> Narrowing:
+    """A step that narrows any table to the rows with a key in ``chosen``, and a few others."""
+    return lambda rows: sift(rows, chosen, key)[0]
+
+
 def join_sparse(
     rows: DataFrame, few: DataFrame, key: Sequence[str], how: str = "inner"
 ) -> DataFrame:

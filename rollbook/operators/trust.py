@@ -27,14 +27,12 @@ class TrustGate:
     whatever its resolution and however later validations went.
 
     The audit grows with the data, so no join here is forced to broadcast. Each has at most one
-    partner per row, which lets adaptive execution split a hot run or file. ``large`` says that
-    the audit has outgrown broadcasting; it changes the plan and never the result.
+    partner per row, which lets adaptive execution split a hot run or file.
     """
 
     passed_runs: DataFrame
     files: DataFrame
     held_blocks: DataFrame
-    large: bool = False
 
     @classmethod
     def from_audit(
@@ -44,7 +42,6 @@ class TrustGate:
         quality_runs: DataFrame,
         quarantine: DataFrame,
         registry: DataFrame,
-        large: bool = False,
     ) -> Self:
         passed = latest_verdicts(quality_runs).where("status = 'passed'")
         runs = load_runs.selectExpr("run_id", "started_at AS run_started_at")
@@ -55,7 +52,7 @@ class TrustGate:
             .agg(F.expr(f"bit_or({_BIT}) AS held_rows"))
         )
         files = source_files.select("source_file_id", "source_system")
-        return cls(runs.join(passed, "run_id", "left_semi"), files, held, large)
+        return cls(runs.join(passed, "run_id", "left_semi"), files, held)
 
     def admit(self, rows: DataFrame) -> DataFrame:
         """The trusted rows, with their ``source_system`` and ``run_started_at``."""
@@ -69,10 +66,7 @@ class TrustGate:
 
     def in_passed_runs(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """The half that looks at runs and files, and so can be applied after aggregating."""
-        if self.large:
-            in_runs = join_summary(rows, self.passed_runs, ["run_id"], how)
-        else:
-            in_runs = rows.join(self.passed_runs, "run_id", how)
+        in_runs = join_summary(rows, self.passed_runs, ["run_id"], how)
         return in_runs.join(self.files, "source_file_id", how)
 
     def classify(self, rows: DataFrame) -> DataFrame:
@@ -82,14 +76,16 @@ class TrustGate:
         return self._look_up(rows, "left").selectExpr(*rows.columns, trust)
 
     def _look_up(self, rows: DataFrame, how: str) -> DataFrame:
-        """Add what the audit says of each row's run, file and block."""
+        """Add what the audit says of each row's run, file and block.
+
+        Joined to the rows, each of these three would shuffle them all. They are looked up for
+        whole blocks instead, which three narrow columns list, and the rows are shuffled once, on
+        a key that no hot run or file can skew.
+        """
         placed = rows.selectExpr("*", _BLOCK)
-        if not self.large:
-            return self._with_held_rows(self.in_passed_runs(placed, how))
-        # Each of the three lookups would now shuffle every row. They are made for whole blocks
-        # instead, and the rows are shuffled once, on a key that no hot run or file can skew.
         blocks = placed.select("run_id", "source_file_id", "block").distinct()
-        return placed.join(self._with_held_rows(self.in_passed_runs(blocks, how)), blocks.columns)
+        judged = self._with_held_rows(self.in_passed_runs(blocks, how))
+        return placed.join(judged, blocks.columns)
 
     def _with_held_rows(self, placed: DataFrame) -> DataFrame:
         return placed.join(self.held_blocks, ["source_file_id", "block"], "left")

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from rollbook.config.feeds import Feed
 from rollbook.config.rules import Rule
 from rollbook.operators.checks import RowCheck, RunCheck, SetCheck
-from rollbook.operators.relations import Narrowing, union_all, with_computed
+from rollbook.operators.relations import union_all, with_computed
+from rollbook.operators.sieve import among, join_sparse
 
 # What identifies a staged row while its payload is left behind.
 ROW = ("run_id", "source_file_id", "source_row_number", "staging_row_id")
@@ -30,11 +31,15 @@ class StagedRuns:
     datasets: Mapping[str, DataFrame]
     history: "StagedRuns | None" = None
 
-    def only(self, narrow: Narrowing) -> "StagedRuns":
-        """Everything that belongs to some of the runs."""
+    def only(self, runs: DataFrame) -> "StagedRuns":
+        """Some of the runs, by ``run_id``. Their rows are picked without a shuffle.
+
+        The rows of a few other runs may come along, which :func:`tally` leaves out.
+        """
+        narrow = among(runs, "run_id")
         datasets = {name: narrow(rows) for name, rows in self.datasets.items()}
-        files = narrow(self.loaded_files)
-        return StagedRuns(self.feeds, narrow(self.runs), files, datasets, self.history or self)
+        chosen, files = self.runs.join(runs, "run_id", "left_semi"), narrow(self.loaded_files)
+        return StagedRuns(self.feeds, chosen, files, datasets, self.history or self)
 
 
 def failing_rows(staged: StagedRuns, rule: Rule) -> DataFrame:
@@ -74,7 +79,8 @@ def _failing_files(staged: StagedRuns, check: RunCheck) -> DataFrame:
 def find_failures(staged: StagedRuns, rules: Sequence[Rule]) -> DataFrame:
     """Every failure of ``rules``: the ``ROW`` columns, ``target``, ``rule_code`` and ``message``.
 
-    ``target`` is the dataset of a failing row, or the name of a failing file.
+    ``target`` is the dataset of a failing row, or the name of a failing file. A per-row rule also
+    gives the ``raw_payload``, straight from the scan that finds the failure.
     """
     return union_all(failure_searches(staged, rules))
 
@@ -91,7 +97,9 @@ def failure_searches(staged: StagedRuns, rules: Sequence[Rule]) -> Iterator[Data
             yield _per_row_failures(staged.datasets[feed.dataset], feed, applicable)
     for rule in rules:
         if rule not in per_row:
-            yield failing_rows(staged, rule).selectExpr(*ROW, "target", "rule_code", "message")
+            yield failing_rows(staged, rule).selectExpr(
+                *ROW, "string(NULL) AS raw_payload", "target", "rule_code", "message"
+            )
 
 
 def _per_row_failures(rows: DataFrame, feed: Feed, rules: Sequence[Rule]) -> DataFrame:
@@ -103,7 +111,8 @@ def _per_row_failures(rows: DataFrame, feed: Feed, rules: Sequence[Rule]) -> Dat
         outcomes.append(F.when(check.fails(), failure))
     target = F.lit(feed.dataset).alias("target")
     doubtful = rows.where(reduce(or_, (rule.check.may_fail(feed) for rule in rules)))
-    found = doubtful.withColumns(evidence).select(*ROW, target, F.inline(F.array(*outcomes)))
+    judged = doubtful.withColumns(evidence)
+    found = judged.select(*ROW, "raw_payload", target, F.inline(F.array(*outcomes)))
     return found.where("rule_code IS NOT NULL")
 
 
@@ -112,19 +121,21 @@ def failure_log(
 ) -> DataFrame:
     """Complete failures with their rule's terms and their row's payload.
 
-    The payload is most of a staged row. Fetching it last keeps it out of the rules' shuffles.
+    The payload is most of a staged row, so rules that shuffle leave it behind. It is fetched here
+    for their failures, and the other payloads are sifted out where they are read.
     """
-    row = ["target", *ROW]
     payloads = union_all(
         rows.select(F.lit(dataset).alias("target"), *ROW, "raw_payload")
         for dataset, rows in datasets.items()
     )
-    of_rows = payloads.join(failures, row)
-    of_files = failures.where("staging_row_id IS NULL")
+    lacks_payload = F.expr("raw_payload IS NULL AND staging_row_id IS NOT NULL")
+    wanting = failures.where(lacks_payload).drop("raw_payload")
+    fetched = join_sparse(payloads, wanting, ["target", *ROW])
     terms = definitions.selectExpr(
         "rule_code", "severity", "blocking", "remediation_guidance AS remediation"
     )
-    return union_all([of_rows, of_files]).join(terms, "rule_code")
+    complete = union_all([fetched, failures.where(~lacks_payload)])
+    return complete.join(F.broadcast(terms), "rule_code")
 
 
 def tally(staged: StagedRuns, failures: DataFrame, rules: Sequence[Rule]) -> DataFrame:

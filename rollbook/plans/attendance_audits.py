@@ -35,7 +35,7 @@ def completeness(marks: DataFrame, periods: DataFrame) -> DataFrame:
     stays, and flattening those again per school gives the head count of every day.
     """
     periods = periods.withColumnRenamed("school_year", "academic_year")
-    calendar = instructional_days(periods).drop("day_number")
+    calendar = F.broadcast(instructional_days(periods).drop("day_number"))
     stays = merged_periods(periods, [*_AT_SCHOOL, "academic_year"], "entry_date", "exit_date")
     head_counts = coverage(stays, ["school_key", "academic_year"], "first_day", "last_day")
     expected = join_covering(calendar, head_counts, ["academic_year"], _DAY)

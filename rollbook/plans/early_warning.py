@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollbook.operators.periods import merged_periods
-from rollbook.operators.relations import join_summary
 from rollbook.plans.attendance_audits import ABSENT_STATUSES
 from rollbook.plans.school_calendar import instructional_days
 
@@ -20,7 +19,7 @@ def absence_streaks(marks: DataFrame, periods: DataFrame, min_days: int = 3) ->
     absences = marks.where(F.col("attendance_status").isin(*ABSENT_STATUSES))
     nth_absence = F.row_number().over(Window.partitionBy(*_STAY).orderBy("day_number"))
     return (
-        absences.join(_school_days(periods), "instructional_date")
+        absences.join(F.broadcast(_school_days(periods)), "instructional_date")
         .withColumn("streak", F.col("day_number") - nth_absence)
         .groupBy(*_STAY, "streak")
         .agg(
@@ -47,7 +46,7 @@ def mobility(periods: DataFrame) -> DataFrame:
     )
     stays = merged_periods(periods, _STAY, "entry_date", "exit_date")
     return (
-        join_summary(stays, years, ["school_year"])
+        stays.join(F.broadcast(years), "school_year")
         .where("first_day <= ends AND last_day >= opens")
         .groupBy(*_STAY)
         .agg(

@@ -10,9 +10,6 @@ from rollbook.plans.versions import LINEAGE
 MINUTES_PER_DAY = 420
 PROFICIENT_LEVELS = ("meets_standard", "exceeds_standard")
 
-# Marks are stored by month, so that merging a delivery rewrites only the months it touches.
-MONTH_OF_MARK = "year(instructional_date) * 100 + month(instructional_date)"
-
 
 def is_proficient() -> Column:
     return F.col("performance_level").isin(*PROFICIENT_LEVELS)
@@ -22,7 +19,7 @@ def enrollment_periods(newest: DataFrame, salt: str) -> DataFrame:
     """The enrollment fact, followed by the ``school_year`` text that marts group by."""
     return newest.select(
         token(salt, "enrollment", "enrollment_id").alias("enrollment_key"),
-        *_who_and_where(salt),
+        *who_and_where(salt),
         stable_key("academic_year").alias("academic_year_key"),
         stable_key("source_system").alias("source_system_key"),
         date_key("entry_date").alias("entry_date_key"),
@@ -47,7 +44,7 @@ def daily_attendance(newest: DataFrame, salt: str) -> DataFrame:
     mark = token(salt, "attendance", "student_id", "school_id", "instructional_date")
     return newest.select(
         mark.alias("daily_attendance_key"),
-        *_who_and_where(salt),
+        *who_and_where(salt),
         stable_key("source_system").alias("source_system_key"),
         date_key("instructional_date").alias("attendance_date_key"),
         "instructional_date",
@@ -64,7 +61,7 @@ def assessments(newest: DataFrame, salt: str) -> DataFrame:
     """One row per test result, marked proficient or not."""
     return newest.select(
         token(salt, "assessment", "assessment_event_id").alias("assessment_key"),
-        *_who_and_where(salt),
+        *who_and_where(salt),
         stable_key("academic_year").alias("academic_year_key"),
         stable_key("source_system").alias("source_system_key"),
         date_key("assessment_date").alias("assessment_date_key"),
@@ -79,7 +76,8 @@ def assessments(newest: DataFrame, salt: str) -> DataFrame:
     )
 
 
-def _who_and_where(salt: str) -> list[Column]:
+def who_and_where(salt: str) -> list[Column]:
+    """The keys that stand for a row's student, district and school."""
     return [
         student_key(salt).alias("student_key"),
         stable_key("district_id").alias("district_key"),

@@ -1,45 +1,98 @@
 """What a merge into the facts has to look at, and what it did.
 
 New deliveries are not the only source of change: a reversed verdict or a new quarantine entry
-can bring back an older version of a mark from long ago. So instead of following the clock, a
-merge compares digests of the trusted marks with those that the last merge saw.
+can bring back an older version of a mark from long ago. So a merge does not follow the clock. It
+keeps a small index of which files have marks in which slices, notes beside it what the audit said
+of each file, and recomputes the slices of the files of which the audit now says something else.
+Staged marks are read only from the partitions that are new or hold such a slice.
 """
 
-from pyspark.sql import DataFrame
+import hashlib
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rollbook.operators.relations import union_all
+from rollbook.operators.sieve import join_sparse
 from rollbook.operators.trust import TrustGate
-from rollbook.plans.facts import MONTH_OF_MARK
-from rollbook.storage.tables import POSITION
+from rollbook.session import literal_rows
+from rollbook.storage.contents import UNPARTITIONED, Contents
+from rollbook.storage.tables import POSITION, WEEK_OF_MARK, Table
+
+# A slice is one week of one school. All versions of a mark lie in the same slice, so each can be
+# merged on its own.
+SLICE = ("school_id", "week")
+
+_FILE = ("run_id", "source_file_id")
+
 
-# A slice is one month of a sixteenth of a school's students. All versions of a mark lie in the
-# same slice, so each can be merged on its own.
-SLICE = ("school_id", "month", "student_group")
-_SLICE_COLUMNS = (f"{MONTH_OF_MARK} AS month", "pmod(xxhash64(student_id), 16) AS student_group")
+def editions(staged: Contents) -> dict[str, str]:
+    """For each partition, a text that changes with its folders, and so with its rows."""
 
+    def edition(partition: str) -> str:
+        return hashlib.sha256(str(sorted(staged.within([partition]).folders)).encode()).hexdigest()
 
-def slice_digests(staged_marks: DataFrame, gate: TrustGate) -> DataFrame:
-    """Per slice, a ``digest`` of which marks are trusted.
+    return {partition: edition(partition) for partition in staged.partitions}
+
+
+def index_marks(spark: SparkSession, table: Table, staged: Contents) -> DataFrame:
+    """Per ``partition`` with its ``edition``, file and slice: a digest of the ``marks`` there.
 
     A staged row is never edited, so its lineage stands for its content.
     """
-    lineage = F.xxhash64("staging_row_id", "run_id", *POSITION, "ingested_at")
-    per_file = (
-        gate.not_quarantined(staged_marks.selectExpr("*", *_SLICE_COLUMNS))
-        .groupBy("run_id", "source_file_id", *SLICE)
+    loose = staged.within([UNPARTITIONED])
+    placed = union_all(
+        [
+            loose.scan(spark).withColumn("partition", F.lit(UNPARTITIONED)),
+            staged.minus(loose).scan(spark).selectExpr("*", f"string({table.partition}) partition"),
+        ]
+    )
+    lineage = F.xxhash64("staging_row_id", "source_row_number", "ingested_at")
+    named = literal_rows(spark, editions(staged).items(), "partition string, edition string")
+    return (
+        placed.withColumn("week", F.expr(WEEK_OF_MARK))
+        .groupBy("partition", *_FILE, *SLICE)
         .agg(F.bit_xor(lineage).alias("marks"))
+        .join(F.broadcast(named), "partition")
     )
+
+
+def with_trust(index: DataFrame, gate: TrustGate) -> DataFrame:
+    """Add ``trust``: a digest of what the gate knows of the file, null if it admits none of it."""
+    held = gate.held_blocks.groupBy("source_file_id").agg(
+        F.bit_xor(F.xxhash64("block", "held_rows")).alias("held")
+    )
+    trust = """if(run_started_at IS NULL OR source_system IS NULL, NULL,
+        xxhash64(run_started_at, source_system, held)) AS trust"""
+    judged = gate.in_passed_runs(index, "left").join(held, "source_file_id", "left")
+    return judged.selectExpr(*index.columns, trust)
+
+
+def changed_slices(index: DataFrame, earlier: DataFrame) -> DataFrame:
+    """The slices whose trusted marks differ between two indexes, with the ``partitions`` now."""
+    state = F.when(F.col("trust").isNotNull(), F.xxhash64(*_FILE, "marks", "trust"))
     return (
-        gate.in_passed_runs(per_file)
+        union_all([index, earlier.drop("partition")])
         .groupBy(*SLICE)
-        .agg(F.bit_xor(F.xxhash64("marks", "run_started_at", "source_system")).alias("digest"))
+        .agg(
+            F.bit_xor(state).alias("difference"),
+            F.expr("collect_set(partition) FILTER (WHERE trust IS NOT NULL) AS partitions"),
+        )
+        .where("difference != 0")
+        .drop("difference")
     )
 
 
-def in_slices(staged_marks: DataFrame, slices: DataFrame) -> DataFrame:
-    """All versions of the marks in some slices."""
-    placed = staged_marks.selectExpr("*", *_SLICE_COLUMNS)
-    return placed.join(slices, list(SLICE), "left_semi").select(staged_marks.columns)
+def marks_in(slices: DataFrame, staged: Contents) -> DataFrame:
+    """The versions of the marks in :func:`changed_slices`, all trusted ones among them.
+
+    Only their partitions and weeks are fetched, of which the calendar has few.
+    """
+    places = slices.selectExpr("week", "explode(partitions) AS partition")
+    weeks, partitions = places.selectExpr("collect_set(week)", "collect_set(partition)").first()
+    rows = staged.within(partitions).scan(slices.sparkSession)
+    placed = rows.withColumn("week", F.expr(WEEK_OF_MARK)).where(F.col("week").isin(weeks))
+    return join_sparse(placed, slices, SLICE, "left_semi").select(rows.columns)
 
 
 def merge_changes(after: DataFrame, before: DataFrame, gate: TrustGate, key: str) -> DataFrame:

@@ -13,15 +13,14 @@ from rollbook.config.settings import BuildSettings
 from rollbook.errors import RequestError
 from rollbook.operators.trust import TrustGate
 from rollbook.plans import dimensions, facts, run_marts, student_marts
+from rollbook.plans.student_marts import SOURCE_IDS
 from rollbook.plans.versions import newest_versions
 from rollbook.storage import tables
+from rollbook.storage.batch import Batch
 from rollbook.storage.scratch import Scratch
 from rollbook.storage.store import Store
 from rollbook.storage.tables import Table
 
-# Up to about this size on disk, Spark broadcasts the few columns that the gate needs of a table.
-_SMALL_AUDIT_BYTES = 32 << 20
-
 DIMENSIONS = (
     Table("dim_academic_year", ("academic_year_key",)),
     Table("dim_date", ("date_key",)),
@@ -31,7 +30,7 @@ DIMENSIONS = (
     Table("dim_student", ("student_key",)),
 )
 FACTS = (
-    Table("fact_daily_attendance", ("daily_attendance_key",), partition=facts.MONTH_OF_MARK),
+    Table("fact_daily_attendance", ("daily_attendance_key",), partition=tables.WEEK_OF_MARK),
     Table("fact_enrollment", ("enrollment_key",)),
     Table("fact_assessment", ("assessment_key",)),
 )
@@ -59,28 +58,26 @@ class ModelSource(Protocol):
     def __getitem__(self, name: str, /) -> DataFrame: ...
 
 
-def trust_gate(store: Store, before: datetime | None = None) -> TrustGate:
+def trust_gate(store: Store | Batch, before: datetime | None = None) -> TrustGate:
     """The gate that the store's audit and quarantine make now, or made just ``before`` a time."""
 
     def history(table: Table, time_column: str) -> DataFrame:
         rows = store.read(table)
         return rows.where(F.col(time_column) < before) if before else rows
 
-    growing = (tables.SOURCE_FILES, tables.REJECTED_RECORDS)
     return TrustGate.from_audit(
         store.read(tables.SOURCE_FILES),
         history(tables.LOAD_RUNS, "started_at"),
         history(tables.QUALITY_RUNS, "started_at"),
         history(tables.REJECTED_RECORDS, "detected_at"),
         store.read(tables.QUALITY_RULES),
-        large=any(store.exceeds(table, _SMALL_AUDIT_BYTES) for table in growing),
     )
 
 
 class StoredModels:
     """The models as a build left them in a store."""
 
-    def __init__(self, store: Store):
+    def __init__(self, store: Store | Batch):
         self._store = store
 
     def __getitem__(self, name: str) -> DataFrame:
@@ -97,7 +94,9 @@ class Models:
     Each is planned on first use, all the way from staging, so Spark reads only what it needs.
     """
 
-    def __init__(self, source: Store, config: Config, settings: BuildSettings, **given: object):
+    def __init__(
+        self, source: Store | Batch, config: Config, settings: BuildSettings, **given: object
+    ):
         self.source = source
         self.config = config
         self.settings = settings
@@ -111,6 +110,11 @@ class Models:
         """The models that follow if the named ones are as given, such as read back from storage."""
         return type(self)(self.source, self.config, self.settings, **self._given | given)
 
+    def on_stored_facts(self, warehouse: Store | Batch) -> "Models":
+        """The models that follow from the facts that ``warehouse`` holds."""
+        given = self._given | {"stored": StoredModels(warehouse)}
+        return _OnStoredFacts(self.source, self.config, self.settings, **given)
+
     def keeping(self, scratch: Scratch, *names: str) -> Self:
         """The same models, with steps that several of them share computed now and only once."""
         kept = scratch.keep_each(self[name] for name in names)
@@ -185,14 +189,29 @@ class Models:
     def fact_assessment(self) -> DataFrame:
         return facts.assessments(self.newest("assessments"), self.settings.salt)
 
+    @cached_property
+    def _enrolled_source_marks(self) -> DataFrame:
+        """The enrolled marks under their source ids, which are a fraction of their keys' size.
+
+        One shuffle, by student and school, serves choosing versions, finding periods and summing.
+        The rules let a trusted file mark a student once a day, which bounds such a group.
+        """
+        together = self.trusted("attendance").repartition("student_id", "school_id")
+        marks = newest_versions(together, self.config.feed("attendance"))
+        periods = self.newest("enrollments").withColumnRenamed("academic_year", "school_year")
+        return student_marts.enrolled_marks(marks, periods, SOURCE_IDS)
+
+    def _keyed(self, rows: DataFrame) -> DataFrame:
+        return rows.select("*", *facts.who_and_where(self.settings.salt)).drop(*SOURCE_IDS)
+
     @cached_property
     def enrolled_marks(self) -> DataFrame:
-        return student_marts.enrolled_marks(self.fact_daily_attendance, self.enrollment_periods)
+        return self._keyed(self._enrolled_source_marks)
 
     @cached_property
     def student_attendance(self) -> DataFrame:
-        threshold = self.settings.chronic_absence_threshold
-        return student_marts.student_attendance(self.enrolled_marks, threshold)
+        marks, threshold = self._enrolled_source_marks, self.settings.chronic_absence_threshold
+        return self._keyed(student_marts.student_attendance(marks, threshold, SOURCE_IDS))
 
     @cached_property
     def group_attendance(self) -> DataFrame:
@@ -230,3 +249,28 @@ class Models:
             self.fact_assessment,
             self.settings.freshness_sla_hours,
         )
+
+
+class _OnStoredFacts(Models):
+    stored: StoredModels
+
+    @cached_property
+    def enrollment_periods(self) -> DataFrame:
+        return self.stored["enrollment_periods"]
+
+    @cached_property
+    def fact_daily_attendance(self) -> DataFrame:
+        return self.stored["fact_daily_attendance"]
+
+    @cached_property
+    def fact_assessment(self) -> DataFrame:
+        return self.stored["fact_assessment"]
+
+    @cached_property
+    def enrolled_marks(self) -> DataFrame:
+        return student_marts.enrolled_marks(self.fact_daily_attendance, self.enrollment_periods)
+
+    @cached_property
+    def student_attendance(self) -> DataFrame:
+        threshold = self.settings.chronic_absence_threshold
+        return student_marts.student_attendance(self.enrolled_marks, threshold)

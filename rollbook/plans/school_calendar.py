@@ -13,7 +13,8 @@ DAYS_PER_YEAR = 180
 def instructional_days(years: DataFrame) -> DataFrame:
     """Number the school days of each ``academic_year`` that is written like ``2025-2026``.
 
-    School starts on the last Monday of August and meets on weekdays outside the holidays.
+    School starts on the last Monday of August and meets on weekdays outside the holidays. Only
+    9,000 years can be written that way, so the calendar is always small enough to broadcast.
     """
     first_year = F.col("first_year")
     opening = nth_weekday(first_year, 8, "Mon", -1)

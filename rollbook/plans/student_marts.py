@@ -1,27 +1,40 @@
 """The marts on attendance and enrollment, by year, district, school and grade."""
 
 from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.functions.numbers import reaches_share
 from rollbook.functions.times import hours_between
-from rollbook.operators.periods import coverage, join_covering
+from rollbook.operators.periods import coverage
 from rollbook.plans.facts import MINUTES_PER_DAY
 
 GRAIN = ("school_year", "district_key", "school_key", "grade_level")
 
 
-def enrolled_marks(marks: DataFrame, periods: DataFrame) -> DataFrame:
+class Identity(NamedTuple):
+    """The columns that say whose a mark is, and where it was made."""
+
+    student: str
+    district: str
+    school: str
+
+
+KEYS = Identity("student_key", "district_key", "school_key")
+SOURCE_IDS = Identity("student_id", "district_id", "school_id")
+
+
+def enrolled_marks(marks: DataFrame, periods: DataFrame, by: Identity = KEYS) -> DataFrame:
     """The marks on days when their student was enrolled at their school, with year and grade.
 
     A mark counts once for each period that holds it. Instead of that many rows it gets the
     weight ``period_count``, so a student with countless periods cannot blow up the join.
     """
-    at_school = ["student_key", "school_key"]
+    at_school = [by.student, by.school]
     spans = coverage(periods, [*at_school, "school_year", "grade_level"], "entry_date", "exit_date")
-    return join_covering(marks, spans, at_school, "instructional_date")
+    return marks.join(spans, at_school).where("instructional_date BETWEEN first_day AND last_day")
 
 
 def is_chronically_absent(days: Column, minutes: Column, threshold: float) -> Column:
@@ -30,9 +43,9 @@ def is_chronically_absent(days: Column, minutes: Column, threshold: float) -> Co
     return reaches_share(possible - minutes, possible, threshold)
 
 
-def student_attendance(enrolled: DataFrame, threshold: float) -> DataFrame:
+def student_attendance(enrolled: DataFrame, threshold: float, by: Identity = KEYS) -> DataFrame:
     """Each student's totals in each group, and whether they were chronically absent there."""
-    totals = enrolled.groupBy(*GRAIN, "student_key").agg(
+    totals = enrolled.groupBy("school_year", "grade_level", *by).agg(
         F.sum("period_count").alias("days"),
         F.expr("sum(period_count * minutes_attended) AS minutes"),
         F.max("ingested_at").alias("ingested_at"),

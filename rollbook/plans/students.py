@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.functions.keys import student_key
+from rollbook.functions.keys import secret, student_key
 from rollbook.functions.text import is_filled
 from rollbook.functions.times import utc_date
 from rollbook.operators.components import least_connected
@@ -63,7 +63,8 @@ def link_identities(roster: DataFrame, salt: str) -> DataFrame:
     )
     seen = checkpoint(
         roster.where(is_filled("student_id"))
-        .select(student_key(salt).alias("node"), F.explode(clues).alias("clue"))
+        .select(student_key(salt).alias("node"), clues.alias("clues"))
+        .select("node", F.explode("clues").alias("clue"))
         .distinct()
     )
     shared = seen.groupBy("clue").agg(F.min("node").alias("root"), F.count("*").alias("ids"))
@@ -85,4 +86,4 @@ def _clue(salt: str, needed: list[str], *parts: Column | str) -> Column:
     filled = F.lit(True)
     for name in needed:
         filled &= is_filled(name)
-    return F.when(filled, F.sha2(F.to_json(F.struct(F.lit(salt), *parts)), 256))
+    return F.when(filled, F.sha2(F.to_json(F.struct(secret(salt), *parts)), 256))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.config import default_config
 from rollbook.config.settings import BuildSettings
-from rollbook.jobs import flow, warehouse
+from rollbook.jobs import events, flow, warehouse
 from rollbook.plans.models import FACTS, MODEL_TABLES, Models, trust_gate
 from rollbook.plans.student_marts import GRAIN
 from rollbook.plans.suites import STUDENT_LEVEL
@@ -25,9 +25,16 @@ def ingest_and_stage(spark: SparkSession, folder: str) -> DataFrame:
 
 def files_to_marts(spark: SparkSession, folder: str, settings: BuildSettings = DEMO) -> DataFrame:
     """Take the deliveries through every job, and give the attendance figures that come out."""
-    store = workspace.intake_store(spark, folder)
-    inbox = workspace.read_table(spark, folder, INBOX_FILES)
-    flow.files_to_marts(store, default_config(), settings, inbox)
+    return attendance_figures(_after_all_jobs(spark, folder, settings))
+
+
+def job_event_log(spark: SparkSession, folder: str, settings: BuildSettings = DEMO) -> DataFrame:
+    """Take the deliveries through every job, and give what the jobs logged on the way."""
+    return events.read_log(_after_all_jobs(spark, folder, settings)).drop("time")
+
+
+def attendance_figures(store: Store) -> DataFrame:
+    """The stored attendance mart without its times."""
     return store.read(MODEL_TABLES["mart_attendance_summary"]).select(
         *GRAIN,
         "enrolled_student_count",
@@ -81,4 +88,11 @@ def rotate_token_salt(spark: SparkSession, folder: str, new_salt: str = "next-sa
     with store.batch() as batch:
         warehouse.write_models(batch, old, tokenised, full_refresh=True)
     new = Models(store, old.config, replace(old.settings, salt=new_salt))
-    return warehouse.rotate_salt(new, store)
+    return warehouse.rotate_salt(new, store).evidence
+
+
+def _after_all_jobs(spark: SparkSession, folder: str, settings: BuildSettings) -> Store:
+    store = workspace.intake_store(spark, folder)
+    inbox = workspace.read_table(spark, folder, INBOX_FILES)
+    flow.files_to_marts(store, default_config(), settings, inbox)
+    return store

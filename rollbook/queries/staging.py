@@ -96,4 +96,4 @@ def _files_of(inbox: DataFrame, feed: Feed) -> DataFrame:
 
 
 def _listing(inbox: DataFrame) -> DataFrame:
-    return inbox.selectExpr("inbox_file_id AS source_file_id", "delivery_id AS run_id", "file_name")
+    return inbox.selectExpr("inbox_file_id AS source_file_id", "file_name")

@@ -1,29 +1,38 @@
-"""Each streaming job backfilled from an exported table, and what it has stored at the end."""
+"""Each streaming job backfilled from an exported table, and what it has stored at the end.
+
+A stream takes whole files, so the table is first copied with each of its splits cut into ``cuts``
+files. With ``cuts=0``, an export of many files is streamed as it is.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.config import default_config
+from rollbook.config.settings import BuildSettings
 from rollbook.jobs import staging
 from rollbook.queries import workspace
+from rollbook.queries.flows import attendance_figures
 from rollbook.queries.workspace import DEMO
 from rollbook.storage import tables
 from rollbook.storage.scratch import folder_writer
 from rollbook.streaming import attendance, files
+from rollbook.streaming.deliveries import RecordedDeliveries
 from rollbook.streaming.runner import BACKFILL_BATCHES, StreamJob
 
+CUTS = BACKFILL_BATCHES
+
 
-def stream_file_intake(spark: SparkSession, folder: str) -> DataFrame:
+def stream_file_intake(spark: SparkSession, folder: str, cuts: int = CUTS) -> DataFrame:
     """Land files as they arrive; give each content with its arrivals and its one landed copy."""
     job = files.FileIntake(workspace.intake_store(spark, folder), default_config())
-    _backfill(job, folder)
+    _backfill(job, folder, cuts)
     return job.contents()
 
 
-def stream_load_staging(spark: SparkSession, folder: str) -> DataFrame:
+def stream_load_staging(spark: SparkSession, folder: str, cuts: int = CUTS) -> DataFrame:
     """Stage files as they arrive; give the stored files and rows per sender and dataset."""
     store, config = workspace.empty_store(spark), default_config()
-    inbox = _backfill(files.FileStaging(store, config), folder)
+    inbox = _backfill(files.FileStaging(store, config), folder, cuts)
     return (
         staging.outcomes(store)
         .select("source_file_id", "dataset", "status")
@@ -39,28 +48,28 @@ def stream_load_staging(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def stream_attendance_rules(spark: SparkSession, folder: str) -> DataFrame:
+def stream_attendance_rules(spark: SparkSession, folder: str, cuts: int = CUTS) -> DataFrame:
     """Check marks as they arrive; give the entries of a quarantine that started empty."""
     config = default_config()
     known = [*map(tables.staged, config.feeds), tables.SOURCE_FILES]
     store = workspace.history_store(spark, folder, known)
-    _backfill(attendance.AttendanceRules(store, config), folder)
+    _backfill(attendance.AttendanceRules(store, config), folder, cuts)
     codes = store.read(tables.QUALITY_RULES).select("rule_id", "rule_code")
     entries = store.read(tables.REJECTED_RECORDS).join(codes, "rule_id")
     return entries.select("run_id", *tables.POSITION, "rule_code")
 
 
-def stream_duplicate_attendance(spark: SparkSession, folder: str) -> DataFrame:
+def stream_duplicate_attendance(spark: SparkSession, folder: str, cuts: int = CUTS) -> DataFrame:
     """Find the days that a file marks twice, even if the copies arrive in different batches."""
     store = workspace.empty_store(spark)
-    _backfill(attendance.RepeatedMarks(store, default_config()), folder)
+    _backfill(attendance.RepeatedMarks(store, default_config()), folder, cuts)
     return store.read(attendance.REPEATED_MARKS)
 
 
-def stream_attendance_upsert(spark: SparkSession, folder: str) -> DataFrame:
+def stream_attendance_upsert(spark: SparkSession, folder: str, cuts: int = CUTS) -> DataFrame:
     """Merge marks that arrive out of order; give the version that the fact ends up with."""
     store = workspace.history_store(spark, folder)
-    _backfill(attendance.AttendanceFact(store, default_config(), DEMO), folder)
+    _backfill(attendance.AttendanceFact(store, default_config(), DEMO), folder, cuts)
     return store.read(attendance.FACT).select(
         "daily_attendance_key",
         "instructional_date",
@@ -72,23 +81,33 @@ def stream_attendance_upsert(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def stream_daily_attendance(spark: SparkSession, folder: str) -> DataFrame:
+def stream_daily_attendance(spark: SparkSession, folder: str, cuts: int = CUTS) -> DataFrame:
     """Keep each school's daily figures live; give them as they stand at the end."""
     store = workspace.history_store(spark, folder)
-    _backfill(attendance.DailyAttendance(store, default_config(), DEMO), folder)
+    _backfill(attendance.DailyAttendance(store, default_config(), DEMO), folder, cuts)
     return store.read(attendance.DAILY_FIGURES)
 
 
-def _backfill(job: StreamJob, folder: str) -> DataFrame:
-    """Run a job over its exported table, and return that table.
-
-    A stream takes whole files. A table in too few of them for several batches is cut up first.
-    """
-    spark, path = job.store.spark, workspace.table_path(folder, job.source)
-    rows = workspace.read_table(spark, folder, job.source)
-    if len(rows.inputFiles()) < BACKFILL_BATCHES:
+def stream_deliveries_to_marts(
+    spark: SparkSession,
+    folder: str,
+    settings: BuildSettings = DEMO,
+    batches: int = BACKFILL_BATCHES,
+) -> DataFrame:
+    """Carry deliveries to the marts in their order of arrival; give the final attendance."""
+    store = workspace.intake_store(spark, folder)
+    inbox = workspace.read_table(spark, folder, tables.INBOX_FILES)
+    RecordedDeliveries(store, default_config(), settings, inbox).replay(batches)
+    return attendance_figures(store)
+
+
+def _backfill(job: StreamJob, folder: str, cuts: int) -> DataFrame:
+    """Run a job over its exported table, and return that table."""
+    path = workspace.table_path(folder, job.source)
+    rows = workspace.read_table(job.store.spark, folder, job.source)
+    if cuts:
         path = f"{job.store.root}/arrivals"
-        pieces = BACKFILL_BATCHES * spark.sparkContext.defaultParallelism
-        folder_writer(rows).option("maxRecordsPerFile", rows.count() // pieces + 1).parquet(path)
+        dealt = rows.withColumn("cut", F.pmod(F.xxhash64(rows.columns[0]), cuts))
+        folder_writer(dealt).partitionBy("cut").parquet(path)
     job.backfill(path)
     return rows

@@ -1,6 +1,5 @@
 """The private store, and the default parameters, that a query works with."""
 
-import uuid
 from collections.abc import Mapping, Sequence
 from datetime import UTC, datetime
 
@@ -11,7 +10,6 @@ from rollbook.config.settings import BuildSettings
 from rollbook.plans.models import Models
 from rollbook.storage import tables
 from rollbook.storage.contents import Contents
-from rollbook.storage.scratch import shared_folder
 from rollbook.storage.store import Store
 from rollbook.storage.tables import Table
 
@@ -33,8 +31,8 @@ def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
 
 
 def empty_store(spark: SparkSession, seed: Mapping[str, Contents] | None = None) -> Store:
-    """A new store on shared storage, holding nothing but ``seed``."""
-    return Store(spark, f"{shared_folder(spark)}/rollbook-{uuid.uuid4().hex}", seed)
+    """A private store that holds nothing but ``seed``, and lasts as long as the application."""
+    return Store(spark, seed=seed)
 
 
 def intake_store(spark: SparkSession, folder: str) -> Store:

@@ -20,6 +20,8 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Staged files compress about fifteen-fold, so even a small one is worth several tasks.
     "spark.sql.files.openCostInBytes": "1m",
+    # A few years of weekly folders are listed faster than a job for listing them starts.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
     # Jobs run many plans. These three cut the time that is spent on each before it starts.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.ui.explainMode": "simple",

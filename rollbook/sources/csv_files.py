@@ -4,12 +4,15 @@ Spark's CSV reader matches columns by position, drops blank lines and repairs br
 which would lose exactly what has to be reported. So records are cut with regular expressions.
 """
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.config.feeds import Feed
 from rollbook.functions.text import matches_whole, text_array
-from rollbook.sources.layout import header_fault, normalized, with_text
+from rollbook.sources.layout import PIECE, header_fault, normalized, with_text
+from rollbook.sources.pieces import Cutter
 
 FIRST_ROW_NUMBER = 2
 
@@ -18,6 +21,8 @@ FIRST_ROW_NUMBER = 2
 _VALUE = r'(?:"(?:[^"]++|"")*+"|(?!")[^,\r\n]*+)'
 _RECORD = rf"(?!\z)({_VALUE}(?:,{_VALUE})*+)(?:\r\n|\n|\r|\z)"
 
+CUTTER = Cutter(re.compile(rf"{_VALUE}(?:,{_VALUE})*+(?:\r\n|\n|\r)".encode()), has_header=True)
+
 
 def split(files: DataFrame, feed: Feed) -> DataFrame:
     """One row per file with its ``fault``, header and array of records."""
@@ -29,7 +34,7 @@ def split(files: DataFrame, feed: Feed) -> DataFrame:
         .withColumn("header", normalized(F.col("names"), feed))
         .withColumn("lines", F.regexp_extract_all(text, F.lit(rf"\G{_RECORD}"), 1))
         .select(
-            "source_file_id",
+            *PIECE,
             F.coalesce(
                 "text_fault", F.when(malformed, "malformed"), header_fault(F.col("header"), feed)
             ).alias("fault"),

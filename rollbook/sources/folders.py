@@ -1,41 +1,62 @@
-"""Delivery folders and the raw area, listed, read and written by the executors."""
+"""Delivery folders and the raw area, listed, read and written by the executors.
 
-from collections.abc import Callable
+Only paths are shuffled here. The bytes of a file stay in the task that opens it.
+"""
+
+import zlib
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import suppress
 from functools import partial
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from rollbook.errors import RequestError
 from rollbook.functions.keys import audit_id
-from rollbook.operators.relations import over_all_cores
+from rollbook.operators.relations import spread
 from rollbook.session import literal_rows
-from rollbook.sources import objects
+from rollbook.sources import objects, pieces
+from rollbook.sources.objects import Folder
 from rollbook.storage.files import Location
 
 # The file helpers travel with the tasks, so executors need no copy of Rollbook.
 cloudpickle.register_pickle_by_value(objects)
+cloudpickle.register_pickle_by_value(pieces)
+
+PIECE_BYTES = 16 << 20
 
+_ENTRY = "path string, is_file boolean, modified_at timestamp"
+_PIECE = "path string, offset long, size long, crc long, records_before long, head binary"
 
-def read_deliveries(spark: SparkSession, inbox: str) -> DataFrame:
-    """Read ``<inbox>/<job name>/<delivery>/<file>`` as rows of the ``inbox_files`` table.
 
-    A file's modification time is its time of delivery, and a rewritten file is a new arrival.
+def read_deliveries(
+    spark: SparkSession, inbox: str, manifest_name: str, only: DataFrame | None = None
+) -> DataFrame:
+    """List and fingerprint ``<inbox>/<job name>/<delivery>/<file>``, whatever their size.
+
+    The rows are those of the ``inbox_files`` table, except that only a manifest has its
+    ``content``; every file says where it can be read instead. ``only`` has the ``path`` of some
+    delivery folders below the inbox. A file's modification time is its time of delivery, and a
+    rewritten file is a new arrival.
     """
     location = Location(spark, inbox)
     if not location.exists():
         raise RequestError(f"the inbox {inbox} does not exist")
     uri = location.uri()
-    files = _files_below(spark, uri, levels=2, recursive=False)
-    return _read(files, uri).select(
-        audit_id("path", "modified_at", "content").alias("inbox_file_id"),
+    folders = _folders_below(spark, uri, 2) if only is None else spread(only, "path")
+    return _measured(_inside(folders, uri).where("is_file"), uri, manifest_name).select(
+        audit_id("path", "modified_at", "sha256_checksum").alias("inbox_file_id"),
         audit_id(F.substring_index("path", "/", 2)).alias("delivery_id"),
         F.substring_index("path", "/", 1).alias("job_name"),
         F.substring_index("path", "/", -1).alias("file_name"),
         F.col("modified_at").alias("delivered_at"),
         "content",
+        "sha256_checksum",
+        "file_size_bytes",
+        F.struct(F.lit(uri).alias("root"), "path").alias("origin"),
     )
 
 
@@ -46,59 +67,113 @@ class RawArea:
     """
 
     def __init__(
-        self, spark: SparkSession, store_root: str, put: Callable[..., None] = objects.Folder.put
+        self,
+        spark: SparkSession,
+        store_root: str,
+        put: Callable[..., None] = Folder.put,
+        piece_bytes: int = PIECE_BYTES,
     ):
         self._spark = spark
         self._uri = Location(spark, f"{store_root}/raw").uri()
         self._put = put
+        self._piece_bytes = piece_bytes
 
     def upload(self, files: DataFrame) -> DataFrame:
-        """Store ``content`` at ``object_path`` and give ``upload_error`` in its place.
+        """Store each file's ``content``, or copy it from its ``origin``, at its ``object_path``.
 
-        This happens when the result is computed. Computing it again is harmless, so lost tasks
-        can be retried. Files that claim one path meet in one task and cannot race for it.
+        Gives ``inbox_file_id`` and ``upload_error``. The work happens when that is computed, and
+        doing it again is harmless, so lost tasks can be retried. A file whose path is
+        ``contested`` by an earlier one goes beside it, so that no two tasks race for a place.
         """
-        columns = StructType([*files.drop("content").schema]).add("upload_error", "string")
-        store = partial(objects.put_objects, self._uri, self._put)
-        return over_all_cores(files, "object_path").mapInArrow(store, columns)
-
-    def fetch(self, files: DataFrame) -> DataFrame:
-        """Add the ``content`` stored at ``object_path``, verified against ``sha256_checksum``."""
-
-        def get(folder: objects.Folder, row: dict) -> bytes:
-            return folder.get(row["object_path"], row["sha256_checksum"])
-
-        return _with_content(over_all_cores(files, "object_path"), self._uri, get)
+        put = self._put
+
+        def store(raw: Folder, file: dict) -> Iterator[dict]:
+            checksum, origin, error = file["sha256_checksum"], file.get("origin"), None
+            places = objects.places(file["object_path"], checksum)[file["contested"] :]
+            try:
+                if origin:
+                    put(raw, places, checksum, Folder(origin["root"]).chunks(origin["path"]))
+                else:
+                    put(raw, places, checksum, [file["content"]])
+            except OSError as failure:
+                error = str(failure)
+            yield {"upload_error": error, "content": None}
+
+        return _map(files, self._uri, store, "inbox_file_id long, upload_error string")
+
+    def fetch(self, files: DataFrame, cutter: pieces.Cutter) -> DataFrame:
+        """Read landed files in pieces: ``source_file_id, run_id, records_before, content``.
+
+        One pass streams each file, to verify its checksum and to find where its records end. The
+        pieces are then read all over the cluster. A file that cannot be read so gives a piece
+        with a ``fetch_fault``: ``unreadable`` if the copy is gone or altered, else ``malformed``.
+        """
+        size = self._piece_bytes
+
+        def cut(raw: Folder, file: dict) -> list[dict]:
+            for path in objects.places(file["object_path"], file["sha256_checksum"]):
+                chunks = objects.verified(raw.chunks(path, size), file["sha256_checksum"])
+                try:
+                    return [piece._asdict() | {"path": path} for piece in cutter.pieces(chunks)]
+                except pieces.RecordTooLong:
+                    return [{"fetch_fault": "malformed"}]
+                except OSError:
+                    continue
+            return [{"fetch_fault": "unreadable"}]
+
+        def read(raw: Folder, piece: dict) -> list[dict]:
+            if not piece["fetch_fault"]:
+                with suppress(OSError):
+                    content = raw.read(piece["path"], piece["offset"], piece["size"])
+                    if zlib.crc32(content) == piece["crc"]:
+                        return [{"content": piece["head"] + content}]
+            return [{"content": b"", "fetch_fault": piece["fetch_fault"] or "unreadable"}]
+
+        file = "source_file_id long, run_id long, fetch_fault string"
+        planned = _map(spread(files, "source_file_id"), self._uri, cut, f"{file}, {_PIECE}")
+        dealt = spread(planned, "source_file_id", "offset")
+        return _map(dealt, self._uri, read, f"{file}, records_before long, content binary")
 
     def inventory(self) -> DataFrame:
-        """``path``, ``source_system`` and ``sha256_checksum`` of all that is really stored."""
-        files = _files_below(self._spark, self._uri, levels=3, recursive=True)
-        complete = files.where(~F.col("path").contains("/.draft-"))
-        return _read(complete, self._uri).selectExpr(
-            "path",
+        """``object_path``, ``source_system`` and ``sha256_checksum`` of all that is stored."""
+        files = _inside(_folders_below(self._spark, self._uri, 3), self._uri, recursive=True)
+        complete = files.where("is_file AND NOT contains(path, '/.draft-')")
+        plain = "replace(path, '.' || coalesce(sha256_checksum, '/'), '')"
+        return _measured(complete, self._uri).selectExpr(
+            f"coalesce(try_url_decode(replace({plain}, '+', '%2B')), path) AS object_path",
             "substring_index(path, '/', 1) AS source_system",
-            "sha2(content, 256) AS sha256_checksum",
+            "sha256_checksum",
         )
 
 
-def _files_below(spark: SparkSession, uri: str, levels: int, recursive: bool) -> DataFrame:
-    """The files in the folders ``levels`` below a root. Each level is listed in parallel."""
-
-    def inside(folders: DataFrame, deep: bool) -> DataFrame:
-        return folders.mapInArrow(partial(objects.list_entries, uri, deep), objects.ENTRY_COLUMNS)
-
+def _folders_below(spark: SparkSession, uri: str, levels: int) -> DataFrame:
+    """The folders so many levels below a root. Each level is listed in parallel."""
     folders = literal_rows(spark, [("",)], "path string")
     for _ in range(levels):
-        folders = over_all_cores(inside(folders, False).where("NOT is_file"), "path")
-    return inside(folders, recursive).where("is_file")
+        folders = spread(_inside(folders, uri).where("NOT is_file"), "path")
+    return folders
+
+
+def _inside(folders: DataFrame, uri: str, recursive: bool = False) -> DataFrame:
+    return _map(folders, uri, lambda root, folder: root.entries(folder["path"], recursive), _ENTRY)
+
+
+def _measured(files: DataFrame, uri: str, wanted_name: str | None = None) -> DataFrame:
+    """Add each file's checksum and size, null if it cannot be read, and one name's content."""
 
+    def measure(root: Folder, file: dict) -> list[dict]:
+        with suppress(OSError):
+            checksum, size = root.measure(path := file["path"])
+            content = root.read(path, 0, size) if path.rpartition("/")[2] == wanted_name else None
+            return [{"sha256_checksum": checksum, "file_size_bytes": size, "content": content}]
+        return [{}]
 
-def _read(files: DataFrame, uri: str) -> DataFrame:
-    """Add the ``content`` of the file at each ``path``; null if it cannot be read."""
-    spread = over_all_cores(files, "path")
-    return _with_content(spread, uri, lambda folder, row: folder.read(row["path"]))
+    columns = f"{_ENTRY}, sha256_checksum string, file_size_bytes long, content binary"
+    return _map(spread(files, "path"), uri, measure, columns)
 
 
-def _with_content(files: DataFrame, uri: str, fetch: Callable) -> DataFrame:
-    columns = StructType([*files.schema]).add("content", "binary")
-    return files.mapInArrow(partial(objects.add_content, uri, fetch), columns)
+def _map(
+    rows: DataFrame, uri: str, work: Callable[[Folder, dict], Iterable[dict]], columns: str
+) -> DataFrame:
+    schema = to_arrow_schema(StructType.fromDDL(columns))
+    return rows.mapInArrow(partial(objects.for_each_row, uri, work, schema), columns)

@@ -1,15 +1,20 @@
 """JSON Lines files. Every line brings its own column names."""
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.config.feeds import Feed
 from rollbook.functions.payloads import json_members, plain_record, written_values
 from rollbook.functions.text import text_array
-from rollbook.sources.layout import header_fault, normalized, with_text
+from rollbook.sources.layout import PIECE, header_fault, normalized, with_text
+from rollbook.sources.pieces import Cutter
 
 FIRST_ROW_NUMBER = 1
 
+CUTTER = Cutter(re.compile(rb"[^\r\n]*+(?:\r\n|\n|\r)"))
+
 # The start of a value that parsing would respell: a fraction, exponent, -0, array or object.
 _RESPELLED = r'"\s*+:\s*+(?:[\[{]|-0|-?[0-9]++[.eE])'
 
@@ -31,7 +36,7 @@ def split(files: DataFrame, feed: Feed) -> DataFrame:
         with_text(files)
         .withColumn("lines", F.split(F.expr(_UNIFORM), "\n"))
         .select(
-            "source_file_id",
+            *PIECE,
             F.coalesce("text_fault", no_usable_line).alias("fault"),
             F.expr("CAST(NULL AS array<string>) AS names"),
             F.expr("CAST(NULL AS array<string>) AS header"),

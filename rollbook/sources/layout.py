@@ -6,11 +6,14 @@ from pyspark.sql import functions as F
 from rollbook.config.feeds import Feed
 from rollbook.functions.text import normalize_name, text_array
 
+# What says of some bytes which file they are of, and where in it they stand.
+PIECE = ("source_file_id", "run_id", "records_before", "fetch_fault")
+
 
 def with_text(files: DataFrame) -> DataFrame:
     """Replace ``content`` by ``text`` without a byte-order mark, and name any ``text_fault``."""
     text = "CAST(if(startswith(content, X'EFBBBF'), substr(content, 4), content) AS string)"
-    return files.selectExpr("source_file_id", f"{text} AS text").selectExpr(
+    return files.selectExpr(*PIECE, f"{text} AS text").selectExpr(
         "*",
         """CASE WHEN text = '' THEN 'empty'
                 WHEN NOT is_valid_utf8(text) THEN 'bad_encoding' END AS text_fault""",

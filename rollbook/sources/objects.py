@@ -1,26 +1,20 @@
-"""Listing, reading and writing whole files from inside tasks.
+"""Listing, hashing, copying and reading files from inside tasks, a few megabytes at a time.
 
-Spark has no writer for raw bytes, and its binary reader hides empty files and stops at
-unreadable ones. Paths are relative to a root URI. This imports nothing else from Rollbook.
+Spark has no writer for raw bytes, and its binary reader hides empty files, stops at unreadable
+ones and holds each file whole. Paths are relative to a root URI.
 """
 
 import hashlib
 import posixpath
 import re
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 from pyarrow import fs
 
-Batches = Iterator[pa.RecordBatch]
-
-ENTRY_COLUMNS = "path string, is_file boolean, modified_at timestamp"
-
-_ENTRY_SCHEMA = pa.schema(
-    {"path": pa.string(), "is_file": pa.bool_(), "modified_at": pa.timestamp("us", "UTC")}
-)
-_BYTES_PER_BATCH = 32 << 20
+_CHUNK_BYTES = 8 << 20
+_ROWS_PER_BATCH = 1000
 
 
 class Folder:
@@ -30,92 +24,88 @@ class Folder:
         self._fs, root = fs.FileSystem.from_uri(re.sub(r"\As3[an]:", "s3:", uri))
         self._root = root.rstrip("/") + "/"
 
-    def entries(self, path: str, recursive: bool) -> pa.RecordBatch:
-        """What lies in the folder ``path``, as ``ENTRY_COLUMNS``."""
-        found = self._fs.get_file_info(fs.FileSelector(self._root + path, True, recursive))
-        paths = [entry.path.removeprefix(self._root) for entry in found]
-        details = [[entry.is_file for entry in found], [entry.mtime for entry in found]]
-        return pa.record_batch([paths, *details], schema=_ENTRY_SCHEMA)
-
-    def read(self, path: str) -> bytes | None:
-        """The bytes of a file; None if it cannot be read."""
+    def entries(self, path: str, recursive: bool) -> Iterator[dict]:
+        """What lies in the folder ``path``."""
+        for entry in self._fs.get_file_info(fs.FileSelector(self._root + path, True, recursive)):
+            relative = entry.path.removeprefix(self._root)
+            yield {"path": relative, "is_file": entry.is_file, "modified_at": entry.mtime}
+
+    def chunks(self, path: str, size: int = _CHUNK_BYTES) -> Iterator[bytes]:
+        """A file's bytes in order."""
+        with self._fs.open_input_stream(self._root + path, compression=None) as stream:
+            while chunk := stream.read(size):
+                yield chunk
+
+    def read(self, path: str, offset: int, size: int) -> bytes:
+        """A stretch of a file."""
+        with self._fs.open_input_file(self._root + path) as file:
+            return file.read_at(size, offset)
+
+    def measure(self, path: str) -> tuple[str, int]:
+        """A file's SHA-256 and size."""
+        digest, size = hashlib.sha256(), 0
+        for chunk in self.chunks(path):
+            digest.update(chunk)
+            size += len(chunk)
+        return digest.hexdigest(), size
+
+    def put(self, candidates: Iterable[str], checksum: str, chunks: Iterable[bytes]) -> None:
+        """Store bytes at the first free path, unless one holds them already. Never overwrites."""
+        for path in candidates:
+            if not self._fs.get_file_info(self._root + path).is_file:
+                return self._create(self._root + path, verified(chunks, checksum))
+            if self.measure(path)[0] == checksum:
+                return None
+        raise FileExistsError("other content is stored under this name")
+
+    def _create(self, target: str, chunks: Iterable[bytes]) -> None:
+        parent = posixpath.dirname(target)
+        draft = f"{parent}/.draft-{uuid.uuid4().hex}"
+        self._fs.create_dir(parent)
         try:
-            return self._read(self._root + path)
+            with self._fs.open_output_stream(draft, compression=None) as stream:
+                for chunk in chunks:
+                    stream.write(chunk)
         except OSError:
-            return None
-
-    def put(self, object_path: str, checksum: str, content: bytes) -> None:
-        """Store an object unless it is there already. Nothing is ever overwritten."""
-        for target in self._places(object_path, checksum):
-            if not self._fs.get_file_info(target).is_file:
-                parent = posixpath.dirname(target)
-                draft = f"{parent}/.draft-{uuid.uuid4().hex}"
-                self._fs.create_dir(parent)
-                with self._fs.open_output_stream(draft, compression=None) as stream:
-                    stream.write(content)
-                self._fs.move(draft, target)
-                return
-            if self._read(target) == content:
-                return
-        raise FileExistsError(f"other content is stored at {object_path}")
-
-    def get(self, object_path: str, checksum: str) -> bytes:
-        """The stored bytes that have this checksum."""
-        for place in self._places(object_path, checksum):
-            if self._fs.get_file_info(place).is_file:
-                content = self._read(place)
-                if hashlib.sha256(content).hexdigest() == checksum:
-                    return content
-        raise FileNotFoundError(f"the landed copy of {object_path} is gone or was altered")
-
-    def _places(self, object_path: str, checksum: str) -> tuple[str, str]:
-        """An object's place, and the one beside it for a second version under the same path.
-
-        Senders choose parts of the path, so anything that could lead out of the root is escaped.
-        """
-        unsafe = r"[%\\\x00-\x1f]|(?<![^/])[./]"
-        place = self._root + re.sub(unsafe, lambda found: f"%{ord(found[0]):02X}", object_path)
-        return place, f"{place}.{checksum}"
-
-    def _read(self, place: str) -> bytes:
-        with self._fs.open_input_file(place) as stream:
-            return stream.read()
-
-
-def list_entries(uri: str, recursive: bool, batches: Batches) -> Batches:
-    """Replace each folder's ``path`` by the entries inside it."""
-    folder = Folder(uri)
-    for batch in batches:
-        for path in batch["path"].to_pylist():
-            yield folder.entries(path, recursive)
-
-
-def add_content(
-    uri: str, fetch: Callable[[Folder, dict], bytes | None], batches: Batches
-) -> Batches:
-    """Append a ``content`` column, holding only a few megabytes of files at a time."""
-    folder = Folder(uri)
-    for batch in batches:
-        contents, size = [], 0
-        for end, row in enumerate(batch.to_pylist(), start=1):
-            contents.append(fetch(folder, row))
-            size += len(contents[-1] or b"")
-            if size >= _BYTES_PER_BATCH or end == batch.num_rows:
-                rows = batch.slice(end - len(contents), len(contents))
-                yield rows.append_column("content", pa.array(contents, pa.binary()))
-                contents, size = [], 0
-
-
-def put_objects(uri: str, put: Callable[..., None], batches: Batches) -> Batches:
-    """Store each row's ``content`` and replace it by ``upload_error``, null on success."""
-    folder = Folder(uri)
+            self._fs.delete_file(draft)
+            raise
+        self._fs.move(draft, target)
+
+
+def verified(chunks: Iterable[bytes], checksum: str) -> Iterator[bytes]:
+    """The same chunks, and an error at their end if together they have another SHA-256."""
+    digest = hashlib.sha256()
+    for chunk in chunks:
+        digest.update(chunk)
+        yield chunk
+    if digest.hexdigest() != checksum:
+        raise OSError("the file has changed since its checksum was taken")
+
+
+def places(object_path: str, checksum: str) -> tuple[str, str]:
+    """An object's place, and the one beside it for a further version under the same path.
+
+    Senders choose parts of the path, so anything that could lead out of the root is escaped.
+    """
+    unsafe = r"[%\\\x00-\x1f]|(?<![^/])[./]"
+    place = re.sub(unsafe, lambda found: f"%{ord(found[0]):02X}", object_path)
+    return place, f"{place}.{checksum}"
+
+
+def for_each_row(
+    uri: str,
+    work: Callable[[Folder, dict], Iterable[dict]],
+    schema: pa.Schema,
+    batches: Iterator[pa.RecordBatch],
+) -> Iterator[pa.RecordBatch]:
+    """Give each row once for every result of ``work``, whose values go over the row's own."""
+    folder, rows, size = Folder(uri), [], 0
     for batch in batches:
-        errors = []
-        for values in zip(batch["object_path"], batch["sha256_checksum"], batch["content"]):
-            try:
-                put(folder, *(value.as_py() for value in values))
-                errors.append(None)
-            except OSError as error:
-                errors.append(str(error))
-        rows = batch.drop_columns("content")
-        yield rows.append_column("upload_error", pa.array(errors, pa.string()))
+        for row in batch.to_pylist():
+            for result in work(folder, row):
+                rows.append(row | result)
+                size += len(rows[-1].get("content") or b"")
+                if size >= _CHUNK_BYTES or len(rows) >= _ROWS_PER_BATCH:
+                    yield pa.RecordBatch.from_pylist(rows, schema)
+                    rows, size = [], 0
+    yield pa.RecordBatch.from_pylist(rows, schema)

@@ -1,10 +1,10 @@
 """From the bytes of a feed's files to typed, numbered records.
 
-Both functions take ``source_file_id`` and a non-null ``content``. Types always come from the
+Files have ``source_file_id``, ``run_id`` and a non-null ``content``. Types always come from the
 feed's declaration and are never inferred.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.config.feeds import Feed
@@ -12,12 +12,14 @@ from rollbook.functions.casts import strict_cast
 from rollbook.functions.text import text_array, trim_to_null
 from rollbook.operators.relations import with_computed
 from rollbook.sources import csv_files, jsonl_files, xlsx_files
+from rollbook.sources.folders import RawArea
+from rollbook.sources.layout import PIECE
 
 _FORMATS = {"csv": csv_files, "jsonl": jsonl_files, "xlsx": xlsx_files}
 
 RECORDS_PER_BLOCK = 2_000
 
-_RECORD = ("source_file_id", "structure", "source_row_number", "raw_payload")
+_RECORD = ("source_file_id", "run_id", "structure", "source_row_number", "raw_payload")
 
 
 def inspect_files(files: DataFrame, feed: Feed) -> DataFrame:
@@ -26,7 +28,7 @@ def inspect_files(files: DataFrame, feed: Feed) -> DataFrame:
     The faults, in order of precedence, are ``empty``, ``bad_encoding``, ``malformed``,
     ``bad_header`` and ``missing_columns``.
     """
-    split = _FORMATS[feed.file_format].split(files, feed)
+    split = _FORMATS[feed.file_format].split(_as_pieces(files), feed)
     return split.selectExpr(
         "source_file_id",
         "coalesce(fault, 'ok') AS structure",
@@ -42,9 +44,27 @@ def parse_files(files: DataFrame, feed: Feed) -> DataFrame:
     A file without records, or whose ``structure`` isn't ``ok``, gives one row whose
     ``source_row_number`` is null, so that every file is accounted for in a single pass.
     """
+    split = _FORMATS[feed.file_format].split(_as_pieces(files), feed)
+    return _decoded(_in_blocks(split), feed)
+
+
+def parse_landed(raw: RawArea, files: DataFrame, feed: Feed) -> DataFrame:
+    """:func:`parse_files` for files of any size, by their ``object_path`` and checksum.
+
+    They are parsed in pieces, each with a ``structure`` of its own; see :func:`whole_structure`.
+    """
     reader = _FORMATS[feed.file_format]
-    records = _numbered(reader.split(files, feed), reader.FIRST_ROW_NUMBER)
-    return _judged(_converted(reader.decode(records, feed), feed), feed)
+    split = reader.split(raw.fetch(files, reader.CUTTER), feed)
+    # The lines of a piece may all lack a column, and yet be the rejects of a usable file.
+    listed = F.expr("if(fault IS NULL OR fault = 'missing_columns', records, NULL)")
+    return _decoded(split.withColumn("records", listed), feed)
+
+
+def whole_structure() -> Column:
+    """An aggregate: a file's structure, from that of its pieces."""
+    precedence = ["unreadable", "bad_encoding", "malformed", "bad_header", "ok", "missing_columns"]
+    ranked = text_array([*precedence, "empty"])
+    return F.element_at(ranked, F.min(F.array_position(ranked, F.col("structure"))).cast("int"))
 
 
 def accepted(records: DataFrame) -> DataFrame:
@@ -57,32 +77,39 @@ def rejected(records: DataFrame) -> DataFrame:
     return records.where("reason IS NOT NULL").drop("fields")
 
 
-def _numbered(files: DataFrame, first_row_number: int) -> DataFrame:
-    """Explode the records in blocks, so that a large file is decoded by many tasks.
+def _as_pieces(files: DataFrame) -> DataFrame:
+    return files.selectExpr("*", "0L AS records_before", "string(NULL) AS fetch_fault")
 
-    Cutting a file is cheap beside decoding it. Row numbers follow from array positions, so they
-    need no sort and come out the same when a task is retried.
-    """
+
+def _in_blocks(files: DataFrame) -> DataFrame:
+    """Deal out the records in blocks, so that a large file is decoded by many tasks."""
     size = RECORDS_PER_BLOCK
     blocks = f"""if(fault IS NULL AND size(records) > 0,
         transform(sequence(1, size(records), {size}), start -> slice(records, start, {size})),
         NULL)"""
-    file = ["source_file_id", "fault", "names", "header"]
+    file = [*PIECE, "fault", "names", "header"]
     return (
         files.selectExpr(*file, f"posexplode_outer({blocks}) AS (block, records)")
         .repartition("source_file_id", "block")
-        .selectExpr(*file, "block", "posexplode_outer(records) AS (index, record)")
-        .selectExpr(
-            "source_file_id",
-            "coalesce(fault, 'ok') AS structure",
-            f"block * {size}L + index + {first_row_number} AS source_row_number",
-            "if(record IS NULL, NULL, names) AS names",
-            "header",
-            "record",
-        )
+        .withColumn("records_before", F.expr(f"block * {size}L"))
     )
 
 
+def _decoded(pieces: DataFrame, feed: Feed) -> DataFrame:
+    """Row numbers follow from array positions, so they need no sort and survive a retry."""
+    reader = _FORMATS[feed.file_format]
+    records = pieces.selectExpr("*", "posexplode_outer(records) AS (index, record)").selectExpr(
+        "source_file_id",
+        "run_id",
+        "coalesce(fetch_fault, fault, 'ok') AS structure",
+        f"records_before + index + {reader.FIRST_ROW_NUMBER} AS source_row_number",
+        "if(record IS NULL, NULL, names) AS names",
+        "header",
+        "record",
+    )
+    return _judged(_converted(reader.decode(records, feed), feed), feed)
+
+
 def _converted(records: DataFrame, feed: Feed) -> DataFrame:
     """Pick the fields by column name: trimmed in the array ``texts``, typed as ``value_<name>``.
 

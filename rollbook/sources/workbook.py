@@ -18,7 +18,7 @@ import pyarrow as pa
 
 Cell = tuple[str, str | None]
 
-SHEET_COLUMNS = "source_file_id bigint, sheet array<array<struct<kind: string, text: string>>>"
+SHEET_COLUMN = "sheet array<array<struct<kind: string, text: string>>>"
 
 _SHEET_TYPE = pa.list_(pa.list_(pa.struct({"kind": pa.string(), "text": pa.string()})))
 _UNREADABLE = (
@@ -38,12 +38,11 @@ _DATE_FORMAT_IDS = {"14", "15", "16", "17", "22"}
 
 
 def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Turn ``source_file_id, content`` into ``SHEET_COLUMNS``, one workbook at a time."""
+    """Replace ``content`` by ``SHEET_COLUMN``, one workbook at a time."""
     for batch in batches:
         for index, content in enumerate(batch["content"]):
             sheet = pa.array([active_sheet(content.as_py())], _SHEET_TYPE)
-            file_id = batch["source_file_id"].slice(index, 1)
-            yield pa.record_batch({"source_file_id": file_id, "sheet": sheet})
+            yield batch.drop_columns("content").slice(index, 1).append_column("sheet", sheet)
 
 
 def active_sheet(content: bytes) -> list[list[Cell]] | None:

@@ -6,12 +6,16 @@ from pyspark.sql import functions as F
 
 from rollbook.config.feeds import Feed
 from rollbook.functions.text import text_array
-from rollbook.operators.relations import over_all_cores
+from rollbook.operators.relations import spread
 from rollbook.sources import workbook
-from rollbook.sources.layout import header_fault, normalized
+from rollbook.sources.layout import PIECE, header_fault, normalized
+from rollbook.sources.pieces import Cutter
 
 FIRST_ROW_NUMBER = 2
 
+# An archive cannot be cut. A sheet has at most about a million rows, though.
+CUTTER = Cutter(None)
+
 # The unpacker travels with the tasks, so executors need no copy of Rollbook.
 cloudpickle.register_pickle_by_value(workbook)
 
@@ -24,13 +28,14 @@ _PAYLOAD = """to_json(map_from_arrays(names, transform(cells, cell -> coalesce(
 def split(files: DataFrame, feed: Feed) -> DataFrame:
     """One row per file with its ``fault``, header and array of sheet rows."""
     sheet_fault = "CASE WHEN sheet IS NULL THEN 'malformed' WHEN size(sheet) = 0 THEN 'empty' END"
+    columns = f"{files.select(*PIECE).schema.toDDL()}, {workbook.SHEET_COLUMN}"
     return (
-        over_all_cores(files.select("source_file_id", "content"), "source_file_id")
-        .mapInArrow(workbook.unpack, workbook.SHEET_COLUMNS)
+        spread(files.select(*PIECE, "content"), "source_file_id")
+        .mapInArrow(workbook.unpack, columns)
         .withColumn("names", F.expr("transform(get(sheet, 0), cell -> coalesce(cell.text, ''))"))
         .withColumn("header", normalized(F.col("names"), feed))
         .select(
-            "source_file_id",
+            *PIECE,
             F.coalesce(F.expr(sheet_fault), header_fault(F.col("header"), feed)).alias("fault"),
             "names",
             "header",

@@ -28,11 +28,15 @@ class Batch:
     """Unpublished writes, at most one per table. They run side by side in the background."""
 
     def __init__(
-        self, spark: SparkSession, root: str, held: Mapping[str, Contents], pool: ThreadPoolExecutor
+        self,
+        spark: SparkSession,
+        new_folder: Callable[[Table], str],
+        held: Mapping[str, Contents],
+        pool: ThreadPoolExecutor,
     ):
         self.spark = spark
         self.progress: dict[str, int] = {}
-        self._root = root
+        self._new_folder = new_folder
         self._held = dict(held)
         self._pool = pool
         self._changes: dict[str, Future[_Change]] = {}
@@ -55,14 +59,6 @@ class Batch:
             rows = without_keys(rows, within(stored) if within else stored, table.key)
         self.append(table, rows)
 
-    def replace_partitions(self, table: Table, rows: DataFrame) -> None:
-        """Replace the partitions in which ``rows`` fall and leave the others alone."""
-
-        def swap(stored: Contents, added: Contents) -> Contents:
-            return stored.minus(stored.within(added.partitions)).plus(added)
-
-        self._start(table, self._fitting(table, rows), swap)
-
     def upsert(self, table: Table, rows: DataFrame, newest_by: Sequence[str] = ()) -> None:
         """Insert new keys, replace known ones and delete none. Needs one row per key.
 
@@ -90,11 +86,15 @@ class Batch:
         """Whether the table was there before this batch."""
         return table.name in self._held
 
-    def read(self, table: Table) -> DataFrame:
-        """The table as it will be once this batch is published."""
+    def contents(self, table: Table) -> Contents:
+        """The table's folders as they will be once this batch is published."""
         if table.name in self._changes:
-            return self._changes[table.name].result().table.scan(self.spark)
-        return (self._held.get(table.name) or Contents.nothing(table)).scan(self.spark)
+            return self._changes[table.name].result().table
+        return self._held.get(table.name) or Contents.nothing(table)
+
+    def read(self, table: Table) -> DataFrame:
+        """The rows of :meth:`contents`."""
+        return self.contents(table).scan(self.spark)
 
     def written(self, table: Table) -> DataFrame:
         """Just the rows that this batch brought to the table, read back from storage."""
@@ -117,7 +117,7 @@ class Batch:
             raise StoreError(f"{table.name} is written twice in one batch")
 
         def write() -> _Change:
-            added = Contents.write(self._root, table, rows)
+            added = Contents.write(self._new_folder(table), table, rows)
             stored = self._held.get(table.name) or added.in_folders([])
             return _Change(added, combine(stored, added))
 
@@ -143,7 +143,7 @@ class Batch:
                 left = without_keys(rows, F.broadcast(outdated), outdated.columns)
             else:
                 left = arranged(without_keys(rows, outdated, outdated.columns), table)
-            rewritten = Contents.write(self._root, table, left.drop("folder_id"))
+            rewritten = Contents.write(self._new_folder(table), table, left.drop("folder_id"))
             return both.minus(touched).plus(rewritten)
         finally:
             outdated.unpersist()

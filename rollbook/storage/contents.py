@@ -4,8 +4,7 @@ They lie at ``<store root>/tables/<table>/<id of the write>``, or, for a partiti
 level further down in ``part=<value>``.
 """
 
-import uuid
-from collections.abc import Collection
+from collections.abc import Collection, Iterable
 from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +17,9 @@ from rollbook.storage.tables import Table, ddl
 
 _PARTITION = "part"
 
+# The partition of folders that were written, or seeded, without one. They can hold any rows.
+UNPARTITIONED = ""
+
 
 class Contents(NamedTuple):
     """A table's columns, as DDL, and the folders that hold its rows."""
@@ -33,9 +35,8 @@ class Contents(NamedTuple):
         return cls(table.columns, [])
 
     @classmethod
-    def write(cls, root: str, table: Table, rows: DataFrame) -> Self:
-        """Write ``rows`` to a new place in the store at ``root``."""
-        folder = f"{root}/tables/{table.name}/{uuid.uuid4().hex}"
+    def write(cls, folder: str, table: Table, rows: DataFrame) -> Self:
+        """Write ``rows`` to a new folder."""
         columns = ddl(rows.dtypes)
         if not table.partition:
             folder_writer(rows).parquet(folder)
@@ -53,6 +54,10 @@ class Contents(NamedTuple):
     def within(self, partitions: Collection[str]) -> Self:
         return self.in_folders([f for f in self.folders if partition_of(f) in partitions])
 
+    def holding(self, partitions: Iterable[int]) -> Self:
+        """The folders that can hold rows of these partitions."""
+        return self.within({UNPARTITIONED, *map(str, partitions)})
+
     def in_folders(self, folders: list[str]) -> Self:
         return self._replace(folders=folders)
 

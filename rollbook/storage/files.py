@@ -28,6 +28,10 @@ class Location:
         """The bytes of this file, or of all files below this folder."""
         return self._fs.getContentSummary(self._path).getLength()
 
+    def file_count(self) -> int:
+        """The number of files below this folder."""
+        return self._fs.getContentSummary(self._path).getFileCount()
+
     def subfolders(self) -> list[str]:
         """The names of the folders directly inside this one."""
         entries = self._fs.listStatus(self._path)
@@ -53,14 +57,15 @@ class Location:
         return self._fs.rename(draft, self._path)
 
 
-class TemporaryFolder(Location):
-    """A new, uniquely named folder: the only kind of location that Rollbook ever removes."""
+class OwnFolder(Location):
+    """A new folder that this process has named: the only kind that Rollbook ever removes."""
 
-    def __init__(self, spark: SparkSession, parent: str):
-        super().__init__(spark, f"{parent}/scratch-{uuid.uuid4().hex}")
+    def __init__(self, spark: SparkSession, parent: str, prefix: str = ""):
+        super().__init__(spark, f"{parent}/{prefix}{uuid.uuid4().hex}")
 
-    def remove(self) -> None:
-        self._fs.delete(self._path, True)
+    def remove(self, part: str = "") -> None:
+        """Remove the folder, or just the subfolder ``part``."""
+        self._fs.delete(self._new_path(self._path, part) if part else self._path, True)
 
     def remove_at_exit(self) -> None:
         """Have the folder removed when the application ends."""

@@ -1,16 +1,16 @@
 """Intermediate results, kept on shared storage so that they outlive any executor."""
 
-import tempfile
 import uuid
 from collections.abc import Iterable
 from typing import Self
 
+from pyspark import SparkFiles
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from rollbook.errors import ConfigError
 from rollbook.session import concurrently
-from rollbook.storage.files import TemporaryFolder
+from rollbook.storage.files import OwnFolder
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -20,7 +20,8 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if context.master.partition("[")[0] != "local":
             raise ConfigError("set spark.checkpoint.dir to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="rollbook-")
+        # Spark's own working folder, which it places by spark.local.dir and clears when it stops.
+        folder = SparkFiles.getRootDirectory()
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder
@@ -39,7 +40,7 @@ def folder_writer(rows: DataFrame) -> DataFrameWriter:
 
 def session_path(spark: SparkSession) -> str:
     """An unused path on shared storage. What is written there goes when the application ends."""
-    folder = TemporaryFolder(spark, shared_folder(spark))
+    folder = OwnFolder(spark, shared_folder(spark), "scratch-")
     folder.remove_at_exit()
     return f"{folder.absolute()}/data"
 
@@ -56,7 +57,7 @@ class Scratch:
 
     def __init__(self, spark: SparkSession):
         self._spark = spark
-        self._folder = TemporaryFolder(spark, shared_folder(spark))
+        self._folder = OwnFolder(spark, shared_folder(spark), "scratch-")
 
     def __enter__(self) -> Self:
         return self

@@ -7,10 +7,9 @@ any number of readers and one writer at a time.
 """
 
 import json
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,23 +17,36 @@ from rollbook.errors import StoreError
 from rollbook.session import CONCURRENT_ACTIONS
 from rollbook.storage.batch import Batch
 from rollbook.storage.contents import Contents
-from rollbook.storage.files import Location
+from rollbook.storage.files import Location, OwnFolder
+from rollbook.storage.scratch import session_path
 from rollbook.storage.tables import Table
 
 
 class Store:
     """The tables under ``root``.
 
-    ``seed`` names existing Parquet data that a new store starts from. That data is never
-    changed, so seeding gives a private copy without moving a byte.
+    Without a root the store is private: it gets a folder on shared storage at its first write,
+    which goes when the application ends. ``seed`` names existing Parquet data that a new store
+    starts from. That data is never changed, so seeding gives a copy without moving a byte.
     """
 
-    def __init__(self, spark: SparkSession, root: str, seed: Mapping[str, Contents] | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str | None = None,
+        seed: Mapping[str, Contents] | None = None,
+    ):
         self.spark = spark
-        self.root = Location(spark, root).absolute()
+        self._root = root and Location(spark, root).absolute()
         self._version = 0
         self._progress: dict[str, int] = {}
         self._tables = dict(seed or {})
+        self._written: dict[str, OwnFolder] = {}
+
+    @property
+    def root(self) -> str:
+        self._root = self._root or session_path(self.spark)
+        return self._root
 
     def read(self, table: Table) -> DataFrame:
         """The published rows. Later writes don't alter the result."""
@@ -49,11 +61,6 @@ class Store:
         """The folders that hold a table's published rows."""
         return self.catalog().get(table.name) or Contents.nothing(table)
 
-    def exceeds(self, table: Table, size: int) -> bool:
-        """Whether the table's files take more than ``size`` bytes."""
-        sizes = (Location(self.spark, folder).size() for folder in self.contents(table).folders)
-        return any(total > size for total in accumulate(sizes))
-
     def has(self, table: Table) -> bool:
         """Whether the table was ever written or seeded."""
         return table.name in self.catalog()
@@ -74,31 +81,56 @@ class Store:
         """Group writes: all are published when the block ends, none if it raises."""
         self._refresh()
         version, tables, progress = self._version, self._tables, self._progress
+        next_marker = self._marker(version + 1)
         with ThreadPoolExecutor(CONCURRENT_ACTIONS) as pool:
-            batch = Batch(self.spark, self.root, tables, pool)
+            batch = Batch(self.spark, self._new_folder, tables, pool)
             yield batch
             marker = {"tables": batch.finish(), "progress": progress | batch.progress}
-        if not self._marker(version + 1).create_text(json.dumps(marker)):
+        if not next_marker.create_text(json.dumps(marker)):
             raise StoreError(f"another writer changed {self.root}; run the job again")
 
-    def retired_folders(self) -> list[str]:
+    def retired_folders(self, tables: Iterable[Table] | None = None) -> list[str]:
         """Folders of replaced rows and stopped jobs, for the site's retention job to expire."""
-        live = {folder for held in self.catalog().values() for folder in held.folders}
-        if not Location(self.spark, f"{self.root}/tables").exists():
-            return []
 
         def inside(folder: str) -> list[str]:
-            return [f"{folder}/{name}" for name in Location(self.spark, folder).subfolders()]
+            place = Location(self.spark, folder)
+            return [f"{folder}/{name}" for name in place.subfolders()] if place.exists() else []
 
-        writes = [write for table in inside(f"{self.root}/tables") for write in inside(table)]
+        live = {folder for held in self.catalog().values() for folder in held.folders}
+        top = f"{self.root}/tables"
+        homes = inside(top) if tables is None else [f"{top}/{table.name}" for table in tables]
+        writes = [write for home in homes for write in inside(home)]
         return [leaf for write in writes for leaf in inside(write) or [write] if leaf not in live]
 
+    def expire(self, tables: Iterable[Table]) -> list[str]:
+        """Remove those of the tables' retired folders that were written through this object.
+
+        Returns the others. They are not Rollbook's to remove: an earlier run has made them.
+        """
+        left = []
+        for folder in self.retired_folders(tables):
+            parent, _, part = folder.rpartition("/")
+            if folder in self._written:
+                self._written[folder].remove()
+            elif parent in self._written:
+                self._written[parent].remove(part)
+                if not self._written[parent].subfolders():
+                    self._written[parent].remove()
+            elif Location(self.spark, folder).file_count():
+                left.append(folder)
+        return left
+
+    def _new_folder(self, table: Table) -> str:
+        folder = OwnFolder(self.spark, f"{self.root}/tables/{table.name}")
+        self._written[path := folder.absolute()] = folder
+        return path
+
     def _marker(self, version: int) -> Location:
         return Location(self.spark, f"{self.root}/published/{version:012d}.json")
 
     def _refresh(self) -> None:
         """Catch up with the newest marker. They have no gaps, so a galloping search finds it."""
-        version, step = self._version, 1
+        version, step = self._version, 1 if self._root else 0
         while step:
             if self._marker(version + step).exists():
                 version, step = version + step, step * 2

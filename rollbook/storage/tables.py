@@ -43,9 +43,17 @@ def _declare(table_name: str, key: tuple[str, ...], /, **fields: str) -> Table:
 POSITION = ("source_file_id", "source_row_number")
 
 
+def utc_day(timestamp: str) -> str:
+    """SQL for the number of whole days from 1970 to a timestamp column."""
+    return f"int(floor(unix_seconds({timestamp}) / 86400))"
+
+
 def staged(feed: Feed) -> Table:
-    """A feed's staging table: lineage columns, then the feed's typed fields."""
-    return _declare(
+    """A feed's staging table: lineage columns, then the feed's typed fields.
+
+    It is partitioned by the day of staging, which the reconciliations record for each file.
+    """
+    table = _declare(
         f"staged_{feed.dataset}",
         POSITION,
         staging_row_id="bigint",
@@ -57,6 +65,7 @@ def staged(feed: Feed) -> Table:
         raw_payload="string",
         **{field.name: field.sql_type for field in feed.fields},
     )
+    return replace(table, partition=utc_day("ingested_at"))
 
 
 # One row per file in a delivery folder; content is null if the file could not be read.
@@ -259,6 +268,33 @@ REJECTED_RECORDS = _declare(
     remediation="string",
     reason="string",
     field_name="string",
+    correcting_file_id="bigint",
+    correcting_row_number="bigint",
+)
+
+# Requests to erase a child, with the id as an office typed it.
+ERASURE_REQUESTS = _declare(
+    "erasure_requests",
+    ("erasure_request_id",),
+    erasure_request_id="bigint",
+    job_name="string",
+    student_id="string",
+    requested_at="timestamp",
+)
+
+# What the stream of repeated marks has found; every mark that it has seen, by the micro-batch
+# that brought it; and the micro-batches that each file's marks came in.
+REPEATED_MARKS = Table(
+    "repeated_marks", ("run_id", "source_file_id", "student_id", "instructional_date")
+)
+SEEN_MARKS = Table("seen_marks", POSITION, partition="arrival")
+SEEN_FILES = Table("seen_files", ("source_file_id", "arrival"))
+
+# Marks, and each school's daily figures, are stored by the week from Monday to Sunday. A merge
+# then rewrites only the weeks that it touches.
+WEEK_OF_MARK = "int(floor((unix_date(instructional_date) + 3) / 7))"
+DAILY_FIGURES = Table(
+    "school_daily_attendance", ("school_key", "instructional_date"), partition=WEEK_OF_MARK
 )
 
 # The history that the trust gate and the marts on runs are built from.

@@ -7,6 +7,7 @@ from dataclasses import replace
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from rollbook.config import Config
 from rollbook.config.rules import Rule
@@ -16,10 +17,9 @@ from rollbook.functions.text import is_filled
 from rollbook.jobs.validation import staged_runs
 from rollbook.jobs.warehouse import marks_to_store, require_same_salt
 from rollbook.operators import quarantine, validation
-from rollbook.operators.relations import among
 from rollbook.operators.repeats import possible_repeats, repeated_keys
+from rollbook.operators.sieve import among
 from rollbook.plans.attendance_audits import daily_figures
-from rollbook.plans.facts import MONTH_OF_MARK
 from rollbook.plans.models import MODEL_TABLES, Models
 from rollbook.plans.versions import LINEAGE, version_order
 from rollbook.storage import tables
@@ -27,17 +27,10 @@ from rollbook.storage.batch import Batch
 from rollbook.storage.contents import arranged
 from rollbook.storage.scratch import Scratch
 from rollbook.storage.store import Store
-from rollbook.storage.tables import Table
+from rollbook.storage.tables import DAILY_FIGURES, REPEATED_MARKS, SEEN_FILES, SEEN_MARKS, Table
 from rollbook.streaming.runner import NumberedStreamJob
 
 FACT = MODEL_TABLES["fact_daily_attendance"]
-DAILY_FIGURES = Table(
-    "school_daily_attendance", ("school_key", "instructional_date"), partition=MONTH_OF_MARK
-)
-REPEATED_MARKS = Table(
-    "repeated_marks", ("run_id", "source_file_id", "student_id", "instructional_date")
-)
-SEEN_MARKS = Table("seen_marks", tables.POSITION)
 
 _DATASET = "attendance"
 
@@ -65,23 +58,24 @@ class AttendanceRules(_AttendanceJob):
         batch.append_absent(tables.QUALITY_RULES, quarantine.registered(definitions, registry))
 
         # Spark cannot prune the columns of a micro-batch, so the rules read a narrow copy.
-        marks = scratch.keep(rows.drop("raw_payload"))
-        own_runs = among(marks.select("run_id").distinct(), "run_id")
-        stored = staged_runs(self.store, self.config).only(own_runs)
+        marks = scratch.keep(rows.withColumn("raw_payload", F.expr("string(NULL)")))
+        own_runs = scratch.keep(marks.select("run_id").distinct())
+        stored = staged_runs(self.store, self.config, own_runs)
         arrived = replace(stored, datasets={**stored.datasets, _DATASET: marks})
         failures = scratch.keep_union(validation.failure_searches(arrived, self.rules))
 
         logged = validation.failure_log(failures, {_DATASET: rows}, definitions)
         located = quarantine.with_source_system(logged, batch.read(tables.SOURCE_FILES))
         entries = quarantine.new_entries(located, registry, datetime.now(UTC))
-        batch.append_absent(tables.REJECTED_RECORDS, entries, within=own_runs)
+        batch.append_absent(tables.REJECTED_RECORDS, entries, within=among(own_runs, "run_id"))
 
 
 class RepeatedMarks(_AttendanceJob):
     """Keeps a table of the students and days that a file has marked more than once.
 
     A copy may come at any time, so no mark can ever be forgotten. They are remembered in a narrow
-    table instead of the executors' memory, and a batch reads back only the files that it adds to.
+    table instead of the executors' memory, partitioned by micro-batch. A batch reads back only
+    those partitions in which the files that it adds to have marks.
     """
 
     name = "repeated_marks"
@@ -94,11 +88,17 @@ class RepeatedMarks(_AttendanceJob):
         return stream.where(is_filled("student_id"))
 
     def write(self, batch: Batch, scratch: Scratch, rows: DataFrame) -> None:
-        batch.append(SEEN_MARKS, rows)
-        files = batch.written(SEEN_MARKS).select("source_file_id").distinct()
-        seen = among(files, "source_file_id")(batch.read(SEEN_MARKS))
-        suspects = possible_repeats(seen, REPEATED_MARKS.key)
-        batch.upsert(REPEATED_MARKS, repeated_keys(suspects, REPEATED_MARKS.key))
+        arrival = F.lit(self.store.progress(self.name) + 1).cast("bigint")
+        batch.append(SEEN_MARKS, rows.withColumn("arrival", arrival))
+        batch.append(SEEN_FILES, batch.written(SEEN_MARKS).select(*SEEN_FILES.key).distinct())
+        files = batch.written(SEEN_FILES)
+        arrivals = batch.read(SEEN_FILES).join(files, "source_file_id", "left_semi")
+        partitions = arrivals.agg(F.collect_set("arrival")).first()[0]
+        seen = batch.contents(SEEN_MARKS).holding(partitions).scan(batch.spark)
+        suspects = possible_repeats(among(files, "source_file_id")(seen), REPEATED_MARKS.key)
+        repeated = repeated_keys(suspects, REPEATED_MARKS.key)
+        complete = repeated.join(files, "source_file_id", "left_semi")
+        batch.upsert(REPEATED_MARKS, complete.select(repeated.columns))
 
 
 class AttendanceFact(_AttendanceJob):
@@ -124,11 +124,15 @@ class AttendanceFact(_AttendanceJob):
 
 
 class DailyAttendance(AttendanceFact):
-    """Keeps each school's daily figures current too, published together with the fact."""
+    """Keeps each school's daily figures current too, published together with the fact.
+
+    A batch sums up again only the days of the schools that it brings marks for.
+    """
 
     name = "daily_attendance"
 
     def write(self, batch: Batch, scratch: Scratch, rows: DataFrame) -> None:
         super().write(batch, scratch, rows)
-        figures = daily_figures(batch.changed_partitions(FACT))
-        batch.replace_partitions(DAILY_FIGURES, arranged(figures, DAILY_FIGURES))
+        touched = among(batch.written(FACT), *DAILY_FIGURES.key)
+        figures = daily_figures(touched(batch.changed_partitions(FACT)))
+        batch.upsert(DAILY_FIGURES, arranged(figures, DAILY_FIGURES))

@@ -1,4 +1,4 @@
-"""Streams of delivered files."""
+"""Streams of single files, which close no runs. Whole deliveries have a stream of their own."""
 
 from datetime import UTC, datetime
 
@@ -33,7 +33,9 @@ class FileIntake(NumberedStreamJob):
         files = intake.fingerprint(rows.where("content IS NOT NULL"), feeds).drop("content")
         matched = files.where("source_system IS NOT NULL")
         raw = RawArea(self.store.spark, self.store.root)
-        arrived = scratch.keep(matched).withColumn("school_year", F.lit(_UNKNOWN_YEAR))
+        arrived = scratch.keep(matched).withColumns(
+            {"school_year": F.lit(_UNKNOWN_YEAR), "arrived_at": F.col("delivered_at")}
+        )
         land(batch, scratch, raw, rows, arrived, datetime.now(UTC))
 
     def contents(self) -> DataFrame:

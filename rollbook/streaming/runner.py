@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from rollbook.config import Config
 from rollbook.errors import StoreError
 from rollbook.storage.batch import Batch
+from rollbook.storage.files import Location
 from rollbook.storage.scratch import Scratch
 from rollbook.storage.store import Store
 from rollbook.storage.tables import Table
@@ -35,6 +36,12 @@ class StreamJob(ABC):
     def source(self) -> Table:
         """The table that the arriving files belong to, with the columns that the job reads."""
 
+    def watch(self, arrivals: str, files_per_batch: int) -> DataFrame:
+        """The stream of what arrives in a folder: by default, Parquet files of the source."""
+        reader = self.store.spark.readStream.schema(self.source.columns)
+        reader = reader.options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True)
+        return reader.parquet(arrivals)
+
     def transform(self, stream: DataFrame) -> DataFrame:
         """The part of the job that runs as a streaming plan."""
         return stream
@@ -46,9 +53,8 @@ class StreamJob(ABC):
     def start(
         self, arrivals: str, files_per_batch: int = FILES_PER_BATCH, interval: str | None = None
     ) -> StreamingQuery:
-        """Watch a folder of Parquet files every ``interval``; without one, drain it and stop."""
-        reader = self.store.spark.readStream.schema(self.source.columns)
-        stream = reader.option("maxFilesPerTrigger", files_per_batch).parquet(arrivals)
+        """Look at a folder every ``interval``; without one, drain it and stop."""
+        stream = self.watch(arrivals, files_per_batch)
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return (
             self.transform(stream)
@@ -60,10 +66,17 @@ class StreamJob(ABC):
 
     def backfill(self, folder: str, batches: int = BACKFILL_BATCHES) -> None:
         """Work through the files that are in ``folder`` already, in about so many batches."""
-        files = self.store.spark.read.schema(self.source.columns).parquet(folder).inputFiles()
-        share = min(math.ceil(len(files) / batches), FILES_PER_BATCH)
+        files = Location(self.store.spark, folder).file_count()
+        share = min(math.ceil(files / batches), FILES_PER_BATCH)
         self.start(folder, max(share, 1)).awaitTermination()
 
+    def is_repeat(self, step: str, batch_id: int) -> bool:
+        """Whether the store has published this micro-batch's number under the name ``step``."""
+        published = self.store.progress(step)
+        if batch_id < published:
+            raise StoreError(f"the checkpoint of {self.name} is behind the store; restore it")
+        return batch_id == published
+
 
 class NumberedStreamJob(StreamJob):
     """Publishes each micro-batch's number with its writes, and so recognises a repeat."""
@@ -73,10 +86,7 @@ class NumberedStreamJob(StreamJob):
         """Make the writes of one micro-batch."""
 
     def publish(self, rows: DataFrame, batch_id: int) -> None:
-        published = self.store.progress(self.name)
-        if batch_id < published:
-            raise StoreError(f"the checkpoint of {self.name} is behind the store; restore it")
-        if batch_id == published:
+        if self.is_repeat(self.name, batch_id):
             return
         with Scratch(self.store.spark) as scratch, self.store.batch() as batch:
             self.write(batch, scratch, rows)
