@@ -4,6 +4,7 @@ The exit status is 0 on success, 1 if the job ran and found the data at fault, a
 refused.
 """
 
+import csv
 import os
 import sys
 from argparse import ArgumentParser, Namespace
@@ -16,22 +17,31 @@ from pyspark.sql import DataFrame, SparkSession
 from rollbook.config import load_config
 from rollbook.config.feeds import ALL_SOURCES
 from rollbook.config.settings import BuildSettings
-from rollbook.errors import RollbookError
-from rollbook.jobs import flow, intake, maintenance, staging, validation, verification, warehouse
+from rollbook.errors import RequestError, RollbookError
+from rollbook.jobs import (
+    erasure,
+    events,
+    flow,
+    intake,
+    maintenance,
+    resolution,
+    staging,
+    validation,
+    verification,
+    warehouse,
+)
 from rollbook.jobs.reports import REPORTS
 from rollbook.plans import metrics
 from rollbook.plans.models import Models, StoredModels
 from rollbook.session import build_session
 from rollbook.sources.folders import read_deliveries
 from rollbook.storage.store import Store
-from rollbook.streaming import attendance, files
+from rollbook.streaming import attendance, deliveries, files
 from rollbook.streaming.runner import StreamJob
 
 # The salt comes from the environment, because arguments show in process lists and job logs.
 SALT_VARIABLE = "ROLLBOOK_SALT"
 
-_ROWS_SHOWN = 50
-
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one subcommand and return its exit status."""
@@ -52,7 +62,10 @@ class _Call:
 
     @cached_property
     def store(self) -> Store:
-        return Store(SparkSession.getActiveSession() or build_session(), self.args.store)
+        spark = SparkSession.getActiveSession() or build_session()
+        if self.args.log_level:
+            spark.conf.set(events.LEVEL_SETTING, self.args.log_level)
+        return Store(spark, self.args.store)
 
     @cached_property
     def target(self) -> Store:
@@ -60,7 +73,7 @@ class _Call:
 
     @cached_property
     def inbox(self) -> DataFrame:
-        return read_deliveries(self.store.spark, self.args.inbox)
+        return read_deliveries(self.store.spark, self.args.inbox, self.config.sources.manifest_name)
 
     @cached_property
     def settings(self) -> BuildSettings:
@@ -107,14 +120,14 @@ def _validate(call: _Call) -> bool:
     report = validation.validate(call.store, call.config, call.args.run)
     if call.args.run is not None:
         results = report.results.drop("rule_result_id", "quality_run_id", "rule_id")
-        results.orderBy("rule_code").show(len(call.config.rules), truncate=False)
+        _print(results)
     return _judge(report.verdicts, "status = 'passed'")
 
 
 def _build(call: _Call) -> bool:
     """Build dimensions, facts and marts from the trusted rows."""
     warehouse.build(call.models, call.target, call.args.full_refresh)
-    warehouse.row_counts(call.target).show(truncate=False)
+    _print(warehouse.row_counts(call.target))
     return True
 
 
@@ -128,7 +141,7 @@ def _run(call: _Call) -> bool:
 
 
 def _stream(call: _Call) -> bool:
-    """Run a job on Parquet files as they arrive."""
+    """Run a job on delivery folders or Parquet files as they arrive."""
     job = _STREAMS[call.args.job](call)
     job.start(call.args.arrivals, interval=call.args.every).awaitTermination()
     return True
@@ -136,10 +149,16 @@ def _stream(call: _Call) -> bool:
 
 def _verify(call: _Call) -> bool:
     """Run all assertions on a built warehouse."""
+    expected = verification.read_expected(call.store.spark, call.args.expected)
     report = verification.verify_warehouse(
-        call.store, call.config, call.args.expected, call.args.absence_threshold
+        call.store, call.config, expected, call.args.absence_threshold
     )
-    return _judge(report.suites, "passed") and report.year_matches
+    passed = _judge(report.results, "violation_count = 0")
+    if not passed:
+        for compared in (verification.CORE_TOTALS, verification.MART_TOTALS):
+            _judge(call.store.read(compared), "passed")
+        _deliver(report.failures, call)
+    return passed
 
 
 def _audit(call: _Call) -> bool:
@@ -154,7 +173,24 @@ def _audit(call: _Call) -> bool:
 
 def _rotate_salt(call: _Call) -> bool:
     """Rebuild the student-level tables under a new salt."""
-    return _judge(warehouse.rotate_salt(call.models, call.target), "old_key_count = 0")
+    return _is_gone(warehouse.rotate_salt(call.models, call.target), "old_key_count = 0")
+
+
+def _erase(call: _Call) -> bool:
+    """Remove children from all tables, and rebuild the warehouse without them."""
+    if bool(call.args.student) == bool(call.args.requests):
+        raise RequestError("name either --student or --requests")
+    requests = call.args.student or call.store.spark.read.parquet(call.args.requests)
+    purge = erasure.erase(call.store, call.config, call.settings, requests)
+    return _is_gone(purge, "traces_left = 0")
+
+
+def _resolve(call: _Call) -> bool:
+    """Close the quarantine entries that a later trusted delivery has corrected."""
+    closed_at = call.args.as_of or datetime.now(UTC)
+    entries = resolution.resolve_quarantine(call.store, call.config, closed_at)
+    _print(entries.groupBy("outcome").count())
+    return True
 
 
 def _metric(call: _Call) -> bool:
@@ -164,13 +200,13 @@ def _metric(call: _Call) -> bool:
 
 
 def _report(call: _Call) -> bool:
-    """Compute a report from staging and the audit."""
-    return _deliver(REPORTS[call.args.report](call.models), call)
+    """Compute a report from staging, the audit and the stored facts."""
+    return _deliver(REPORTS[call.args.report](call.models.on_stored_facts(call.target)), call)
 
 
 def _compact(call: _Call) -> bool:
     """Gather the small folders that frequent writes leave."""
-    for table, folders in maintenance.compact(call.store).items():
+    for table, folders in maintenance.compact(call.store, call.config.feeds).items():
         print(f"{table}: gathered {folders} folders")
     return True
 
@@ -183,26 +219,42 @@ def _retired(call: _Call) -> bool:
 
 
 def _judge(rows: DataFrame, fine: str) -> bool:
-    """Show the first rows, those at fault ahead of the others. Returns whether all are fine."""
-    judged = rows.selectExpr("*", f"{fine} AS _fine")
-    judged.orderBy("_fine", *rows.columns).drop("_fine").show(_ROWS_SHOWN, truncate=False)
-    return judged.where("NOT _fine").isEmpty()
+    """Print all rows that are at fault, and how many are fine. Returns whether all are."""
+    good, total = rows.selectExpr(f"count_if({fine})", "count(*)").first()
+    if good < total:
+        _print(rows.where(f"({fine}) IS NOT TRUE"))
+    print(f"{good} of {total} have {fine}")
+    return good == total
+
+
+def _is_gone(purge: warehouse.Purge, fine: str) -> bool:
+    for folder in purge.unexpired:
+        print(f"still to expire: {folder}")
+    return _judge(purge.evidence, fine) and not purge.unexpired
 
 
 def _deliver(rows: DataFrame, call: _Call) -> bool:
     if call.args.output:
         rows.write.parquet(call.args.output)
     else:
-        rows.show(_ROWS_SHOWN, truncate=False)
+        _print(rows)
     return True
 
 
+def _print(rows: DataFrame) -> None:
+    """Print every row in order, as CSV, holding one partition at a time."""
+    writer = csv.writer(sys.stdout, lineterminator="\n")
+    writer.writerow(rows.columns)
+    writer.writerows(rows.orderBy(*rows.columns).toLocalIterator())
+
+
 def _instant(text: str) -> datetime:
     moment = datetime.fromisoformat(text)
     return moment if moment.tzinfo else moment.replace(tzinfo=UTC)
 
 
 _STREAMS: dict[str, Callable[[_Call], StreamJob]] = {
+    "deliveries": lambda call: deliveries.DeliveryFolders(call.store, call.config, call.settings),
     "intake": lambda call: files.FileIntake(call.store, call.config),
     "staging": lambda call: files.FileStaging(call.store, call.config),
     "rules": lambda call: attendance.AttendanceRules(call.store, call.config),
@@ -214,6 +266,9 @@ _STREAMS: dict[str, Callable[[_Call], StreamJob]] = {
 _OPTIONS = {
     "--store": {"required": True, "help": "the folder that holds the tables and the raw area"},
     "--config": {"help": "a folder of TOML files that replace the packaged ones"},
+    "--log-level": {"choices": events.LEVELS, "help": "the least level that jobs log"},
+    "--student": {"help": "one student id"},
+    "--requests": {"help": "a Parquet table with a student_id for each request"},
     "--inbox": {"required": True, "help": "the folder that holds <job>/<delivery>/<file>"},
     "--source": {"default": ALL_SOURCES, "help": "a feed, a source system, or all"},
     "--run": {"type": int, "help": "one run id instead of all runs"},
@@ -236,7 +291,7 @@ _OPTIONS = {
     "--output": {"help": "a new folder for the whole result, as Parquet"},
     "report": {"choices": REPORTS, "metavar": "REPORT", "help": "one of %(choices)s"},
     "job": {"choices": _STREAMS, "metavar": "JOB", "help": "one of %(choices)s"},
-    "--arrivals": {"required": True, "help": "the folder in which the Parquet files appear"},
+    "--arrivals": {"required": True, "help": "the inbox, or the folder in which Parquet appears"},
     "--every": {"help": "how often to look, like '5 minutes'; without it, drain and stop"},
 }
 _INTAKE_OPTIONS = ("--store", "--inbox", "--source")
@@ -252,11 +307,13 @@ _COMMANDS: dict[str, tuple[Callable[[_Call], bool], Sequence[str]]] = {
     "build": (_build, ["--store", "--target", "--full-refresh", *_BUILD_OPTIONS]),
     "run": (_run, [*_INTAKE_OPTIONS, *_BUILD_OPTIONS]),
     "stream": (_stream, ["job", "--store", "--arrivals", "--every", *_BUILD_OPTIONS]),
-    "verify": (_verify, ["--store", "--expected", "--absence-threshold"]),
+    "verify": (_verify, ["--store", "--expected", "--output", "--absence-threshold"]),
     "audit": (_audit, ["--store"]),
     "rotate-salt": (_rotate_salt, ["--store", "--target", *_BUILD_OPTIONS]),
+    "erase": (_erase, ["--store", "--student", "--requests", *_BUILD_OPTIONS]),
+    "resolve": (_resolve, ["--store", "--as-of"]),
     "metric": (_metric, ["names", "--store", "--by", "--output"]),
-    "report": (_report, ["report", "--store", "--output", *_BUILD_OPTIONS]),
+    "report": (_report, ["report", "--store", "--target", "--output", *_BUILD_OPTIONS]),
     "compact": (_compact, ["--store"]),
     "retired": (_retired, ["--store"]),
 }
@@ -269,6 +326,6 @@ def _parser() -> ArgumentParser:
     for name, (command, options) in _COMMANDS.items():
         subparser = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
         subparser.set_defaults(command=command)
-        for option in (*options, "--config"):
+        for option in (*options, "--config", "--log-level"):
             subparser.add_argument(option, **_OPTIONS[option])
     return parser

@@ -10,7 +10,7 @@ from rollbook.config.feeds import Feed, Sources
 from rollbook.config.metrics import MetricCatalog
 from rollbook.config.privacy import PrivacyPolicy
 from rollbook.config.rules import WHOLE_RUN, Rule, RuleSet
-from rollbook.config.strict import build, require_known
+from rollbook.config.strict import build, require_distinct, require_known
 from rollbook.errors import ConfigError
 
 
@@ -29,6 +29,8 @@ class Config:
                 for dataset, names in rule.check.reads(rule.dataset):
                     fields = self.feed(dataset).field_names
                     require_known(names, fields, f"{rule.code} names fields that {dataset} lacks")
+        governed = [metric for subject in self.metrics.subjects for metric in subject.governed]
+        require_distinct((entry.name for entry in [*self.feeds, *governed]), "catalog names")
         fields = [field for feed in self.feeds for field in feed.fields]
         require_known(
             (field.name for field in fields if field.sensitivity == "direct_identifier"),

@@ -1,7 +1,7 @@
 """The JSON document in which senders state the figures that the warehouse should show."""
 
 import json
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from typing import Self
 
 from rollbook.config.strict import build, require
@@ -23,7 +23,7 @@ class HeadlineMetrics:
 @dataclass(frozen=True)
 class ExpectedFigures:
     synthetic_data: bool
-    school_year: str
+    school_year: str | None
     instructional_days: int
     metrics: HeadlineMetrics
 
@@ -32,15 +32,22 @@ class ExpectedFigures:
         require(self.instructional_days >= 0, "the expected number of days is negative")
 
     @classmethod
-    def from_json(cls, text: str) -> Self:
-        """Read and validate a document. Top-level members of the sender's own are ignored."""
+    def from_json(cls, text: str, derived: bool = False) -> Self:
+        """Read and validate a document. Top-level members of the sender's own are ignored.
+
+        Only figures that were ``derived`` from the feeds may state a null or blank year.
+        """
         try:
             document = json.loads(text)
         except ValueError as error:
             raise ConfigError(f"the expected figures are not JSON: {error}") from error
         require(isinstance(document, dict), "the expected figures are not a JSON object")
         known = {name: document[name] for name in cls.__annotations__ if name in document}
-        return build(cls, known, "expected figures")
+        year = known.get("school_year")
+        if derived and "school_year" in known:
+            known["school_year"] = "any"
+        require(known.get("school_year"), "the expected figures state no school year")
+        return replace(build(cls, known, "expected figures"), school_year=year)
 
     def to_json(self) -> str:
         return json.dumps(asdict(self), indent=2)

@@ -43,6 +43,8 @@ class Feed:
     """One kind of delivered file, and the dataset that its records are staged in."""
 
     name: str
+    description: str
+    grain: str
     system: str
     dataset: str
     file_pattern: str

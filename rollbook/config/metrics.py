@@ -9,11 +9,15 @@ from rollbook.errors import RequestError
 
 @dataclass(frozen=True)
 class Metric:
-    """A named Spark SQL aggregate that is right at every level of its subject."""
+    """A named Spark SQL aggregate that is right at every level of its subject.
+
+    A ``supporting`` one, such as the base of a rate, is served but is not governed by itself.
+    """
 
     name: str
     description: str
     formula: str
+    supporting: bool = False
 
 
 @dataclass(frozen=True)
@@ -26,13 +30,20 @@ class Dimension:
 
 @dataclass(frozen=True)
 class Subject:
-    """Metrics that share a warehouse model and the dimensions that they may be grouped by."""
+    """Metrics that share a warehouse model and the dimensions that they may be grouped by.
+
+    They are published in ``mart``, at the grain of its key unless ``grain_columns`` names another.
+    """
 
     name: str
     model: str
+    mart: str
+    grain: str
+    refresh_expectation: str
     privacy: Literal["public", "internal", "sensitive_aggregate", "restricted"]
     dimensions: tuple[Dimension, ...]
     metrics: tuple[Metric, ...]
+    grain_columns: tuple[str, ...] = ()
 
     def __post_init__(self):
         require_distinct(self.dimension_names + self.metric_names, f"names in {self.name}")
@@ -45,11 +56,16 @@ class Subject:
     def metric_names(self) -> list[str]:
         return [metric.name for metric in self.metrics]
 
+    @property
+    def governed(self) -> list[Metric]:
+        return [metric for metric in self.metrics if not metric.supporting]
+
 
 @dataclass(frozen=True)
 class MetricCatalog:
     """All subjects. Where two offer a metric of one name, the first one governs it."""
 
+    version: str
     subjects: tuple[Subject, ...]
 
     def __post_init__(self):
@@ -65,6 +81,7 @@ class MetricCatalog:
     def to_markdown(self) -> str:
         """The catalog as a document for the people who use the figures."""
         lines = ["# Metric catalog", "", "Written by `rollbook catalog` from `metrics.toml`."]
+        lines.append(f"This is version {self.version}.")
         for subject in self.subjects:
             lines += [
                 "",
@@ -72,6 +89,9 @@ class MetricCatalog:
                 "",
                 f"- Model: `{subject.model}`",
                 f"- Dimensions: {', '.join(f'`{name}`' for name in subject.dimension_names)}",
+                f"- Published in: `{subject.mart}`",
+                f"- Grain: {subject.grain}",
+                f"- Refreshed: {subject.refresh_expectation}",
                 f"- Privacy: {subject.privacy}",
                 "",
                 "| Metric | Meaning | Formula |",

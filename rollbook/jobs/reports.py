@@ -9,6 +9,7 @@ from rollbook.plans import (
     attendance_audits,
     early_warning,
     estimates,
+    governance,
     publishing,
     stewardship,
     students,
@@ -122,6 +123,8 @@ REPORTS = {
     "redacted-quarantine": redacted_quarantine,
     "completeness": completeness,
     "mart-coverage": mart_coverage,
+    "mart-lineage": governance.mart_lineage,
+    "governance-catalog": governance.catalog,
     "restatements": restatements,
     "absence-streaks": absence_streaks,
     "mobility": mobility,

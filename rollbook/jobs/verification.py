@@ -1,6 +1,5 @@
 """Testing a built warehouse. A failing assertion is a result and stops no other."""
 
-import logging
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -14,16 +13,23 @@ from rollbook.errors import RequestError
 from rollbook.operators import assertions
 from rollbook.operators.relations import union_all
 from rollbook.plans import suites, totals
-from rollbook.plans.models import SHARED_STEPS, Models, ModelSource, StoredModels
+from rollbook.plans.models import MODEL_TABLES, SHARED_STEPS, Models, ModelSource, StoredModels
 from rollbook.session import literal_rows
 from rollbook.storage import tables
+from rollbook.storage.batch import Batch
 from rollbook.storage.files import Location
 from rollbook.storage.scratch import Scratch
 from rollbook.storage.store import Store
 from rollbook.storage.tables import Table
 
 SUITE_RESULTS = Table("suite_results", ("suite",))
-ASSERTION_RESULTS = Table("assertion_results", ("table_name", "label"))
+ASSERTION_RESULTS = Table("assertion_results", ("suite", "table_name", "label"))
+ASSERTION_FAILURES = Table("assertion_failures", ("suite", "model_name", "column_name", "row_key"))
+CORE_TOTALS = Table("core_totals", ("metric_name",))
+MART_TOTALS = Table("mart_totals", ("metric_name",))
+
+_FAILURE = """suite string, model_name string, column_name string, row_key string,
+    missing_key string, bad_number double, source_file_id bigint, source_row_number bigint"""
 
 _GENERIC_SUITES = {
     "assert_unique_keys": suites.UNIQUE_KEYS,
@@ -32,45 +38,70 @@ _GENERIC_SUITES = {
     "assert_value_ranges": suites.VALUE_RANGES,
 }
 
-_log = logging.getLogger(__name__)
-
 
 @dataclass(frozen=True)
 class WarehouseReport:
-    """One row per suite, and whether the warehouse begins with the expected school year."""
+    """What was stored: a row per suite, per assertion, and per violation of the generic ones."""
 
     suites: DataFrame
-    year_matches: bool
+    results: DataFrame
+    failures: DataFrame
 
 
 def verify_warehouse(
-    target: Store, config: Config, expected_path: str, threshold: float
+    target: Store, config: Config, expected: ExpectedFigures, threshold: float
 ) -> WarehouseReport:
-    """Run every assertion on the stored models, against the figures at ``expected_path``."""
-    expected = read_expected(target.spark, expected_path)
+    """Run every assertion on the stored models, and store all that they find together."""
     models = StoredModels(target)
     exposed = "no_direct_identifiers", len(suites.exposed_identifiers(models, config.privacy))
-    violating = {
-        "assert_no_orphans": suites.orphan_facts(models),
-        "assert_core_totals": totals.compare_core(models, expected, threshold).where("NOT passed"),
-        "assert_mart_totals": totals.compare_marts(models, expected).where("NOT passed"),
-    }
-    outcomes = [
-        assertions.evaluate(_GENERIC_SUITES, models).select("suite", "violation_count"),
-        literal_rows(target.spark, [exposed], "suite string, violation_count bigint"),
-        *(
-            rows.selectExpr(f"'{suite}' AS suite", "count(*) AS violation_count")
-            for suite, rows in violating.items()
-        ),
-    ]
-    summary = union_all(outcomes).groupBy("suite")
-    results = summary.agg(
-        F.expr("count(*) AS assertion_count"),
-        F.expr("count_if(violation_count > 0) AS failed_assertion_count"),
-        F.expr("sum(violation_count) AS violation_count"),
-        F.expr("every(violation_count = 0) AS passed"),
-    )
-    return WarehouseReport(target.replace(SUITE_RESULTS, results), check_year(models, expected))
+    with target.batch() as batch:
+        batch.replace(CORE_TOTALS, totals.compare_core(models, expected, threshold))
+        batch.replace(MART_TOTALS, totals.compare_marts(models, expected))
+        violating = {
+            "assert_no_orphans": suites.orphan_facts(models),
+            "assert_core_totals": batch.read(CORE_TOTALS).where("NOT passed"),
+            "assert_mart_totals": batch.read(MART_TOTALS).where("NOT passed"),
+        }
+        others = [
+            literal_rows(target.spark, [exposed], "suite string, violation_count bigint"),
+            *(
+                rows.selectExpr(f"'{suite}' AS suite", "count(*) AS violation_count")
+                for suite, rows in violating.items()
+            ),
+        ]
+        record_assertions(batch, models, others)
+        summary = batch.read(ASSERTION_RESULTS).groupBy("suite")
+        per_suite = summary.agg(
+            F.expr("count(*) AS assertion_count"),
+            F.expr("count_if(violation_count > 0) AS failed_assertion_count"),
+            F.expr("sum(violation_count) AS violation_count"),
+            F.expr("every(violation_count = 0) AS passed"),
+        )
+        batch.replace(SUITE_RESULTS, per_suite)
+    stored = map(target.read, (SUITE_RESULTS, ASSERTION_RESULTS, ASSERTION_FAILURES))
+    return WarehouseReport(*stored)
+
+
+def record_assertions(
+    batch: Batch, models: ModelSource, other_results: Sequence[DataFrame] = ()
+) -> list[str]:
+    """Store each generic assertion's result and every violation. Returns the failed ones' names.
+
+    All assertions are counted together, and only those that fail are searched for their rows.
+    """
+    results = assertions.evaluate(_GENERIC_SUITES, models)
+    batch.replace(ASSERTION_RESULTS, union_all([results, *other_results]))
+    failing = batch.read(ASSERTION_RESULTS).where("violation_count > 0")
+    failed = set(map(tuple, failing.select(*ASSERTION_RESULTS.key).collect()))
+    listed = [literal_rows(batch.spark, [], _FAILURE)]
+    for suite, members in _GENERIC_SUITES.items():
+        for assertion in members:
+            if (name := (suite, assertion.table, assertion.label)) in failed:
+                key = MODEL_TABLES[assertion.table].key
+                rows = assertions.describe_violations(assertion, models, key, tables.POSITION)
+                listed.append(rows.withColumns(dict(zip(ASSERTION_FAILURES.key, map(F.lit, name)))))
+    batch.replace(ASSERTION_FAILURES, union_all(listed))
+    return sorted(" ".join(filter(None, name)) for name in failed)
 
 
 def check_before_build(models: Models, suite: Sequence[assertions.Assertion]) -> DataFrame:
@@ -79,19 +110,10 @@ def check_before_build(models: Models, suite: Sequence[assertions.Assertion]) ->
     shared = [step for step, users in SHARED_STEPS.items() if len(tested.intersection(users)) > 1]
     with Scratch(models.source.spark) as scratch:
         prepared = models.keeping_gate(scratch).keeping(scratch, *shared)
-        results = assertions.evaluate({"": suite}, prepared).drop("suite")
+        results = assertions.evaluate({"before_build": suite}, prepared)
         return models.source.replace(ASSERTION_RESULTS, results)
 
 
-def check_year(models: ModelSource, expected: ExpectedFigures) -> bool:
-    """Whether the least academic year, if any, is the expected one. A difference is logged."""
-    year = totals.first_school_year(models)
-    matches = year in (None, expected.school_year)
-    if not matches:
-        _log.warning("the first school year is %r, not %r", year, expected.school_year)
-    return matches
-
-
 def write_expected(target: Store, figures: ExpectedFigures) -> str:
     """Keep expected figures beside the warehouse. Returns the document's path."""
     path = f"{target.root}/expected/{uuid.uuid4().hex}.json"
@@ -99,12 +121,12 @@ def write_expected(target: Store, figures: ExpectedFigures) -> str:
     return path
 
 
-def read_expected(spark: SparkSession, path: str) -> ExpectedFigures:
+def read_expected(spark: SparkSession, path: str, derived: bool = False) -> ExpectedFigures:
     """Read and validate a document of expected figures."""
     document = Location(spark, path)
     if not document.exists():
         raise RequestError(f"there are no expected figures at {path}")
-    return ExpectedFigures.from_json(document.read_text())
+    return ExpectedFigures.from_json(document.read_text(), derived)
 
 
 def check_constraints(store: Store, config: Config) -> DataFrame:

@@ -63,20 +63,29 @@ def figures_from_feeds(staged: Mapping[str, DataFrame], threshold: float) -> Exp
     first_year = years.selectExpr("'school_year' AS metric_name", "min(academic_year) AS text")
     figures = union_all([fractions.select("metric_name", value.alias("value")), first_year])
     rows = {row.metric_name: row for row in figures.collect()}
-    year = (rows.pop("school_year").text or "").strip() or "unknown"
+    year = rows.pop("school_year").text
     days = int(rows.pop("instructional_days").value)
     metrics = HeadlineMetrics(**{name: row.value for name, row in rows.items()})
     return ExpectedFigures(True, year, days, metrics)
 
 
 def compare_core(models: ModelSource, expected: ExpectedFigures, threshold: float) -> DataFrame:
-    """Seven figures of the dimensions and facts. One that is unknown on either side passes."""
+    """Seven figures and the first school year. One that is unknown on either side passes."""
     entities = {name: models[model] for name, (_, _, model) in _COUNTS.items()}
     fractions = _fractions(
         entities, models["fact_daily_attendance"], models["fact_assessment"], threshold
     )
     actual = fractions.selectExpr("metric_name", "try_divide(part, whole) AS actual_value")
-    return _compare(actual, expected.numbers(), unknown_passes=True)
+    year = models["dim_academic_year"].agg(
+        F.lit("school_year").alias("metric_name"),
+        F.min("academic_year").alias("actual_year"),
+        F.lit(expected.school_year).cast("string").alias("expected_year"),
+    )
+    compared = [
+        _compare(actual, expected.numbers(), unknown_passes=True),
+        year.selectExpr("*", "(actual_year = expected_year) IS NOT FALSE AS passed"),
+    ]
+    return union_all(compared).selectExpr("* EXCEPT (passed)", "passed")
 
 
 def compare_marts(models: ModelSource, expected: ExpectedFigures) -> DataFrame:
@@ -112,11 +121,6 @@ def compare_marts(models: ModelSource, expected: ExpectedFigures) -> DataFrame:
     return _compare(actual, targets, unknown_passes=False)
 
 
-def first_school_year(models: ModelSource) -> str | None:
-    """The least academic year in the warehouse."""
-    return models["dim_academic_year"].agg(F.min("academic_year")).first()[0]
-
-
 def _attendance(marks: GroupedData, threshold: float) -> DataFrame:
     totals = marks.agg(F.count("*").alias("days"), F.sum("minutes_attended").alias("minutes"))
     chronic = is_chronically_absent(F.col("days"), F.col("minutes"), threshold)

@@ -1,20 +1,24 @@
 """The assertion suites, one by one and all together.
 
-The assertions are listed in :mod:`rollbook.plans.suites`; ``violations`` gives the rows that
-break any one of them.
+The assertions are listed in :mod:`rollbook.plans.suites`; :func:`assertion_failure_log` gives the
+rows that break them.
 """
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.config import default_config
+from rollbook.config.expected import ExpectedFigures
 from rollbook.jobs import verification, warehouse
 from rollbook.operators.assertions import Assertion
 from rollbook.plans import suites, totals
-from rollbook.plans.models import Models
+from rollbook.plans.models import Models, StoredModels
 from rollbook.queries.workspace import history_models, history_store
-from rollbook.storage.scratch import checkpoint
+from rollbook.storage.scratch import Scratch, checkpoint
+
+_log = logging.getLogger(__name__)
 
 
 def assert_unique_keys(spark: SparkSession, folder: str) -> DataFrame:
@@ -45,9 +49,9 @@ def assert_no_orphans(spark: SparkSession, folder: str) -> DataFrame:
 def assert_core_totals(spark: SparkSession, folder: str) -> DataFrame:
     """The headline figures of dimensions and facts, beside those that the feeds promise."""
     models = history_models(spark, folder)
-    expected = verification.read_expected(spark, _write_expected(models))
-    verification.check_year(models, expected)
-    return totals.compare_core(models, expected, models.settings.chronic_absence_threshold)
+    threshold = models.settings.chronic_absence_threshold
+    compared = totals.compare_core(models, _stated_by_feeds(models), threshold)
+    return models.source.replace(verification.CORE_TOTALS, compared)
 
 
 def assert_mart_totals(spark: SparkSession, folder: str) -> DataFrame:
@@ -69,11 +73,25 @@ def assert_audit_constraints(spark: SparkSession, folder: str) -> DataFrame:
 
 def verify_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     """Build the warehouse, run all 136 assertions on the stored tables, and sum up each suite."""
+    models = _built(spark, folder)
+    expected, threshold = _stated_by_feeds(models), models.settings.chronic_absence_threshold
+    return verification.verify_warehouse(models.source, models.config, expected, threshold).suites
+
+
+def assertion_failure_log(spark: SparkSession, folder: str) -> DataFrame:
+    """Build the warehouse, and name the model, column and row behind each generic violation."""
+    store = _built(spark, folder).source
+    with store.batch() as batch:
+        for name in verification.record_assertions(batch, StoredModels(store)):
+            _log.error("assertion failed: %s", name)
+    return store.read(verification.ASSERTION_FAILURES)
+
+
+def _built(spark: SparkSession, folder: str) -> Models:
     models = history_models(spark, folder)
-    warehouse.build(models, models.source)
-    threshold = models.settings.chronic_absence_threshold
-    document = _write_expected(models)
-    return verification.verify_warehouse(models.source, models.config, document, threshold).suites
+    with Scratch(spark) as scratch, models.source.batch() as batch:
+        warehouse.write_all(batch, scratch, models, full_refresh=True)
+    return models
 
 
 def _run(spark: SparkSession, folder: str, suite: Sequence[Assertion], *extra: str) -> DataFrame:
@@ -82,6 +100,8 @@ def _run(spark: SparkSession, folder: str, suite: Sequence[Assertion], *extra: s
     return results.selectExpr(*names, "checked_count", "violation_count")
 
 
-def _write_expected(models: Models) -> str:
+def _stated_by_feeds(models: Models) -> ExpectedFigures:
+    """Stand-ins for the senders' figures, through the same document that senders would write."""
     figures = totals.figures_from_feeds(models.datasets, models.settings.chronic_absence_threshold)
-    return verification.write_expected(models.source, figures)
+    document = verification.write_expected(models.source, figures)
+    return verification.read_expected(models.source.spark, document, derived=True)

@@ -1,6 +1,7 @@
--- uses: dim_student, fact_enrollment, fact_daily_attendance, fact_assessment
+-- uses: dim_student, fact_enrollment, fact_daily_attendance, fact_assessment, dim_academic_year
 SELECT metric_name, actual::DOUBLE AS actual_value,
     round(stated::DECIMAL(30, 12), 6)::DOUBLE AS expected_value,
+    NULL::VARCHAR AS actual_year, NULL::VARCHAR AS expected_year,
     coalesce(abs(actual_value - expected_value) <= 0.000001, true) AS passed
 FROM (VALUES
     ('student_count', (SELECT count(*) FROM dim_student),
@@ -24,3 +25,8 @@ FROM (VALUES
         (SELECT avg((performance_level IN ('meets_standard', 'exceeds_standard'))::INT)
             FROM staged_assessments))
 ) AS figures(metric_name, actual, stated)
+UNION ALL
+SELECT 'school_year', NULL, NULL, actual, stated, coalesce(actual = stated, true)
+FROM (SELECT min(academic_year) AS actual FROM dim_academic_year), (
+    SELECT min(academic_year) AS stated
+    FROM (FROM staged_enrollments UNION ALL BY NAME FROM staged_assessments))
