@@ -11,7 +11,7 @@ import pyarrow as pa
 
 from rollbook.llm.arrays import binaries, bytes_of
 
-_MEMO_BYTES = 16 << 20
+_MEMO_BYTES = 14 << 20
 
 
 def cut(
@@ -30,21 +30,20 @@ def cut(
 
 
 class Memo:
-    """Remembers the row that ``compute`` gave for each chunk, and starts afresh when it is full."""
+    """Remembers the row that ``compute`` gave for each chunk.
+
+    When it is full it keeps the older half, since the commonest chunks are met first.
+    """
 
     def __init__(self, compute: Callable[[pa.Array], pa.RecordBatch]):
         self._compute = compute
-        self._forget()
+        self._chunks = pa.array([], pa.large_binary())
+        self._rows = compute(self._chunks)
 
     def rows_for(self, chunks: pa.Array) -> pa.RecordBatch:
-        if self._chunks.nbytes > _MEMO_BYTES:
-            self._forget()
-        known = len(self._chunks)
-        encoded = pa.concat_arrays([self._chunks, chunks]).dictionary_encode()
+        known = len(self._chunks) // (2 if self._chunks.nbytes > _MEMO_BYTES else 1)
+        encoded = pa.concat_arrays([self._chunks[:known], chunks]).dictionary_encode()
+        new_rows = self._compute(encoded.dictionary[known:])
+        self._rows = pa.concat_batches([self._rows[:known], new_rows])
         self._chunks = encoded.dictionary
-        self._rows = pa.concat_batches([self._rows, self._compute(self._chunks[known:])])
         return self._rows.take(encoded.indices[known:])
-
-    def _forget(self) -> None:
-        self._chunks = pa.array([], pa.large_binary())
-        self._rows = self._compute(self._chunks)

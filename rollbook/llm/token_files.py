@@ -5,28 +5,24 @@ Because files and rows are sorted, the least and greatest ``doc_id`` of each str
 answer range filters, and a Bloom filter per row group answers lookups of single documents.
 """
 
-import json
-import os
 from collections.abc import Iterator
 from functools import partial
 from pathlib import Path
 
 import numpy as np
-import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from rollbook.llm.arrays import bounds_of, bytes_of, lists, portions, values_of
-from rollbook.llm.chunks import Memo, cut
+from rollbook.llm.arrays import lists
 from rollbook.llm.corpus import texts_of
 from rollbook.llm.tasks import Batches, Columns, map_partitions, slices
+from rollbook.llm.token_ids import Encoder
 
 # A shard is what one task wrote, and shard_start counts the ids before a document within it.
 _ROW = "doc_id long, shard_start long, n_tokens long, ids array<int>"
 
-_SLICE_BYTES = 4 << 20
-_BYTES_PER_CALL = 1 << 16
+_SLICE_BYTES = 6 << 20
 
 
 def write_token_files(
@@ -44,7 +40,8 @@ def write_token_files(
     ``end_id`` alone. The texts are shuffled once, into ranges of ids, and encoded afterwards.
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
-    encode = partial(_encode, definition, _splits_into_words(json.loads(definition)), end_id)
+    shared = docs.sparkSession.sparkContext.broadcast({"definition": definition})
+    encode = partial(_encode, shared, end_id)
     in_order = texts_of(docs).repartitionByRange("doc_id").sortWithinPartitions("doc_id")
     layout = {
         "compression": "zstd",
@@ -77,56 +74,13 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def _encode(definition: str, by_words: bool, end_id: int, batches: Batches) -> Iterator[Columns]:
-    # Spark gives a task one core.
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    memo, written = Memo(partial(_tokenize, tokenizer)), 0
+def _encode(shared: Broadcast, end_id: int, batches: Batches) -> Iterator[Columns]:
+    # A worker keeps a broadcast value from task to task, and so the encoder keeps what it learned.
+    if "encoder" not in shared.value:
+        shared.value["encoder"] = Encoder(shared.value["definition"])
+    written = 0
     for batch in slices(batches, _SLICE_BYTES):
-        chunks, bounds = cut(batch["text"], _word_ends if by_words else lambda data: False)
-        ids, chunk_bounds = values_of(memo.rows_for(chunks)["ids"])
-        ids = np.insert(ids, chunk_bounds[bounds[1:]], end_id)
-        sizes = np.diff(chunk_bounds[bounds]) + 1
-        yield batch["doc_id"], written + bounds_of(sizes)[:-1], sizes, lists(ids, bounds_of(sizes))
+        ids, bounds = shared.value["encoder"].encode(batch["text"])
+        ids, bounds = np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
+        yield batch["doc_id"], written + bounds[:-1], np.diff(bounds), lists(ids, bounds)
         written += len(ids)
-
-
-def _tokenize(tokenizer: Tokenizer, chunks: pa.Array) -> pa.RecordBatch:
-    parts = [pa.array([], pa.list_(pa.int32()))]
-    for rows in portions(bytes_of(chunks)[1], _BYTES_PER_CALL):
-        texts = chunks[rows].cast(pa.large_string()).to_pylist()
-        encodings = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        parts.append(pa.array([encoding.ids for encoding in encodings], parts[0].type))
-    return pa.record_batch([pa.concat_arrays(parts)], ["ids"])
-
-
-def _splits_into_words(definition: dict) -> bool:
-    """Whether the tokenizer begins with byte-level BPE's fixed split, and with nothing else."""
-    splitter = definition["pre_tokenizer"] or {}
-    return not (
-        definition["normalizer"]
-        or splitter.get("type") != "ByteLevel"
-        or splitter["add_prefix_space"]
-        or not splitter.get("use_regex", True)
-        or definition["model"].get("dropout")
-        or any(
-            token["rstrip"] or token["single_word"] or set(token["content"]) & set(" \n,.")
-            for token in definition["added_tokens"]
-        )
-    )
-
-
-def _word_ends(data: np.ndarray) -> np.ndarray:
-    """Pairs of bytes that the fixed split always parts, so that a cut there changes no id.
-
-    These are a visible character before a space or line feed, and a-z before a comma or full stop.
-    """
-    before, after = data[:-1], data[1:]
-    visible = (before > 0x20) & (before < 0x7F)
-    # No character from U+00C0 to U+07FF is white space.
-    visible[1:] |= (data[:-2] >= 0xC3) & (data[:-2] <= 0xDF)
-    letter = (before >= ord("a")) & (before <= ord("z"))
-    blank = (after == ord(" ")) | (after == ord("\n"))
-    return (visible & blank) | (letter & ((after == ord(",")) | (after == ord("."))))
