@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from rollbook.config import Config
 from rollbook.config.settings import BuildSettings
 from rollbook.functions.keys import student_key
+from rollbook.functions.text import is_filled
 from rollbook.jobs import warehouse
 from rollbook.jobs.verification import ASSERTION_FAILURES
 from rollbook.operators.relations import union_all
@@ -75,7 +76,8 @@ def erase(
 
         models = Models(store, config, settings)
         left = scratch.keep(erasure.staged_rows(models.datasets, children, numbers))
-        spellings = union_all([requests, doomed]).select("student_id").distinct()
+        spellings = requests.select("student_id").union(doomed.select("student_id"))
+        spellings = spellings.where(is_filled("student_id")).distinct()
         tokens = scratch.keep(spellings.select(student_key(settings.salt).alias("student_key")))
         due = _due(models, scratch, children, doomed.union(left))
         due |= {MODEL_TABLES[name]: _Due(tokens, ["student_key"]) for name in suites.STUDENT_LEVEL}
