@@ -83,6 +83,8 @@ class _History:
 
     def build(self) -> dict[str, list[dict]]:
         self._add_registries()
+        for number, student_id in enumerate(["\ts1", "S1", "north-3", "X", " ", None, "nobody"]):
+            self._add("erasure_requests", erasure_request_id=number, student_id=student_id)
         for number in range(36):
             run_id = next(self._ids)
             faultless = school_records("North", 12 + number % 5) if number % 6 == 0 else None
@@ -174,6 +176,9 @@ class _History:
             )
             for _ in range(self._pick([0] * 18 + [1, 2])):
                 self._quarantine(run_id, file_id, number)
+                if index % 3:
+                    shouted = {name.upper(): f" {value}" for name, value in fields.items()}
+                    self._rows["rejected_records"][-1]["raw_payload"] = json.dumps(shouted)
 
     def _add_validation(self, run_id: int) -> None:
         quality_run_id, enabled = next(self._ids), self._pick([0, 3, 18, 64, 1600])

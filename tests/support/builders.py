@@ -44,7 +44,8 @@ _LINK_NS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
 def export_tables(folder: Path, rows: Mapping[str, Sequence[dict]]) -> str:
     """Write every table as ``<name>.parquet``; those not in ``rows`` are empty."""
     folder.mkdir(parents=True, exist_ok=True)
-    for table in (tables.INBOX_FILES, *tables.AUDIT, *map(tables.staged, default_config().feeds)):
+    staged = map(tables.staged, default_config().feeds)
+    for table in (tables.INBOX_FILES, tables.ERASURE_REQUESTS, *tables.AUDIT, *staged):
         schema = pa.schema({name: _ARROW_TYPES[kind] for name, kind in table.fields})
         content = pa.Table.from_pylist(list(rows.get(table.name, [])), schema)
         pq.write_table(content, folder / f"{table.name}.parquet")

@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -46,6 +47,29 @@ def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Spa
                 spark.conf.set(name, value)
 
 
+@contextmanager
+def event_log(spark: SparkSession, folder: Path) -> Iterator[None]:
+    """Have Spark write its event log, as plain text, to a new folder for a while."""
+    folder.mkdir()
+    context, jvm = spark.sparkContext._jsc.sc(), spark._jvm
+    settings = context.getConf()
+    for name in ("spark.eventLog.compress", "spark.eventLog.rolling.enabled"):
+        settings.set(name, "false")
+    listener = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        *("events", context.applicationAttemptId(), jvm.java.net.URI(folder.as_uri())),
+        *(settings, context.hadoopConfiguration()),
+    )
+    listener.start()
+    context.addSparkListener(listener)
+    try:
+        with configured(spark, {"spark.sql.ui.explainMode": "extended"}):
+            yield
+    finally:
+        context.listenerBus().waitUntilEmpty(60_000)
+        context.removeSparkListener(listener)
+        listener.stop()
+
+
 @contextmanager
 def running_ahead(spark: SparkSession, folder: str, queries: Iterable[Query]) -> Iterator[Results]:
     """Start queries side by side, since each alone leaves most cores idle on small tables.

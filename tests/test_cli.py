@@ -7,7 +7,9 @@ import pytest
 from rollbook.cli import SALT_VARIABLE, main
 from rollbook.config.expected import ExpectedFigures, HeadlineMetrics
 from rollbook.plans.models import StoredModels
-from rollbook.storage.tables import SOURCE_FILES
+from rollbook.queries.workspace import history_store
+from rollbook.storage.store import Store
+from rollbook.storage.tables import LOAD_RUNS, SOURCE_FILES
 from tests.support import builders
 from tests.support.builders import ATTENDANCE, clean_delivery, write_delivery
 from tests.support.compare import assert_same, rows_of
@@ -26,7 +28,7 @@ def rollbook(store, monkeypatch):
     return lambda *arguments: main([*arguments, "--store", store.root])
 
 
-def test_step_by_step(spark, rollbook, inbox, tmp_path, monkeypatch):
+def test_step_by_step(spark, rollbook, inbox, tmp_path, monkeypatch, capsys):
     figures = ExpectedFigures(True, "2025-2026", 10, HeadlineMetrics(5, 5, 5, 0.96, 0.2, 1.0))
     (tmp_path / "expected.json").write_text(figures.to_json())
     assert rollbook("ingest", "--inbox", inbox) == 0
@@ -35,8 +37,12 @@ def test_step_by_step(spark, rollbook, inbox, tmp_path, monkeypatch):
     assert rollbook("validate") == 0
     assert rollbook("build", "--as-of", "2026-06-01") == 0
     assert rollbook("rotate-salt") == 1
+    assert "0 of 4 have old_key_count = 0" in capsys.readouterr().out
     monkeypatch.setenv(SALT_VARIABLE, "another-pinch")
-    assert rollbook("rotate-salt") == 0
+    # The folders of earlier commands hold the old tokens until somebody expires them.
+    assert rollbook("rotate-salt") == 1
+    *unexpired, proof = capsys.readouterr().out.splitlines()
+    assert proof == "4 of 4 have old_key_count = 0" and "still to expire" in unexpired[0]
     assert rollbook("verify", "--expected", str(tmp_path / "expected.json")) == 0
     output = str(tmp_path / "rate")
     assert rollbook("metric", "attendance_rate", "--by", "grade_level", "--output", output) == 0
@@ -46,6 +52,16 @@ def test_step_by_step(spark, rollbook, inbox, tmp_path, monkeypatch):
     assert rollbook("report", "row-totals", "--output", f"{output}-rows") == 0
     totals = spark.read.parquet(f"{output}-rows").drop("run_id")
     assert_same(totals, [("north", 4, 65, 65, 0, 0.0)])
+    assert rollbook("resolve") == 0
+
+
+def test_a_report_is_printed_whole_and_in_order(spark, store, rollbook, sample, capsys):
+    with Store(spark, store.root, history_store(spark, sample).catalog()).batch():
+        pass
+    assert rollbook("report", "row-totals") == 0
+    header, *lines = capsys.readouterr().out.splitlines()
+    runs = rows_of(store.read(LOAD_RUNS).select("run_id"))
+    assert [(int(line.split(",")[0]),) for line in lines] == runs and len(runs) > 50
 
 
 def test_a_stream_drains_its_arrivals(spark, store, rollbook, tmp_path):

@@ -29,6 +29,7 @@ QUERIES = [
     flows.files_to_marts,
     streams.stream_file_intake,
     streams.stream_load_staging,
+    flows.job_event_log,
 ]
 
 
@@ -229,6 +230,27 @@ def test_files_to_marts(result_of, inbox, deliveries, matched, tmp_path):
     assert len(mart) > 0 or not inbox
 
 
+def test_job_events(result_of, inbox, taken, parsed, deliveries):
+    statuses = {file["inbox_file_id"]: plain.staging_status(it, feed) for file, feed, it in parsed}
+    expected = [("build", "finished", None, None)]
+    for run_id, (manifest, _) in plain.manifests(inbox).items():
+        ending = "finished" if manifest == "ok" else "refused"
+        expected += [("intake", event, run_id, None) for event in ("started", ending)]
+    for file in taken:
+        run_id, file_id = file["delivery_id"], file["inbox_file_id"]
+        expected.append(("intake", file["outcome"], run_id, file_id))
+        if file["outcome"] == "loaded" and deliveries[run_id][0] != "intake_failed":
+            expected.append(("staging", statuses[file_id], run_id, file_id))
+    log = rows_of(result_of(flows.job_event_log))
+    assert_same([row[:4] for row in log if row[0] != "validation"], expected)
+    staged = [run_id for run_id, (status, _) in deliveries.items() if status == "staged"]
+    assert sorted(row[2] for row in log if row[0] == "validation") == sorted(staged)
+    for job, event, _, file_id, system, name, level, *file_counts, message in log:
+        assert (level == "ERROR") == (event in ("refused", "failed", "bad_structure", "null_value"))
+        assert (file_id is None) == (system is None) == (name is None) and message
+        assert (None not in file_counts) == ((job, event) == ("intake", "finished"))
+
+
 def test_streamed_intake(result_of, folder, inbox):
     systems = ", ".join(f"('{name}', '{feed.system}')" for name, feed in plain.FEEDS.items())
     expected = run_sql(

@@ -1,5 +1,6 @@
 """Landing: each content once, bytes unchanged, every attempt on record."""
 
+from hashlib import sha256
 from pathlib import Path
 
 import pytest
@@ -107,31 +108,52 @@ def test_a_task_that_dies_after_an_upload_lands_nothing_twice(store, land):
     assert len(raw_files(store)) == 4
 
 
+def test_an_equal_file_is_tried_when_the_first_copy_fails(store, land):
+    def put_unless_first(folder, places, *upload) -> None:
+        if "/1/" in places[0]:
+            raise OSError("this folder is read-only")
+        folder.put(places, *upload)
+
+    raw = RawArea(store.spark, store.root, put_unless_first)
+    report = land(dict.fromkeys((1, 2, 3), clean_delivery()), raw=raw)
+    assert totals(report) == [("completed", 0, 4, 0), ("completed", 4, 0, 0), ("failed", 0, 0, 4)]
+    assert len(raw_files(store)) == 4
+
+
 def test_folders_are_read_with_their_empty_files(spark, tmp_path):
     files = clean_delivery() | {ENROLLMENTS: b"", "_read me.txt": b"hello"}
     builders.write_delivery(tmp_path / "in box" / "north" / "march", files)
-    inbox = read_deliveries(spark, str(tmp_path / "in box"))
-    expected = [("north", name, content) for name, content in files.items()]
-    assert rows_of(inbox.select("job_name", "file_name", "content")) == sorted(expected)
-    assert inbox.dtypes == list(tables.INBOX_FILES.fields)
+    inbox = read_deliveries(spark, str(tmp_path / "in box"), MANIFEST)
+    expected = [
+        ("north", name, sha256(content).hexdigest(), content if name == MANIFEST else None)
+        for name, content in files.items()
+    ]
+    listed = inbox.select("job_name", "file_name", "sha256_checksum", "content")
+    assert rows_of(listed) == sorted(expected)
+    assert set(inbox.dtypes) > set(tables.INBOX_FILES.fields)
     with pytest.raises(RequestError):
-        read_deliveries(spark, str(tmp_path / "absent"))
+        read_deliveries(spark, str(tmp_path / "absent"), MANIFEST)
 
 
 def test_a_rewritten_file_does_not_overwrite_the_first(spark, store, config, tmp_path):
     first = clean_delivery()
     for files in (first, {STUDENTS: b"second version"}):
         builders.write_delivery(tmp_path / "inbox" / "north" / "march", files)
-        ingest(store, config, read_deliveries(spark, str(tmp_path / "inbox")))
+        ingest(store, config, read_deliveries(spark, str(tmp_path / "inbox"), MANIFEST))
     rosters = {content for path, content in raw_files(store).items() if STUDENTS in path}
     assert rosters == {first[STUDENTS], b"second version"}
 
 
-def test_the_audit_finds_an_altered_object(store, land):
+def test_the_audit_finds_an_altered_and_a_moved_object(store, land):
     land({1: clean_delivery()})
-    [roster] = [path for path in raw_files(store) if path.endswith(STUDENTS)]
+    raw = Path(store.root.removeprefix("file:"), "raw")
+    periods, roster = sorted(path for path in raw_files(store) if path.endswith(".csv"))
     # Made up for the test: bytes that were never delivered.
-    Path(store.root.removeprefix("file:"), "raw", roster).write_bytes(b"tampered")
+    (raw / roster).write_bytes(b"tampered")
+    (raw / periods).rename(raw / f"{periods}.old")
     findings = maintenance.audit_raw_area(store).select("status", "object_path")
-    assert findings.where("status = 'intact'").count() == 3
-    assert rows_of(findings)[3:] == [("lost", roster), ("unrecorded", roster)]
+    assert findings.where("status = 'intact'").count() == 2
+    assert rows_of(findings)[2:] == [
+        *[("lost", periods), ("lost", roster)],
+        *[("unrecorded", f"{periods}.old"), ("unrecorded", roster)],
+    ]

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from rollbook.operators.assertions import Resolves, Unique, between, evaluate, not_null
 from rollbook.operators.components import least_connected
 from rollbook.operators.periods import coverage, merged_periods
-from rollbook.operators.relations import among, with_preceding
+from rollbook.operators.relations import with_preceding
 from rollbook.operators.repeats import possible_repeats, repeated_keys
+from rollbook.operators.sieve import among, join_sparse
 from rollbook.session import literal_rows
 from tests.support.compare import rows_of
 
@@ -65,9 +66,7 @@ def test_periods_merge_across_overlaps_but_not_across_gaps(spark):
     assert rows_of(spans.drop("k")) == [(day(1), day(6)), (day(8), day(9)), (day(20), date.max)]
 
 
-@pytest.mark.parametrize("max_suspects", [2, 1000])
-def test_repeated_keys_equal_a_plain_count(spark, monkeypatch, max_suspects):
-    monkeypatch.setattr("rollbook.operators.repeats._MAX_SUSPECTS", max_suspects)
+def test_repeated_keys_equal_a_plain_count(spark):
     rng = random.Random(4)
     days = [None, *(date(1969, 10, 1) + timedelta(days=n) for n in range(200))]
     rows = [(rng.choice([None, *"abcdefghij"]), rng.choice(days), n) for n in range(300)]
@@ -85,6 +84,14 @@ def test_narrowing_keeps_every_chosen_id_however_many(spark, count):
     assert rows_of(narrow(spark.range(-5, 1000))) == list(zip(range(-1, count - 1)))
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_sparse_join_is_exact_even_with_a_full_filter(spark, monkeypatch, how):
+    monkeypatch.setattr("rollbook.operators.sieve._WORDS", 4)
+    rows = spark.range(600).selectExpr("nullif(id % 500, 7) AS k", "id")
+    few = spark.range(0, 900, 7).selectExpr("int(nullif(id, 14)) AS k", "-id AS v")
+    assert rows_of(join_sparse(rows, few, ["k"], how)) == rows_of(rows.join(few, "k", how))
+
+
 def test_components_of_a_long_chain_a_star_and_a_ring(spark):
     nodes = random.Random(3).sample(range(10_000), 900)
     chain, star, ring = nodes[:500], nodes[500:890], nodes[890:]

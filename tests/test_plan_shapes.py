@@ -7,21 +7,19 @@ from io import StringIO
 import pytest
 
 from rollbook.jobs.validation import staged_runs
-from rollbook.operators.relations import among
-from rollbook.operators.validation import find_failures
+from rollbook.operators.quarantine import rule_definitions
+from rollbook.operators.validation import failure_log, find_failures
 from rollbook.plans.models import MODEL_TABLES
 from rollbook.queries import audits, models, sql, staging
 from rollbook.queries.workspace import history_models, history_store
-from rollbook.session import literal_rows
-from rollbook.storage.store import Store
+from rollbook.storage.scratch import Scratch
 from tests.support.compare import assert_same, run_sql
 from tests.support.sessions import configured
 
 
 @pytest.fixture
-def large(spark, monkeypatch):
+def large(spark):
     """The session as it plans when no table is small enough to broadcast."""
-    monkeypatch.setattr(Store, "exceeds", lambda *_: True)
     with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         yield spark
 
@@ -49,8 +47,24 @@ def scans_reading(column: str, plan: str) -> int:
     return len(re.findall(rf"ReadSchema: .*\b{column}:", plan))
 
 
-def assert_only_keyed_joins(plan: str) -> None:
-    assert not re.search("Broadcast|CartesianProduct", plan)
+def assert_only_keyed_joins(plan: str, bounded: str = "nothing") -> None:
+    """All joins have equality keys, and all that is broadcast has the column ``bounded``."""
+    assert not re.search("NestedLoop|CartesianProduct", plan)
+    assert all(bounded in row for row in re.findall(r"\) BroadcastExchange\nInput .*", plan))
+
+
+def shuffled_rows(node, column: str) -> int:
+    """How many rows with that column the shuffles of an executed plan have written."""
+    name = node.nodeName()
+    if name == "AdaptiveSparkPlan":
+        return shuffled_rows(node.executedPlan(), column)
+    if name.endswith("QueryStage"):
+        return shuffled_rows(node.plan(), column)
+    children = node.children()
+    below = sum(shuffled_rows(children.apply(n), column) for n in range(children.size()))
+    if name == "Exchange" and column in node.output().toString():
+        return below + node.metrics().apply("shuffleRecordsWritten").value()
+    return below
 
 
 @pytest.mark.parametrize("name", MODEL_TABLES)
@@ -62,7 +76,7 @@ def test_models_force_no_broadcast_and_read_no_payload(large, sample, name):
 
 @pytest.mark.parametrize("query", [audits.attendance_completeness, audits.attendance_mart_coverage])
 def test_period_joins_have_equality_keys(large, sample, query):
-    assert_only_keyed_joins(plan_of(query(large, sample)))
+    assert_only_keyed_joins(plan_of(query(large, sample)), bounded="[2]: [academic_year")
 
 
 def test_older_versions_are_dropped_before_the_shuffle(large, sample):
@@ -72,17 +86,20 @@ def test_older_versions_are_dropped_before_the_shuffle(large, sample):
 
 def test_rules_read_each_payload_once_and_never_shuffle_it(large, sample, config):
     plan = plan_of(find_failures(staged_runs(history_store(large, sample), config), config.rules))
-    assert_only_keyed_joins(plan)
+    assert_only_keyed_joins(plan, bounded="_bits")
     assert scans_reading("raw_payload", plan) == len(config.feeds)
     assert not re.search(r"\) Exchange\nInput .*raw_payload", plan)
     assert "SinglePartition" not in plan
 
 
-def test_validating_one_run_filters_at_the_scan(large, sample, config):
-    one_run = among(literal_rows(large, [(7,)], "run_id bigint"), "run_id")
-    staged = staged_runs(history_store(large, sample), config).only(one_run)
-    plan = plan_of(find_failures(staged, [config.rule("ATT-003")]))
-    assert len(re.findall(r"PushedFilters: .*EqualTo\(run_id,7\)", plan)) == 2
+def test_the_failure_log_shuffles_no_more_payloads_than_it_logs(large, sample, config):
+    staged = staged_runs(history_store(large, sample), config)
+    with Scratch(large) as scratch:
+        failures = scratch.keep(find_failures(staged, config.rules))
+        log = failure_log(failures, staged.datasets, rule_definitions(large, config.rules))
+        logged = len(log.collect())
+    moved = shuffled_rows(log._jdf.queryExecution().executedPlan(), "raw_payload")
+    assert 0 < moved <= logged < staged.datasets["attendance"].count() / 2
 
 
 @pytest.mark.parametrize("query", [staging.parse_students_csv, staging.parse_attendance_jsonl])
@@ -97,6 +114,13 @@ def test_the_gate_shuffles_staged_rows_once(large, sample):
     assert len(re.findall(r"\) Exchange\nInput .*minutes_attended", plan)) == 1
 
 
+def test_the_attendance_marts_shuffle_marks_once_after_the_gate(large, sample):
+    plan = plan_of(history_models(large, sample).mart_chronic_absenteeism)
+    gate, after = re.findall(r"\) Exchange\nInput (.*minutes_attended.*)\nArguments: (.*)", plan)
+    assert "block" in gate[1] and re.match(r"hashpartitioning\(student_id#\d+, school_id", after[1])
+    assert "_key" not in after[0]
+
+
 @pytest.mark.parametrize("query", [models.trusted_rows, audits.trust_funnel])
 def test_the_gate_decides_the_same_for_a_large_audit(large, awkward, query):
     assert_same(query(large, awkward), run_sql(awkward, sql.statement(query.__name__)))
@@ -117,4 +141,5 @@ def test_rules_split_a_placeholder_student_over_tasks(touchy, config, code):
     failing = config.rule(code).check.failing(rows, {"students": others, "enrollments": others})
     assert len(failing.collect()) > 39_000
     final_plan = plan_of(failing).partition("== Initial Plan ==")[0]
-    assert final_plan.count("Join") == final_plan.count("Join(skew=true)") > 0
+    shuffled_joins = final_plan.count("Join") - final_plan.count("BroadcastHashJoin")
+    assert shuffled_joins == final_plan.count("Join(skew=true)") > 0

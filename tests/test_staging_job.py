@@ -6,15 +6,18 @@ from decimal import Decimal
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from rollbook.errors import RequestError
-from rollbook.jobs import recovery, staging
+from rollbook.jobs import flow, recovery, staging
 from rollbook.jobs.intake import ingest
 from rollbook.sources import records
+from rollbook.sources.folders import RawArea
 from rollbook.storage import tables
 from tests.support import builders
 from tests.support.builders import ASSESSMENTS, ATTENDANCE, STUDENTS, Xml, clean_delivery
 from tests.support.compare import rows_of
+from tests.support.mangled import mangled_inbox
 
 
 @pytest.fixture
@@ -34,6 +37,7 @@ def test_three_bad_dates_in_a_hundred_records(store, config, landed):
         staging.stage(store, config.feeds, landed({STUDENTS: builders.csv_file(roster)}))
 
     assert rows_of(staging.outcomes(store).select(*staging.COUNTS)) == [(100, 97, 97, 3)]
+    assert rows_of(store.read(tables.SOURCE_FILES).select("row_count")) == [(100,)]
     rules = store.read(tables.QUALITY_RULES).select("rule_id", "rule_code", "blocking")
     held = store.read(tables.REJECTED_RECORDS).join(rules, "rule_id")
     assert rows_of(held.select("source_row_number", "rule_code", "severity", "blocking")) == [
@@ -116,10 +120,50 @@ def test_one_run_is_staged_from_its_landed_copies(spark, store, config):
     ]
 
 
-def test_an_altered_landed_copy_is_never_staged(spark, store, config):
-    ingest(store, config, builders.inbox(spark, {1: clean_delivery()}))
-    [copy] = Path(store.root.removeprefix("file:"), "raw").rglob(STUDENTS)
-    copy.write_bytes(copy.read_bytes().replace(b"Given1", b"Forged"))
-    with pytest.raises(Exception, match="is gone or was altered"):
-        staging.stage_landed(store, config)
-    assert statuses(store) == {}
+def test_an_altered_copy_fails_alone_and_loads_once_it_is_restored(spark, store, config):
+    inbox = builders.inbox(spark, {1: clean_delivery("North"), 2: clean_delivery("South")})
+    ingest(store, config, inbox)
+    [copy] = Path(store.root.removeprefix("file:"), "raw").rglob(f"1/{STUDENTS}")
+    original = copy.read_bytes()
+    copy.write_bytes(original.replace(b"Given1", b"Forged"))
+    outcomes = staging.stage_landed(store, config).select("status", "run_id", "dataset")
+    assert rows_of(outcomes)[7:] == [("unreadable", 1, "students")]
+    assert rows_of(flow.awaiting_validation(store)) == [(2,)]
+
+    copy.write_bytes(original)
+    assert rows_of(staging.stage_landed(store, config).select("status")) == [("matched",)] * 8
+    assert store.read(tables.staged(config.feed("students"))).count() == 10
+
+
+def test_a_backlog_is_committed_in_groups_of_whole_runs(spark, store, config):
+    rosters = {run: {STUDENTS: clean_delivery(f"Office{run}")[STUDENTS]} for run in range(6)}
+    files = staging.as_landed(builders.inbox(spark, rosters))
+    staging.stage(store, config.feeds, files, files_per_commit=3)
+    done = store.read(tables.RECONCILIATIONS)
+    assert rows_of(done.selectExpr("count(DISTINCT staged_at)", "sum(loaded_rows)")) == [(2, 30)]
+
+
+@pytest.mark.parametrize("dataset", ["students", "attendance"])
+def test_a_file_read_in_many_pieces_parses_as_it_does_whole(spark, store, config, dataset):
+    feed, raw = config.feed(dataset), RawArea(spark, store.root, piece_bytes=97)
+    damaged = [row for row in mangled_inbox(seed=2) if row["file_name"] == feed.file_pattern]
+    deliveries = {n: {feed.file_pattern: row["content"]} for n, row in enumerate(damaged)}
+    files = staging.as_landed(builders.inbox(spark, deliveries)).selectExpr(
+        "*", "run_id AS inbox_file_id", "string(run_id) AS object_path", "false AS contested"
+    )
+    assert raw.upload(files).where("upload_error IS NOT NULL").count() == 0
+
+    def summary(parsed) -> list[tuple]:
+        rows = F.expr("collect_list(struct(*)) FILTER (WHERE source_row_number > 0)")
+        by_file = parsed.groupBy("source_file_id").agg(records.whole_structure(), rows)
+        return [
+            (file_id, structure, structure == "ok" and sorted(map(without_structure, found)))
+            for file_id, structure, found in sorted(by_file.collect())
+        ]
+
+    def without_structure(record) -> tuple:
+        return tuple(value for name, value in record.asDict().items() if name != "structure")
+
+    whole = summary(records.parse_files(files, feed))
+    assert summary(records.parse_landed(raw, files.drop("content"), feed)) == whole
+    assert len({structure for _, structure, _ in whole}) > 2

@@ -12,7 +12,7 @@ from rollbook.session import literal_rows
 from rollbook.storage.contents import Contents
 from rollbook.storage.scratch import Scratch
 from rollbook.storage.store import Store
-from rollbook.storage.tables import Table
+from rollbook.storage.tables import WEEK_OF_MARK, Table
 from tests.support.compare import rows_of
 
 NOTES = Table("notes", ("id",))
@@ -82,13 +82,14 @@ def test_compaction_gathers_folders_and_changes_no_row(store, frame):
     assert compact(store) == {}
 
 
-def test_compaction_keeps_the_months_of_the_attendance_fact_apart(spark, store):
+def test_compaction_keeps_the_weeks_of_the_attendance_fact_apart(spark, store):
     marks = MODEL_TABLES["fact_daily_attendance"]
     for days in ([date(2025, 9, 1), date(2025, 10, 1)], [date(2025, 9, 2)]):
         with store.batch() as batch:
             batch.append(marks, literal_rows(spark, zip(days), "instructional_date date"))
     assert compact(store) == {marks.name: 2}
-    september = store.contents(marks).within(["202509"])
+    week = store.read(marks).selectExpr(f"min({WEEK_OF_MARK})").first()[0]
+    september = store.contents(marks).holding([week])
     assert rows_of(september.scan(spark)) == [(date(2025, 9, 1),), (date(2025, 9, 2),)]
     assert (len(september.folders), store.read(marks).count()) == (1, 3)
 
@@ -159,6 +160,21 @@ def test_replaced_folders_are_listed_for_expiry(store, frame):
     assert [Path(folder).name for folder in store.retired_folders()] == [Path(old).name]
 
 
+def test_only_folders_of_the_same_run_are_ever_expired(store, frame):
+    Store(store.spark, store.root).replace(NOTES, frame((1, "earlier run")))
+    for table in (NOTES, MONTHLY, NOTES, MONTHLY):
+        store.replace(table, frame((101, "a"), (201, "b")))
+    [left] = store.expire([NOTES, MONTHLY])
+    assert store.retired_folders() == [left]
+    assert rows_of(store.spark.read.parquet(left)) == [(1, "earlier run")]
+    assert store.read(MONTHLY).count() == store.read(NOTES).count() == 2
+
+
+def test_a_private_store_asks_for_a_folder_only_to_write(spark, frame, monkeypatch):
+    monkeypatch.setattr("rollbook.storage.store.session_path", lambda _: pytest.fail("asked"))
+    assert Store(spark).read(DECLARED).isEmpty()
+
+
 def test_working_tables_go_when_the_job_ends(spark, frame):
     with Scratch(spark) as scratch:
         file = Path(scratch.keep(frame((1, "a"))).inputFiles()[0].removeprefix("file:"))

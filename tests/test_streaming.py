@@ -4,13 +4,15 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from rollbook.errors import StoreError
-from rollbook.jobs import recovery
-from rollbook.queries import sql, workspace
+from rollbook.jobs import events, flow, recovery
+from rollbook.queries import flows, sql, workspace
 from rollbook.storage import tables
 from rollbook.storage.store import Store
 from rollbook.streaming import attendance, files
+from rollbook.streaming.deliveries import DeliveryFolders
 from tests.support import builders
 from tests.support.compare import assert_same, rows_of, run_sql
+from tests.support.sessions import configured
 
 
 def crash_and_restart(make_job, store: Store, rows):
@@ -96,6 +98,35 @@ def test_file_staging(store, config, deliveries):
     assert rows_of(held) == [(5, 1)] * 36 + [(50, 1)] * 12
 
 
+def test_folders_reach_the_marts_across_a_stop(spark, store, config, tmp_path, monkeypatch):
+    def drain() -> DeliveryFolders:
+        job = DeliveryFolders(Store(spark, store.root), config, workspace.DEMO)
+        with configured(spark, {events.LEVEL_SETTING: "ERROR"}):
+            job.start(str(tmp_path / "inbox")).awaitTermination()
+        return job
+
+    builders.write_delivery(tmp_path / "inbox/north/1 of 2", builders.clean_delivery())
+    builders.write_delivery(tmp_path / "inbox/south/1", {builders.MANIFEST: b"{}"})
+    with monkeypatch.context() as broken, pytest.raises(StreamingQueryException):
+        broken.delattr(flow, "staged_to_marts")
+        drain()
+    # One more student and twice the days, but the first student has left on the third day.
+    records = builders.school_records("North", 6, days=20)
+    records[builders.ENROLLMENTS][0]["exit_date"] = "2025-09-03"
+    del records[builders.ATTENDANCE][:20]
+    builders.write_delivery(tmp_path / "inbox/north/2 of 2", builders.delivery(records))
+    job = drain()
+    figures = flows.attendance_figures(store).select("possible_attendance_days", "attended_days")
+    assert rows_of(figures) == [(103, 98.0)]
+    assert store.read(tables.RUN_ATTEMPTS).count() == 3
+    assert store.read(tables.QUALITY_RUNS).count() == 2
+    assert rows_of(events.read_log(store).select("event")) == [("refused",)]
+
+    published = store.catalog()
+    job.publish(spark.range(0), batch_id=1)
+    assert store.catalog() == published
+
+
 def test_a_lost_checkpoint_stops_the_stream_instead_of_skipping_batches(store, config, marks):
     job = attendance.RepeatedMarks(store, config)
     with store.batch() as batch:

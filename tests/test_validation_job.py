@@ -1,9 +1,13 @@
 """Validation: what it records, and that each fault trips its own rules and no others."""
 
+from dataclasses import replace
+
 import pytest
+from pyspark.sql import functions as F
 
 from rollbook.errors import ConfigError, RequestError
-from rollbook.jobs.validation import validate
+from rollbook.jobs.validation import staged_runs, validate
+from rollbook.plans import faults
 from rollbook.queries import rules, sql, validation
 from rollbook.queries.workspace import history_store
 from rollbook.storage import tables
@@ -98,13 +102,40 @@ def test_each_fault_trips_its_own_rules_and_no_others(spark, folder):
             assert injected == sum(max(1, (size + 50) // 100) for size in sizes)
 
 
-def test_the_drill_takes_kinds_rate_and_seed(spark, sample):
-    def drill(**parameters) -> list[tuple]:
-        return rows_of(validation.fault_injection_drill(spark, sample, **parameters))
+def test_the_drill_judges_every_row_by_every_rule(staged_store, config):
+    kinds = ["duplicate_daily_attendance", "invalid_grade"]
+    drilled = faults.run_drill(staged_runs(staged_store, config), config.rules, kinds)
+    expected = []
+    for kind, marks in zip(kinds, (302, 300)):
+        sizes = {"attendance": marks, "PIPE-001": 8, "PIPE-002": 8, "PIPE-003": 90 + marks}
+        for rule in config.rules:
+            expected.append((kind, rule.code, sizes.get(rule.code, sizes.get(rule.dataset, 30))))
+    assert rows_of(drilled.select("fault", "rule_code", "evaluated_row_count")) == sorted(expected)
+
+
+def test_a_seed_always_strikes_the_same_rows(spark, sample, config):
+    staged = staged_runs(history_store(spark, sample), config)
+    scattered = {name: rows.repartition(5) for name, rows in staged.datasets.items()}
+
+    def struck(runs, rate: float, seed: int) -> list[tuple]:
+        return rows_of(faults.pick_targets(runs, ["invalid_grade"], rate, seed))
 
-    [light] = drill(kinds=["invalid_grade"])
-    [heavy] = drill(kinds=["invalid_grade"], rate=0.9, seed=7)
-    assert heavy[2] > 10 * light[2]
-    assert drill(kinds=["invalid_grade"], rate=0.9, seed=7) == [heavy]
+    light = struck(staged, 0.01, 7)
+    assert struck(replace(staged, datasets=scattered), 0.01, 7) == light != struck(staged, 0.01, 8)
+    assert len(struck(staged, 0.9, 7)) > 10 * len(light)
     with pytest.raises(ConfigError, match="unknown faults"):
-        drill(kinds=["meteor"])
+        validation.fault_injection_drill(spark, sample, kinds=["meteor"])
+
+
+def test_a_thousand_new_runs_read_no_older_partition(spark, store, config):
+    table = tables.staged(config.feed("students"))
+    three_days = "timestamp_seconds(id DIV 1000 * 86400) AS t"
+    runs = spark.range(3000).selectExpr("id AS run_id", three_days)
+    blank = {name: F.lit(None) for name, _ in table.fields + tables.RECONCILIATIONS.fields}
+    filled = {"run_id": F.col("run_id"), "ingested_at": F.col("t"), "staged_at": F.col("t")}
+    with store.batch() as batch:
+        for target in (table, tables.RECONCILIATIONS):
+            batch.append(target, runs.withColumns(blank | filled))
+    rows = staged_runs(store, config, runs.where("run_id >= 2000")).datasets["students"]
+    assert {file.split("/")[-2] for file in rows.inputFiles()} == {"part=2"}
+    assert rows.count() == 1000

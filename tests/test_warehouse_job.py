@@ -6,26 +6,28 @@ absent and leaves an attendance rate of 288 in 300.
 
 from dataclasses import replace
 from datetime import UTC, datetime
+from hashlib import md5
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from rollbook.cli import main
 from rollbook.config.expected import ExpectedFigures, HeadlineMetrics
 from rollbook.config.settings import BuildSettings
 from rollbook.errors import ConfigError, RequestError
-from rollbook.jobs import verification, warehouse
+from rollbook.jobs import erasure, flow, reports, verification, warehouse
 from rollbook.jobs.validation import validate
 from rollbook.operators.assertions import evaluate
 from rollbook.plans import metrics, suites
-from rollbook.plans.facts import MONTH_OF_MARK
 from rollbook.plans.models import MODEL_TABLES, Models, StoredModels
 from rollbook.queries.workspace import history_models
 from rollbook.storage import tables
 from rollbook.storage.store import Store
 from tests.support import builders
 from tests.support.compare import assert_same, rows_of
-from tests.support.sessions import configured
+from tests.support.sessions import configured, event_log
 
 # The salt is made up for the test.
 SETTINGS = BuildSettings("pinch-of-salt", datetime.now(UTC))
@@ -41,27 +43,52 @@ def built(copy_staged_store, config) -> Store:
 
 
 def verify(store, config, expected):
-    document = verification.write_expected(store, expected)
-    return verification.verify_warehouse(store, config, document, 0.1)
+    return verification.verify_warehouse(store, config, expected, 0.1)
 
 
 def contents(store) -> dict[str, list[tuple]]:
     return {name: rows_of(store.read(table)) for name, table in MODEL_TABLES.items()}
 
 
+def stored_text(store) -> str:
+    """Everything in the store's folder but the raw area, published or not."""
+    root = Path(store.root.removeprefix("file:"))
+    rows = [pq.ParquetFile(file).read().to_pylist() for file in root.rglob("*.parquet")]
+    return str(rows) + "".join(file.read_text() for file in root.rglob("*.json"))
+
+
 def test_all_136_assertions_hold(built, config):
     report = verify(built, config, EXPECTED)
     overall = report.suites.selectExpr("sum(assertion_count)", "every(passed)")
     assert rows_of(overall) == [(136, True)]
-    assert report.year_matches
+    assert (report.results.count(), report.failures.count()) == (136, 0)
 
 
 def test_wrong_figures_fail_only_their_own_suites(built, config):
     figures = replace(EXPECTED.metrics, attendance_rate=0.960002)
     report = verify(built, config, replace(EXPECTED, school_year="2024-2025", metrics=figures))
     failed = rows_of(report.suites.where("NOT passed").select("suite", "violation_count"))
-    assert failed == [("assert_core_totals", 1), ("assert_mart_totals", 1)]
-    assert not report.year_matches
+    assert failed == [("assert_core_totals", 2), ("assert_mart_totals", 1)]
+    year = built.read(verification.CORE_TOTALS).where("metric_name = 'school_year'")
+    assert rows_of(year) == [("school_year", None, None, "2025-2026", "2024-2025", False)]
+
+
+def test_verify_names_the_model_column_and_row_of_a_violation(built, tmp_path, capsys):
+    copy = Store(built.spark, str(tmp_path / "copy"), built.catalog())
+    fact, schools = MODEL_TABLES["fact_assessment"], MODEL_TABLES["dim_school"]
+    row = built.read(fact).first()
+    broken = F.expr(f"if(assessment_key = '{row.assessment_key}', 'nobody', student_key)")
+    with copy.batch() as batch:
+        batch.replace(fact, built.read(fact).withColumn("student_key", broken))
+        batch.append(schools, built.read(schools))
+    document = verification.write_expected(copy, EXPECTED)
+    assert main(["verify", "--store", copy.root, "--expected", document]) == 1
+    where = f"{row.assessment_key},nobody,,{row.source_file_id},{row.source_row_number}"
+    assert capsys.readouterr().out.splitlines()[-3:] == [
+        f"assert_relationships,fact_assessment,student_key,{where}",
+        f"assert_unique_keys,dim_school,school_key,{row.school_key},,,,",
+        "assert_unique_keys,dim_school,source_school_id,SYN-D01-E01,,,,",
+    ]
 
 
 def test_one_warning_among_eighteen_rules_costs_readiness(built):
@@ -77,7 +104,7 @@ def test_building_again_changes_no_row(built, config):
     assert built.read(warehouse.CHANGED_SLICES).isEmpty()
 
 
-def test_a_merge_recomputes_only_the_slice_in_which_a_mark_lost_trust(spark, sample):
+def test_a_merge_recomputes_only_the_slices_of_a_file_in_which_a_mark_lost_trust(spark, sample):
     marks, models = MODEL_TABLES["fact_daily_attendance"], history_models(spark, sample)
     store = models.source
     before = warehouse.build_model(models, store, marks.name)
@@ -93,20 +120,54 @@ def test_a_merge_recomputes_only_the_slice_in_which_a_mark_lost_trust(spark, sam
 
     today = Models(store, models.config, models.settings)
     after = warehouse.build_model(today, store, marks.name)
-    [changed] = store.read(warehouse.CHANGED_SLICES).collect()
-    assert changed.school_id == correction.school_id
+    of_file = today.staged("attendance").where(F.col("source_file_id") == correction.source_file_id)
+    slices = of_file.selectExpr("school_id", tables.WEEK_OF_MARK).distinct()
+    assert rows_of(store.read(warehouse.CHANGED_SLICES).drop("partitions")) == rows_of(slices)
     assert after.subtract(before).count() == 1
     assert_same(after, today.fact_daily_attendance)
 
 
-def test_many_tasks_still_write_a_small_month_as_one_file(spark, sample):
+def test_one_correction_reads_and_rewrites_only_its_own_week(built, config, tmp_path):
+    marks, staged = MODEL_TABLES["fact_daily_attendance"], tables.staged(config.feed("attendance"))
+    audit = {table.name: built.contents(table) for table in tables.AUDIT}
+    store = Store(built.spark, str(tmp_path / "daily"), audit)
+
+    def stage_and_merge(rows) -> set[str]:
+        with store.batch() as batch:
+            batch.append(staged, rows)
+        warehouse.build_model(Models(store, config, SETTINGS), store, marks.name)
+        return set(store.contents(marks).folders)
+
+    # As if the marks of 1 to 10 September had been staged on the days numbered 1 to 10.
+    daily = F.expr("timestamp_seconds(86400 * day(instructional_date))")
+    before = stage_and_merge(built.read(staged).withColumn("ingested_at", daily))
+    correction = built.read(staged).where("student_id = 'North-1' AND day(instructional_date) = 9")
+    changes = {"source_row_number": F.lit(999), "minutes_attended": F.lit(7)}
+    later = {"ingested_at": F.timestamp_seconds(F.lit(86400 * 40))}
+    after = stage_and_merge(correction.withColumns(changes | later))
+    [changed] = store.read(warehouse.CHANGED_SLICES).collect()
+    assert sorted(map(int, changed.partitions)) == [8, 9, 10, 40]
+    assert (len(before), len(before & after)) == (2, 1)
+    assert rows_of(store.read(marks).selectExpr("count(*)", "count_if(minutes_attended = 7)")) == [
+        (300, 1)
+    ]
+
+
+def test_reports_describe_the_stored_facts(built, config):
+    warehouse_only = {name: built.contents(table) for name, table in MODEL_TABLES.items()}
+    store = Store(built.spark, seed=warehouse_only)
+    coverage = reports.mart_coverage(Models(store, config, SETTINGS).on_stored_facts(store))
+    assert rows_of(coverage.select("fact_rows", "mart_rows")) == [(300, 300)]
+
+
+def test_many_tasks_still_write_a_small_week_as_one_file(spark, sample):
     many = {"spark.sql.shuffle.partitions": "40"}
     uncoalesced = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
     models = history_models(spark, sample)
     with configured(spark, many | uncoalesced):
         stored = warehouse.build_model(models, models.source, "fact_daily_attendance")
     assert_same(stored, models.fact_daily_attendance)
-    assert len(stored.inputFiles()) == stored.selectExpr(MONTH_OF_MARK).distinct().count()
+    assert len(stored.inputFiles()) == stored.selectExpr(tables.WEEK_OF_MARK).distinct().count()
 
 
 def test_a_merge_under_another_salt_is_refused(built, config):
@@ -122,6 +183,48 @@ def test_neither_salt_nor_identifiers_are_stored(built):
         assert secret not in stored
 
 
+def test_a_rotation_logs_no_salt_and_leaves_no_old_token(spark, built, config, tmp_path):
+    history = {name: held for name, held in built.catalog().items() if name not in MODEL_TABLES}
+    store = Store(spark, str(tmp_path / "store"), history)
+    rotated = replace(SETTINGS, salt="another-pinch")
+    with event_log(spark, tmp_path / "events"):
+        warehouse.build(Models(store, config, SETTINGS), store, full_refresh=True)
+        tokenised = [store.read(MODEL_TABLES[name]) for name in suites.STUDENT_LEVEL]
+        old_tokens = {row[0] for rows in tokenised for row in rows.collect()}
+        evidence, unexpired = warehouse.rotate_salt(Models(store, config, rotated), store)
+    assert not unexpired and evidence.where("old_key_count = 0").count() == 4
+    everything = stored_text(store)
+    assert len(old_tokens) == 390 and not any(token in everything for token in old_tokens)
+    logged = "".join(file.read_text() for file in (tmp_path / "events").glob("[!.]*"))
+    assert "md5(" in logged
+    for salt in (SETTINGS.salt, rotated.salt):
+        assert salt not in logged + everything and salt.encode().hex() not in logged.lower()
+
+
+def test_an_erased_child_is_in_no_file_of_the_store(spark, store, config):
+    records = builders.school_records("North", 5)
+    roster = records[builders.STUDENTS]
+    # The same child without an id, and in a record that does not parse.
+    roster += [roster[1] | {"student_id": ""}, roster[1] | {"birth_date": "never"}]
+    deliveries = {1: builders.clean_delivery(students=4), 2: builders.delivery(records)}
+    flow.files_to_marts(store, config, SETTINGS, builders.inbox(spark, deliveries))
+    token = md5(f"{SETTINGS.salt}|student|North-1".encode()).hexdigest()
+    traces = ["North-1", "North1", "Given1", token]
+    assert all(trace in stored_text(store) for trace in traces)
+
+    evidence, unexpired = erasure.erase(store, config, SETTINGS, " north-1\xa0")
+    assert not unexpired and not any(trace in stored_text(store) for trace in traces)
+    removed = evidence.selectExpr("table_name", "rows_before - rows_after AS n").where("n != 0")
+    assert dict(rows_of(removed)) == {
+        **{"staged_students": 3, "staged_enrollments": 2, "staged_assessments": 2},
+        **{"staged_attendance": 20, "rejected_records": 2, "rule_failures": 1},
+        **{"dim_student": 1, "fact_enrollment": 1, "fact_assessment": 1},
+        "fact_daily_attendance": 10,
+    }
+    again = erasure.erase(store, config, SETTINGS, "North-1").evidence
+    assert again.where("rows_before = rows_after AND traces_left = 0").count() == 21
+
+
 def test_facts_outlive_a_loss_of_trust_until_a_full_refresh(staged_store, config, tmp_path):
     def build(**how) -> dict[str, int]:
         warehouse.build(Models(staged_store, config, SETTINGS), staged_store, **how)
