@@ -47,11 +47,14 @@ def ngram_features(texts: pa.Array) -> Features:
     data, text_bounds = bytes_of(padded)
     letters = np.frombuffer(data.tobytes().translate(_LETTERS), np.uint8)
     rows = owners(text_bounds).astype(np.uint32) << _FEATURE_BITS
-    grams, blank, keys = np.zeros(len(letters), np.uint32), 0, []
+    # A run of spaces is one, so that punctuation and layout add no n-grams of their own.
+    telling = np.append(True, (letters[1:] != 32) | (letters[:-1] != 32) | (rows[1:] != rows[:-1]))
+    letters, rows = letters[telling], rows[telling]
+    grams, keys = np.zeros(len(letters), np.uint32), []
     for size in range(1, min(_LONGEST_GRAM, len(letters)) + 1):
         count = len(letters) - size + 1
-        grams, blank = (grams[:count] << 8) | letters[size - 1 :], (blank << 8) | 32
-        usable = (grams != blank) & (rows[:count] == rows[size - 1 :])
+        grams = (grams[:count] << 8) | letters[size - 1 :]
+        usable = (grams != 32) & (rows[:count] == rows[size - 1 :])
         keys.append((rows[:count] | ((grams * _MULTIPLIER) >> ROW_BITS))[usable])
     keys = np.sort(np.concatenate(keys))
     runs = run_bounds(keys)
