@@ -254,7 +254,9 @@ def _instant(text: str) -> datetime:
 
 
 _STREAMS: dict[str, Callable[[_Call], StreamJob]] = {
-    "deliveries": lambda call: deliveries.DeliveryFolders(call.store, call.config, call.settings),
+    "deliveries": lambda call: deliveries.DeliveryFolders(
+        call.store, call.config, call.settings, call.args.arrivals
+    ),
     "intake": lambda call: files.FileIntake(call.store, call.config),
     "staging": lambda call: files.FileStaging(call.store, call.config),
     "rules": lambda call: attendance.AttendanceRules(call.store, call.config),

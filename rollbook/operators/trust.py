@@ -80,12 +80,12 @@ class TrustGate:
 
         Joined to the rows, each of these three would shuffle them all. They are looked up for
         whole blocks instead, which three narrow columns list, and the rows are shuffled once, on
-        a key that no hot run or file can skew.
+        a key that no hot run or file can skew. The few blocks are hashed, so no row is sorted.
         """
         placed = rows.selectExpr("*", _BLOCK)
         blocks = placed.select("run_id", "source_file_id", "block").distinct()
         judged = self._with_held_rows(self.in_passed_runs(blocks, how))
-        return placed.join(judged, blocks.columns)
+        return placed.join(judged.hint("shuffle_hash"), blocks.columns)
 
     def _with_held_rows(self, placed: DataFrame) -> DataFrame:
         return placed.join(self.held_blocks, ["source_file_id", "block"], "left")

@@ -95,10 +95,9 @@ class RepeatedMarks(_AttendanceJob):
         arrivals = batch.read(SEEN_FILES).join(files, "source_file_id", "left_semi")
         partitions = arrivals.agg(F.collect_set("arrival")).first()[0]
         seen = batch.contents(SEEN_MARKS).holding(partitions).scan(batch.spark)
-        suspects = possible_repeats(among(files, "source_file_id")(seen), REPEATED_MARKS.key)
-        repeated = repeated_keys(suspects, REPEATED_MARKS.key)
-        complete = repeated.join(files, "source_file_id", "left_semi")
-        batch.upsert(REPEATED_MARKS, complete.select(repeated.columns))
+        own = seen.join(files, "source_file_id", "left_semi")
+        suspects = possible_repeats(own, REPEATED_MARKS.key)
+        batch.upsert(REPEATED_MARKS, repeated_keys(suspects, REPEATED_MARKS.key))
 
 
 class AttendanceFact(_AttendanceJob):

@@ -15,7 +15,7 @@ from rollbook.storage.store import Store
 from rollbook.streaming.runner import BACKFILL_BATCHES, StreamJob
 
 
-class _Deliveries(StreamJob):
+class _Deliveries[Inbox](StreamJob):
     """Lands, stages and validates each batch of deliveries, and then updates the warehouse.
 
     Intake is published with the batch's number, and the later steps find their work in the store.
@@ -25,9 +25,10 @@ class _Deliveries(StreamJob):
     name = "deliveries"
     source = tables.INBOX_FILES.only(["delivery_id"])
 
-    def __init__(self, store: Store, config: Config, settings: BuildSettings):
+    def __init__(self, store: Store, config: Config, settings: BuildSettings, inbox: Inbox):
         super().__init__(store, config)
         self._settings = settings
+        self._inbox = inbox
 
     @abstractmethod
     def files_of(self, notices: DataFrame) -> DataFrame:
@@ -44,11 +45,10 @@ class _Deliveries(StreamJob):
             batch.progress[self.name] = batch_id
 
 
-class DeliveryFolders(_Deliveries):
+class DeliveryFolders(_Deliveries[str]):
     """Watches ``<inbox>/<job name>/<delivery>``. A delivery's manifest must come last."""
 
     def watch(self, arrivals: str, files_per_batch: int) -> DataFrame:
-        self._inbox = arrivals
         columns = "path string, modificationTime timestamp, length long, content binary"
         reader = self.store.spark.readStream.format("binaryFile").schema(columns)
         manifests = f"{arrivals}/*/*/{self.config.sources.manifest_name}"
@@ -60,13 +60,9 @@ class DeliveryFolders(_Deliveries):
         return read_deliveries(self.store.spark, self._inbox, manifest_name, only=notices)
 
 
-class RecordedDeliveries(_Deliveries):
+class RecordedDeliveries(_Deliveries[DataFrame]):
     """Takes deliveries from a table of files, as a stream of notices names their ids."""
 
-    def __init__(self, store: Store, config: Config, settings: BuildSettings, inbox: DataFrame):
-        super().__init__(store, config, settings)
-        self._inbox = inbox
-
     def files_of(self, notices: DataFrame) -> DataFrame:
         return self._inbox.join(notices, "delivery_id", "left_semi")
 

@@ -100,9 +100,10 @@ def test_file_staging(store, config, deliveries):
 
 def test_folders_reach_the_marts_across_a_stop(spark, store, config, tmp_path, monkeypatch):
     def drain() -> DeliveryFolders:
-        job = DeliveryFolders(Store(spark, store.root), config, workspace.DEMO)
+        inbox = str(tmp_path / "inbox")
+        job = DeliveryFolders(Store(spark, store.root), config, workspace.DEMO, inbox)
         with configured(spark, {events.LEVEL_SETTING: "ERROR"}):
-            job.start(str(tmp_path / "inbox")).awaitTermination()
+            job.start(inbox).awaitTermination()
         return job
 
     builders.write_delivery(tmp_path / "inbox/north/1 of 2", builders.clean_delivery())
