@@ -8,9 +8,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rollbook.llm.arrays import lists, values_of
+from rollbook.llm.arrays import lists
 from rollbook.llm.corpus import texts_of
-from rollbook.llm.output_codes import CodedClassifier, Features, ngram_features
+from rollbook.llm.output_codes import CodedClassifier, ngram_features
 from rollbook.llm.tasks import Columns, map_slices
 
 UNDETERMINED = "und"
@@ -37,11 +37,11 @@ def fit(
     )
     sample = labelled.join(F.broadcast(chosen), "doc_id", "left_semi")
     columns = "doc_id long, lang string, ids array<int>, shares array<float>"
-    examples = map_slices(sample, _examples, columns, _SLICE_BYTES).toArrow().sort_by("doc_id")
-    languages, labels = np.unique(examples["lang"].to_numpy(), return_inverse=True)
-    ids, bounds = values_of(examples["ids"].combine_chunks())
-    features = Features(ids, values_of(examples["shares"].combine_chunks())[0], bounds)
-    return CodedClassifier(languages.tolist(), labels, features, seed)
+    table = map_slices(sample, _examples, columns, _SLICE_BYTES).toArrow()
+    order = np.argsort(table["doc_id"].to_numpy())
+    languages, labels = np.unique(table["lang"].to_numpy()[order], return_inverse=True)
+    examples = [[table[name][n].values.to_numpy() for name in ("ids", "shares")] for n in order]
+    return CodedClassifier(languages.tolist(), labels, examples, seed)
 
 
 def identify(docs: DataFrame, classifier: CodedClassifier, min_lead: float = 0.2) -> DataFrame:

@@ -79,9 +79,9 @@ def codewords(classes: int, random: np.random.Generator) -> np.ndarray:
 
 
 class CodedClassifier:
-    """The classifier that labelled examples give. ``labels`` number the ``languages``."""
+    """Learned from examples of feature ids and values, whose ``labels`` number ``languages``."""
 
-    def __init__(self, languages: Sequence[str], labels: np.ndarray, examples: Features, seed: int):
+    def __init__(self, languages: Sequence[str], labels: np.ndarray, examples: list, seed: int):
         random = np.random.default_rng(seed)
         self.languages = list(languages)
         self.code = codewords(len(languages), random)
@@ -91,8 +91,7 @@ class CodedClassifier:
         hits = np.ones(self.code.shape)
         for epoch in range(_EPOCHS):
             for n in random.permutation(len(labels)):
-                part, target = slice(*examples.bounds[n : n + 2]), self.code[labels[n]]
-                margins = self._learn(examples.ids[part], examples.values[part], target, squares)
+                margins = self._learn(*examples[n], self.code[labels[n]], squares)
                 hits[labels[n]] += (margins > 0) & (epoch == 0)
         self._trust = hits / hits.sum(axis=1, keepdims=True)
 

@@ -20,6 +20,9 @@ SLICE_BYTES = 2 << 20
 
 _CELLS_PER_ROW = 1 << 14
 
+# Spark's own limit of 64 MB is held several times over outside the executor's heap.
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 6 << 20
+
 
 def slices(batches: Batches, size: int = SLICE_BYTES, texts: Sequence[str] = ("text",)) -> Batches:
     """Cut batches so that their ``texts`` take at most ``size`` bytes. No text is ever cut."""
@@ -41,10 +44,17 @@ def typed_batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
 def map_partitions(
     rows: DataFrame, work: Callable[[Batches], Iterable[Columns]], columns: str
 ) -> DataFrame:
-    """Turn each partition's batches into batches of ``columns``, which is DDL."""
-    schema = to_arrow_schema(StructType.fromDDL(columns))
+    """Turn each partition's batches into batches of ``columns``, which is DDL.
+
+    A session that does not limit the size of Arrow batches is given a limit that suits texts.
+    """
+    schema, settings = to_arrow_schema(StructType.fromDDL(columns)), rows.sparkSession.conf
+    if settings.get(_BATCH_SETTING, None) is None:
+        settings.set(_BATCH_SETTING, _BATCH_BYTES)
 
     def run(batches):
+        # Workers are reused, and would keep whatever their hungriest task has once needed.
+        pa.default_memory_pool().release_unused()
         return (typed_batch(result, schema) for result in work(batches))
 
     return rows.mapInArrow(run, columns)

@@ -22,7 +22,7 @@ from rollbook.llm.token_ids import Encoder
 # A shard is what one task wrote, and shard_start counts the ids before a document within it.
 _ROW = "doc_id long, shard_start long, n_tokens long, ids array<int>"
 
-_SLICE_BYTES = 6 << 20
+_SLICE_BYTES = 7 << 20
 
 
 def write_token_files(
