@@ -12,6 +12,7 @@ from rollbook.llm.arrays import lists
 from rollbook.llm.corpus import texts_of
 from rollbook.llm.output_codes import CodedClassifier, ngram_features
 from rollbook.llm.tasks import Columns, map_slices
+from rollbook.operators.relations import join_summary
 
 UNDETERMINED = "und"
 
@@ -28,13 +29,7 @@ def fit(
     ``per_language`` documents or all together ``sample_size``. It does not depend on partitioning.
     """
     labelled = texts_of(docs, "lang").where("lang IS NOT NULL")
-    shuffled = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id", F.lit(seed)), "doc_id")
-    chosen = (
-        labelled.select("doc_id", F.row_number().over(shuffled).alias("turn"))
-        .where(F.col("turn") <= per_language)
-        .orderBy("turn", "doc_id")
-        .limit(sample_size)
-    )
+    chosen = _sample(labelled.select("doc_id", "lang"), per_language, sample_size, seed)
     sample = labelled.join(F.broadcast(chosen), "doc_id", "left_semi")
     columns = "doc_id long, lang string, ids array<int>, shares array<float>"
     table = map_slices(sample, _examples, columns, _SLICE_BYTES).toArrow()
@@ -57,6 +52,20 @@ def identify(docs: DataFrame, classifier: CodedClassifier, min_lead: float = 0.2
     return map_slices(texts_of(docs), classify, columns, _SLICE_BYTES)
 
 
+def _sample(labels: DataFrame, per_language: int, size: int, seed: int) -> DataFrame:
+    """Each language is first thinned to twice its quota, so that no task ranks a whole one."""
+    draw = (F.xxhash64("doc_id", F.lit(seed)) / 2.0**64 + 0.5).alias("draw")
+    turn = F.row_number().over(Window.partitionBy("lang").orderBy("draw", "doc_id")).alias("turn")
+    return (
+        join_summary(labels.select("*", draw), labels.groupBy("lang").count(), ["lang"])
+        .where(F.col("draw") * F.col("count") <= 2 * per_language + 30)
+        .select("doc_id", turn)
+        .where(F.col("turn") <= per_language)
+        .orderBy("turn", "doc_id")
+        .limit(size)
+    )
+
+
 def _examples(batch: pa.RecordBatch) -> Columns:
     ids, values, bounds = ngram_features(batch["text"])
     return batch["doc_id"], batch["lang"], lists(ids, bounds), lists(values, bounds)
