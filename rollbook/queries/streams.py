@@ -109,5 +109,7 @@ def _backfill(job: StreamJob, folder: str, cuts: int) -> DataFrame:
         path = f"{job.store.root}/arrivals"
         dealt = rows.withColumn("cut", F.pmod(F.xxhash64(rows.columns[0]), cuts))
         folder_writer(dealt).partitionBy("cut").parquet(path)
+        # Even a table without rows makes one batch, in which the job creates its tables.
+        folder_writer(rows.limit(0)).parquet(f"{path}/end")
     job.backfill(path)
     return rows
