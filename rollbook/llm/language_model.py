@@ -1,24 +1,36 @@
 """Learning a probabilistic suffix tree from a corpus, and scoring documents with it.
 
-As in the published learner, contexts must make up a least share of the corpus. That bounds the
-tree by ``(max_depth + 1) / min_share`` grams at any corpus size, so it can travel with the tasks.
-The root, which counts every word, has no such bound: it stays a table and is joined.
+The tree grows with the corpus, so it is counted, pruned and kept as tables, and texts are joined to
+it. Tasks receive only things of bounded size that save shuffling and change no result: the weights
+of the commonest grams, and Bloom filters, which merely stop saving work when they fill up.
 """
 
+import gc
 import math
+from collections.abc import Iterator
 from functools import partial
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.llm.arrays import lists
+from rollbook.llm.arrays import lists, mixed, owners, run_bounds
 from rollbook.llm.corpus import texts_of
-from rollbook.llm.suffix_tree import BEGIN, PSEUDOCOUNT, Sequences, SuffixTree
-from rollbook.llm.tasks import Columns, cell_of, hashed_counts, map_slices
-from rollbook.storage.scratch import keep_for_session
+from rollbook.llm.suffix_tree import BEGIN, PSEUDOCOUNT, ROOT, Sequences, SuffixTree, grow
+from rollbook.llm.tasks import Batches, Columns, map_groups, map_partitions, map_slices, slices
+from rollbook.llm.words import extended
+from rollbook.operators.relations import union_all
+from rollbook.storage.scratch import Scratch, keep_for_session
+
+# There is a hash cell for each byte of text, and 2 ** _SHARD_BITS of them are summed at a time.
+_SHARD_BITS = 20
+
+_FILTER_WORDS = 1 << 20
+_FILTER_SHIFTS = (32, 40, 48, 56)
 
 
 class LanguageModel(NamedTuple):
@@ -29,95 +41,195 @@ class LanguageModel(NamedTuple):
     tokens: int
 
 
+class _Filter:
+    """A Bloom filter of 8 MB, which lets through every fingerprint ``key`` of a table."""
+
+    def __init__(self, keys: DataFrame):
+        bits = " | ".join(f"shiftleft(1L, int(shiftright(key, {n}) & 63))" for n in _FILTER_SHIFTS)
+        by_word = keys.groupBy(F.expr(f"int(key & {_FILTER_WORDS - 1}) AS word"))
+        filled = by_word.agg(F.expr(f"bit_or({bits}) AS bits")).toArrow()
+        self._words = np.zeros(_FILTER_WORDS, np.int64)
+        self._words[filled["word"].to_numpy()] = filled["bits"].to_numpy()
+
+    def passes(self, keys: np.ndarray) -> np.ndarray:
+        words, found = self._words[keys & (_FILTER_WORDS - 1)], np.ones_like(keys)
+        for shift in _FILTER_SHIFTS:
+            found &= words >> (keys >> shift & 63)
+        return found.astype(bool)
+
+
 def fit(
-    docs: DataFrame,
-    max_depth: int = 3,
-    min_share: float = 2e-6,
-    min_count: int = 5,
-    min_divergence: float = 4.0,
+    docs: DataFrame, max_depth: int = 3, min_count: int = 5, min_divergence: float = 4.0
 ) -> LanguageModel:
     """Learn from all of ``docs``. A token is a word between white space, or the end of a text.
 
-    A gram is frequent if it has both ``min_share`` of the tokens and ``min_count``. A first pass
+    A gram is frequent if it occurs ``min_count`` times, at any size of the corpus. A first pass
     counts grams in hash cells, which can only overstate; a second counts exactly every word, and
-    the grams whose cells are full enough. So the mass of rare grams is never shuffled, and no
+    the grams whose cells are full enough. So a rare gram is shuffled as a few bytes, and no
     frequent one is missed. Without documents, the model gives every token a probability of 1.
     """
-    texts, longest = texts_of(docs), max_depth + 1
-    cells = 1 << math.ceil(math.log2(2 * longest / min_share))
-    rough = hashed_counts(texts, partial(_longer_grams, longest), cells)
-    hopeful = rough >= max(min_count, min_share * rough.sum() / max(max_depth, 1))
-
-    key = ["length", "gram", "context", "suffix"]
-    columns = "length int, gram long, context long, suffix long, n long"
-    partial_counts = map_slices(texts, partial(_count_grams, longest, hopeful), columns)
-    counts = keep_for_session(partial_counts.groupBy(key).agg(F.sum("n").alias("n")))
-    vocabulary = counts.where(f"length = 1 AND gram != {BEGIN}").select("gram", "n")
-    tokens, distinct = vocabulary.selectExpr("coalesce(sum(n), 0)", "count(*)").first()
-    frequent = counts.where(F.col("n") >= max(min_count, math.ceil(min_share * tokens)))
-    tree = SuffixTree(frequent.toArrow().sort_by("gram"), tokens, distinct, min_divergence)
+    spark, texts, longest = docs.sparkSession, texts_of(docs), max_depth + 1
+    cells = texts.selectExpr("sum(octet_length(text) + 2L)").first()[0] or 1
+    hopeful = _Filter(_full_cells(texts, longest, cells, min_count))
+    with Scratch(spark) as scratch:
+        grams = scratch.keep(_frequent_grams(texts, longest, cells, hopeful, min_count))
+        words = grams.where(f"length = 1 AND gram != {BEGIN}")
+        tokens, distinct = words.selectExpr("coalesce(sum(n), 0)", "count(*)").first()
+        _release_shuffles(spark)
+        tree = grow(grams, tokens + PSEUDOCOUNT * (distinct + 1), max_depth, min_divergence)
+    vocabulary = tree.weights.where(f"at_root IS NOT NULL AND gram != {BEGIN}").select("gram", "n")
     return LanguageModel(tree, vocabulary, tokens)
 
 
-def score(docs: DataFrame, model: LanguageModel) -> DataFrame:
+def score(docs: DataFrame, model: LanguageModel, shipped_grams: int = 1 << 20) -> DataFrame:
     """``doc_id, n_tokens, n_known, base_score, score`` for each document.
 
     ``score`` is the log10 probability of the whole text, each token at the longest retained suffix
     of what precedes it. ``base_score`` is the same at the root, and ``n_known`` counts the tokens
     that training saw. A null or empty text has one token, its end.
+
+    At most ``shipped_grams`` weights travel with the tasks, and all the others are joined.
     """
-    columns = "doc_id long, n_tokens long, base_score double, gain double, rare array<long>"
-    walked = keep_for_session(map_slices(texts_of(docs), partial(_walk, model.tree), columns))
-    at_root = F.log10((F.coalesce("n", F.lit(0)) + PSEUDOCOUNT) / model.tree.root_total)
-    rare = (
-        walked.select("doc_id", F.explode("rare").alias("gram"))
-        .join(model.vocabulary, "gram", "left")
-        .groupBy("doc_id")
-        .agg(F.sum(at_root).alias("rare_score"), F.count_if(F.isnull("n")).alias("unknown"))
+    weights = model.tree.weights
+    common, others = _by_frequency(weights, shipped_grams)
+    work = partial(
+        _walk,
+        len(model.tree.states_by_depth) + 1,
+        common.select("gram", "at_root", "gain").fillna(0).toArrow(),
+        _Filter(others.where("at_root IS NULL").selectExpr("gram AS key")),
+    )
+    columns = """doc_id long, n_tokens long, at_root double, gain double,
+        gram long, is_word boolean, doc_ids array<long>"""
+    walked = keep_for_session(map_partitions(texts_of(docs), work, columns))
+    _release_shuffles(docs.sparkSession)
+    unknown = F.col("is_word") & F.isnull("at_root")
+    joined = (
+        walked.where("gram IS NOT NULL")
+        .select("gram", "is_word", "doc_ids")
+        .join(weights, "gram", "left")
+        .select(
+            F.explode("doc_ids").alias("doc_id"),
+            F.when(unknown, model.tree.unknown).otherwise(F.col("at_root")).alias("at_root"),
+            "gain",
+            unknown.alias("unknown"),
+        )
     )
-    return walked.join(rare, "doc_id", "left").selectExpr(
-        "doc_id",
-        "n_tokens",
-        "n_tokens - coalesce(unknown, 0) AS n_known",
-        "base_score + coalesce(rare_score, 0) AS base_score",
-        "base_score + coalesce(rare_score, 0) + gain AS score",
+    return (
+        union_all([walked.where("gram IS NULL"), joined])
+        .groupBy("doc_id")
+        .agg(
+            F.expr("sum(n_tokens) AS n_tokens"),
+            F.expr("sum(n_tokens) - count_if(unknown) AS n_known"),
+            F.expr("sum(at_root) AS base_score"),
+            F.expr("sum(at_root) + sum(gain) AS score"),
+        )
     )
 
 
-def _longer_grams(longest: int, batch: pa.RecordBatch) -> np.ndarray:
-    grams = [keys[whole] for keys, whole in Sequences(batch["text"]).grams(longest)]
-    return np.concatenate([grams[0][:0], *grams[1:]])
+def _full_cells(texts: DataFrame, longest: int, cells: int, min_count: int) -> DataFrame:
+    """The ``key`` of each hash cell that grams of several tokens fall in ``min_count`` times."""
+
+    def deal(batch: pa.RecordBatch) -> Columns:
+        grams = [keys[whole] for keys, whole in Sequences(batch["text"]).grams(longest)]
+        hit = np.sort(np.concatenate([grams[0][:0], *grams[1:]]).view(np.uint64) % cells)
+        # Hits beyond those that fill a cell change nothing.
+        enough = max(min_count, 1)
+        hit = np.append(hit[:enough], hit[enough:][hit[enough:] != hit[:-enough]])
+        bounds, gaps = run_bounds(hit >> _SHARD_BITS), hit - np.roll(hit, 1)
+        gaps[bounds[:-1]] = hit[bounds[:-1]] & ((1 << _SHARD_BITS) - 1)
+        gaps = gaps.astype(np.min_scalar_type(gaps.max(initial=0)))
+        packed = [gaps[start:end].tobytes() for start, end in pairwise(bounds)]
+        return (hit[bounds[:-1]] >> _SHARD_BITS).tolist(), [gaps.dtype.str] * len(packed), packed
+
+    def add_up(rows: pa.RecordBatch) -> Columns:
+        gaps = map(np.frombuffer, rows["gaps"].to_pylist(), rows["type"].to_pylist())
+        counts = np.bincount(np.concatenate([part.cumsum(dtype=np.int64) for part in gaps]))
+        full = np.flatnonzero(counts >= min_count) + (rows["shard"][0].as_py() << _SHARD_BITS)
+        return [mixed(full.view(np.uint64)).view(np.int64)]
 
+    dealt = map_slices(texts, deal, "shard long, type string, gaps binary")
+    return map_groups(dealt, ["shard"], add_up, "key long")
 
-def _count_grams(longest: int, hopeful: np.ndarray, batch: pa.RecordBatch) -> Columns:
+
+def _frequent_grams(
+    texts: DataFrame, longest: int, cells: int, hopeful: _Filter, min_count: int
+) -> DataFrame:
+    """Every word and every frequent gram, as :func:`grow` takes them."""
+
+    @F.arrow_udf("long")
+    def fingerprint(contexts: pa.Array, tokens: pa.Array) -> pa.Array:
+        parts = (part.to_numpy().view(np.uint64) for part in (contexts, tokens))
+        return pa.array(extended(*parts).view(np.int64))
+
+    columns = "length int, context long, token long, n long"
+    gram = F.when(F.col("length") == 1, F.col("token")).otherwise(fingerprint("context", "token"))
+    return (
+        map_slices(texts, partial(_count_grams, longest, cells, hopeful), columns)
+        .groupBy("length", "context", "token")
+        .agg(F.sum("n").alias("n"))
+        .where(f"length = 1 OR n >= {min_count}")
+        .withColumn("gram", gram)
+    )
+
+
+def _count_grams(longest: int, cells: int, hopeful: _Filter, batch: pa.RecordBatch) -> Columns:
     """Count all words, and the grams that may be frequent, as may their two shorter parts."""
-    counted, shorter, possible = [], None, None
+    counted, tokens, shorter, possible = [], None, None, None
     for length, (keys, whole) in enumerate(Sequences(batch["text"]).grams(longest), start=1):
         if length == 1:
-            shorter, possible = np.zeros_like(keys), whole
+            tokens, shorter, possible = keys, np.full_like(keys, ROOT), whole
         else:
-            in_full_cell = hopeful[cell_of(keys, len(hopeful))]
-            possible = whole & possible & np.roll(possible, 1) & in_full_cell
+            possible = whole & possible & np.roll(possible, 1)
+            cell_keys = mixed(keys[possible].view(np.uint64) % cells).view(np.int64)
+            possible[np.flatnonzero(possible)] = hopeful.passes(cell_keys)
         places = np.flatnonzero(possible)
         encoded = pa.array(keys[places]).dictionary_encode()
         which, example = encoded.indices.to_numpy(), np.zeros(len(encoded.dictionary), np.int64)
         example[which] = places
         lengths, tally = np.full(len(example), length), np.bincount(which)
-        counted.append((lengths, keys[example], shorter[example - 1], shorter[example], tally))
+        counted.append((lengths, shorter[example - 1], tokens[example], tally))
         shorter = keys
     return [np.concatenate(column) for column in zip(*counted)]
 
 
-def _walk(tree: SuffixTree, batch: pa.RecordBatch) -> Columns:
-    """Score each text as far as the tree can, and list the words that it lacks."""
-    sequences = Sequences(batch["text"])
-    at_root, gain = tree.predict(sequences)
-    rare, bounds = np.flatnonzero(np.isnan(at_root)), sequences.bounds
-    at_root[rare] = 0
-    return (
-        batch["doc_id"],
-        np.diff(bounds) - 1,
-        np.add.reduceat(at_root, bounds[:-1]),
-        np.add.reduceat(gain, bounds[:-1]),
-        lists(sequences.symbols[rare].view(np.int64), np.searchsorted(rare, bounds)),
-    )
+def _by_frequency(weights: DataFrame, most: int) -> tuple[DataFrame, DataFrame]:
+    """The commonest grams, ``most`` of them or fewer, and all the others."""
+    band, least = F.floor(8 * F.log2("n")), math.inf
+    for number, size in sorted(weights.groupBy(band).count().collect(), reverse=True):
+        if (most := most - size) >= 0:
+            least = number
+    return weights.where(band >= least), weights.where(band < least)
+
+
+def _walk(longest: int, common: pa.Table, others: _Filter, batches: Batches) -> Iterator[Columns]:
+    """Per slice, a row for each text and a row for each gram that is still to be looked up.
+
+    The first has the sums over the ``common`` grams, the second the text of each occurrence.
+    """
+    index = pd.Index(common["gram"].to_numpy())
+    # The last entries answer for grams that are not common.
+    at_root, gain = (np.append(common[name].to_numpy(), 0) for name in ("at_root", "gain"))
+    for batch in slices(batches):
+        sequences, ids = Sequences(batch["text"]), batch["doc_id"].to_numpy()
+        texts, base, gained = owners(sequences.bounds), np.zeros(len(ids)), np.zeros(len(ids))
+        for length, (keys, whole) in enumerate(sequences.grams(longest), start=1):
+            keys, rows = keys[whole], texts[whole]
+            found = index.get_indexer(keys)
+            gained += np.bincount(rows, gain[found], len(ids))
+            left = np.flatnonzero(found < 0)
+            if length == 1:
+                base += np.bincount(rows, at_root[found], len(ids))
+            else:
+                left = left[others.passes(keys[left])]
+            left = left[np.argsort(keys[left])]
+            bounds = run_bounds(keys[left])
+            grams = keys[left[bounds[:-1]]]
+            is_word = (grams != BEGIN) & (length == 1)
+            yield *[pa.nulls(len(grams))] * 4, grams, is_word, lists(ids[rows[left]], bounds)
+        yield ids, np.diff(sequences.bounds) - 1, base, gained, *[pa.nulls(len(ids))] * 3
+
+
+def _release_shuffles(spark: SparkSession) -> None:
+    """Spark keeps the files of a finished shuffle until its plan has been collected as garbage."""
+    gc.collect()
+    spark._jvm.System.gc()

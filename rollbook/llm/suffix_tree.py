@@ -4,20 +4,32 @@ A state is a context: the last few tokens. Its parent is the context without the
 the root is the unigram distribution. A state lists the tokens that follow it often, at their
 discounted share. All others divide what is left in proportion to their probability at the parent,
 so every state has a proper distribution over all tokens.
+
+The suffix of a listed gram is listed, and the parent of a retained state is retained. So a token's
+log-probability at its longest state is a sum of steps from the root, one for each state on the way:
+the state's backoff, and a correction if the state lists the token. Each step belongs to one gram,
+which makes a text's score a sum over its grams, in any order.
 """
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from rollbook.llm.arrays import bounds_of, ranges
 from rollbook.llm.words import BETWEEN_SPACES_FOLDED, Words, extended
+from rollbook.operators.relations import union_all
+from rollbook.storage.scratch import Scratch, keep_for_session
 
 # The fingerprints of the marks around a text. The end is a token; the beginning only a context.
 BEGIN, END = 1, 2
 
+# The fingerprint of the empty context.
+ROOT = 0
+
 # What the root adds to the count of every token, and of one more that stands for unknown ones.
 PSEUDOCOUNT = 0.1
 
@@ -44,61 +56,72 @@ class Sequences:
             yield keys.view(np.int64), whole
 
 
-class SuffixTree:
-    """The tree that the frequent grams of a corpus support.
+class SuffixTree(NamedTuple):
+    """A table of ``weights``, and the number of retained states at each depth from 1.
+
+    The table has each ``gram`` that bears on a score, with its count ``n``, its log10 probability
+    ``at_root`` if it is one token, and the ``gain`` over the root that each occurrence brings.
+    Tokens that training never saw have the log10 probability ``unknown`` at the root.
+    """
+
+    weights: DataFrame
+    states_by_depth: np.ndarray
+    unknown: float
+
 
-    ``grams`` has their ``length``, fingerprint ``gram`` and count ``n``, and the fingerprints
-    without the last token (``context``) and without the first (``suffix``).
+def grow(grams: DataFrame, root_total: float, max_depth: int, min_divergence: float) -> SuffixTree:
+    """The tree that the words and the frequent grams of a corpus support.
+
+    ``grams`` has their ``length``, fingerprint ``gram`` and count ``n``, their last ``token``, and
+    the fingerprint of the ``context`` before it.
 
     A context is retained if its Kullback-Leibler divergence from its parent, times its count,
     exceeds ``min_divergence`` nats for each token that it lists, or if a longer one that ends in
     it is retained.
     """
-
-    def __init__(self, grams: pa.Table, tokens: int, vocabulary: int, min_divergence: float):
-        self.root_total = tokens + PSEUDOCOUNT * (vocabulary + 1)
-        self._index = pd.Index(grams["gram"].to_numpy())
-        counts, lengths = grams["n"].to_numpy(), grams["length"].to_numpy()
-        contexts = self._index.get_indexer(grams["context"].to_numpy())
-        suffixes = self._index.get_indexer(grams["suffix"].to_numpy())
-        self._longest = int(lengths.max(initial=1))
-
-        probability = (counts + PSEUDOCOUNT) / self.root_total
-        backoff, retained = np.ones(len(counts)), np.zeros(len(counts), bool)
-        for length in range(2, self._longest + 1):
-            listed = np.flatnonzero(lengths == length)
-            states, state_of = np.unique(contexts[listed], return_inverse=True)
-            own = probability[listed] = (counts[listed] - _DISCOUNT) / counts[contexts[listed]]
-            inherited = probability[suffixes[listed]]
-            rest = 1 - np.bincount(state_of, own)
-            backoff[states] = rest / (1 - np.bincount(state_of, inherited))
-            divergence = np.bincount(state_of, own * np.log(own / inherited))
-            divergence += rest * np.log(backoff[states])
-            retained[states] = counts[states] * divergence > min_divergence * np.bincount(state_of)
-        for length in range(self._longest - 1, 1, -1):
-            retained[suffixes[retained & (lengths == length)]] = True
-
-        self.states_by_depth = np.bincount(lengths[retained], minlength=self._longest)[1:]
-        in_use = (lengths == 1) | retained[contexts]
-        # The last entries answer for grams that the tree does not know.
-        self._log_probability = np.append(np.where(in_use, np.log10(probability), np.nan), np.nan)
-        self._log_backoff = np.append(np.where(retained, np.log10(backoff), 0), 0)
-
-    def predict(self, sequences: Sequences) -> tuple[np.ndarray, np.ndarray]:
-        """Each token's log10 probability at the root, and what its longest state adds to that.
-
-        The first is NaN for a token too rare to be in the tree; the second does not depend on it.
-        Both are 0 for ``BEGIN``.
-        """
-        grams = sequences.grams(self._longest)
-        found = self._index.get_indexer(next(grams)[0])
-        at_root, gain = self._log_probability[found], np.zeros(len(found))
-        for keys, whole in grams:
-            states = np.where(whole, np.roll(found, 1), -1)
-            possible = np.flatnonzero((states >= 0) & (found >= 0))
-            found = np.full(len(keys), -1)
-            found[possible] = self._index.get_indexer(keys[possible])
-            listed = self._log_probability[found]
-            gain = np.where(np.isnan(listed), gain + self._log_backoff[states], listed - at_root)
-        at_root[sequences.bounds[:-1]] = 0
-        return at_root, gain
+    words = grams.where("length = 1").withColumns(
+        {"suffix": F.lit(ROOT).cast("long"), "own": (F.col("n") + PSEUDOCOUNT) / root_total}
+    )
+    at_root = f"if(gram = {BEGIN}, 0, log10(own)) AS at_root"
+    steps = [words.selectExpr("gram", "n", at_root, "0D AS gain")]
+    with Scratch(grams.sparkSession) as scratch:
+        levels, retained, sizes = [words], None, []
+        for length in range(2, max_depth + 2):
+            levels.append(scratch.keep(_listed(grams.where(f"length = {length}"), levels[-1])))
+        for listed in reversed(levels[1:]):
+            retained = scratch.keep(_retained(listed, retained, min_divergence))
+            sizes.insert(0, retained.count())
+            in_use = listed.join(retained.select("context", "backoff"), "context")
+            steps += [
+                in_use.selectExpr("gram", "n", "log10(own / inherited / backoff) AS gain"),
+                retained.selectExpr("context AS gram", "visits AS n", "log10(backoff) AS gain"),
+            ]
+        sums = (F.sum(name).alias(name) for name in ("at_root", "gain"))
+        weights = keep_for_session(union_all(steps).groupBy("gram", "n").agg(*sums))
+    return SuffixTree(weights, np.array(sizes), float(np.log10(PSEUDOCOUNT / root_total)))
+
+
+def _listed(grams: DataFrame, shorter: DataFrame) -> DataFrame:
+    """Grams of one length, with their token's ``own`` probability and the ``inherited`` one."""
+    states = shorter.selectExpr("gram AS context", "n AS visits", "suffix AS parent")
+    above = shorter.selectExpr("context AS parent", "token", "gram AS suffix", "own AS inherited")
+    return (
+        grams.join(states, "context")
+        .join(above, ["parent", "token"])
+        .withColumn("own", (F.col("n") - _DISCOUNT) / F.col("visits"))
+    )
+
+
+def _retained(listed: DataFrame, children: DataFrame | None, min_divergence: float) -> DataFrame:
+    """The states of one depth that diverge or have retained ``children``, with their backoff."""
+    states = listed.groupBy("context", "parent", "visits").agg(
+        F.expr("count(*) AS size"),
+        F.expr("1 - sum(own) AS rest"),
+        F.expr("(1 - sum(own)) / (1 - sum(inherited)) AS backoff"),
+        F.expr("sum(own * ln(own / inherited)) AS divergence"),
+    )
+    stays = F.expr("visits * (divergence + rest * ln(backoff))") > min_divergence * F.col("size")
+    if children is not None:
+        parents = children.selectExpr("parent AS context", "true AS needed").distinct()
+        states, stays = states.join(parents, "context", "left"), stays | F.col("needed")
+    return states.where(stays).select("context", "parent", "visits", "backoff")

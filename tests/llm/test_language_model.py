@@ -76,6 +76,28 @@ def test_scores_are_those_of_the_longest_retained_suffix(spark):
     assert sum(row[-1] for row in scores) > 0.8 * sum(row[-2] for row in scores)
 
 
+def test_five_occurrences_make_a_context_among_millions_of_tokens(spark):
+    phrase = "quince before medlar"
+    training = dict(enumerate(["a b " * 50_000] * 26 + [phrase] * 5 + ["sloe before haw"] * 4))
+    unseen = {1: phrase, 2: "sloe before haw", 3: "a quince before b"}
+    model = language_model.fit(documents(spark, training))
+    plain = PlainTree(list(training.values()))
+    assert ("quince",) in plain.states and ("sloe",) not in plain.states
+    scores = rows_of(language_model.score(documents(spark, unseen), model))
+    assert scores == [pytest.approx((n, *plain.score(text))) for n, text in unseen.items()]
+
+
+def test_joined_weights_score_like_shipped_ones(spark):
+    rng = random.Random(2)
+    training = {n: story(rng) for n in range(300)}
+    unseen = {n: story(rng) for n in range(30)} | {30: "", 31: "odd odd red then odd"}
+    model = language_model.fit(documents(spark, training))
+    plain = PlainTree(list(training.values()))
+    for shipped in (0, 20):
+        scores = rows_of(language_model.score(documents(spark, unseen), model, shipped))
+        assert scores == [pytest.approx((n, *plain.score(text))) for n, text in unseen.items()]
+
+
 def test_a_model_of_nothing_finds_everything_certain(spark):
     model = language_model.fit(documents(spark, {}))
     assert rows_of(language_model.score(documents(spark, {1: "a b"}), model)) == [(1, 3, 0, 0, 0)]
