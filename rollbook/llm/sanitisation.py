@@ -2,16 +2,18 @@
 
 A protected entity ``c`` carries ``-log2 p(c)`` bits, and a term ``t`` discloses their pointwise
 mutual information. The difference, ``-log2 p(c | t)``, is the doubt that a reader of the term
-still has. It is estimated from the whole corpus: of the documents that hold the term, in how many
-does it stand near the entity? A term that leaves too little doubt is generalised to the longest
+still has. It is estimated from the whole corpus: of the documents that hold the term, how many
+mention the entity, anywhere? A term that leaves too little doubt is generalised to the longest
 prefix that leaves enough by the same estimate, and removed if there is none.
 
 Terms are runs of letters, digits and non-ASCII characters, with A-Z read as a-z.
 """
 
+import hashlib
 import re
 import string
 from bisect import bisect_left, bisect_right
+from collections import defaultdict
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from functools import partial
@@ -35,16 +37,19 @@ _TERM = re.compile(r"[0-9a-z\x80-\U0010FFFF]+")
 _FOLD = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 _REMOVED = "[REMOVED]"
 
+# At most so many terms' document counts travel with the tasks, which only saves shuffling.
+_COMMON_TERMS = 1 << 19
+
 
 @dataclass(frozen=True)
 class Policy:
     """What is protected, and how much a term may reveal of it.
 
     A term is risky if it leaves less than ``min_doubt`` bits about some entity; one bit means an
-    even chance. It counts as near within ``reach`` terms. Risky terms are replaced wherever a
-    document mentions an entity. In other documents they are replaced only if they were seen near
-    their entity in ``min_contexts`` different surroundings, since copies of one passage say
-    nothing about a term's use elsewhere.
+    even chance. Risky terms are replaced wherever a document mentions an entity. In other
+    documents they are replaced only if their entity's documents use them in ``min_contexts``
+    different surroundings, since copies of one passage say nothing about a term's use elsewhere.
+    A term's surroundings are the ``reach`` terms on each side of it, however far the mention is.
     """
 
     protected_names: tuple[str, ...] = ()
@@ -64,12 +69,12 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """
     texts, finder = texts_of(docs), Finder(policy.protected_names)
     with Scratch(docs.sparkSession) as scratch:
-        contexts = scratch.keep(_contexts(texts, finder, policy))
-        risky = scratch.keep(_risky_terms(texts, contexts, policy, scratch))
+        mentions = scratch.keep(_mentions(texts, finder))
+        risky = scratch.keep(_risky_terms(texts, mentions, finder, policy, scratch))
         holders = join_sparse(_postings(texts, ()), risky, ["term"]).select(
             F.explode("doc_ids").alias("doc_id"), "term", "replacement", "established"
         )
-        mentioning = contexts.selectExpr("doc_id", "true AS mentions_entity").distinct()
+        mentioning = mentions.selectExpr("doc_id", "true AS mentions_entity").distinct()
         replacements = keep_for_session(
             holders.join(mentioning, "doc_id", "left")
             .where("established OR mentions_entity")
@@ -81,53 +86,114 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     return map_slices(marked, partial(_rewrite, finder), columns)
 
 
-def _contexts(texts: DataFrame, finder: Finder, policy: Policy) -> DataFrame:
-    """One row per mention: its ``entity``, and the ``terms`` near it outside all mentions."""
+def _mentions(texts: DataFrame, finder: Finder) -> DataFrame:
+    """One row for each document and each ``entity`` that it mentions."""
 
     def work(batch: pa.RecordBatch) -> Columns:
-        ids, entities, contexts = [], [], []
+        ids, entities = [], []
         suspects = batch.filter(pc.match_substring_regex(batch["text"], finder.telltale))
         for row in suspects.to_pylist():
-            mentions = finder.mentions(row["text"])
-            terms = _terms(row["text"], mentions) if mentions else []
-            starts = [term.start for term in terms]
-            for mention in mentions:
-                at = bisect_left(starts, mention.start)
-                near = terms[max(at - policy.reach, 0) : at + policy.reach]
-                ids.append(row["doc_id"])
-                entities.append(f"{mention.kind}:{mention.value}")
-                contexts.append([term.value for term in near])
-        return ids, entities, contexts
-
-    mentions = map_slices(texts, work, "doc_id long, entity string, terms array<string>")
+            named = {f"{mention.kind}:{mention.value}" for mention in finder.mentions(row["text"])}
+            ids += [row["doc_id"]] * len(named)
+            entities += sorted(named)
+        return ids, entities
+
+    mentions = map_slices(texts, work, "doc_id long, entity string")
     return mentions.withColumn("entity", F.xxhash64("entity"))
 
 
+def _subjects(mentions: DataFrame) -> DataFrame:
+    """The mentions, with the number of ``documents`` that their entity has.
+
+    Entities of the very same documents are disclosed by the same terms, so one stands for all.
+    That keeps a long list of addresses from being paired with each of its terms.
+    """
+    entities = (
+        mentions.groupBy("entity")
+        .agg(F.expr("count(*) AS documents"), F.expr("bit_xor(xxhash64(doc_id)) AS which"))
+        .groupBy("documents", "which")
+        .agg(F.min("entity").alias("entity"))
+    )
+    return mentions.join(entities, "entity")
+
+
+def _uses(finder: Finder, policy: Policy, common: dict[str, int], batch: pa.RecordBatch) -> Columns:
+    """Each document's terms and prefixes outside mentions, with fingerprints of their contexts.
+
+    Terms are left out if they are too ``common`` to disclose even the document's ``widest`` entity.
+    No more contexts are listed than establish a risk.
+    """
+    ids, widths, terms, contexts = [], [], [], []
+    for row in batch.to_pylist():
+        words = [term.value for term in _terms(row["text"], finder.mentions(row["text"]))]
+        too_many, seen = row["widest"] * 2**policy.min_doubt + 1, defaultdict(set)
+        for at, word in enumerate(words):
+            for term in (word, *[f"{word[:n]}*" for n in policy.prefix_lengths if len(word) > n]):
+                if common.get(term, 0) < too_many and len(seen[term]) < policy.min_contexts:
+                    around = " ".join(words[max(at - policy.reach, 0) : at + policy.reach + 1])
+                    digest = hashlib.blake2b(around.encode(), digest_size=8).digest()
+                    seen[term].add(int.from_bytes(digest, signed=True))
+        ids += [row["doc_id"]] * len(seen)
+        widths += [row["widest"]] * len(seen)
+        terms += seen
+        contexts += map(sorted, seen.values())
+    return ids, widths, terms, contexts
+
+
+def _together(
+    texts: DataFrame, mentions: DataFrame, finder: Finder, policy: Policy, scratch: Scratch
+) -> DataFrame:
+    """The ``n`` documents and the ``contexts`` in which a ``term`` stands with an ``entity``.
+
+    A pair shares no more documents than its entity has. So pairs that would leave enough doubt
+    even then, given the term's ``holders``, are dropped before they are counted.
+    """
+
+    def may_disclose(documents: str) -> str:
+        return f"log2(holders / {documents}) < {policy.min_doubt}"
+
+    subjects = scratch.keep(_subjects(mentions))
+    frequencies = scratch.keep(
+        _postings(texts, tuple(set(policy.prefix_lengths)))
+        .groupBy("term")
+        .agg(F.sum(F.size("doc_ids")).alias("holders"))
+    )
+    postings = frequencies.selectExpr("sum(holders)").first()[0] or 0
+    common = dict(frequencies.where(F.col("holders") > postings / _COMMON_TERMS).collect())
+    widest = subjects.groupBy("doc_id").agg(F.max("documents").alias("widest"))
+    uses = map_slices(
+        join_sparse(texts, widest, ["doc_id"]),
+        partial(_uses, finder, policy, common),
+        "doc_id long, widest long, term string, contexts array<long>",
+    )
+    return (
+        uses.join(frequencies, "term")
+        .where(may_disclose("widest"))
+        .join(subjects, "doc_id")
+        .where(may_disclose("documents"))
+        .selectExpr("entity", "term", "holders", "posexplode_outer(contexts) AS (place, context)")
+        .groupBy("entity", "term", "holders")
+        .agg(
+            F.expr("count_if(coalesce(place, 0) = 0) AS n"),
+            F.count_distinct("context").alias("contexts"),
+        )
+    )
+
+
 def _risky_terms(
-    texts: DataFrame, contexts: DataFrame, policy: Policy, scratch: Scratch
+    texts: DataFrame, mentions: DataFrame, finder: Finder, policy: Policy, scratch: Scratch
 ) -> DataFrame:
     """``term``, its ``replacement``, and whether its risk is ``established`` beyond copies."""
     lengths = sorted(policy.prefix_lengths, reverse=True)
     prefixes = [f"if(length(term) > {n}, left(term, {n}) || '*', NULL)" for n in lengths]
     broader = f"array_compact(array({', '.join([*prefixes, 'string(NULL)'])}))"
-    together = scratch.keep(
-        contexts.selectExpr("*", "xxhash64(terms) AS context", "explode(terms) AS term")
-        .withColumn("term", F.expr(f"explode(array_prepend({broader}, term))"))
-        .groupBy("entity", "term")
-        .agg(F.count_distinct("doc_id").alias("n"), F.count_distinct("context").alias("contexts"))
-        .groupBy("term")
+    risky = scratch.keep(
+        _together(texts, mentions, finder, policy, scratch)
+        .groupBy("term", "holders")
         .agg(
             F.max("n").alias("most"),
             F.max(F.when(F.col("contexts") >= policy.min_contexts, F.col("n"))).alias("proven"),
         )
-    )
-    frequencies = (
-        sift(_postings(texts, tuple(lengths)), together, ["term"])[0]
-        .groupBy("term")
-        .agg(F.sum(F.size("doc_ids")).alias("holders"))
-    )
-    risky = scratch.keep(
-        together.join(frequencies, "term")
         .where(f"log2(holders / most) < {policy.min_doubt}")
         .selectExpr("term", f"(log2(holders / proven) < {policy.min_doubt}) IS TRUE AS established")
     )

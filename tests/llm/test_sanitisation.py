@@ -76,3 +76,29 @@ def test_terms_are_generalised_or_removed_as_far_as_they_disclose(spark):
     spans = {doc_id: [tuple(span.values()) for span in own] for doc_id, _, own in found}
     assert spans[5] == [("term", 2, 8), ("phone", 15, 30)]
     assert spans[11] == [("card", 12, 31), ("email", 27, 43)]
+
+
+def test_terms_disclose_from_anywhere_in_a_document(spark):
+    gap = "of the billing office, can be reached at"
+    texts = {
+        1: f"Quillfeather, head {gap} q@example.org",
+        2: f"ask Quillfeather, head {gap} q@example.org",
+        3: f"q@example.org 192.0.2.7 head {gap} Quillfeather",
+        4: "ask Quillfeather",
+        # Next to the address in only one of its two documents.
+        5: "Thistlewick t@example.org 192.0.2.8",
+        6: f"Thistlewick, head {gap} t@example.org 192.0.2.8",
+        # An even chance leaves just enough doubt.
+        7: f"Nettlebed, head {gap} n@example.org",
+        8: "ask Nettlebed",
+    } | dict.fromkeys(range(20, 30), f"ask the head {gap} the desk")
+    found = rows_of(sanitise(documents(spark, texts)))
+    assert {doc_id: text for doc_id, text, _ in found} == texts | {
+        1: f"[REMOVED], head {gap} [EMAIL]",
+        2: f"ask [REMOVED], head {gap} [EMAIL]",
+        3: f"[EMAIL] [IP] head {gap} [REMOVED]",
+        4: "ask [REMOVED]",
+        5: "[REMOVED] [EMAIL] [IP]",
+        6: f"[REMOVED], head {gap} [EMAIL] [IP]",
+        7: f"Nettlebed, head {gap} [EMAIL]",
+    }
