@@ -26,7 +26,7 @@ from rollbook.llm.neighbours import nearest_neighbours
 from rollbook.llm.piece_model import PieceModel
 from rollbook.llm.repeats import remove_repeats
 from rollbook.llm.sanitisation import sanitise
-from rollbook.storage.scratch import session_path
+from rollbook.storage.scratch import keep_for_session, session_path
 
 END_OF_DOCUMENT = 2
 
@@ -99,16 +99,24 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
-    """How much of each document is benchmark text, and of which items."""
+    """How much of each document is benchmark text, and of which items.
+
+    All columns count exact phrases, except ``n_near``: the words inside any occurrence that has up
+    to two other words in between, exact ones included.
+    """
     index = contamination.write_index(read_table(spark, folder), session_path(spark))
-    matches = contamination.find_matches(index, read_table(spark, folder, "benchmark"))
-    return contamination.contamination(index, matches).selectExpr(
+    benchmark = read_table(spark, folder, "benchmark")
+    matches = keep_for_session(contamination.find_matches(index, benchmark, slop=2))
+    exact = contamination.contamination(index, matches.where("exact"))
+    near = contamination.contamination(index, matches).selectExpr("doc_id", "n_hit AS n_near")
+    return exact.join(near, "doc_id").selectExpr(
         "doc_id",
         "n_words",
         "n_hit",
         "bigint(size(items)) AS n_items",
         "sha2(array_join(array_sort(CAST(items AS array<string>)), ','), 256) AS items_sha256",
         "contaminated",
+        "n_near",
     )
 
 

@@ -36,7 +36,7 @@ GROUP BY doc_id, held_out, n
 """
 
 BENCHMARK_OVERLAP = r"""
-WITH split AS (
+WITH RECURSIVE split AS (
     SELECT is_item, id, regexp_extract_all(translate(coalesce(text, ''),
         'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
         '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
@@ -52,19 +52,35 @@ words AS (
     FROM split WHERE NOT is_item),
 ahead AS (
     SELECT doc_id, n, list(word) OVER (
-        PARTITION BY doc_id ORDER BY n ROWS BETWEEN CURRENT ROW AND 12 FOLLOWING) AS next_words
+        PARTITION BY doc_id ORDER BY n ROWS BETWEEN CURRENT ROW AND 14 FOLLOWING) AS next_words
     FROM words),
 windows AS (
     SELECT doc_id, n, size, array_to_string(next_words[1:size], ' ') AS passage
     FROM ahead, (SELECT DISTINCT size FROM item_windows)),
 hits AS (
     SELECT doc_id, item_id::VARCHAR AS item, n + unnest(range(size)) AS n
-    FROM windows JOIN item_windows USING (size, passage))
+    FROM windows JOIN item_windows USING (size, passage)),
+openings AS (
+    SELECT doc_id, n, next_words, unnest(list_distinct(
+        next_words[1:1] || [next_words[1] || ' ' || word FOR word IN next_words[2:4]])) AS opening
+    FROM ahead),
+phrases AS (SELECT DISTINCT size, string_split(passage, ' ') AS wanted FROM item_windows),
+walks AS (
+    SELECT doc_id, n, next_words[1:size + 2] AS room, wanted, 0 AS used
+    FROM openings JOIN phrases ON opening = array_to_string(wanted[1:2], ' ')
+    UNION ALL
+    SELECT doc_id, n, room, wanted[2:], used + list_position(room[used + 1:], wanted[1])
+    FROM walks WHERE list_contains(room[used + 1:], wanted[1])),
+near AS (
+    SELECT doc_id, count(DISTINCT place) AS n_near
+    FROM (SELECT doc_id, n + unnest(range(used)) AS place FROM walks WHERE len(wanted) = 0)
+    GROUP BY doc_id)
 SELECT id AS doc_id, any_value(len(words)) AS n_words, count(DISTINCT n) AS n_hit,
        count(DISTINCT item) AS n_items,
        sha256(coalesce(string_agg(DISTINCT item, ',' ORDER BY item), '')) AS items_sha256,
-       n_hit > 0 AND 20 * n_hit >= n_words AS contaminated
-FROM split LEFT JOIN hits ON id = hits.doc_id
+       n_hit > 0 AND 20 * n_hit >= n_words AS contaminated,
+       coalesce(any_value(near.n_near), 0) AS n_near
+FROM split LEFT JOIN hits ON id = hits.doc_id LEFT JOIN near ON id = near.doc_id
 WHERE NOT is_item
 GROUP BY id
 """

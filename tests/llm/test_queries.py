@@ -42,6 +42,22 @@ def test_query_equals_its_sql(result_of, sample, query):
     assert_same(actual, expected)
 
 
+def test_benchmark_text_with_inserted_words_is_reported_as_near(spark, tmp_path):
+    words = [f"w{n}" for n in range(13)]
+    texts = [" ".join(["a", *words[:6], *["x"] * gap, *words[6:], "z"]) for gap in range(4)]
+    benchmark = pa.table({"item_id": [1], "text": [" ".join(words)]})
+    pq.write_table(pa.table({"doc_id": range(4), "text": texts}), tmp_path / "documents.parquet")
+    pq.write_table(benchmark, tmp_path / "benchmark.parquet")
+    found = queries.benchmark_overlap(spark, str(tmp_path)).toArrow()
+    assert rows_of(found.select(["doc_id", "n_hit", "n_items", "contaminated", "n_near"])) == [
+        (0, 13, 1, True, 13),
+        (1, 0, 0, False, 14),
+        (2, 0, 0, False, 15),
+        (3, 0, 0, False, 0),
+    ]
+    assert_same(found, run_sql(str(tmp_path), query_sql.BENCHMARK_OVERLAP))
+
+
 def test_the_tree_beats_exact_unigram_scores_on_held_out_text(result_of, sample, corpus, tmp_path):
     ids = [doc["doc_id"] for doc in corpus]
     held_out = [zlib.crc32(str(doc_id).encode()) % 10 == 0 for doc_id in ids]
