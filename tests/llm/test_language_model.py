@@ -98,6 +98,23 @@ def test_joined_weights_score_like_shipped_ones(spark):
         assert scores == [pytest.approx((n, *plain.score(text))) for n, text in unseen.items()]
 
 
+def test_a_large_corpus_is_worked_through_in_waves_with_the_same_scores(spark, monkeypatch):
+    released = []
+    monkeypatch.setattr(language_model, "_WAVE_BYTES", 1000)
+    monkeypatch.setattr(language_model, "_SHARD_BYTES", 2000)
+    monkeypatch.setattr(language_model, "_SHARD_ROWS", 40)
+    monkeypatch.setattr(language_model, "_MOST_FILTER_WORDS", 1)
+    monkeypatch.setattr(language_model, "release_shuffles", released.append)
+    rng = random.Random(3)
+    training = {n: story(rng) for n in range(300)}
+    unseen = {n: story(rng) for n in range(-30, 30)} | {30: "", 2**62: "odd odd red then odd"}
+    model = language_model.fit(documents(spark, training))
+    plain = PlainTree(list(training.values()))
+    scores = rows_of(language_model.score(documents(spark, unseen), model, 20))
+    assert scores == [pytest.approx((n, *plain.score(text))) for n, text in unseen.items()]
+    assert len(released) == 3 * 4
+
+
 def test_a_model_of_nothing_finds_everything_certain(spark):
     model = language_model.fit(documents(spark, {}))
     assert rows_of(language_model.score(documents(spark, {1: "a b"}), model)) == [(1, 3, 0, 0, 0)]
