@@ -77,6 +77,8 @@ def test_stages_keep_odd_rows_and_all_columns(spark, folders, name, stage):
         lettered = [row for row in expected if row[0] not in (1, 2, 3)]
         assert rows_of(untidy) == [(*row[:2], row[2] or "bb", *row[3:]) for row in lettered]
     elif name == "piece_encoding":
-        assert rows_of(untidy.select(["doc_id", "round_trip"])) == [(row[0], True) for row in TIDY]
+        ways = {1: 1, 2: 1, 3: 2}
+        ranked = [(row[0], n + 1, True) for row in TIDY for n in range(ways.get(row[0], 4))]
+        assert rows_of(untidy.select(["doc_id", "rank", "round_trip"])) == ranked
     else:
         assert rows_of(untidy) == expected

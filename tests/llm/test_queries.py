@@ -94,6 +94,15 @@ def test_reported_spans_hold_every_identifier(result_of, corpus):
         assert sum(row[1:5]) == len(mentions) and bool(spans) == bool(mentions)
 
 
+def test_the_pipeline_keeps_the_four_best_segmentations(spark):
+    text = "Several ways to spell these words"
+    docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    found = corpus_pipeline.encode_pieces(spark, docs, "unused").orderBy("rank").collect()
+    assert [(row.rank, row.round_trip) for row in found] == [(n, True) for n in (1, 2, 3, 4)]
+    assert len({tuple(row.ids) for row in found}) == 4
+    assert [row.score for row in found] == sorted((row.score for row in found), reverse=True)
+
+
 def test_every_stage_of_the_pipeline_takes_effect(spark, sample, corpus, tmp_path):
     rng = random.Random(1)
     english = " ".join(doc["text"] for doc in corpus[:200] if doc["lang"] == "en").split()
