@@ -8,6 +8,7 @@ import pytest
 
 from rollbook.jobs.validation import staged_runs
 from rollbook.plans import faults
+from rollbook.queries import models
 from tests.support.sessions import event_log
 
 
@@ -51,3 +52,11 @@ def test_the_drill_broadcasts_no_table_that_it_has_multiplied(staged_store, conf
     with watching() as moved:
         faults.run_drill(staged_runs(staged_store, config), rules)
     assert not moved.like(r"BroadcastHashJoin \[(?!\(xxhash64).*student_id")
+
+
+def test_marks_are_stored_with_one_shuffle_after_the_gate(spark, awkward, watching):
+    with watching() as moved:
+        stored = models.fact_daily_attendance(spark, awkward)
+    assert len(moved.like("Exchange rangepartitioning")) == 1
+    assert not moved.like(r"Exchange .*(student_id|REBALANCE)|Sort \[part#")
+    assert all(".zstd." in name for name in stored.inputFiles())
