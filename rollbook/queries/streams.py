@@ -14,7 +14,7 @@ from rollbook.queries import workspace
 from rollbook.queries.flows import attendance_figures
 from rollbook.queries.workspace import DEMO
 from rollbook.storage import tables
-from rollbook.storage.scratch import folder_writer
+from rollbook.storage.scratch import folder_writer, partitioned_writer
 from rollbook.streaming import attendance, files
 from rollbook.streaming.deliveries import RecordedDeliveries
 from rollbook.streaming.runner import BACKFILL_BATCHES, StreamJob
@@ -108,7 +108,7 @@ def _backfill(job: StreamJob, folder: str, cuts: int) -> DataFrame:
     if cuts:
         path = f"{job.store.root}/arrivals"
         dealt = rows.withColumn("cut", F.pmod(F.xxhash64(rows.columns[0]), cuts))
-        folder_writer(dealt).partitionBy("cut").parquet(path)
+        partitioned_writer(dealt, "cut").parquet(path)
         # Even a table without rows makes one batch, in which the job creates its tables.
         folder_writer(rows.limit(0)).parquet(f"{path}/end")
     job.backfill(path)

@@ -9,7 +9,8 @@ import pytest
 from rollbook.jobs.validation import staged_runs
 from rollbook.plans import faults
 from rollbook.queries import models
-from tests.support.sessions import event_log
+from rollbook.storage.tables import Table
+from tests.support.sessions import configured, event_log
 
 
 def nodes_of(plan: dict) -> list[dict]:
@@ -60,3 +61,19 @@ def test_marks_are_stored_with_one_shuffle_after_the_gate(spark, awkward, watchi
     assert len(moved.like("Exchange rangepartitioning")) == 1
     assert not moved.like(r"Exchange .*(student_id|REBALANCE)|Sort \[part#")
     assert all(".zstd." in name for name in stored.inputFiles())
+
+
+def test_a_large_merge_shuffles_less_than_its_keys(spark, store, watching, monkeypatch):
+    def notes(first: int, text: str):
+        numbers = spark.range(first, first + 50_000)
+        return numbers.selectExpr("id", "md5(string(id)) AS key", f"'{text}' AS text")
+
+    monkeypatch.setattr("rollbook.storage.batch._BROADCAST_KEYS", 0)
+    table = Table("notes", ("key",), partition="id % 2")
+    store.replace(table, notes(0, "old"))
+    large = configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    with large, watching() as moved, store.batch() as batch:
+        batch.upsert(table, notes(49_900, "new"))
+    counts = dict(store.read(table).groupBy("text").count().collect())
+    assert counts == {"old": 49_900, "new": 50_000}
+    assert 0 < moved.shuffled < 100_000 * 32
