@@ -8,7 +8,7 @@ import pytest
 
 from rollbook.jobs.validation import staged_runs
 from rollbook.plans import faults
-from rollbook.queries import models
+from rollbook.queries import flows, models
 from rollbook.storage.tables import Table
 from tests.support.sessions import configured, event_log
 
@@ -77,3 +77,11 @@ def test_a_large_merge_shuffles_less_than_its_keys(spark, store, watching, monke
     counts = dict(store.read(table).groupBy("text").count().collect())
     assert counts == {"old": 49_900, "new": 50_000}
     assert 0 < moved.shuffled < 100_000 * 32
+
+
+def test_a_refresh_is_reported_without_sorting_keys(spark, awkward, watching):
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        changes = flows.refresh_facts_incrementally(spark, awkward)
+        with watching() as moved:
+            assert changes.collect()
+    assert not moved.like("Sort .*daily_attendance_key")
