@@ -85,3 +85,10 @@ def test_a_refresh_is_reported_without_sorting_keys(spark, awkward, watching):
         with watching() as moved:
             assert changes.collect()
     assert not moved.like("Sort .*daily_attendance_key")
+
+
+def test_old_tokens_are_looked_for_by_their_hashes_first(spark, awkward, watching):
+    with watching() as moved:
+        flows.rotate_token_salt(spark, awkward)
+    assert moved.like(r"Exchange hashpartitioning\(_hash")
+    assert not moved.like(r"BroadcastHashJoin \[own_key")
