@@ -8,7 +8,7 @@ import pytest
 
 from rollbook.jobs.validation import staged_runs
 from rollbook.plans import faults
-from rollbook.queries import flows, models
+from rollbook.queries import flows, governance, models
 from rollbook.storage.tables import Table
 from tests.support.sessions import configured, event_log
 
@@ -92,3 +92,11 @@ def test_old_tokens_are_looked_for_by_their_hashes_first(spark, awkward, watchin
         flows.rotate_token_salt(spark, awkward)
     assert moved.like(r"Exchange hashpartitioning\(_hash")
     assert not moved.like(r"BroadcastHashJoin \[own_key")
+
+
+def test_stored_marks_meet_their_periods_unsorted(spark, awkward, watching):
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        lineage = governance.trace_mart_lineage(spark, awkward)
+        with watching() as moved:
+            assert lineage.collect()
+    assert not moved.like(r"SortMergeJoin \[student_key")
