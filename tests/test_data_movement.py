@@ -100,3 +100,11 @@ def test_stored_marks_meet_their_periods_unsorted(spark, awkward, watching):
         with watching() as moved:
             assert lineage.collect()
     assert not moved.like(r"SortMergeJoin \[student_key")
+
+
+@pytest.mark.parametrize("code", ["ATT-001", "ATT-003"])
+def test_rules_broadcast_neither_rosters_nor_periods(staged_store, config, watching, code):
+    datasets = staged_runs(staged_store, config).datasets
+    with watching() as moved:
+        assert not config.rule(code).check.failing(datasets["attendance"], datasets).collect()
+    assert not moved.like(r"BroadcastHashJoin \[(?!\(xxhash64).*student_id")
