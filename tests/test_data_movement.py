@@ -9,6 +9,7 @@ import pytest
 from rollbook.jobs.validation import staged_runs
 from rollbook.plans import faults
 from rollbook.queries import flows, governance, models
+from rollbook.sources.folders import RawArea
 from rollbook.storage.tables import Table
 from tests.support.sessions import configured, event_log
 
@@ -108,3 +109,17 @@ def test_rules_broadcast_neither_rosters_nor_periods(staged_store, config, watch
     with watching() as moved:
         assert not config.rule(code).check.failing(datasets["attendance"], datasets).collect()
     assert not moved.like(r"BroadcastHashJoin \[(?!\(xxhash64).*student_id")
+
+
+def test_files_reach_python_a_few_megabytes_at_a_time(spark, tmp_path):
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    spark.conf.unset(setting)
+    files = spark.range(1).selectExpr(
+        "id AS inbox_file_id",
+        "'a/b' AS object_path",
+        "binary('text') AS content",
+        "sha2('text', 256) AS sha256_checksum",
+        "false AS contested",
+    )
+    assert RawArea(spark, str(tmp_path)).upload(files).collect() == [(0, None)]
+    assert spark.conf.get(setting) == str(6 << 20)
