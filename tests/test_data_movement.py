@@ -7,10 +7,12 @@ from contextlib import contextmanager
 import pytest
 
 from rollbook.jobs.validation import staged_runs
+from rollbook.jobs.warehouse import marks_to_store
 from rollbook.plans import faults
-from rollbook.queries import flows, governance, models
+from rollbook.queries import flows, governance, models, workspace
 from rollbook.sources.folders import RawArea
 from rollbook.storage.tables import Table
+from tests.support.compare import rows_of
 from tests.support.sessions import configured, event_log
 
 
@@ -49,6 +51,13 @@ def watching(spark, tmp_path):
     return watch
 
 
+@pytest.fixture
+def unbroadcast(spark):
+    """Spark plans as it does for large tables, none of which it broadcasts unasked."""
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield
+
+
 def test_the_drill_broadcasts_no_table_that_it_has_multiplied(staged_store, config, watching):
     rules = [config.rule(code) for code in ("ATT-001", "ATT-003", "STU-002")]
     with watching() as moved:
@@ -123,3 +132,15 @@ def test_files_reach_python_a_few_megabytes_at_a_time(spark, tmp_path):
     )
     assert RawArea(spark, str(tmp_path)).upload(files).collect() == [(0, None)]
     assert spark.conf.get(setting) == str(6 << 20)
+
+
+def test_marks_pass_the_gate_where_they_lie(spark, awkward, watching, unbroadcast, monkeypatch):
+    history = workspace.history_models(spark, awkward)
+    expected = rows_of(history.fact_daily_attendance)
+    with watching() as moved:
+        assert rows_of(marks_to_store(history.staged("attendance"), history)) == expected
+    assert not moved.like("ShuffledHashJoin")
+
+    monkeypatch.setattr("rollbook.operators.trust._BROADCAST_LOOKUPS", 0)
+    monkeypatch.setattr("rollbook.plans.versions._ROWS_PER_TASK", len(expected) // 20 + 1)
+    assert rows_of(marks_to_store(history.staged("attendance"), history)) == expected
