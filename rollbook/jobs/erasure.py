@@ -38,13 +38,17 @@ _CONTROLS = ("source_row_number", "enrolled_student_count")
 
 
 class _Due(NamedTuple):
-    """The rows of a table that have to go: those with one of ``keys``."""
+    """The rows of a table that have to go: those with one of ``keys``.
+
+    A child has hundreds of rows, so where both sides name the ``owner``, they are sifted by that.
+    """
 
     keys: DataFrame
     columns: Sequence[str]
+    owner: Sequence[str] = ()
 
     def among(self, rows: DataFrame, how: str = "left_semi") -> DataFrame:
-        return join_sparse(rows, self.keys, self.columns, how)
+        return join_sparse(rows, self.keys, self.columns, how, self.owner)
 
 
 def erase(
@@ -96,7 +100,9 @@ def _due(
     entries = at_position.among(quarantine).select("rejected_record_id")
     entries = entries.union(erasure.unstaged_entries(quarantine, models.datasets, children))
     due = {
-        tables.staged(feed): _Due(doomed.where(f"dataset = '{feed.dataset}'"), erasure.STAGED_ROW)
+        tables.staged(feed): _Due(
+            doomed.where(f"dataset = '{feed.dataset}'"), erasure.STAGED_ROW, ["student_id"]
+        )
         for feed in models.config.feeds
     }
     due[tables.REJECTED_RECORDS] = _Due(scratch.keep(entries), entries.columns)

@@ -8,6 +8,7 @@ import pytest
 
 from rollbook.jobs.validation import staged_runs
 from rollbook.jobs.warehouse import marks_to_store
+from rollbook.operators.sieve import join_sparse
 from rollbook.plans import faults
 from rollbook.queries import flows, governance, models, workspace
 from rollbook.sources.folders import RawArea
@@ -144,3 +145,13 @@ def test_marks_pass_the_gate_where_they_lie(spark, awkward, watching, unbroadcas
     monkeypatch.setattr("rollbook.operators.trust._BROADCAST_LOOKUPS", 0)
     monkeypatch.setattr("rollbook.plans.versions._ROWS_PER_TASK", len(expected) // 20 + 1)
     assert rows_of(marks_to_store(history.staged("attendance"), history)) == expected
+
+
+def test_many_rows_of_few_owners_leave_the_others_in_place(spark, watching, monkeypatch):
+    monkeypatch.setattr("rollbook.operators.sieve._WORDS", 4)
+    rows = spark.range(50_000).selectExpr("id", "id % 100 AS owner", "md5(string(id)) AS payload")
+    due = rows.where("owner = 7").select("id", "owner")
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), watching() as moved:
+        left = join_sparse(rows, due, ["id"], "left_anti", by=["owner"]).collect()
+    assert sorted(row.id for row in left) == [n for n in range(50_000) if n % 100 != 7]
+    assert moved.shuffled < 5_000 * 32
