@@ -8,6 +8,7 @@ import pytest
 
 from rollbook.jobs.validation import staged_runs
 from rollbook.jobs.warehouse import marks_to_store
+from rollbook.operators import quarantine, validation
 from rollbook.operators.sieve import join_sparse
 from rollbook.plans import faults
 from rollbook.queries import flows, governance, models, workspace
@@ -155,3 +156,16 @@ def test_many_rows_of_few_owners_leave_the_others_in_place(spark, watching, monk
         left = join_sparse(rows, due, ["id"], "left_anti", by=["owner"]).collect()
     assert sorted(row.id for row in left) == [n for n in range(50_000) if n % 100 != 7]
     assert moved.shuffled < 5_000 * 32
+
+
+def test_failures_get_their_payloads_without_being_broadcast(spark, config, watching):
+    rows = spark.range(100).selectExpr(*(f"id AS {name}" for name in validation.ROW))
+    marks = rows.selectExpr("*", "string(run_id) AS raw_payload")
+    failures = rows.where("run_id < 3").selectExpr(
+        "*", "string(NULL) AS raw_payload", "'attendance' AS target", "'ATT-001' AS rule_code"
+    )
+    definitions = quarantine.rule_definitions(spark, config.rules)
+    logged = validation.failure_log(failures, {"attendance": marks}, definitions)
+    with watching() as moved:
+        assert rows_of(logged.select("run_id", "raw_payload")) == [(0, "0"), (1, "1"), (2, "2")]
+    assert not moved.like(r"BroadcastHashJoin \[(?!\(xxhash64).*staging_row_id")
