@@ -10,7 +10,8 @@ from rollbook.jobs.validation import staged_runs
 from rollbook.jobs.warehouse import marks_to_store
 from rollbook.operators import quarantine, validation
 from rollbook.operators.sieve import join_sparse
-from rollbook.plans import faults
+from rollbook.plans import faults, suites
+from rollbook.plans.models import FACTS, MODEL_TABLES, StoredModels
 from rollbook.queries import flows, governance, models, workspace
 from rollbook.sources.folders import RawArea
 from rollbook.storage.tables import Table
@@ -169,3 +170,25 @@ def test_failures_get_their_payloads_without_being_broadcast(spark, config, watc
     with watching() as moved:
         assert rows_of(logged.select("run_id", "raw_payload")) == [(0, "0"), (1, "1"), (2, "2")]
     assert not moved.like(r"BroadcastHashJoin \[(?!\(xxhash64).*staging_row_id")
+
+
+def test_orphans_are_found_without_shuffling_the_facts(spark, store, watching, unbroadcast):
+    rows = spark.range(20_000).selectExpr(
+        "string(id DIV 100) AS student_key",
+        "date'2025-09-01' AS instructional_date",
+        "CASE id WHEN 5 THEN 'closed' WHEN 6 THEN NULL ELSE '0' END AS school_key",
+        "1L AS source_file_id",
+        "id AS source_row_number",
+    )
+    with store.batch() as batch:
+        for fact in FACTS:
+            key = f"md5(string(source_row_number)) AS {fact.key[0]}"
+            batch.replace(fact, rows.selectExpr("*", key))
+        for name, count in {"student": 199, "school": 1}.items():
+            keys = spark.range(count).selectExpr(f"string(id) AS {name}_key")
+            batch.replace(MODEL_TABLES[f"dim_{name}"], keys)
+    with watching() as moved:
+        orphans = suites.orphan_facts(StoredModels(store)).collect()
+    expected = [("closed", 5), *(("199", n) for n in range(19_900, 20_000))] * len(FACTS)
+    assert sorted((row.orphan_key, row.source_row_number) for row in orphans) == sorted(expected)
+    assert moved.shuffled < 20_000 * 32
