@@ -89,7 +89,7 @@ def record_assertions(
 
     All assertions are counted together, and only those that fail are searched for their rows.
     """
-    results = assertions.evaluate(_GENERIC_SUITES, models)
+    results = assertions.evaluate(_GENERIC_SUITES, models, stored=True)
     batch.replace(ASSERTION_RESULTS, union_all([results, *other_results]))
     failing = batch.read(ASSERTION_RESULTS).where("violation_count > 0")
     failed = set(map(tuple, failing.select(*ASSERTION_RESULTS.key).collect()))

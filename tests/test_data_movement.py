@@ -8,7 +8,7 @@ import pytest
 
 from rollbook.jobs.validation import staged_runs
 from rollbook.jobs.warehouse import marks_to_store
-from rollbook.operators import quarantine, validation
+from rollbook.operators import assertions, quarantine, validation
 from rollbook.operators.sieve import join_sparse
 from rollbook.plans import faults, suites
 from rollbook.plans.models import FACTS, MODEL_TABLES, StoredModels
@@ -192,3 +192,13 @@ def test_orphans_are_found_without_shuffling_the_facts(spark, store, watching, u
     expected = [("closed", 5), *(("199", n) for n in range(19_900, 20_000))] * len(FACTS)
     assert sorted((row.orphan_key, row.source_row_number) for row in orphans) == sorted(expected)
     assert moved.shuffled < 20_000 * 32
+
+
+def test_stored_keys_are_compared_by_their_hashes_first(spark, watching):
+    keys = spark.range(50_000).selectExpr("if(id < 4, NULL, md5(string(id % 49990))) AS key")
+    suite = {"keys": [assertions.Unique("notes", ("key",))]}
+    results = assertions.evaluate(suite, {"notes": keys}, stored=True)
+    with watching() as moved:
+        counts = rows_of(results.select("row_count", "checked_count", "violation_count"))
+    assert counts == [(50_000, 49_996, 6)]
+    assert moved.shuffled < 50_000 * 16
