@@ -10,6 +10,7 @@ from rollbook.jobs.validation import staged_runs
 from rollbook.jobs.warehouse import marks_to_store
 from rollbook.operators import assertions, quarantine, validation
 from rollbook.operators.sieve import join_sparse
+from rollbook.operators.trust import TrustGate
 from rollbook.plans import faults, suites
 from rollbook.plans.models import FACTS, MODEL_TABLES, StoredModels
 from rollbook.queries import flows, governance, models, workspace
@@ -202,3 +203,17 @@ def test_stored_keys_are_compared_by_their_hashes_first(spark, watching):
         counts = rows_of(results.select("row_count", "checked_count", "violation_count"))
     assert counts == [(50_000, 49_996, 6)]
     assert moved.shuffled < 50_000 * 16
+
+
+def test_only_held_rows_are_shuffled_to_meet_the_quarantine(spark, watching, unbroadcast):
+    rows = spark.range(-64, 50_000).selectExpr(
+        "1L AS source_file_id", "nullif(id, 9) AS source_row_number", "md5(string(id)) AS text"
+    )
+    held = spark.range(-1, 1).selectExpr(
+        "1L AS source_file_id", "id AS block", "shiftleft(1L, 63) | 1 AS held_rows"
+    )
+    with watching() as moved:
+        free = TrustGate(None, None, held).not_quarantined(rows).collect()
+    expected = [n for n in range(-64, 50_000) if n not in (-64, -1, 0, 9, 63)]
+    assert sorted(row.source_row_number for row in free) == expected
+    assert moved.shuffled < 50_000
