@@ -217,3 +217,25 @@ def test_only_held_rows_are_shuffled_to_meet_the_quarantine(spark, watching, unb
     expected = [n for n in range(-64, 50_000) if n not in (-64, -1, 0, 9, 63)]
     assert sorted(row.source_row_number for row in free) == expected
     assert moved.shuffled < 50_000
+
+
+def test_stored_marks_take_less_than_their_keys_to_their_periods(spark, empty, store, watching):
+    marks = spark.range(20_000).selectExpr(
+        *(f"md5('{name}' || id) AS {name}_key" for name in ("student", "district", "school")),
+        "date'2025-09-01' AS instructional_date",
+        "int(id) AS minutes_attended",
+        "timestamp'2025-09-02' AS ingested_at",
+    )
+    periods = marks.where("minutes_attended = 7").selectExpr(
+        *marks.columns[:3],
+        "'2025-2026' AS school_year",
+        "'K' AS grade_level",
+        "instructional_date AS entry_date",
+        "date(NULL) AS exit_date",
+    )
+    stored = workspace.history_models(spark, empty).on_stored_facts(store)
+    totals = stored.using(fact_daily_attendance=marks, enrollment_periods=periods)
+    with watching() as moved:
+        found = rows_of(totals.student_attendance.select(*marks.columns[:3], "days", "minutes"))
+    assert found == [(*periods.first()[:3], 1, 7)]
+    assert moved.shuffled < 20_000 * 3 * 32
