@@ -21,3 +21,22 @@ def test_a_task_copies_one_file_of_a_batch_at_a_time(tmp_path):
         tracemalloc.stop()
     assert result.to_pylist() == [{"id": n, "size": 1 << 20} for n in range(40)]
     assert peak < 5 << 20
+
+
+def test_a_task_holds_few_of_the_files_that_it_reads(tmp_path):
+    def read(folder: objects.Folder, file: dict) -> list[dict]:
+        return [{"content": bytes(4000)}]
+
+    batch = pa.record_batch({"id": range(10_000), "path": ["folder/" * 30] * 10_000})
+    schema = pa.schema({"id": pa.int64(), "content": pa.binary()})
+    done = 0
+    tracemalloc.start()
+    try:
+        for result in objects.for_each_row(tmp_path.as_uri(), read, schema, iter([batch])):
+            assert result["id"].to_pylist() == list(range(done, done := done + len(result)))
+            assert 4000 * len(result) <= result.nbytes < 1 << 20
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert done == 10_000
+    assert peak < 3 << 20
