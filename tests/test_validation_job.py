@@ -139,3 +139,18 @@ def test_a_thousand_new_runs_read_no_older_partition(spark, store, config):
     rows = staged_runs(store, config, runs.where("run_id >= 2000")).datasets["students"]
     assert {file.split("/")[-2] for file in rows.inputFiles()} == {"part=2"}
     assert rows.count() == 1000
+
+
+def test_new_runs_read_no_folder_of_other_runs_of_their_day(spark, store, config):
+    table = tables.staged(config.feed("students"))
+    runs = spark.range(30).selectExpr("id AS run_id", "timestamp_seconds(id) AS t")
+    blank = {name: F.lit(None) for name, _ in table.fields + tables.RECONCILIATIONS.fields}
+    filled = {"run_id": F.col("run_id"), "ingested_at": F.col("t"), "staged_at": F.col("t")}
+    for lot in ("run_id < 10 OR run_id = 29", "run_id BETWEEN 10 AND 19", "run_id >= 20"):
+        with store.batch() as batch:
+            for target in (table, tables.RECONCILIATIONS):
+                batch.append(target, runs.where(lot).withColumns(blank | filled))
+    first, _, last = (folder.split("/")[-2] for folder in store.contents(table).folders)
+    rows = staged_runs(store, config, runs.where("run_id >= 20")).datasets["students"]
+    assert {file.split("/")[-3] for file in rows.inputFiles()} == {first, last}
+    assert sorted(row.run_id for row in rows.collect()) == [*range(20, 30), 29]

@@ -153,6 +153,18 @@ def test_one_correction_reads_and_rewrites_only_its_own_week(built, config, tmp_
     ]
 
 
+def test_a_new_file_does_not_have_the_stored_marks_of_its_week_written_again(built, config):
+    marks, staged = MODEL_TABLES["fact_daily_attendance"], tables.staged(config.feed("attendance"))
+    store = Store(built.spark, seed={table.name: built.contents(table) for table in tables.AUDIT})
+    for run_id, mark_count in [(1, 100), (2, 200)]:
+        with store.batch() as batch:
+            batch.append(staged, built.read(staged).where(F.col("run_id") == run_id))
+        with store.batch() as batch:
+            warehouse.write_models(batch, Models(store, config, SETTINGS), [marks])
+        assert rows_of(batch.written(marks).groupBy("run_id").count()) == [(run_id, mark_count)]
+    assert_same(store.read(marks), built.read(marks))
+
+
 def test_reports_describe_the_stored_facts(built, config):
     warehouse_only = {name: built.contents(table) for name, table in MODEL_TABLES.items()}
     store = Store(built.spark, seed=warehouse_only)
